@@ -1,0 +1,239 @@
+"""Iterative algorithms on a directed graph: a stored table of distinct links from `src` to `dst`.
+
+Nodes are 64-bit integers. Each iteration is stored in the shared checkpoint folder, so plans stay short and
+a lost executor repeats at most one step. No algorithm limits the length of a path.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ripeness.operators.grouping import union_all
+from ripeness.operators.scratch import checkpoint, scratch_table
+
+# Every table here has at most four numbers per row, so this many rows are a broadcast of about 20 MB.
+MAX_BROADCAST_ROWS = 500_000
+
+_MAX_UNION_PARTS = 16
+
+
+@dataclass(frozen=True)
+class Counted:
+    """Rows that are cheap to read again, and their number."""
+
+    rows: DataFrame
+    count: int
+
+
+def store(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = checkpoint) -> Counted:
+    """Compute rows once and count them."""
+    stored = write(rows)
+    return Counted(stored, stored.count())
+
+
+def _join_side(table: Counted) -> DataFrame:
+    """Broadcast a table whose row count allows it. Adaptive execution splits skewed joins of larger ones."""
+    return F.broadcast(table.rows) if table.count <= MAX_BROADCAST_ROWS else table.rows
+
+
+def _follow(links: Counted, messages: Counted, also_on: Sequence[str] = ()) -> DataFrame:
+    """Send the rows at each `node` along its links, so that `node` becomes the receiver."""
+    if messages.count <= links.count:
+        senders, routes = _join_side(messages), links.rows
+    else:
+        senders, routes = messages.rows, _join_side(links)
+    sent = senders.withColumnRenamed("node", "src").join(routes, ["src", *also_on])
+    return sent.selectExpr("dst AS node", "* EXCEPT (src, dst)")
+
+
+class _Pile:
+    """Rows gathered over the iterations. Now and then they are stored as one, to keep the union short."""
+
+    def __init__(self, first: DataFrame):
+        self.rows = first
+        self._parts = 1
+
+    def add(self, rows: DataFrame) -> None:
+        self.rows = self.rows.unionByName(rows)
+        self._parts += 1
+        if self._parts % _MAX_UNION_PARTS == 0:
+            self.rows = checkpoint(self.rows.hint("rebalance"))
+
+
+def nearest_goal(links: Counted, goals: DataFrame) -> DataFrame:
+    """For each `node` with a path to one of `goals`: the fewest `hops`, and the least goal so `nearest`."""
+    backwards = replace(links, rows=links.rows.selectExpr("dst AS src", "src AS dst"))
+    frontier = store(goals.selectExpr("node", "0 AS hops", "node AS nearest"))
+    reached = _Pile(frontier.rows)
+    while frontier.count:
+        offers = _follow(backwards, frontier).groupBy("node")
+        best = offers.agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(nearest) AS nearest"))
+        frontier = store(best.join(reached.rows, "node", "left_anti"))
+        reached.add(frontier.rows)
+    return reached.rows
+
+
+def count_ancestors(links: Counted, nodes: Counted) -> DataFrame:
+    """For each `node`, exactly how many others have a path to it (`ancestors`), and how many `marked` ones.
+
+    `nodes` has the flag `is_marked`. Sets of ancestors travel as bitmaps, 64 neighbouring ids to a row,
+    so the set of a popular node is spread over many rows and tasks. Only newly found bits travel on.
+    """
+    own_bits = nodes.rows.selectExpr(
+        "node", "shiftright(node, 6) * 2 + int(is_marked) AS block", "shiftleft(1L, int(node & 63)) AS bits"
+    )
+    frontier = replace(nodes, rows=own_bits)
+    known = _Pile(own_bits)
+    while frontier.count:
+        in_play = known.rows.withColumnRenamed("bits", "known")
+        if frontier.count <= min(MAX_BROADCAST_ROWS, nodes.count // 64):
+            in_play = in_play.join(_join_side(frontier), "block", "left_semi")
+        merged = union_all([_follow(links, frontier), in_play]).groupBy("node", "block")
+        found = merged.agg(F.expr("bit_or(bits) & ~coalesce(bit_or(known), 0) AS bits"))
+        frontier = store(found.where("bits != 0"))
+        known.add(frontier.rows)
+    others = "bit_count(if(shiftright(node, 6) = shiftright(block, 1), bits & ~shiftleft(1L, int(node & 63)), bits))"
+    return known.rows.groupBy("node").agg(
+        F.expr(f"sum({others}) AS ancestors"), F.expr(f"sum({others} * (block & 1)) AS marked")
+    )
+
+
+def page_rank(links: Counted, nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """A `weight` per node that is proportional to its PageRank, within a relative error of `tolerance`.
+
+    Every node starts with one unit and passes a damped part of whatever it receives on to its targets.
+    What a node without targets spreads evenly only rescales the result, so the caller's normalisation
+    accounts for it. Outside cycles the flow drains within the graph's depth. What then keeps circulating
+    fades slowly, so the steps are doubled in length for as long as that does not make them too many.
+    """
+    degrees = store(links.rows.groupBy("src").agg((damping / F.count("*")).alias("part")))
+    steps = store(links.rows.join(_join_side(degrees), "src"))
+    flowing = _store_flow(nodes.selectExpr("node", "1D AS weight"))
+    received = _Pile(flowing.rows.limit(0))
+    may_double = True
+    while flowing.mass > tolerance * (1 - damping):
+        received.add(flowing.rows)
+        before, flowing = flowing, _store_flow(_pass_on(steps, flowing))
+        if may_double and _is_circulating(before, flowing):
+            doubled = _doubled_steps(steps, flowing, budget=max(links.count, MAX_BROADCAST_ROWS))
+            may_double = doubled is not None
+            if may_double:
+                flowing, steps = _store_flow(flowing.rows.union(_pass_on(steps, flowing))), doubled
+    return received.rows.groupBy("node").agg(F.sum("weight").alias("weight"))
+
+
+def _pass_on(steps: Counted, flowing: Counted) -> DataFrame:
+    return _follow(steps, flowing).selectExpr("node", "weight * part AS weight")
+
+
+@dataclass(frozen=True)
+class _Flow(Counted):
+    mass: float
+
+
+def _store_flow(weights: DataFrame) -> _Flow:
+    stored = checkpoint(weights.groupBy("node").agg(F.expr("sum(weight) AS weight")))
+    return _Flow(stored, *stored.selectExpr("count(*)", "coalesce(sum(weight), 0)").first())
+
+
+def _is_circulating(before: _Flow, after: _Flow) -> bool:
+    """Whether a step left the flow on nearly the same nodes, with a good part of its mass."""
+    return after.count > 0.9 * before.count and after.mass > 0.01 * before.mass
+
+
+def _doubled_steps(steps: Counted, flowing: Counted, budget: int) -> Counted | None:
+    """Two steps in one among the nodes that still carry flow, unless they have over `budget` such paths."""
+    live = steps.rows.join(_join_side(flowing).withColumnRenamed("node", "src"), "src", "left_semi")
+    ends = live.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaving, arriving)").groupBy("node")
+    (paths,) = ends.agg(F.expr("double(sum(leaving)) * sum(arriving) AS paths")).agg(F.sum("paths")).first()
+    if paths is None or paths > budget:
+        return None
+    first = live.selectExpr("src", "dst AS via", "part AS first_part")
+    both = first.join(live.withColumnRenamed("src", "via"), "via")
+    return store(both.groupBy("src", "dst").agg(F.expr("sum(first_part * part) AS part")))
+
+
+def weak_components(links: Counted) -> DataFrame:
+    """A `component` label for each `node` that has a link, ignoring the direction of links.
+
+    Every node joins the neighbour, or itself, that comes first in a fresh random order, and the graph is
+    contracted to those leaders (Boegeholz, Brand and Todor, 2020). It shrinks geometrically whatever its shape.
+    """
+    levels = []
+    for seed in count():
+        if not links.count:
+            break
+        choices = links.rows.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, leader)")
+        leaders = store(choices.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS label")))
+        levels.append(leaders)
+        contracted = _label_ends(links, leaders).where("src_label != dst_label")
+        undirected = contracted.selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
+        links = store(undirected.distinct(), scratch_table)
+
+    labels = levels.pop() if levels else replace(links, rows=links.rows.selectExpr("src AS node", "dst AS label"))
+    for leaders in reversed(levels):
+        final = _join_side(labels).selectExpr("node AS label", "label AS final")
+        labels = store(leaders.rows.join(final, "label", "left").selectExpr("node", "coalesce(final, label) AS label"))
+    return labels.rows.withColumnRenamed("label", "component")
+
+
+def _label_ends(links: Counted, labels: Counted) -> DataFrame:
+    labelled = links.rows
+    for end in ("src", "dst"):
+        labelled = labelled.join(_join_side(labels).selectExpr(f"node AS {end}", f"label AS {end}_label"), end)
+    return labelled
+
+
+def strong_components(links: Counted) -> DataFrame:
+    """A `component` label for each `node` that lies on a cycle with others.
+
+    Each node learns the least label among its ancestors and among its descendants. Where the two agree
+    it belongs to that label's component, and a link between different pairs of labels is on no cycle.
+    Labels are hashed ids, which are distinct and split the rest of the graph evenly.
+    """
+    members = _Pile(links.rows.selectExpr("src AS node", "dst AS component").limit(0))
+    while (links := _trim(links)).count:
+        alike = _label_ends(links, _least_reachable_labels(links)).where("src_label = dst_label")
+        labelled = scratch_table(alike.select("src", "dst", "src_label.*"))
+        members.add(labelled.where("upstream = downstream").selectExpr("src AS node", "upstream AS component"))
+        links = store(labelled.where("upstream != downstream").select("src", "dst"))
+    return members.rows.distinct()
+
+
+def _trim(links: Counted) -> Counted:
+    """Drop links that cannot continue at one end, for as long as each pass removes a good part of them."""
+    while links.count:
+        others = _join_side(links)
+        inner = links.rows.join(others.selectExpr("dst AS src").distinct(), "src", "left_semi")
+        before, links = links, store(inner.join(others.selectExpr("src AS dst").distinct(), "dst", "left_semi"))
+        if links.count > 0.9 * before.count:
+            break
+    return links
+
+
+def _least_reachable_labels(links: Counted) -> Counted:
+    """Per node, the struct `label` of the least hashed id `upstream` and `downstream`, its own included."""
+    both_ways = links.rows.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
+    arcs = Counted(both_ways, 2 * links.count)
+    offers = both_ways.selectExpr("stack(3, src, src, dst, dst, dst, src) AS (node, origin)", "forward").selectExpr(
+        "node", "forward", "xxhash64(origin) AS label", "bigint(NULL) AS known"
+    )
+    while True:
+        least = offers.groupBy("node", "forward").agg(
+            F.expr("min(label) AS label"), F.expr("NOT min(label) <=> min(known) AS changed")
+        )
+        labels = checkpoint(least)
+        size, changes = labels.selectExpr("count_if(forward)", "count_if(changed)").first()
+        if not changes:
+            break
+        news = Counted(labels.where("changed"), changes)
+        offers = union_all([labels.selectExpr("*", "label AS known"), _follow(arcs, news, ["forward"])])
+    pairs = labels.groupBy("node").agg(
+        F.expr("struct(max_by(label, forward) AS upstream, min_by(label, forward) AS downstream) AS label")
+    )
+    return Counted(pairs, size)
