@@ -28,7 +28,7 @@ def statement(name: str) -> str:
     """One self-contained statement for a definition, with those it builds on as common table expressions."""
     tables: dict[str, str] = {}
     _gather(name, tables)
-    clauses = ",\n".join(f"{table} AS (\n{text}\n)" for table, text in tables.items())
+    clauses = ",\n".join(f"{table} AS MATERIALIZED (\n{text}\n)" for table, text in tables.items())
     return f"WITH {clauses}\nSELECT * FROM {name}"
 
 

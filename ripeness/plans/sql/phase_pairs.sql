@@ -1,0 +1,2 @@
+SELECT source_phase, unnest(['0.y.z', '>=1.0.0']) AS target_phase
+FROM (SELECT unnest(['0.y.z', '>=1.0.0']) AS source_phase)
