@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -17,7 +16,7 @@ def utc(year: int, month: int, day: int) -> datetime:
 
 @dataclass(frozen=True)
 class SpamRule:
-    """The names of one ecosystem that belong to machine-published packages. Case matters."""
+    """The names of one ecosystem's machine-published packages. Case matters, and patterns are Java's."""
 
     ecosystem: str
     prefixes: tuple[str, ...] = ()
@@ -25,17 +24,6 @@ class SpamRule:
     fragments: tuple[str, ...] = ()
     whole_name_patterns: tuple[str, ...] = ()
 
-    @property
-    def pattern(self) -> str:
-        """A Java regular expression that matches exactly the rule's names."""
-        choices = [
-            *(re.escape(prefix) for prefix in self.prefixes),
-            *(rf".*{re.escape(suffix)}\z" for suffix in self.suffixes),
-            *(rf".*{re.escape(fragment)}" for fragment in self.fragments),
-            *(rf"(?:{pattern})\z" for pattern in self.whole_name_patterns),
-        ]
-        return rf"(?s)\A(?:{'|'.join(choices) or '(?!)'})"
-
 
 # The name families known to have flooded a registry.
 KNOWN_SPAM = (

@@ -21,7 +21,7 @@ def _numerals_up_to(limit: int) -> str:
         for place, digit in enumerate(digits)
         if digit != "0"
     ]
-    return rf"(?=\d)(?>0*(?:{'|'.join([shorter, *smaller_at_one_place, digits])})(?!\d))"
+    return rf"(?>(?:{shorter}|0*(?:{'|'.join([shorter, *smaller_at_one_place, digits])}))(?!\d))"
 
 
 BIGINT_NUMERAL = _numerals_up_to(2**63 - 1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,17 +15,7 @@ from ripeness.functions.versions import POST, PRE
 from ripeness.jobs.convert import convert
 from ripeness.jobs.extract import extract
 from ripeness.operators.grouping import TOTAL, union_all
-from ripeness.plans import (
-    activity,
-    barrier,
-    cadence,
-    initial_versions,
-    overview,
-    permissiveness,
-    prevalence,
-    repositories,
-    reuse,
-)
+from ripeness.plans.catalog import REPORTS
 from ripeness.plans.registry import Registry
 from ripeness.session import run_together
 from ripeness.sources.dump import Dump
@@ -33,21 +23,19 @@ from ripeness.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-Report = Callable[[Registry], DataFrame]
-
-STUDY_REPORTS: tuple[Report, ...] = (
-    overview.registry_overview,
-    prevalence.activity_snapshots,
-    initial_versions.monthly_initial_versions,
-    activity.activity_by_phase,
-    barrier.barrier_classes,
-    barrier.time_to_stable_readings,
-    cadence.cadence_summary,
-    cadence.cadence_phase_tests,
-    permissiveness.permissiveness_snapshot,
-    reuse.edge_phase_matrix,
-    repositories.repository_coverage,
-    repositories.repository_phase_tests,
+CORE_REPORTS = (
+    "registry_overview",
+    "activity_snapshots",
+    "monthly_initial_versions",
+    "activity_by_phase",
+    "barrier_classes",
+    "time_to_stable_readings",
+    "cadence_summary",
+    "cadence_phase_tests",
+    "permissiveness_snapshot",
+    "edge_phase_matrix",
+    "repository_coverage",
+    "repository_phase_tests",
 )
 
 # Each headline figure, with the report it comes from and the aggregate that picks it.
@@ -70,10 +58,11 @@ def reports_dir(study_dir: str, study: Study) -> str:
     return f"{study_dir}/reports/{study.start:%Y%m%d}-{study.end:%Y%m%d}-{digest}"
 
 
-def run_study(dump: Dump, study_dir: str, study: Study = Study()) -> DataFrame:
+def run_study(dump: Dump, study_dir: str, study: Study = Study(), more_reports: Sequence[str] = ()) -> DataFrame:
     """Extract, convert and report under `study_dir`, and return each ecosystem's headline figures.
 
-    Whatever an earlier run on the same folder finished is reused: raw and curated tables by ecosystem,
+    The core reports are always written, and `more_reports` names others of the catalog. A folder belongs
+    to one dump. Whatever an earlier run finished there is reused: raw and curated tables by ecosystem,
     and reports one by one.
     """
     spark = dump.spark
@@ -83,15 +72,16 @@ def run_study(dump: Dump, study_dir: str, study: Study = Study()) -> DataFrame:
 
     registry = Registry.from_curated(spark, curated_dir, study)
     folder = Folder(spark, reports_dir(study_dir, study))
-    tables = run_together(spark, [partial(_stored_report, report, registry, folder) for report in STUDY_REPORTS])
+    names = list(dict.fromkeys([*CORE_REPORTS, *more_reports]))
+    tables = run_together(spark, [partial(_stored_report, name, registry, folder) for name in names])
     log.info("the reports are in %s", folder.path)
-    return _headlines({report.__name__: table for report, table in zip(STUDY_REPORTS, tables)})
+    return _headlines(dict(zip(names, tables)))
 
 
-def _stored_report(report: Report, registry: Registry, folder: Folder) -> DataFrame:
-    table = folder / report.__name__
+def _stored_report(name: str, registry: Registry, folder: Folder) -> DataFrame:
+    table = folder / name
     if not table.is_complete():
-        table.write_once(report(registry))
+        table.write_once(REPORTS[name](registry))
     return registry.spark.read.parquet(table.path)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,18 @@ def is_complete(table: str) -> Column:
 
 def is_spam(rules: Sequence[SpamRule]) -> Column:
     """Whether a rule of the row's `ecosystem` names its `package`."""
-    matches = ((F.col("ecosystem") == rule.ecosystem) & F.col("package").rlike(rule.pattern) for rule in rules)
-    return reduce(lambda either, match: either | match, matches, F.lit(False))
+    name = F.col("package")
+
+    def named_by(rule: SpamRule) -> Column:
+        whole_names = (name.rlike(rf"\A(?:{pattern})\z") for pattern in rule.whole_name_patterns)
+        starts, ends = map(name.startswith, rule.prefixes), map(name.endswith, rule.suffixes)
+        return _any_of([*starts, *ends, *map(name.contains, rule.fragments), *whole_names])
+
+    return _any_of([(F.col("ecosystem") == rule.ecosystem) & named_by(rule) for rule in rules])
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    return reduce(or_, conditions) if conditions else F.lit(False)
 
 
 def release_status(study: Study) -> Column:

@@ -45,7 +45,8 @@ def is_runtime() -> Column:
 
 def runtime_dependencies(dependencies: DataFrame, study: Study) -> DataFrame:
     """The dump's runtime dependencies within an ecosystem, before either end is checked."""
-    return _as_raw_table(same_ecosystem_dependencies(dependencies, study).where(is_runtime()), "dependencies")
+    runtime = same_ecosystem_dependencies(dependencies, study).where(is_runtime())
+    return runtime.selectExpr("ecosystem", *RAW_TABLES["dependencies"].names)
 
 
 def known_packages(rows: DataFrame, releases: DataFrame, name: str) -> DataFrame:
@@ -68,8 +69,7 @@ def raw_dependencies(dump: Dump, study: Study) -> DataFrame:
     """The runtime dependencies on known packages, once for each listing of the release that declares them."""
     releases = raw_releases(dump, study)
     declared = lookup(runtime_dependencies(dump.dependencies, study), listings(releases), SOURCE_RELEASE)
-    kept = repeat_copies(known_packages(declared, releases, "target"))
-    return kept.select("ecosystem", *RAW_TABLES["dependencies"].names)
+    return _as_raw_table(repeat_copies(known_packages(declared, releases, "target")), "dependencies")
 
 
 def hosted_repositories(dump: Dump, study: Study) -> DataFrame:

@@ -163,7 +163,7 @@ class _DumpRegistry(Registry):
 
     @cached_property
     def declared(self) -> DataFrame:
-        return extraction.runtime_dependencies(self._dump.dependencies, self.study).where("requirement IS NOT NULL")
+        return extraction.runtime_dependencies(self._dump.dependencies, self.study).where("requirement != ''")
 
     @cached_property
     def _requirement_classes(self) -> DataFrame:

@@ -42,7 +42,7 @@ from ripeness.sources.csv_records import LAYOUTS, parse_records
 from ripeness.sources.dump import Dump, read_delivered_records, read_version_feed
 from ripeness.streaming import releases as release_streams
 from ripeness.streaming.dependencies import RequirementMix
-from ripeness.streaming.live_table import catch_up
+from ripeness.streaming.live_table import run_streams
 from ripeness.streaming.sources import replay
 
 
@@ -524,14 +524,14 @@ def stream_curate_releases(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Stream the feed into a table of clean releases, setting the other events aside."""
     feed = _feed_stream(spark, dump_dir)
     releases = release_streams.clean_releases(feed, scratch_folder(spark, "releases"))
-    catch_up(releases, release_streams.rejected_events(feed, scratch_folder(spark, "rejected")))
+    run_streams(releases, release_streams.rejected_events(feed, scratch_folder(spark, "rejected")))
     return releases.read()
 
 
 def stream_daily_release_mix(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Stream the feed into daily counts of releases on time, late and below 1.0.0."""
     days = release_streams.daily_release_mix(_feed_stream(spark, dump_dir), scratch_folder(spark, "days"))
-    catch_up(days)
+    run_streams(days)
     return days.read()
 
 
@@ -539,14 +539,14 @@ def stream_barrier_crossings(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Stream the feed into alerts for the dump's 0.y.z packages that reach 1.0.0."""
     feed, registry = _feed_stream(spark, dump_dir), _registry(spark, dump_dir)
     alerts = release_streams.barrier_crossings(feed, scratch_folder(spark, "alerts"), registry)
-    catch_up(alerts)
+    run_streams(alerts)
     return alerts.read()
 
 
 def stream_release_bursts(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Stream the feed into each package's publishing sessions."""
     bursts = release_streams.ReleaseBursts(_feed_stream(spark, dump_dir), scratch_folder(spark, "bursts"))
-    catch_up(bursts)
+    run_streams(bursts)
     return bursts.read()
 
 
@@ -554,5 +554,5 @@ def stream_requirement_mix(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Stream the dump's dependencies through curation into counts of the updates they accept."""
     dump = _dump(spark, dump_dir)
     mix = RequirementMix(replay(dump.dependencies), scratch_folder(spark, "requirements"), dump)
-    catch_up(mix)
+    run_streams(mix)
     return mix.read()

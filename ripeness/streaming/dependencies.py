@@ -66,7 +66,7 @@ class RequirementMix(StreamJob):
         return self._mix.read()
 
     def _curate(self, batch: DataFrame) -> DataFrame:
-        declared = extraction.runtime_dependencies(batch, self._study).where("requirement IS NOT NULL")
+        declared = extraction.runtime_dependencies(batch, self._study).where("requirement != ''")
         known = lookup(lookup(declared, self._sources, SOURCE_RELEASE), self._targets, TARGET, "left_semi")
         classified = lookup(known, with_classes(declared.select(REQUIREMENT).distinct()), REQUIREMENT)
         return extraction.repeat_copies(classified).select(_EDGE_SCHEMA.names)

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ripeness.sources.keyed_table import KeyedTable
 
+_POLL_SECONDS = 5
+
 
 class StreamJob(ABC):
     """A stream and the folder that holds its progress and results.
@@ -26,6 +28,10 @@ class StreamJob(ABC):
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch's results, in such a way that doing it twice changes nothing."""
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result of the batches stored so far."""
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the last batch. Without an `interval` such as `1 minute`, end once all input is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -52,13 +58,14 @@ class LiveTable(StreamJob):
         return self._table.read()
 
 
-def catch_up(*jobs: StreamJob) -> None:
-    """Run jobs side by side until they have processed everything that has arrived."""
+def run_streams(*jobs: StreamJob, interval: str | None = None) -> None:
+    """Run jobs side by side until all have ended. If one fails, stop the others and raise its error."""
     queries: list[StreamingQuery] = []
     try:
-        queries.extend(job.start() for job in jobs)
-        for query in queries:
-            query.awaitTermination()
+        queries.extend(job.start(interval) for job in jobs)
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()
