@@ -25,10 +25,45 @@ FLAGS = ("i_empty", "i_major", "i_minor", "i_patch", "i_dev")
 _BEFORE_STABLE = f"a1.a0.a0{BEFORE}"
 
 
-def position(major: str, minor: str, patch: str, side: str = ON) -> Column:
-    """The position of the version whose numbers three SQL expressions give."""
-    numbers = ", '.', ".join(f"chr(96 + length(string({n}))), string({n})" for n in (major, minor, patch))
-    return F.expr(f"concat({numbers}, '{side}')")
+def numbers_key_sql(numbers: str) -> str:
+    """SQL for the position, short of its final sign, of the version with an array of three numbers."""
+    return f"array_join(transform(CAST({numbers} AS ARRAY<STRING>), n -> concat(chr(96L + length(n)), n)), '.')"
+
+
+def position(major: str, minor: str, patch: str) -> Column:
+    """The position on the version whose numbers three columns give."""
+    return F.expr(f"concat({numbers_key_sql(f'array({major}, {minor}, {patch})')}, '{ON}')")
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates `value` once and makes it known to `body` as `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def intersection_sql(terms: str) -> str:
+    """SQL for what all of an array of terms admit, as intervals of which some may be empty.
+
+    A term admits `lo` to `hi`, except for the version whose numbers key is `excluded`, if it has one.
+    """
+    common = f"""named_struct('lo', array_max({terms}.lo), 'hi', array_min({terms}.hi),
+                              'holes', sort_array(array_compact({terms}.excluded)))"""
+    between_holes = f"""transform(sequence(0, size(common.holes)), gap -> named_struct(
+        'lo', greatest(common.lo, concat(get(common.holes, gap - 1), '{AFTER}')),
+        'hi', least(common.hi, concat(get(common.holes, gap), '{BEFORE}'))))"""
+    return _let("common", common, between_holes)
+
+
+def union_sql(intervals: str) -> str:
+    """SQL that merges an array of any intervals into ranges.
+
+    With lower and upper ends sorted apart, the union has a gap exactly where one upper end lies below
+    the next lower end.
+    """
+    merged = """zip_with(filter(ends.los, (lo, i) -> coalesce(get(ends.his, i - 1) < lo, true)),
+                         filter(ends.his, (hi, i) -> coalesce(hi < get(ends.los, i + 1), true)),
+                         (lo, hi) -> named_struct('lo', lo, 'hi', hi))"""
+    sorted_ends = "named_struct('los', sort_array(filled.lo), 'his', sort_array(filled.hi))"
+    return _let("ends", _let("filled", f"filter({intervals}, piece -> piece.lo < piece.hi)", sorted_ends), merged)
 
 
 def admits(ranges: str, version_position: Column) -> Column:
@@ -36,29 +71,24 @@ def admits(ranges: str, version_position: Column) -> Column:
     return F.exists(ranges, lambda interval: version_position.between(interval["lo"], interval["hi"]))
 
 
-def opening_text(lo: Column) -> Column:
-    """A lower end in interval notation, such as `[1.2.0,`."""
-    bracket = F.when(lo.endswith(BEFORE), "[").otherwise("(")
-    return F.concat(bracket, _numbers_text(lo), F.lit(","))
-
-
-def closing_text(hi: Column) -> Column:
-    """An upper end in interval notation, such as `2.0.0)` or `inf)`."""
-    bracket = F.when(hi.endswith(AFTER), "]").when(hi.endswith(BEFORE), ")").otherwise("inf)")
-    return F.concat(_numbers_text(hi), bracket)
+def opening_text_sql(lo: str) -> str:
+    """SQL for a lower end in interval notation, such as `[1.2.0,`."""
+    return f"concat(if(endswith({lo}, '{BEFORE}'), '[', '('), regexp_replace({lo}, '[^0-9.]', ''), ',')"
 
 
-def _numbers_text(bound: Column) -> Column:
-    return F.regexp_replace(bound, "[^0-9.]", "")
+def closing_text_sql(hi: str) -> str:
+    """SQL for an upper end in interval notation, such as `2.0.0)` or `inf)`."""
+    numbers = f"if({hi} = '{INFINITY}', 'inf', regexp_replace({hi}, '[^0-9.]', ''))"
+    return f"concat({numbers}, if(endswith({hi}, '{AFTER}'), ']', ')'))"
 
 
 def ranges_text(ranges: str) -> Column:
     """A column of ranges as text such as `[0.0.0,1.5.0) (1.5.0,inf)`, or `empty`."""
-    texts = F.transform(ranges, lambda ends: F.concat(opening_text(ends["lo"]), closing_text(ends["hi"])))
-    return F.when(F.size(ranges) > 0, F.array_join(texts, " ")).otherwise("empty")
+    texts = f"transform({ranges}, ends -> concat({opening_text_sql('ends.lo')}, {closing_text_sql('ends.hi')}))"
+    return F.expr(f"if(size({ranges}) > 0, array_join({texts}, ' '), 'empty')")
 
 
-def range_flags(ranges: str) -> dict[str, Column]:
+def range_flags(ranges: str) -> list[Column]:
     """The kinds of update that a column of ranges accepts. With M.m.p its lowest bound:
 
     - `i_empty`: it admits nothing, and the other flags are false.
@@ -68,15 +98,15 @@ def range_flags(ranges: str) -> dict[str, Column]:
     - `i_dev`: everything it admits lies below 1.0.0.
     """
 
-    def runs_past_lowest(numbers: int) -> Column:
+    def runs_past_lowest(numbers: int) -> str:
         series = f"concat(substring_index(get({ranges}, 0).lo, '.', {numbers}), '.')"
-        return F.expr(f"exists({ranges}, r -> startswith(r.lo, {series}) AND NOT startswith(r.hi, {series}))")
+        return f"exists({ranges}, ends -> startswith(ends.lo, {series}) AND NOT startswith(ends.hi, {series}))"
 
     highest = f"try_element_at({ranges}, -1).hi"
-    return {
-        "i_empty": F.expr(f"size({ranges}) = 0"),
-        "i_major": F.expr(f"{highest} <=> '{INFINITY}'"),
-        "i_minor": runs_past_lowest(1),
-        "i_patch": runs_past_lowest(2),
-        "i_dev": F.expr(f"coalesce({highest} <= '{_BEFORE_STABLE}', false)"),
-    }
+    return [
+        F.expr(f"size({ranges}) = 0 AS i_empty"),
+        F.expr(f"{highest} <=> '{INFINITY}' AS i_major"),
+        F.expr(f"{runs_past_lowest(1)} AS i_minor"),
+        F.expr(f"{runs_past_lowest(2)} AS i_patch"),
+        F.expr(f"coalesce({highest} <= '{_BEFORE_STABLE}', false) AS i_dev"),
+    ]

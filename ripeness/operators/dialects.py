@@ -18,8 +18,8 @@ DOT = r"\s*+\.\s*+"
 class Dialect:
     """The syntax of a registry's requirements, and the points in which their meaning differs.
 
-    The meaning is given as SQL over a term's columns: `operator`, the zero-filled `major`, `minor` and
-    `patch`, `has_wildcard`, and `given`, the count of numbers written before any wildcard.
+    The meaning is given as SQL over the struct `term`: its `operator`, its zero-filled `major` and `minor`,
+    `has_wildcard`, and `given`, the count of numbers written before any wildcard.
 
     Attributes:
         syntax: Pattern of a whole valid requirement that is not blank.
@@ -34,13 +34,13 @@ class Dialect:
     syntax: str
     tag: str
     default_operator: str = "="
-    caret_keeps: str = "least(given, CASE WHEN major > 0 THEN 1 WHEN minor > 0 THEN 2 ELSE 3 END)"
-    tilde_keeps: str = "least(given, 2)"
-    is_prefix: str = "has_wildcard"
+    caret_keeps: str = "least(term.given, CASE WHEN term.major > 0 THEN 1 WHEN term.minor > 0 THEN 2 ELSE 3 END)"
+    tilde_keeps: str = "least(term.given, 2)"
+    is_prefix: str = "term.has_wildcard"
     reads_past_wildcard: str = "false"
 
 
-_ALL_BUT_LAST_NUMBER = "greatest(given - 1, 1)"
+_ALL_BUT_LAST_NUMBER = "greatest(term.given - 1, 1)"
 _V_PREFIX = r"(?:[vV]\s*+)?+"
 _HYPHEN_TAG = r"\s*+-\s*+[0-9A-Za-z.-]++"
 _NUMBER_OR_STAR = rf"(?:{BIGINT_NUMERAL}|\*)"
@@ -74,8 +74,8 @@ def _npm() -> Dialect:
     return Dialect(
         _list_of(alternative, r"\s*+\|\|\s*+"),
         tag,
-        is_prefix="given < 3 AND operator IN ('', '=', '<', '<=', '>', '>=')",
-        reads_past_wildcard="operator = '^' AND major > 0",
+        is_prefix="term.given < 3 AND term.operator IN ('', '=', '<', '<=', '>', '>=')",
+        reads_past_wildcard="term.operator = '^' AND term.major > 0",
     )
 
 
@@ -86,7 +86,7 @@ def _packagist() -> Dialect:
     return Dialect(
         _list_of(term, r"\s*+(?:,|\|\|?)?+\s*+"),
         tag,
-        caret_keeps="if(major > 0, 1, 2)",
+        caret_keeps="if(term.major > 0, 1, 2)",
         tilde_keeps=_ALL_BUT_LAST_NUMBER,
     )
 

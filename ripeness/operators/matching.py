@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripeness.functions.ranges import closing_text, opening_text
+from ripeness.functions.ranges import closing_text_sql, opening_text_sql
 from ripeness.operators.grouping import union_all
 from ripeness.operators.joins import lookup
 from ripeness.operators.ordered import OrderedGroups, running_max, running_sum
@@ -138,15 +138,9 @@ def intersection_and_union(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
     def covered_by(at_least: str) -> Column:
-        inside, was_inside = F.expr(f"cover >= {at_least}"), F.expr(f"cover - change >= {at_least}")
-        text = F.when(inside, opening_text(F.col("position"))).otherwise(
-            F.concat(closing_text(F.col("position")), F.lit(" "))
-        )
-        changes = F.sort_array(F.collect_list(F.when(inside != was_inside, F.struct("position", text.alias("text")))))
-        return F.when(F.size(changes) > 0, F.rtrim(F.concat_ws("", changes["text"]))).otherwise("empty")
+        text = f"if(cover >= {at_least}, {opening_text_sql('position')}, concat({closing_text_sql('position')}, ' '))"
+        changes = f"if((cover >= {at_least}) != (cover - change >= {at_least}), {text}, NULL)"
+        return F.expr(f"coalesce(rtrim(listagg({changes}) WITHIN GROUP (ORDER BY position)), 'empty')")
 
-    return (
-        covered.rows()
-        .groupBy(*keys)
-        .agg(F.max("members").alias("ranges"), covered_by("members").alias("intersection"), covered_by("1").alias("union"))
-    )
+    sets = [covered_by("members").alias("intersection"), covered_by("1").alias("union")]
+    return covered.rows().groupBy(*keys).agg(F.max("members").alias("ranges"), *sets)

@@ -1,18 +1,18 @@
 """From requirement texts to the ranges of versions they admit.
 
-A requirement is exploded into one row per term. Each term becomes an interval, a first aggregation
-intersects the terms of an alternative, and a second unites the alternatives. Both group by the requirement,
-so they reuse the shuffle that made the requirements distinct, and no group is larger than its text.
+A requirement is split into an array of alternatives, each an array of terms. Every term becomes an interval,
+the terms of an alternative are intersected, and the alternatives are united. All of it is done by Spark's
+array functions, without a shuffle and in time proportional to the text, however long that is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ripeness.functions.ranges import AFTER, BEFORE, INFINITY, LOWEST, position, range_flags, ranges_text
+from ripeness.functions import ranges
+from ripeness.functions.ranges import AFTER, BEFORE, INFINITY, LOWEST
 from ripeness.operators.dialects import DIALECTS, DOT, Dialect
 
 _COMPONENT = r"(?:\d++|[xX*])"
@@ -25,62 +25,38 @@ _ADMITS_NOTHING = "<0.0.0"
 
 
 def with_ranges(requirements: DataFrame, dialects: Mapping[str, Dialect] = DIALECTS) -> DataFrame:
-    """Add `ranges` to distinct rows that have an `ecosystem` and a `requirement`.
+    """Add `ranges` to rows that have an `ecosystem` and a `requirement`. Make them distinct first.
 
     Blank text admits every version. Text that is invalid in its ecosystem, or contradicts itself, keeps
     its row and admits none.
     """
-    keys = requirements.columns
-    terms = _term_intervals(_read_terms(requirements, dialects), dialects)
-    return unite(intersect(terms, [*keys, "alternative"]), keys)
+    terms = _term_intervals(_read_terms(_common_notation(dialects)), dialects)
+    admitted = ranges.union_sql(f"flatten(transform({terms}, terms -> {ranges.intersection_sql('terms')}))")
+    # Filters are not pushed through a generator, so none of them gets a copy of the parse to evaluate again.
+    return requirements.selectExpr("*", f"explode(array({admitted})) AS ranges")
 
 
 def with_classes(requirements: DataFrame, dialects: Mapping[str, Dialect] = DIALECTS) -> DataFrame:
     """Like `with_ranges`, but add the ranges as the text `intervals` and as the flags of `range_flags`."""
-    classes = {"intervals": ranges_text("ranges"), **range_flags("ranges")}
-    return with_ranges(requirements, dialects).withColumns(classes).drop("ranges")
+    classes = [ranges.ranges_text("ranges").alias("intervals"), *ranges.range_flags("ranges")]
+    return with_ranges(requirements, dialects).select(*requirements.columns, *classes)
 
 
-def intersect(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What all terms of a group admit, as rows of `lo` and `hi`. Some of those intervals may be empty.
-
-    A term admits `lo` to `hi` except for the version `excluded`, a position without a side, if it has one.
-    """
-    common = terms.groupBy(*keys).agg(
-        F.expr("max(lo) AS lo"), F.expr("min(hi) AS hi"), F.expr("sort_array(collect_set(excluded)) AS holes")
-    )
-    return common.selectExpr(
-        *keys,
-        f"""inline(transform(sequence(0, size(holes)), gap -> struct(
-                greatest(lo, concat(get(holes, gap - 1), '{AFTER}')) AS lo,
-                least(hi, concat(get(holes, gap), '{BEFORE}')) AS hi)))""",
-    )
-
-
-def unite(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the few intervals of each group into `ranges`.
-
-    With lower and upper ends sorted apart, the union has a gap exactly where one upper end lies below
-    the next lower end.
-    """
-    ends = intervals.groupBy(*keys).agg(
-        F.expr("sort_array(collect_list(if(lo < hi, lo, NULL))) AS los"),
-        F.expr("sort_array(collect_list(if(lo < hi, hi, NULL))) AS his"),
-    )
-    return ends.selectExpr(
-        *keys,
-        """zip_with(filter(los, (lo, i) -> coalesce(get(his, i - 1) < lo, true)),
-                    filter(his, (hi, i) -> coalesce(hi < get(los, i + 1), true)),
-                    (lo, hi) -> named_struct('lo', lo, 'hi', hi)) AS ranges""",
-    )
+def _by_ecosystem(dialects: Mapping[str, Dialect], sql: Callable[[Dialect], str]) -> str:
+    ecosystems_by_sql: dict[str, list[str]] = {}
+    for ecosystem, dialect in dialects.items():
+        ecosystems_by_sql.setdefault(sql(dialect), []).append(f"'{ecosystem}'")
+    cases = (f"WHEN ecosystem IN ({', '.join(names)}) THEN {text}" for text, names in ecosystems_by_sql.items())
+    return f"CASE {' '.join(cases)} END"
 
 
-def _by_ecosystem(dialects: Mapping[str, Dialect], sql: Callable[[Dialect], str]) -> str:
-    cases = " ".join(f"WHEN '{ecosystem}' THEN {sql(dialect)}" for ecosystem, dialect in dialects.items())
-    return f"CASE ecosystem {cases} END"
+def _map_terms(alternatives: str, **fields: str) -> str:
+    """Replace each `term` by a struct of the given fields."""
+    struct = ", ".join(f"'{name}', {sql}" for name, sql in fields.items())
+    return f"transform({alternatives}, terms -> transform(terms, term -> named_struct({struct})))"
 
 
-def _common_notation(dialects: Mapping[str, Dialect]) -> Column:
+def _common_notation(dialects: Mapping[str, Dialect]) -> str:
     """The requirement without what is peculiar to its dialect's syntax: tags, hyphen ranges and errors."""
 
     def untagged_if_valid(dialect: Dialect) -> str:
@@ -88,62 +64,66 @@ def _common_notation(dialects: Mapping[str, Dialect]) -> Column:
         return rf"""if(requirement RLIKE r'\A\s*+{dialect.syntax}\s*+\z',
                        regexp_replace(requirement, r'{tagged}', '$1'), NULL)"""
 
-    text = F.expr(
-        rf"""coalesce({_by_ecosystem(dialects, untagged_if_valid)},
-                      if(requirement RLIKE r'\A\s*+\z', '{_ADMITS_EVERYTHING}', '{_ADMITS_NOTHING}'))"""
+    text = rf"""coalesce({_by_ecosystem(dialects, untagged_if_valid)},
+                         if(requirement RLIKE r'\A\s*+\z', '{_ADMITS_EVERYTHING}', '{_ADMITS_NOTHING}'))"""
+    return rf"regexp_replace({text}, r'({_VERSION})\s++-', ' from $1 through')"
+
+
+def _read_terms(text: str) -> str:
+    """The alternatives of a text in the common notation, as arrays of the structs that `Dialect` describes."""
+    split = _map_terms(
+        rf"transform(split({text}, r'\|+'), alternative -> regexp_extract_all(alternative, r'{_TERM}', 0))",
+        operator=f"regexp_extract(term, r'{_OPERATOR}', 0)",
+        has_wildcard="term RLIKE '[xX*]'",
+        leading=r"CAST(regexp_extract_all(regexp_extract(term, '[^xX*]*', 0), r'\d+', 0) AS ARRAY<BIGINT>)",
+        third=r"bigint(concat('0', regexp_extract(term, r'\.[^.]*+\.\s*+(\d+)', 1)))",
     )
-    return F.regexp_replace(text, rf"({_VERSION})\s++-", " from $1 through")
-
-
-def _read_terms(requirements: DataFrame, dialects: Mapping[str, Dialect]) -> DataFrame:
-    """One row per term, with the columns that `Dialect` describes."""
-    alternatives = F.posexplode(F.split(_common_notation(dialects), r"\|+")).alias("alternative", "terms")
-    patch_counts = f"given = 3 OR {_by_ecosystem(dialects, lambda dialect: dialect.reads_past_wildcard)}"
-    return (
-        requirements.select("*", alternatives)
-        .selectExpr("* EXCEPT (terms)", f"explode(regexp_extract_all(terms, r'{_TERM}', 0)) AS term")
-        .selectExpr(
-            "*",
-            f"regexp_extract(term, r'{_OPERATOR}', 0) AS operator",
-            "term RLIKE '[xX*]' AS has_wildcard",
-            "split(regexp_replace(term, '[^0-9.]', ''), '[.]') AS numerals",
-        )
-        .selectExpr(
-            "*",
-            "int(array_position(array_append(numerals, ''), '')) - 1 AS given",
-            "if(given >= 1, bigint(numerals[0]), 0) AS major",
-            "if(given >= 2, bigint(numerals[1]), 0) AS minor",
-            f"if(get(numerals, 2) != '' AND ({patch_counts}), bigint(numerals[2]), 0) AS patch",
-        )
+    return _map_terms(
+        split,
+        operator="term.operator",
+        has_wildcard="term.has_wildcard",
+        given="size(term.leading)",
+        major="coalesce(get(term.leading, 0), 0L)",
+        minor="coalesce(get(term.leading, 1), 0L)",
+        third="term.third",
     )
 
 
-def _term_intervals(terms: DataFrame, dialects: Mapping[str, Dialect]) -> DataFrame:
-    """Add `lo`, `hi` and `excluded`. A term that holds `kept` numbers fixed ends where the last one rises."""
-    meaning = _by_ecosystem(
-        dialects,
-        lambda dialect: f"""CASE WHEN {dialect.is_prefix} THEN 'prefix'
-                                 WHEN operator = '' THEN '{dialect.default_operator}' END""",
+def _term_intervals(terms: str, dialects: Mapping[str, Dialect]) -> str:
+    """Turn terms into `lo`, `hi` and `excluded`. One that holds `kept` numbers fixed ends where the last rises."""
+    reads_third = _by_ecosystem(dialects, lambda dialect: dialect.reads_past_wildcard)
+    explicit = _map_terms(
+        terms,
+        operator=f"""CASE WHEN {_by_ecosystem(dialects, lambda dialect: dialect.is_prefix)} THEN 'prefix'
+                          WHEN term.operator != '' THEN term.operator
+                          ELSE {_by_ecosystem(dialects, lambda dialect: repr(dialect.default_operator))} END""",
+        given="term.given",
+        major="term.major",
+        minor="term.minor",
+        patch=f"if(term.given = 3 OR {reads_third}, term.third, 0L)",
+    )
+    limited = _map_terms(
+        explicit,
+        operator="term.operator",
+        numbers="array(term.major, term.minor, term.patch)",
+        named=ranges.numbers_key_sql("array(term.major, term.minor, term.patch)"),
+        kept=f"""CASE WHEN term.operator = '^' THEN {_by_ecosystem(dialects, lambda dialect: dialect.caret_keeps)}
+                      WHEN term.operator LIKE '~%' THEN {_by_ecosystem(dialects, lambda dialect: dialect.tilde_keeps)}
+                      WHEN term.operator = 'prefix' OR term.operator = 'through' AND term.given < 3 THEN term.given
+                      ELSE 0 END""",
+    )
+    raised = ranges.numbers_key_sql(
+        """transform(term.numbers, (number, place) -> CASE WHEN place + 1 < term.kept THEN string(number)
+                                                           WHEN place + 1 = term.kept THEN string(number + 1BD)
+                                                           ELSE '0' END)"""
     )
-    kept = f"""CASE WHEN meaning = '^' THEN {_by_ecosystem(dialects, lambda dialect: dialect.caret_keeps)}
-                    WHEN meaning LIKE '~%' THEN {_by_ecosystem(dialects, lambda dialect: dialect.tilde_keeps)}
-                    WHEN meaning = 'prefix' OR meaning = 'through' AND given < 3 THEN given
-                    ELSE 0 END"""
-    raised = [
-        f"CASE WHEN kept > {place} THEN {number} WHEN kept = {place} THEN {number} + 1BD ELSE 0 END"
-        for place, number in enumerate(("major", "minor", "patch"), start=1)
-    ]
-    return (
-        terms.selectExpr("*", f"coalesce({meaning}, operator) AS meaning", f"{kept} AS kept")
-        .withColumns({"named": position("major", "minor", "patch", side=""), "raised": position(*raised, BEFORE)})
-        .selectExpr(
-            "*",
-            f"""CASE WHEN meaning IN ('<', '<=', '!=', 'through') THEN '{LOWEST}'
-                     ELSE concat(named, if(meaning = '>', '{AFTER}', '{BEFORE}')) END AS lo""",
-            f"""CASE WHEN kept > 0 THEN raised
-                     WHEN meaning = '<' THEN concat(named, '{BEFORE}')
-                     WHEN meaning IN ('=', '<=', 'through') THEN concat(named, '{AFTER}')
-                     ELSE '{INFINITY}' END AS hi""",
-            "if(meaning = '!=', named, NULL) AS excluded",
-        )
+    return _map_terms(
+        limited,
+        lo=f"""CASE WHEN term.operator IN ('<', '<=', '!=', 'through') THEN '{LOWEST}'
+                    ELSE concat(term.named, if(term.operator = '>', '{AFTER}', '{BEFORE}')) END""",
+        hi=f"""CASE WHEN term.kept > 0 THEN concat({raised}, '{BEFORE}')
+                    WHEN term.operator = '<' THEN concat(term.named, '{BEFORE}')
+                    WHEN term.operator IN ('=', '<=', 'through') THEN concat(term.named, '{AFTER}')
+                    ELSE '{INFINITY}' END""",
+        excluded="if(term.operator = '!=', term.named, NULL)",
     )

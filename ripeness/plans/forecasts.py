@@ -44,7 +44,13 @@ _HISTORY = {
     "lowest_minor": "min(minor)",
 }
 _FEATURES = (
-    *(f"log1p({name})" for name in _HISTORY if name not in ("highest_major", "highest_minor", "lowest_minor")),
+    "log1p(releases)",
+    "log1p(age_days)",
+    "log1p(idle_days)",
+    "log1p(last_month)",
+    "log1p(last_quarter)",
+    "log1p(last_year)",
+    "log1p(feature_releases)",
     "sqrt(idle_days)",
     "log1p((age_days - idle_days) / releases)",
     "log1p(idle_days * releases / (age_days - idle_days + 30))",
@@ -53,7 +59,6 @@ _FEATURES = (
     "log1p(least(highest_minor, 100))",
     "double(lowest_minor = 0)",
     "log1p(coalesce(dependents, 0))",
-    "log1p(coalesce(dependencies, 0))",
 )
 
 
@@ -90,17 +95,16 @@ def _examples(registry: Registry, question: Question, years: range) -> DataFrame
         )
     )
     first_declared = registry.edges_of(registry.releases).groupBy(SOURCE_AND_TARGET)
-    neighbours = (
+    dependents = (
         _as_of_years(first_declared.agg(F.min("published_at").alias("published_at")), years)
         .where("days_ago > 0")
-        .selectExpr("ecosystem", "year", "stack(2, target, 1, 0, source, 0, 1) AS (package, incoming, outgoing)")
-        .groupBy(*PACKAGE, "year")
-        .agg(F.sum("incoming").alias("dependents"), F.sum("outgoing").alias("dependencies"))
+        .groupBy(F.col("target").alias("package"), "ecosystem", "year")
+        .agg(F.count("*").alias("dependents"))
     )
     features = [*_FEATURES, *(f"double(ecosystem = '{name}')" for name in registry.study.ecosystems[1:])]
     return (
         histories.where(f"releases > 0 AND {question.asked_of}")
-        .join(neighbours, [*PACKAGE, "year"], "left")
+        .join(dependents, [*PACKAGE, "year"], "left")
         .selectExpr(*PACKAGE, "year", f"array({', '.join(features)}) AS features", f"double({question.answer}) AS label")
     )
 

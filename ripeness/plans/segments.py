@@ -41,7 +41,7 @@ def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
 def repository_segments(registry: Registry, segments: int = 5) -> DataFrame:
     """Each package's k-means `segment` by six repository metrics, and its distance from the segment's mean."""
     points = _standardised_points(registry)
-    if points.isEmpty():
+    if len(points.select(*COORDINATES).distinct().take(2)) < 2:
         assigned = points.withColumn("segment", F.lit(0))
     else:
         vectors = points.withColumn("features", array_to_vector(F.array(*COORDINATES)))

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ripeness.operators.scratch import scratch_table
 from ripeness.sources import schemas
@@ -34,7 +33,7 @@ class Dump:
             path, schema = f"{folder}/dump_{kind}.parquet", LAYOUTS[kind].schema
             if check_columns:
                 _require_columns(spark.read.parquet(path), kind, path)
-            return spark.read.schema(schema).parquet(path)
+            return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
         return cls(spark, open_table)
 

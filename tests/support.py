@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ripeness.sources import schemas
+from ripeness.sources.folders import Folder
 
 TABLES = {
     "dump_versions": schemas.DUMP_VERSIONS,
@@ -82,3 +86,28 @@ def _is_close(got: object, wanted: object, margin: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=margin)
     return got == wanted
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as text; after an action on `rows`, the one that adaptive execution settled on."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+class SimulatedStop(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stop_before_publishing(suffix: str) -> Iterator[None]:
+    """Crash just before a finished folder would be moved to a path with this ending."""
+    publish = Folder.publish_as
+
+    def publish_or_stop(folder: Folder, target: Folder) -> None:
+        if target.path.endswith(suffix):
+            raise SimulatedStop(target.path)
+        publish(folder, target)
+
+    with patch.object(Folder, "publish_as", publish_or_stop):
+        yield
