@@ -130,6 +130,8 @@ def _study(options: Namespace) -> Study:
 def _dump(spark: SparkSession, options: Namespace) -> Dump:
     if options.csv:
         return Dump.from_csv(spark, *options.csv)
+    if options.files:
+        return Dump.from_ecosystem_files(spark, options.files)
     if options.dump:
         return Dump.from_parquet(spark, options.dump)
     raise ValueError("this command needs an input such as --dump")
@@ -163,6 +165,7 @@ def _add_input(command: ArgumentParser, or_curated: bool = False, required: bool
     inputs = command.add_mutually_exclusive_group(required=required)
     inputs.add_argument("--dump", metavar="DIR", help="folder with the dump's Parquet tables")
     inputs.add_argument("--csv", nargs=3, metavar=("VERSIONS", "DEPENDENCIES", "PROJECTS"), help="the dump as CSV")
+    inputs.add_argument("--files", metavar="DIR", help="folder with flat files such as NPM-releases.csv.gz")
     if or_curated:
         inputs.add_argument("--curated", metavar="DIR", help="folder with the curated tables")
 

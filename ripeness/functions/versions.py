@@ -58,11 +58,6 @@ def release_numbers(version: str = "version") -> dict[str, Column]:
     }
 
 
-def version_order() -> Column:
-    """A sort key over `version_parts`: by number, a suffixed version before the plain one, then by suffix."""
-    return F.struct(*NUMBERS, F.isnull("misc").alias("is_plain"), "misc")
-
-
 def version_text() -> Column:
     """The columns major, minor and patch joined by dots; null if they are."""
     return F.expr("concat(string(major), '.', string(minor), '.', string(patch))")

@@ -3,7 +3,8 @@ WITH known AS (
 ), outcomes AS (
     SELECT ecosystem, 'releases' AS dataset, package,
            CASE WHEN outcome <> 'clean' THEN outcome
-                WHEN row_number() OVER (PARTITION BY ecosystem, package, outcome, major, minor, patch) > 1 THEN 'duplicate'
+                WHEN row_number() OVER (PARTITION BY ecosystem, package, outcome, major, minor, patch) > 1
+                    THEN 'duplicate'
                 ELSE 'kept' END AS outcome
     FROM judged_releases
     UNION ALL

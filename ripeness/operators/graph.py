@@ -8,18 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripeness.operators.grouping import union_all
+from ripeness.operators.joins import lookup
 from ripeness.operators.scratch import checkpoint, scratch_table
 
 # Every table here has at most four numbers per row, so this many rows are a broadcast of about 20 MB.
 MAX_BROADCAST_ROWS = 500_000
 
+# Adaptive execution would leave so few rows in one partition anyway; saying so spares it the shuffles.
+MAX_UNSHUFFLED_ROWS = 20_000
+
 _MAX_UNION_PARTS = 16
+_MAX_DOUBLINGS = 6
 
 
 @dataclass(frozen=True)
@@ -29,11 +33,15 @@ class Counted:
     rows: DataFrame
     count: int
 
+    @classmethod
+    def of(cls, rows: DataFrame, count: int) -> Counted:
+        return cls(rows.coalesce(1) if count <= MAX_UNSHUFFLED_ROWS else rows, count)
+
 
 def store(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = checkpoint) -> Counted:
     """Compute rows once and count them."""
     stored = write(rows)
-    return Counted(stored, stored.count())
+    return Counted.of(stored, stored.count())
 
 
 def _join_side(table: Counted) -> DataFrame:
@@ -103,7 +111,7 @@ def count_ancestors(links: Counted, nodes: Counted) -> DataFrame:
     )
 
 
-def page_rank(links: Counted, nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(links: Counted, nodes: Counted, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """A `weight` per node that is proportional to its PageRank, within a relative error of `tolerance`.
 
     Every node starts with one unit and passes a damped part of whatever it receives on to its targets.
@@ -111,74 +119,69 @@ def page_rank(links: Counted, nodes: DataFrame, damping: float = 0.85, tolerance
     accounts for it. Outside cycles the flow drains within the graph's depth. What then keeps circulating
     fades slowly, so the steps are doubled in length for as long as that does not make them too many.
     """
-    degrees = store(links.rows.groupBy("src").agg((damping / F.count("*")).alias("part")))
-    steps = store(links.rows.join(_join_side(degrees), "src"))
-    flowing = _store_flow(nodes.selectExpr("node", "1D AS weight"))
+    degrees = store(links.rows.groupBy("src").agg(F.expr(f"{damping}D / count(*) AS part")))
+    steps = replace(links, rows=checkpoint(links.rows.join(_join_side(degrees), "src")))
+    flowing, mass = replace(nodes, rows=nodes.rows.selectExpr("node", "1D AS weight")), nodes.count
     received = _Pile(flowing.rows.limit(0))
-    may_double = True
-    while flowing.mass > tolerance * (1 - damping):
+    is_lengthened = False
+    while mass > tolerance * (1 - damping):
         received.add(flowing.rows)
-        before, flowing = flowing, _store_flow(_pass_on(steps, flowing))
-        if may_double and _is_circulating(before, flowing):
-            doubled = _doubled_steps(steps, flowing, budget=max(links.count, MAX_BROADCAST_ROWS))
-            may_double = doubled is not None
-            if may_double:
-                flowing, steps = _store_flow(flowing.rows.union(_pass_on(steps, flowing))), doubled
+        senders = flowing.count
+        arrived = checkpoint(_follow(steps, flowing).groupBy("node").agg(F.expr("sum(weight * part) AS weight")))
+        receivers, mass = arrived.selectExpr("count(*)", "coalesce(sum(weight), 0)").first()
+        flowing = Counted.of(arrived, receivers)
+        if receivers > 0.7 * senders and not is_lengthened:
+            steps, flowing = _lengthen_steps(steps, flowing, budget=max(links.count, MAX_BROADCAST_ROWS))
+            is_lengthened = True
     return received.rows.groupBy("node").agg(F.sum("weight").alias("weight"))
 
 
-def _pass_on(steps: Counted, flowing: Counted) -> DataFrame:
-    return _follow(steps, flowing).selectExpr("node", "weight * part AS weight")
-
-
-@dataclass(frozen=True)
-class _Flow(Counted):
-    mass: float
-
-
-def _store_flow(weights: DataFrame) -> _Flow:
-    stored = checkpoint(weights.groupBy("node").agg(F.expr("sum(weight) AS weight")))
-    return _Flow(stored, *stored.selectExpr("count(*)", "coalesce(sum(weight), 0)").first())
-
+def _lengthen_steps(steps: Counted, flowing: Counted, budget: int) -> tuple[Counted, Counted]:
+    """Longer steps, and a flow that gives the same total over them.
 
-def _is_circulating(before: _Flow, after: _Flow) -> bool:
-    """Whether a step left the flow on nearly the same nodes, with a good part of its mass."""
-    return after.count > 0.9 * before.count and after.mass > 0.01 * before.mass
+    Over steps A a flow f totals f + Af + AAf + ..., and so does the flow f + Af over the steps AA. With the
+    flow written as steps from a null node, one self-join gives both. Doubling stops before a join
+    would exceed `budget` rows.
+    """
+    live = steps.rows.join(_join_side(flowing).withColumnRenamed("node", "src"), "src", "left_semi")
+    table = store(live.unionByName(flowing.rows.selectExpr("bigint(NULL) AS src", "node AS dst", "weight AS part")))
+    for _ in range(_MAX_DOUBLINGS):
+        if _paths_of_two_links(table) > budget:
+            break
+        onward = _join_side(table).selectExpr("src AS dst", "dst AS next", "part AS next_part")
+        doubled = table.rows.join(onward, "dst").selectExpr("src", "next AS dst", "part * next_part AS part")
+        with_flow = doubled.unionByName(table.rows.where("src IS NULL"))
+        table = store(with_flow.groupBy("src", "dst").agg(F.expr("sum(part) AS part")))
+    flow = table.rows.where("src IS NULL").selectExpr("dst AS node", "part AS weight")
+    return table, replace(flowing, rows=flow)
 
 
-def _doubled_steps(steps: Counted, flowing: Counted, budget: int) -> Counted | None:
-    """Two steps in one among the nodes that still carry flow, unless they have over `budget` such paths."""
-    live = steps.rows.join(_join_side(flowing).withColumnRenamed("node", "src"), "src", "left_semi")
-    ends = live.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaving, arriving)").groupBy("node")
-    (paths,) = ends.agg(F.expr("double(sum(leaving)) * sum(arriving) AS paths")).agg(F.sum("paths")).first()
-    if paths is None or paths > budget:
-        return None
-    first = live.selectExpr("src", "dst AS via", "part AS first_part")
-    both = first.join(live.withColumnRenamed("src", "via"), "via")
-    return store(both.groupBy("src", "dst").agg(F.expr("sum(first_part * part) AS part")))
+def _paths_of_two_links(links: Counted) -> float:
+    ends = links.rows.selectExpr("stack(2, src, 1D, 0D, dst, 0D, 1D) AS (node, leaving, arriving)")
+    through = ends.groupBy("node").agg(F.expr("sum(leaving) * sum(arriving) AS paths"))
+    return through.selectExpr("sum(paths)").first()[0]
 
 
 def weak_components(links: Counted) -> DataFrame:
     """A `component` label for each `node` that has a link, ignoring the direction of links.
 
-    Every node joins the neighbour, or itself, that comes first in a fresh random order, and the graph is
-    contracted to those leaders (Boegeholz, Brand and Todor, 2020). It shrinks geometrically whatever its shape.
+    Every node joins the neighbour, or itself, with the least hashed id, and the graph is contracted to those
+    leaders. Hashing keeps long paths from shrinking slowly, and a hub absorbs its neighbours in two steps.
     """
     levels = []
-    for seed in count():
-        if not links.count:
-            break
+    while links.count:
         choices = links.rows.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, leader)")
-        leaders = store(choices.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS label")))
-        levels.append(leaders)
-        contracted = _label_ends(links, leaders).where("src_label != dst_label")
-        undirected = contracted.selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
-        links = store(undirected.distinct(), scratch_table)
+        levels.append(store(choices.groupBy("node").agg(F.expr("min_by(leader, xxhash64(leader)) AS label"))))
+        contracted = _label_ends(links, levels[-1]).selectExpr(
+            "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
+        )
+        # A checkpoint would pass on size estimates that each join multiplies; a table has its true size.
+        links = store(contracted.where("src != dst").distinct(), scratch_table)
 
-    labels = levels.pop() if levels else replace(links, rows=links.rows.selectExpr("src AS node", "dst AS label"))
+    labels = replace(links, rows=links.rows.selectExpr("src AS node", "dst AS label"))
     for leaders in reversed(levels):
-        final = _join_side(labels).selectExpr("node AS label", "label AS final")
-        labels = store(leaders.rows.join(final, "label", "left").selectExpr("node", "coalesce(final, label) AS label"))
+        followed = leaders.rows.join(_join_side(labels).selectExpr("node AS label", "label AS final"), "label", "left")
+        labels = replace(leaders, rows=followed.selectExpr("node", "coalesce(final, label) AS label"))
     return labels.rows.withColumnRenamed("label", "component")
 
 
@@ -209,8 +212,9 @@ def _trim(links: Counted) -> Counted:
     """Drop links that cannot continue at one end, for as long as each pass removes a good part of them."""
     while links.count:
         others = _join_side(links)
-        inner = links.rows.join(others.selectExpr("dst AS src").distinct(), "src", "left_semi")
-        before, links = links, store(inner.join(others.selectExpr("src AS dst").distinct(), "dst", "left_semi"))
+        entered = lookup(links.rows, others.selectExpr("dst AS src").distinct(), ["src"], "left_semi")
+        continued = lookup(entered, others.selectExpr("src AS dst").distinct(), ["dst"], "left_semi")
+        before, links = links, store(continued)
         if links.count > 0.9 * before.count:
             break
     return links
@@ -231,6 +235,7 @@ def _least_reachable_labels(links: Counted) -> Counted:
         size, changes = labels.selectExpr("count_if(forward)", "count_if(changed)").first()
         if not changes:
             break
+        labels = Counted.of(labels, 2 * size).rows
         news = Counted(labels.where("changed"), changes)
         offers = union_all([labels.selectExpr("*", "label AS known"), _follow(arcs, news, ["forward"])])
     pairs = labels.groupBy("node").agg(

@@ -68,10 +68,11 @@ def count_monthly(rows: DataFrame, keys: Sequence[str], counts: Mapping[str, Col
 
 
 def count_cells(
-    rows: DataFrame, keys: Sequence[str], cells: Mapping[str, Sequence[str]], count: str
+    rows: DataFrame, keys: Sequence[str], cells: Mapping[str, Sequence[str]], count: str, weight: str = "1"
 ) -> DataFrame:
-    """Count each group's rows for every combination of the listed labels, zeros included."""
-    counted = rows.groupBy(*keys, *(F.col(label).alias(f"seen_{label}") for label in cells)).count()
+    """Count each group's rows, by their weight, for every combination of the listed labels, zeros included."""
+    seen = [f"{label} AS seen_{label}" for label in cells]
+    counted = rows.groupBy(*keys, *map(F.expr, seen)).agg(F.expr(f"sum({weight}) AS count"))
     for label, values in cells.items():
         counted = counted.withColumn(label, one_row_each(values))
     in_cell = " AND ".join(f"{label} = seen_{label}" for label in cells)

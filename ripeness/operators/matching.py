@@ -56,14 +56,15 @@ class VersionLine:
 
 def highest_published(probes: DataFrame, releases: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """As-of join: add to each probe the highest release of its keys that is out by its `published_at`."""
+    # Releases go first at equal times. Probes get a hash, so that even those of one instant can be sliced.
     merged = union_all(
         [
-            probes.withColumn("is_probe", F.lit(True)),
-            releases.selectExpr(*keys, "release", "release.published_at", "false AS is_probe"),
+            probes.selectExpr("*", "hash(*) AS probe"),
+            releases.selectExpr(*keys, "release", "release.published_at"),
         ]
     )
-    scanned = OrderedGroups.of(merged, keys).scan(["published_at", "is_probe"], **{name: running_max("release")})
-    return scanned.rows().where("is_probe").drop("is_probe", "release")
+    scanned = OrderedGroups.of(merged, keys).scan(["published_at", "probe"], **{name: running_max("release")})
+    return scanned.rows().where("probe IS NOT NULL").drop("probe", "release")
 
 
 def resolve(edges: DataFrame, releases: DataFrame, line: VersionLine) -> DataFrame:

@@ -10,16 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ripeness.operators.scratch import checkpoint
-
-MAX_GROUP_ROWS_SETTING = "spark.ripeness.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 200_000
-
-# Bounds every broadcast below. A group that misses this cut holds less than 1/4096 of the rows.
-_MOST_SLICED_GROUPS = 4096
+from ripeness.operators.skew import max_group_rows, oversized_groups, shuffle_partitions
 
 _GROUP = "_group"
 _SLICE = "_slice"
@@ -70,18 +65,6 @@ def row_number() -> Running:
     return running_sum(F.lit(1))
 
 
-def _max_group_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
-def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Count the groups now, and return those too large for one task, or None if all fit."""
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > _max_group_rows(rows.sparkSession))
-    largest = sizes.orderBy(F.desc("count")).limit(_MOST_SLICED_GROUPS)
-    found = checkpoint(largest.select(F.struct(*keys).alias(_GROUP)))
-    return None if found.isEmpty() else found
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Grouped rows, parted into the groups that one task can sort and those that must be sliced."""
@@ -95,7 +78,7 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> OrderedGroups:
         """Compute `rows` once and measure their groups."""
         stored = checkpoint(rows)
-        all_fit = stored.count() <= _max_group_rows(rows.sparkSession)
+        all_fit = stored.count() <= max_group_rows(rows.sparkSession)
         return cls.given(stored, keys, None if all_fit else oversized_groups(stored, keys))
 
     @classmethod
@@ -103,11 +86,12 @@ class OrderedGroups:
         """Use the result of `oversized_groups`, which may have measured a cheaper superset of the rows."""
         if oversized is None:
             return cls(tuple(keys), rows)
-        labelled = rows.withColumn(_GROUP, F.struct(*keys))
+        group = F.struct(*keys).alias(_GROUP)
+        labelled, few_groups = rows.select("*", group), F.broadcast(oversized.select(group))
         return cls(
             tuple(keys),
-            labelled.join(F.broadcast(oversized), _GROUP, "left_anti").drop(_GROUP),
-            labelled.join(F.broadcast(oversized), _GROUP, "left_semi"),
+            labelled.join(few_groups, _GROUP, "left_anti").drop(_GROUP),
+            labelled.join(few_groups, _GROUP, "left_semi"),
         )
 
     def aggregate_within(self, aggregation: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
@@ -124,7 +108,9 @@ class OrderedGroups:
         ordinary = self.ordinary.withColumns({name: running.over(window) for name, running in columns.items()})
         if self.oversized is None:
             return replace(self, ordinary=ordinary)
-        sliced = self.oversized if self.sliced_by == tuple(order) else _cut_into_slices(self.oversized, order)
+        if self.sliced_by and self.sliced_by == tuple(order[: len(self.sliced_by)]):
+            return replace(self, ordinary=ordinary, oversized=_scan_slices(self.oversized, order, columns))
+        sliced = _cut_into_slices(self.oversized, order)
         return OrderedGroups(self.keys, ordinary, _scan_slices(sliced, order, columns), tuple(order))
 
     def rows(self) -> DataFrame:
@@ -135,7 +121,7 @@ class OrderedGroups:
 
 def _cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Range boundaries come from a sample, so the slices are stored to give every reader the same ones."""
-    ranged = rows.repartitionByRange(_GROUP, *order)
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), _GROUP, *order)
     return checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 
@@ -154,5 +140,6 @@ def _scan_slices(sliced: DataFrame, order: Sequence[str], columns: Mapping[str,
 
     # Slices are consecutive, so this has at most one row per shuffle partition plus one per group.
     carries = sliced.groupBy(_SLICE, _GROUP).agg(*slice_totals).withColumns(carried)
-    scanned = sliced.withColumns(local).join(F.broadcast(carries), [_SLICE, _GROUP])
+    one_slice_per_task = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+    scanned = one_slice_per_task.withColumns(local).join(F.broadcast(carries), [_SLICE, _GROUP])
     return scanned.withColumns(combined).drop(*carried)

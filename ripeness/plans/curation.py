@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ripeness.config import SpamRule, Study
 from ripeness.functions.versions import NUMBERS, release_numbers, version_status
 from ripeness.operators.joins import lookup
-from ripeness.operators.ordered import OrderedGroups, oversized_groups, row_number
+from ripeness.operators.ordered import OrderedGroups, row_number
+from ripeness.operators.skew import oversized_groups
 from ripeness.plans.keys import PACKAGE, SOURCE_RELEASE, TARGET
 from ripeness.sources.schemas import RAW_TABLES
 

@@ -17,12 +17,16 @@ def with_target_phase(registry: Registry, edges: DataFrame) -> DataFrame:
     return registry.classify(edges).withColumn("target_phase", phase("i_dev"))
 
 
-def current_edges(registry: Registry, repeats: bool = True) -> DataFrame:
-    """The dependencies of every package's highest version, with the phase at both ends."""
+def latest_edges(registry: Registry, counted: bool = False) -> DataFrame:
+    """`Registry.edges_of` every package's highest version, with `source_phase` and `target_phase`."""
     latest = registry.latest.selectExpr(*PACKAGE, "version", "phase AS source_phase")
-    return with_target_phase(registry, registry.edges_of(latest, repeats)).select(
-        "ecosystem", "source", "version", "target", "requirement", "source_phase", "target_phase"
-    )
+    return with_target_phase(registry, registry.edges_of(latest, counted))
+
+
+def current_edges(registry: Registry) -> DataFrame:
+    """The dependencies of every package's highest version, with the phase at both ends."""
+    edges = registry.repeated(latest_edges(registry, counted=True))
+    return edges.select("ecosystem", "source", "version", "target", "requirement", "source_phase", "target_phase")
 
 
 def last_edge_per_pair(edges: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ripeness.config import Study
 from ripeness.operators.joins import lookup
+from ripeness.operators.skew import oversized_groups, repeat_copies
 from ripeness.plans.keys import PACKAGE, SOURCE_RELEASE
 from ripeness.sources.dump import Dump
 from ripeness.sources.schemas import RAW_TABLES, TEXT
@@ -60,16 +61,17 @@ def listings(releases: DataFrame) -> DataFrame:
     return releases.withColumnRenamed("package", "source").groupBy(SOURCE_RELEASE).agg(F.count("*").alias("copies"))
 
 
-def repeat_copies(rows: DataFrame) -> DataFrame:
-    """Repeat each row `copies` times."""
-    return rows.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
+def has_flooded_release(releases: DataFrame) -> bool:
+    """Whether one release is listed so often that the repeats of its dependencies would overload a task."""
+    return oversized_groups(releases, [*PACKAGE, "version"]) is not None
 
 
 def raw_dependencies(dump: Dump, study: Study) -> DataFrame:
     """The runtime dependencies on known packages, once for each listing of the release that declares them."""
     releases = raw_releases(dump, study)
     declared = lookup(runtime_dependencies(dump.dependencies, study), listings(releases), SOURCE_RELEASE)
-    return _as_raw_table(repeat_copies(known_packages(declared, releases, "target")), "dependencies")
+    known = known_packages(declared, releases, "target")
+    return _as_raw_table(repeat_copies(known, spread=has_flooded_release(releases)), "dependencies")
 
 
 def hosted_repositories(dump: Dump, study: Study) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripeness.functions.times import elapsed_days, utc_year
-from ripeness.operators.grouping import one_row_each
+from ripeness.operators.grouping import one_row_each, union_all
 from ripeness.operators.scratch import checkpoint
 from ripeness.operators.significance import rank_test
 from ripeness.plans.keys import PACKAGE, SOURCE_AND_TARGET
@@ -101,11 +101,11 @@ def _examples(registry: Registry, question: Question, years: range) -> DataFrame
         .groupBy(F.col("target").alias("package"), "ecosystem", "year")
         .agg(F.count("*").alias("dependents"))
     )
-    features = [*_FEATURES, *(f"double(ecosystem = '{name}')" for name in registry.study.ecosystems[1:])]
+    features = ", ".join([*_FEATURES, *(f"double(ecosystem = '{name}')" for name in registry.study.ecosystems[1:])])
     return (
         histories.where(f"releases > 0 AND {question.asked_of}")
         .join(dependents, [*PACKAGE, "year"], "left")
-        .selectExpr(*PACKAGE, "year", f"array({', '.join(features)}) AS features", f"double({question.answer}) AS label")
+        .selectExpr(*PACKAGE, "year", f"array({features}) AS features", f"double({question.answer}) AS label")
     )
 
 
@@ -160,5 +160,4 @@ def predict_inactivity(registry: Registry, year: int = 2019) -> DataFrame:
 
 def forecast_scores(registry: Registry, year: int = 2019) -> DataFrame:
     """The quality of both forecasts on the test year."""
-    crossing, inactivity = (forecast_quality(forecast(registry, asked, year), asked) for asked in (CROSSING, INACTIVITY))
-    return crossing.union(inactivity)
+    return union_all(forecast_quality(forecast(registry, asked, year), asked) for asked in (CROSSING, INACTIVITY))

@@ -70,7 +70,7 @@ def transitive_dependents(registry: Registry) -> DataFrame:
 def package_influence(registry: Registry, damping: float = 0.85) -> DataFrame:
     """Each package's PageRank within its ecosystem, with weight flowing from dependent to required."""
     network = Network.of(registry)
-    weights = graph.page_rank(network.links, network.nodes.rows, damping)
+    weights = graph.page_rank(network.links, network.nodes, damping)
     weighed = checkpoint(network.nodes.rows.join(weights, "node"))
     one_per_ecosystem = weighed.groupBy("ecosystem").agg(F.sum("weight").alias("total"))
     return weighed.join(F.broadcast(one_per_ecosystem), "ecosystem").selectExpr(

@@ -13,8 +13,9 @@ from ripeness.functions.ranges import FLAGS
 from ripeness.functions.versions import NUMBERS, is_pre, phase
 from ripeness.operators.grouping import last_per
 from ripeness.operators.joins import lookup
-from ripeness.operators.ordered import OrderedGroups, oversized_groups
+from ripeness.operators.ordered import OrderedGroups
 from ripeness.operators.requirements import with_classes
+from ripeness.operators.skew import oversized_groups, repeat_copies
 from ripeness.plans import curation, extraction
 from ripeness.plans.keys import PACKAGE, REQUIREMENT, SOURCE_RELEASE
 from ripeness.sources.dump import Dump
@@ -76,12 +77,16 @@ class Registry(ABC):
         """
 
     @abstractmethod
-    def edges_of(self, releases: DataFrame, repeats: bool = False) -> DataFrame:
+    def edges_of(self, releases: DataFrame, counted: bool = False) -> DataFrame:
         """The curated dependencies that some curated releases declare, with those releases' columns.
 
-        Only with `repeats` does each come exactly as often as in `curated_dependencies`.
+        If they are `counted`, `copies` tells how many rows of `curated_dependencies` each stands for.
         """
 
+    @abstractmethod
+    def repeated(self, counted_edges: DataFrame) -> DataFrame:
+        """Counted edges with one row per copy."""
+
     @property
     @abstractmethod
     def declared(self) -> DataFrame:
@@ -179,8 +184,8 @@ class _DumpRegistry(Registry):
 
     @cached_property
     def curated_dependencies(self) -> DataFrame:
-        ranked = self.edges_of(self.curated_releases.select(*PACKAGE, "version", "rank"), repeats=True)
-        return _as_curated_table(self.classify(ranked), "dependencies")
+        ranked = self.edges_of(self.curated_releases.select(*PACKAGE, "version", "rank"), counted=True)
+        return _as_curated_table(self.repeated(self.classify(ranked)), "dependencies")
 
     @cached_property
     def curated_repositories(self) -> DataFrame:
@@ -196,13 +201,15 @@ class _DumpRegistry(Registry):
         release_order = F.struct(*NUMBERS).alias("release_order")
         return self.edges_of(self.releases_of_any_date.select(*PACKAGE, "version", release_order))
 
-    def edges_of(self, releases: DataFrame, repeats: bool = False) -> DataFrame:
+    def edges_of(self, releases: DataFrame, counted: bool = False) -> DataFrame:
         sources = releases.withColumnRenamed("package", "source")
-        if repeats:
+        if counted:
             sources = sources.join(extraction.listings(self._raw_releases), SOURCE_RELEASE)
         declared = lookup(self.declared, sources, SOURCE_RELEASE)
-        edges = extraction.known_packages(declared, self._clean_rows, "target")
-        return extraction.repeat_copies(edges) if repeats else edges
+        return extraction.known_packages(declared, self._clean_rows, "target")
+
+    def repeated(self, counted_edges: DataFrame) -> DataFrame:
+        return repeat_copies(counted_edges, spread=extraction.has_flooded_release(self._raw_releases))
 
 
 class _StoredRegistry(Registry):
@@ -247,6 +254,10 @@ class _StoredRegistry(Registry):
         columns = RAW_TABLES["dependencies"].names
         return self.curated_dependencies.selectExpr("ecosystem", *columns, "rank AS release_order")
 
-    def edges_of(self, releases: DataFrame, repeats: bool = False) -> DataFrame:
+    def edges_of(self, releases: DataFrame, counted: bool = False) -> DataFrame:
         sources = releases.withColumnRenamed("package", "source")
-        return lookup(self.edges.drop("release_order"), sources, SOURCE_RELEASE)
+        edges = lookup(self.edges.drop("release_order"), sources, SOURCE_RELEASE)
+        return edges.withColumn("copies", F.lit(1)) if counted else edges
+
+    def repeated(self, counted_edges: DataFrame) -> DataFrame:
+        return counted_edges.drop("copies")

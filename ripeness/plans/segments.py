@@ -33,8 +33,9 @@ def _standardised_points(registry: Registry) -> DataFrame:
 
 
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
-    learners = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment") for seed in range(_RESTARTS)]
-    models = run_together(points.sparkSession, [partial(learner.fit, points) for learner in learners])
+    learner = KMeans(k=segments, maxIter=100, tol=0.01, predictionCol="segment")
+    restarts = [partial(learner.fit, points, {learner.seed: seed}) for seed in range(_RESTARTS)]
+    models = run_together(points.sparkSession, restarts)
     return min(models, key=lambda model: model.summary.trainingCost)
 
 

@@ -32,9 +32,9 @@ def _merged_estimate(sketch: str) -> Column:
 
 def approx_dependents(registry: Registry) -> DataFrame:
     """Each target's exact edges and estimated distinct dependents over all history, per phase and in all."""
-    edges = with_target_phase(registry, registry.edges_of(registry.releases_of_any_date, repeats=True))
+    edges = with_target_phase(registry, registry.edges_of(registry.releases_of_any_date, counted=True))
     sketches = edges.groupBy(*TARGET, "target_phase").agg(
-        F.count("*").alias("edges"), _distinct_sketch("source").alias("sources")
+        F.sum("copies").alias("edges"), _distinct_sketch("source").alias("sources")
     )
     return (
         with_total(sketches, "target_phase")

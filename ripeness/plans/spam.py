@@ -74,8 +74,8 @@ def spam_families(dump: Dump, study: Study = Study(), min_packages: int = 5, min
     else `suspect` from `min_score` up, else `organic`. A suspect's `kind` and `family` state a new rule.
     """
     pieces = ", ".join(f"'{kind}', {piece}" for kind, piece in _NAME_PIECES)
-    memberships = _package_traits(dump, study).selectExpr("*", f"stack({len(_NAME_PIECES)}, {pieces}) AS (kind, family)")
-    members = checkpoint(memberships.where("family != ''"))
+    each_family = f"stack({len(_NAME_PIECES)}, {pieces}) AS (kind, family)"
+    members = checkpoint(_package_traits(dump, study).selectExpr("*", each_family).where("family != ''"))
 
     families = (
         members.groupBy(_FAMILY)

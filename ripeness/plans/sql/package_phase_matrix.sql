@@ -10,5 +10,5 @@ SELECT ecosystem, source_phase, target_phase,
        sources / count(*) FILTER (is_source) AS source_share,
        count(*) FILTER (NOT is_source AND from_phase = source_phase AND to_phase = target_phase) AS targets,
        targets / count(*) FILTER (NOT is_source) AS target_share
-FROM placed JOIN phase_pairs ON true
+FROM placed JOIN phase_cells USING (ecosystem)
 GROUP BY ecosystem, source_phase, target_phase

@@ -2,6 +2,7 @@
 WITH RECURSIVE reach AS (
     SELECT * FROM links
     UNION
-    SELECT r.ecosystem, r.source, l.target FROM reach r JOIN links l ON l.ecosystem = r.ecosystem AND l.source = r.target
+    SELECT r.ecosystem, r.source, l.target
+    FROM reach r JOIN links l ON l.ecosystem = r.ecosystem AND l.source = r.target
 )
 SELECT * FROM reach

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripeness.config import Study
-from ripeness.functions.versions import version_order, version_parts, version_status, version_text
-from ripeness.operators.ordered import OrderedGroups, oversized_groups, running_max, running_sum
+from ripeness.functions.versions import NUMBERS, version_parts, version_status, version_text
+from ripeness.operators.ordered import OrderedGroups, running_max, running_sum
+from ripeness.operators.skew import oversized_groups
 from ripeness.plans.extraction import in_ecosystems
 from ripeness.plans.keys import PACKAGE
 
+# Versions order by number, a suffixed version before the plain one, and then by suffix.
+_PRECEDENCE = (*NUMBERS, "is_plain", "misc")
+
 
 def split_versions(versions: DataFrame, study: Study = Study()) -> DataFrame:
     """Each distinct version text with its uses, its numbers and suffix, and whether curation accepts it."""
@@ -28,16 +32,15 @@ def order_versions(versions: DataFrame, study: Study = Study()) -> DataFrame:
     listed = in_ecosystems(versions, study.ecosystems).where("package != ''").select(*PACKAGE, "version")
     splittable = listed.where(version_status() != "non_compliant")
 
-    def distinct_with_order(rows: DataFrame) -> DataFrame:
-        parts = rows.distinct().withColumns(version_parts())
-        return parts.select(*PACKAGE, "version", version_order().alias("sort_key"))
+    def distinct_parts(rows: DataFrame) -> DataFrame:
+        return rows.distinct().withColumns(version_parts()).withColumn("is_plain", F.isnull("misc"))
 
+    precedence, order = F.struct(*_PRECEDENCE), [*_PRECEDENCE, "version"]
     ordered = (
         OrderedGroups.given(splittable, PACKAGE, oversized_groups(listed, PACKAGE))
-        .aggregate_within(distinct_with_order)
-        .scan(["sort_key"], previous=running_max("sort_key").before(), highest=running_max("sort_key").overall())
-        .scan(["sort_key", "previous"], place=running_sum(F.expr("if(sort_key <=> previous, 0, 1)")))
-    )
-    return ordered.rows().selectExpr(
-        "ecosystem", "package", "version", "place", "sort_key <=> highest AS is_highest"
+        .aggregate_within(distinct_parts)
+        .scan(order, previous=running_max(precedence).before())
+        .scan(order, place=running_sum((~precedence.eqNullSafe(F.col("previous"))).cast("int")))
+        .scan(order, places=running_max("place").overall())
     )
+    return ordered.rows().selectExpr("ecosystem", "package", "version", "place", "place = places AS is_highest")

@@ -6,14 +6,25 @@ import logging
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from ripeness.functions.times import parse_timestamp
 from ripeness.operators.scratch import scratch_table
 from ripeness.sources import schemas
-from ripeness.sources.csv_records import LAYOUTS, MissingColumnsError, read_csv_file
+from ripeness.sources.csv_records import LAYOUTS, MissingColumnsError, parse_count, read_csv_file
 
 log = logging.getLogger(__name__)
 
+# How flat per-ecosystem files name the three tables, and their headers that differ from the column names.
+_FLAT_FILE_TABLES = {"versions": "releases", "dependencies": "dependencies", "projects": "repositories"}
+_FLAT_FILE_HEADERS = {
+    "versions": {"date": "published_at"},
+    "dependencies": {"constraint": "requirement"},
+    "projects": {"date": "created_at", "size": "size_kb"},
+}
+
 
 class Dump:
     """The three tables of a dump, each opened when it is first needed."""
@@ -50,6 +61,26 @@ class Dump:
 
         return cls(spark, open_table)
 
+    @classmethod
+    def from_ecosystem_files(cls, spark: SparkSession, folder: str, host: str = "GitHub") -> Dump:
+        """Read tables that were already extracted, or curated, into flat files such as `NPM-releases.csv.gz`.
+
+        The ecosystem comes from each file's name. All dependencies are taken to be runtime ones, and all
+        repositories to lie on `host`. Curating rows a second time changes nothing.
+        """
+
+        def open_table(kind: str) -> DataFrame:
+            pattern = f"{folder}/*-{_FLAT_FILE_TABLES[kind]}.csv*"
+            texts = spark.read.csv(pattern, header=True, escape='"', multiLine=True, enforceSchema=False)
+            platform = F.substring_index("_metadata.file_name", "-", 1)
+            implied = {"kind": F.lit("runtime"), "host": F.lit(host), "dependent_packages": F.lit("")}
+            rows = texts.withColumns({"platform": platform, "target_platform": platform, **implied})
+            rows = rows.withColumnsRenamed(_FLAT_FILE_HEADERS[kind])
+            _require_columns(rows, kind, pattern)
+            return scratch_table(rows.select([_typed(field) for field in LAYOUTS[kind].schema]))
+
+        return cls(spark, open_table)
+
     @classmethod
     def from_frames(cls, versions: DataFrame, dependencies: DataFrame, projects: DataFrame) -> Dump:
         """Use tables from any other source, with the columns of `sources.schemas`."""
@@ -82,6 +113,13 @@ def read_version_feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.VERSION_FEED).parquet(f"{folder}/version_feed.parquet")
 
 
+def _typed(field: StructField) -> Column:
+    text = F.col(field.name)
+    if field.dataType == schemas.MOMENT:
+        return parse_timestamp(F.replace(text, F.lit("+00:00"))).alias(field.name)
+    return parse_count(text).alias(field.name) if field.dataType == schemas.COUNT else text
+
+
 def _require_columns(table: DataFrame, kind: str, source: str) -> None:
     missing = [name for name in LAYOUTS[kind].schema.names if name not in table.columns]
     if missing:

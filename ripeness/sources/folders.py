@@ -6,14 +6,19 @@ import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from os import PathLike
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
 _COMPLETE_MARKER = "_SUCCESS"
 
+# Writer options for a folder that is to be published: it must not look complete before it has been moved.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A folder that is written aside and appears under its name only when it is complete."""
@@ -21,9 +26,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str | PathLike):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -42,7 +44,7 @@ class Folder:
 
     def holds(self, pattern: str) -> bool:
         """Whether an entry directly inside matches a glob pattern."""
-        return len(self._files.listStatus(self._path, self._hadoop.GlobFilter(pattern))) > 0
+        return len(self._files.listStatus(self._path, self._hadoop_class("GlobFilter")(pattern))) > 0
 
     def is_complete(self) -> bool:
         return (self / _COMPLETE_MARKER).exists()
@@ -82,7 +84,6 @@ class Folder:
             aside = parent / f"_unfinished-{uuid.uuid4().hex}"
             log.warning("%s is incomplete; keeping it as %s", target.path, aside.path)
             target._move_to(aside)
-        self._files.delete((self / _COMPLETE_MARKER)._path, False)
         self._move_to(target)
         self._files.create((target / _COMPLETE_MARKER)._path).close()
 
@@ -90,9 +91,20 @@ class Folder:
         """Compute rows and publish them here as Parquet. If this folder is complete already, it stays."""
         with self.parent.staging() as staging:
             written = staging / "rows"
-            rows.write.partitionBy(*partition_by).parquet(written.path)
+            rows.write.options(**UNMARKED).partitionBy(*partition_by).parquet(written.path)
             written.publish_as(self)
 
     def _move_to(self, target: Folder) -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._hadoop_class("Path")(self.path)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _hadoop_class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 
 from ripeness.operators.grouping import union_all
 from ripeness.sources import schemas
-from ripeness.sources.folders import Folder
+from ripeness.sources.folders import UNMARKED, Folder
 
 FILE_FORMATS = ("csv", "parquet")
 
@@ -93,4 +93,4 @@ class StageTables:
 
 
 def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
-    return rows.write.format(file_format).options(**(_CSV_WRITE_OPTIONS if file_format == "csv" else {}))
+    return rows.write.format(file_format).options(**UNMARKED, **(_CSV_WRITE_OPTIONS if file_format == "csv" else {}))

@@ -11,6 +11,7 @@ from ripeness.functions.versions import phase
 from ripeness.operators.joins import lookup
 from ripeness.operators.requirements import with_classes
 from ripeness.operators.scratch import scratch_table
+from ripeness.operators.skew import repeat_copies
 from ripeness.plans import extraction
 from ripeness.plans.keys import REQUIREMENT, SOURCE_RELEASE, TARGET
 from ripeness.plans.registry import Registry
@@ -40,8 +41,9 @@ class RequirementMix(StreamJob):
 
         releases = Registry.from_dump(dump, study).curated_releases
         sources = releases.selectExpr("ecosystem", "package AS source", "version", "rank")
-        listings = extraction.listings(extraction.raw_releases(dump, study))
-        self._sources = scratch_table(sources.join(listings, SOURCE_RELEASE))
+        listed = extraction.raw_releases(dump, study)
+        self._spread_copies = extraction.has_flooded_release(listed)
+        self._sources = scratch_table(sources.join(extraction.listings(listed), SOURCE_RELEASE))
         self._targets = scratch_table(self._sources.selectExpr("source AS target", "ecosystem").distinct())
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -69,7 +71,7 @@ class RequirementMix(StreamJob):
         declared = extraction.runtime_dependencies(batch, self._study).where("requirement != ''")
         known = lookup(lookup(declared, self._sources, SOURCE_RELEASE), self._targets, TARGET, "left_semi")
         classified = lookup(known, with_classes(declared.select(REQUIREMENT).distinct()), REQUIREMENT)
-        return extraction.repeat_copies(classified).select(_EDGE_SCHEMA.names)
+        return repeat_copies(classified, self._spread_copies).select(_EDGE_SCHEMA.names)
 
     def _read_edges(self, paths: list[str]) -> DataFrame:
         return self._edges.spark.read.schema(_EDGE_SCHEMA).parquet(*paths)

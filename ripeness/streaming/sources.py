@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ripeness.operators.scratch import scratch_folder
 
+_MIN_ROWS_PER_TASK = 50_000
+
 
 def file_stream(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in a folder, a limited number per batch."""
@@ -14,9 +18,11 @@ def file_stream(spark: SparkSession, inbox: str, schema: StructType, files_per_b
 
 
 def replay(table: DataFrame, batches: int = 3) -> DataFrame:
-    """All rows of a stored table as a stream of several batches, in no particular order, as for a backfill."""
+    """All rows of a stored table as a stream of about `batches` batches, as for a backfill."""
     spark = table.sparkSession
-    files_per_batch = max(table.rdd.getNumPartitions() // batches, 1)
     inbox = f"{scratch_folder(spark, 'replay')}/files"
-    table.repartition(batches * files_per_batch).write.parquet(inbox)
-    return file_stream(spark, inbox, table.schema, files_per_batch)
+    rows_per_batch = math.ceil(table.count() / batches)
+    tasks_per_batch = min(rows_per_batch // _MIN_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    table.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks_per_batch)).parquet(inbox)
+    files = spark.read.schema(table.schema).parquet(inbox).inputFiles()
+    return file_stream(spark, inbox, table.schema, math.ceil(len(files) / batches))

@@ -6,7 +6,8 @@ WITH marked AS (
 )
 SELECT ecosystem, package, started_at, max(published_at) AS ended_at, count(*) AS announcements
 FROM (
-    SELECT *, max(published_at) FILTER (opens) OVER (PARTITION BY ecosystem, package ORDER BY published_at) AS started_at
+    SELECT *, max(published_at) FILTER (opens)
+                  OVER (PARTITION BY ecosystem, package ORDER BY published_at) AS started_at
     FROM marked
 )
 GROUP BY ALL

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ripeness.operators.ordered import MAX_GROUP_ROWS_SETTING
+from ripeness.operators.skew import MAX_GROUP_ROWS_SETTING
 from ripeness.session import build_session
 from tests.awkward_dump import write_awkward_dump
 

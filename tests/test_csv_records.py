@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import csv
+import gzip
 from random import Random
 
 import pytest
 
-from ripeness import Dump
+from ripeness import Dump, Registry
 from ripeness.jobs.ingest import ingest
 from ripeness.sources.csv_records import LAYOUTS, MissingColumnsError, parse_records, read_csv_file
 from tests.support import at, frame, tuples
@@ -37,14 +38,15 @@ def _parse(spark, kind, texts):
 
 
 def test_every_record_gets_its_status(strained_spark):
-    parsed = tuples(_parse(strained_spark, "versions", VERSION_RECORDS), "csv_text", "status", "package", "published_at")
-    assert {row[0]: row[1:] for row in parsed} == VERSION_RECORDS
+    parsed = _parse(strained_spark, "versions", VERSION_RECORDS).drop("platform", "version")
+    assert {row[0]: row[1:] for row in tuples(parsed)} == VERSION_RECORDS
 
 
 def test_a_bad_count_nulls_only_itself(spark):
     counts = {"12.0": 12, "-3": -3, "007": 7, '"1,024"': None, "3.5": None, "+1": None, " 1": None, "9" * 22: None}
     records = {f"1,NPM,a,,1,2,GitHub,url,,3,{text},5,6,7,8": stars for text, stars in counts.items()}
-    for text, status, stars, forks in tuples(_parse(spark, "projects", records), "csv_text", "status", "stars", "forks"):
+    parsed = _parse(spark, "projects", records)
+    for text, status, stars, forks in tuples(parsed, "csv_text", "status", "stars", "forks"):
         assert (status, stars, forks) == ("bad_value" if records[text] is None else "ok", records[text], 5)
 
 
@@ -73,7 +75,8 @@ def test_a_split_file_keeps_multiline_records_whole_and_isolates_broken_ones(spa
 
     stored = ingest(session, "versions", str(path), str(tmp_path / "dump"))
 
-    assert tuples(stored.where("status != 'ok'"), "status", "csv_text") == sorted(("malformed", text) for text in broken)
+    set_aside = stored.where("status != 'ok'")
+    assert tuples(set_aside, "status", "csv_text") == sorted(("malformed", text) for text in broken)
     versions = Dump.from_parquet(spark, str(tmp_path / "dump")).versions.dropna("all")
     assert tuples(versions) == sorted(("NPM", name, "1.0.0", MOMENT) for name in names)
 
@@ -89,3 +92,21 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "b.csv").write_text("Project Name,Platform,Number,Published Timestamp\n")
     with pytest.raises(ValueError, match="same header"):
         read_csv_file(spark, str(tmp_path), LAYOUTS["versions"])
+
+
+def test_flat_files_take_their_ecosystem_from_their_name(strained_spark, tmp_path):
+    files = {
+        "NPM-releases": "package,version,major,date\nnull,0.1.0,0.0,2016-02-29 23:59:58+00:00",
+        "Cargo-releases": "package,version,major,date\nb,1.0.0,1.0,2016-02-29 23:59:58 UTC",
+        "Cargo-dependencies": 'source,version,target,constraint\nb,1.0.0,b,">=1, <3"',
+        "NPM-repositories": "package,repository,date,dependent_projects,stars,forks,watchers,issues,contributors,size\n"
+        "null,url,2016-02-29 23:59:58,1,2.0,3,4,5,6,7.0",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv.gz").write_bytes(gzip.compress(text.encode()))
+    registry = Registry.from_dump(Dump.from_ecosystem_files(strained_spark, str(tmp_path)))
+
+    releases = tuples(registry.curated_releases, "ecosystem", "package", "published_at")
+    assert releases == [("Cargo", "b", MOMENT), ("NPM", "null", MOMENT)]
+    assert tuples(registry.curated_dependencies, "ecosystem", "intervals") == [("Cargo", "[1.0.0,3.0.0)")]
+    assert tuples(registry.curated_repositories, "created_at", "stars", "size_kb") == [(MOMENT, 2, 7)]

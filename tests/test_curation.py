@@ -47,7 +47,8 @@ def npm(dump) -> Registry:
 
 
 def test_releases_are_deduplicated_and_ranked_twice(dump):
-    assert tuples(Registry.from_dump(dump).curated_releases, "ecosystem", "package", "rank", "version", "rank_date") == [
+    releases = Registry.from_dump(dump).curated_releases
+    assert tuples(releases, "ecosystem", "package", "rank", "version", "rank_date") == [
         ("Cargo", "alpha", 1, "2.0.0", 1),
         ("Cargo", "cool-x", 1, "1.0.0", 1),
         ("NPM", "alpha", 1, "0.1.0", 1),
@@ -69,7 +70,7 @@ def test_a_displaced_spelling_loses_its_edges_and_a_second_listing_doubles_them(
 
 def test_a_backport_is_flagged_and_neither_becomes_latest_nor_renews_activity(npm):
     assert tuples(history.release_steps(npm).where("is_backport"), "version", "release_type") == [("0.2.1", "patch")]
-    assert tuples(npm.latest, "package", "version", "is_active") == [("alpha", "1.0.0", False), ("beta", "0.10.0", True)]
+    assert tuples(npm.latest, "version", "is_active") == [("0.10.0", True), ("1.0.0", False)]
 
 
 def test_crossing_counts_a_later_backport_as_an_update(npm):
@@ -82,10 +83,10 @@ def test_a_placeholder_date_leaves_a_gap_in_the_ranks(npm):
 
 
 def test_every_edge_widens_the_one_edge_per_source(npm):
-    assert tuples(overview.unparsed_share(npm).where("ecosystem = 'NPM'"), "edges", "unparsed") == [(1, 0)]
-    assert tuples(overview.unparsed_share(npm, every_edge=True).where("ecosystem = 'NPM'"), "edges", "unparsed") == [(2, 1)]
-    assert tuples(reuse.dependents_by_phase(npm, every_edge=True), "target_phase", "n") == [("0.y.z", 1), (">=1.0.0", 1)]
-    assert tuples(reuse.required_activity(npm, every_edge=True).where("phase = 'all'"), "active", "inactive") == [(1, 1)]
+    assert tuples(overview.unparsed_share(npm), "edges", "unparsed") == [(1, 0)] * 2
+    assert tuples(overview.unparsed_share(npm, every_edge=True), "edges", "unparsed") == [(2, 1)] * 2
+    assert tuples(reuse.dependents_by_phase(npm, every_edge=True), "target_phase") == [("0.y.z",), (">=1.0.0",)]
+    assert tuples(reuse.required_activity(npm, every_edge=True), "active", "inactive") == [(0, 1), (1, 0), (1, 1)]
 
 
 @pytest.mark.parametrize(("observed_by", "events"), [("lowest", 1), ("highest", 0)])

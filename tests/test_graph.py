@@ -76,6 +76,7 @@ def _groups(labelled) -> set[frozenset]:
 def links(request, spark, monkeypatch) -> graph.Counted:
     if request.param == "shuffle":
         monkeypatch.setattr(graph, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(graph, "MAX_UNSHUFFLED_ROWS", 0)
     return graph.store(frame(spark, LINKS, "src long, dst long"))
 
 
@@ -86,7 +87,9 @@ def nodes(spark):
 
 def test_nearest_goal_prefers_fewer_hops_then_the_least_goal(links, nodes):
     goals = {6, 8, 11, 61, 70, 71}
-    reachable = {node: [(hops, goal) for goal, hops in _distances(LINKS, node).items() if goal in goals] for node in NODES}
+    reachable = {
+        node: [(hops, goal) for goal, hops in _distances(LINKS, node).items() if goal in goals] for node in NODES
+    }
     found = graph.nearest_goal(links, nodes.where(nodes["node"].isin(*goals)))
     assert tuples(found, "node", "hops", "nearest") == [(node, *min(ways)) for node, ways in reachable.items() if ways]
 
@@ -99,7 +102,7 @@ def test_ancestors_count_once_and_never_include_the_node(links, nodes):
 
 
 def test_page_rank_solves_its_linear_system(links, nodes):
-    weights = dict(tuples(graph.page_rank(links, nodes)))
+    weights = dict(tuples(graph.page_rank(links, graph.store(nodes))))
     scores = {node: weight / sum(weights.values()) for node, weight in weights.items()}
     assert scores == pytest.approx(_exact_page_rank(NODES, LINKS), rel=1e-8)
 
@@ -158,6 +161,8 @@ def test_dependency_components_are_named_and_measured(spark, awkward_dump, netwo
     assert tuples(queries.dependency_components(spark, awkward_dump)) == sorted(expected)
 
 
-@pytest.mark.parametrize("query", [queries.pre_exposure_depth, queries.package_influence, queries.dependency_components])
+@pytest.mark.parametrize(
+    "query", [queries.pre_exposure_depth, queries.package_influence, queries.dependency_components]
+)
 def test_an_empty_dump_has_an_empty_network(spark, tmp_path, query):
     assert query(spark, write_dump(tmp_path)).collect() == []

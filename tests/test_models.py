@@ -16,7 +16,10 @@ from ripeness.plans.spam import spam_families
 from tests.support import at, frame, run_sql, tuples, write_dump
 
 OUTCOME_SQL = {
-    forecasts.CROSSING: ("bool_or(major > 0 AND year(month_end) = 2019)", "max(major) FILTER (year(month_end) < 2019) = 0"),
+    forecasts.CROSSING: (
+        "bool_or(major > 0 AND year(month_end) = 2019)",
+        "max(major) FILTER (year(month_end) < 2019) = 0",
+    ),
     forecasts.INACTIVITY: ("NOT bool_or(year(month_end) = 2019)", "bool_or(year(month_end) = 2018)"),
 }
 
@@ -24,7 +27,8 @@ OUTCOME_SQL = {
 def _outcomes(question: forecasts.Question, dump_dir: str) -> list[tuple]:
     outcome, asked_of = OUTCOME_SQL[question]
     releases = definitions.statement("dated_releases")
-    return tuples(run_sql(f"SELECT ecosystem, package, {outcome} FROM ({releases}) GROUP BY 1, 2 HAVING {asked_of}", dump_dir))
+    statement = f"SELECT ecosystem, package, {outcome} FROM ({releases}) GROUP BY 1, 2 HAVING {asked_of}"
+    return tuples(run_sql(statement, dump_dir))
 
 
 @pytest.mark.parametrize(("question", "least_area"), [(forecasts.CROSSING, 0.75), (forecasts.INACTIVITY, 0.72)])
@@ -64,7 +68,8 @@ def test_every_package_gets_a_probability_with_little_to_learn_from(strained_spa
 
 def test_regression_sits_at_the_maximum_of_the_weibull_likelihood(spark, sample_dump):
     waits = run_sql(
-        f"""SELECT (epoch(coalesce(first_post_at, TIMESTAMPTZ '2020-01-12 00:00:00+00')) - epoch(first_pre_at)) / 2592e3 AS t,
+        f"""SELECT (epoch(coalesce(first_post_at, TIMESTAMPTZ '2020-01-12 00:00:00+00'))
+                    - epoch(first_pre_at)) / 2592e3 AS t,
                    post_releases > 0 AS observed, 1 AS intercept, ecosystem = 'NPM' AS NPM,
                    ecosystem = 'Packagist' AS Packagist, ecosystem = 'Rubygems' AS Rubygems,
                    (epoch(first_pre_at) - epoch(TIMESTAMP '2015-01-01')) / 31536e3 AS start_years
@@ -80,7 +85,8 @@ def test_regression_sits_at_the_maximum_of_the_weibull_likelihood(spark, sample_
 
     fitted = np.array([*np.log([row.factor for row in rows]), rows[0].sigma])
     assert {(row.packages, row.events) for row in rows} == {(len(waits), waits.observed.sum())}
-    assert all(log_likelihood(fitted + nudge) < log_likelihood(fitted) for nudge in np.vstack([np.eye(6), -np.eye(6)]) * 1e-5)
+    nudges = np.vstack([np.eye(6), -np.eye(6)]) * 1e-5
+    assert all(log_likelihood(fitted + nudge) < log_likelihood(fitted) for nudge in nudges)
 
 
 @pytest.mark.parametrize(

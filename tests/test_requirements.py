@@ -94,12 +94,14 @@ def test_very_long_requirements_are_read_whole(spark):
     points = " || ".join(f"1.0.{patch}" for patch in range(20_000))
     holes = ", ".join(f"!= 1.0.{patch}" for patch in range(20_000))
     ranges = with_ranges(_requirements(spark, [("NPM", points), ("Rubygems", holes), ("Packagist", f"{points} oops")]))
-    assert tuples(ranges.selectExpr("ecosystem", "size(ranges)")) == [("NPM", 20_000), ("Packagist", 0), ("Rubygems", 20_001)]
+    sizes = dict(tuples(ranges.selectExpr("ecosystem", "size(ranges)")))
+    assert sizes == {"NPM": 20_000, "Packagist": 0, "Rubygems": 20_001}
 
 
 def test_admits_respects_open_and_closed_ends(spark):
     ranges = with_ranges(_requirements(spark, [("Rubygems", "> 1.8, <= 1.11, != 1.10")]))
-    admitted = ranges.selectExpr("ranges", "explode(sequence(0, 20)) AS minor").where(admits("ranges", position("1", "minor", "0")))
+    minors = ranges.selectExpr("ranges", "explode(sequence(0, 20)) AS minor")
+    admitted = minors.where(admits("ranges", position("1", "minor", "0")))
     assert tuples(admitted, "minor") == [(9,), (11,)]
 
 

@@ -47,7 +47,8 @@ def test_active_packages_are_estimated_closely_in_every_month(strained_spark, du
         f"""SELECT m.ecosystem, m.month_end, count(package), count(DISTINCT package),
                    count(DISTINCT package) FILTER (major = 0)
             FROM ({definitions.statement("monthly_growth")}) m
-            LEFT JOIN exact r ON r.ecosystem = m.ecosystem AND date_diff('month', r.month_end, m.month_end) BETWEEN 0 AND 11
+            LEFT JOIN exact r
+                ON r.ecosystem = m.ecosystem AND date_diff('month', r.month_end, m.month_end) BETWEEN 0 AND 11
             GROUP BY ALL""",
         "dated_releases",
         dump_dir,

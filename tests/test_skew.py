@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ripeness.operators.joins import lookup
 from ripeness.operators.ordered import OrderedGroups, row_number, running_max, running_min, running_sum
-from tests.support import assert_same_rows, executed_plan
+from ripeness.operators.skew import repeat_copies
+from tests.support import assert_same_rows, executed_plan, frame, tuples
 
 
 @pytest.fixture(scope="module")
@@ -25,8 +26,8 @@ def skewed(strained_spark):
 def test_sliced_scans_equal_plain_windows(skewed):
     scanned = (
         OrderedGroups.of(skewed, ["key"])
-        .scan(["position"], place=row_number(), peak=running_max("value").before(), total=running_sum("value").overall())
-        .scan(["position"], places=running_sum("place"))
+        .scan(["position"], place=row_number(), peak=running_max("value").before())
+        .scan(["position"], total=running_sum("value").overall(), places=running_sum("place"))
         .scan(["id"], low=running_min("value"))
     )
     by_position = Window.partitionBy("key").orderBy("position")
@@ -52,6 +53,12 @@ def test_groups_that_fit_are_not_sliced(spark):
     assert OrderedGroups.of(spark.range(900).selectExpr("id % 3 AS key"), ["key"]).oversized is None
 
 
+def test_the_copies_of_one_row_can_be_spread_over_tasks(spark):
+    repeated = repeat_copies(frame(spark, [("flood", 100_001), ("plain", 1)], "key string, copies long"), spread=True)
+    assert tuples(repeated.groupBy("key").count()) == [("flood", 100_001), ("plain", 1)]
+    assert max(size for _, size in tuples(repeated.groupBy(F.spark_partition_id()).count())) < 60_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark, how):
     session = spark.newSession()

@@ -19,7 +19,8 @@ from tests.support import frame, tuples
 
 
 def _sample(spark, **groups):
-    return frame(spark, [(name, value) for name, values in groups.items() for value in values], "name string, value double")
+    rows = [(name, value) for name, values in groups.items() for value in values]
+    return frame(spark, rows, "name string, value double")
 
 
 def _compare(spark, a, b):
@@ -49,7 +50,8 @@ def test_whiskers_include_a_value_on_the_fence(spark):
 def test_rank_test_corrects_for_ties_and_continuity(spark):
     result = _compare(spark, [1, 2, 2, 3, 5], [2, 3, 4, 6, 6, 7])
     assert (result.n_a, result.n_b, result.u, result.effect) == (5, 6, 5.5, "large")
-    assert (result.delta, result.p_value, result.p_two_sided) == pytest.approx((-0.633333, 0.047852, 0.095705), abs=1e-6)
+    assert result.delta == pytest.approx(-19 / 30)
+    assert (result.p_value, result.p_two_sided) == pytest.approx((0.047852, 0.095705), abs=1e-6)
 
 
 def test_delta_of_a_sliced_sample_equals_the_count_over_all_pairs(strained_spark):
@@ -82,7 +84,8 @@ def _exact_fisher(a, b, c, d) -> float:
 
 
 def test_fisher_equals_exact_arithmetic(spark):
-    tables = [(8, 2, 1, 5), (5, 5, 5, 5), (3, 7, 7, 3), (0, 0, 4, 9), (0, 0, 0, 0), (900, 700, 650, 950), (2000, 1, 2, 2000)]
+    tables = [(8, 2, 1, 5), (5, 5, 5, 5), (3, 7, 7, 3), (0, 0, 4, 9), (0, 0, 0, 0)]
+    tables += [(900, 700, 650, 950), (2000, 1, 2, 2000)]
     results = tuples(fisher_exact(frame(spark, tables, "a long, b long, c long, d long"), "a", "b", "c", "d"))
     assert len(results) == len(tables)
     for a, b, c, d, odds_ratio, p_value in results:
