@@ -12,11 +12,9 @@ from ripeness.config import Study
 from ripeness.functions.versions import release_numbers
 from ripeness.jobs.release_history import export_releases
 from ripeness.operators.grouping import union_all
-from ripeness.operators.joins import lookup
-from ripeness.operators.requirements import with_classes
 from ripeness.operators.scratch import scratch_table
 from ripeness.plans import curation
-from ripeness.plans.keys import PACKAGE, REQUIREMENT
+from ripeness.plans.keys import PACKAGE
 from ripeness.session import run_together
 from ripeness.sources.stage_tables import StageTables
 
@@ -78,7 +76,7 @@ class _Conversion:
         raw = self._raw.read("dependencies", self._study.ecosystems)
         labelled = scratch_table(curation.label_dependencies(raw, self._curated_releases()))
         kept = labelled.where("outcome = 'kept'")
-        self._write("dependencies", lookup(kept, with_classes(kept.select(REQUIREMENT).distinct()), REQUIREMENT))
+        self._write("dependencies", curation.classify(kept, requirements_in=kept))
         return labelled.selectExpr("source AS package", "ecosystem", "outcome", "1L AS row_count")
 
     def _convert_repositories(self) -> DataFrame:

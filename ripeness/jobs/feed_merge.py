@@ -9,7 +9,7 @@ from ripeness.config import Study
 from ripeness.functions.versions import NUMBERS
 from ripeness.operators.scratch import checkpoint
 from ripeness.plans import curation
-from ripeness.plans.extraction import in_ecosystems, known_packages
+from ripeness.plans.extraction import known_packages
 from ripeness.sources.keyed_table import KeyedTable
 from ripeness.sources.schemas import CURATED_TABLES, TEXT
 
@@ -40,7 +40,7 @@ class ReleaseStore:
         """
         if not self.exists():
             raise FileNotFoundError("create the release store before merging a feed into it")
-        clean = curation.clean_release_rows(in_ecosystems(feed, self._study.ecosystems), self._study)
+        clean = curation.clean_release_rows(feed, self._study)
         touched = checkpoint(known_packages(self.read(), clean, "package"))
         merged = curation.ranked_histories(touched.select(_LISTING).union(clean.select(_LISTING))).rows()
         changed = merged.join(touched, _SCHEMA.names, "left_anti")

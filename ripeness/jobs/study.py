@@ -62,8 +62,8 @@ def run_study(dump: Dump, study_dir: str, study: Study = Study(), more_reports:
     """Extract, convert and report under `study_dir`, and return each ecosystem's headline figures.
 
     The core reports are always written, and `more_reports` names others of the catalog. A folder belongs
-    to one dump. Whatever an earlier run finished there is reused: raw and curated tables by ecosystem,
-    and reports one by one.
+    to one dump and one set of curation rules. Whatever an earlier run finished there is reused: raw and
+    curated tables by ecosystem, and reports one by one.
     """
     spark = dump.spark
     raw_dir, curated_dir = f"{study_dir}/raw", f"{study_dir}/curated"

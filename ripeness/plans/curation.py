@@ -13,8 +13,10 @@ from ripeness.config import SpamRule, Study
 from ripeness.functions.versions import NUMBERS, release_numbers, version_status
 from ripeness.operators.joins import lookup
 from ripeness.operators.ordered import OrderedGroups, row_number
+from ripeness.operators.requirements import with_classes
 from ripeness.operators.skew import oversized_groups
-from ripeness.plans.keys import PACKAGE, SOURCE_RELEASE, TARGET
+from ripeness.plans.extraction import in_ecosystems, runtime_dependencies
+from ripeness.plans.keys import PACKAGE, REQUIREMENT, SOURCE_RELEASE, TARGET
 from ripeness.sources.schemas import RAW_TABLES
 
 RELEASE = [*PACKAGE, *NUMBERS]
@@ -47,9 +49,10 @@ def release_status(study: Study) -> Column:
     return F.when(~complete, "incomplete").when(is_spam(study.spam), "spam").otherwise(version_status())
 
 
-def clean_release_rows(rows: DataFrame, study: Study) -> DataFrame:
-    """The rows whose status is `release`, with their numbers. One release may still have several rows."""
-    return rows.where(release_status(study) == "release").withColumns(release_numbers())
+def clean_release_rows(versions: DataFrame, study: Study) -> DataFrame:
+    """The dump or feed rows whose status is `release`, with their numbers. A release may still have several."""
+    listed = in_ecosystems(versions, study.ecosystems)
+    return listed.where(release_status(study) == "release").withColumns(release_numbers())
 
 
 def winning_listing() -> list[Column]:
@@ -80,6 +83,16 @@ def ranked_histories(clean_rows: DataFrame, sized_like: DataFrame | None = None)
     )
 
 
+def declared_dependencies(dependencies: DataFrame, study: Study) -> DataFrame:
+    """The dump's runtime dependencies that have a requirement, before either end is checked."""
+    return runtime_dependencies(dependencies, study).where("requirement != ''")
+
+
+def classify(edges: DataFrame, requirements_in: DataFrame) -> DataFrame:
+    """Add the classes of each edge's requirement, parsing once each distinct text of a cheap superset."""
+    return lookup(edges, with_classes(requirements_in.selectExpr(*REQUIREMENT).distinct()), REQUIREMENT)
+
+
 def label_dependencies(dependencies: DataFrame, releases: DataFrame) -> DataFrame:
     """Give raw dependencies an `outcome` against the curated releases, and kept ones their source's `rank`."""
     sources = releases.selectExpr("ecosystem", "package AS source", "version", "rank")

@@ -42,6 +42,11 @@ def last_edges_per_source(edges: DataFrame, every_edge: bool = False) -> DataFra
     return lookup(edges, last_releases, [*SOURCE, "release_order"], "left_semi").distinct()
 
 
+def required_names(registry: Registry) -> DataFrame:
+    """Each `source` and the `package` it requires over all history, for joins to packages known to be curated."""
+    return registry.declared_by(registry.releases_of_any_date).selectExpr("ecosystem", "source", "target AS package")
+
+
 def dependents_per_phase(registry: Registry) -> DataFrame:
     """Per target and target phase, the distinct sources that ever required it."""
     edges = with_target_phase(registry, registry.edges)

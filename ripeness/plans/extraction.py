@@ -61,6 +61,12 @@ def listings(releases: DataFrame) -> DataFrame:
     return releases.withColumnRenamed("package", "source").groupBy(SOURCE_RELEASE).agg(F.count("*").alias("copies"))
 
 
+def with_copies(sources: DataFrame, releases: DataFrame) -> DataFrame:
+    """Add `copies` to source releases that are known to be listed. Only the few repeated ones are joined."""
+    repeated = listings(releases).where("copies > 1")
+    return sources.join(repeated, SOURCE_RELEASE, "left").fillna({"copies": 1})
+
+
 def has_flooded_release(releases: DataFrame) -> bool:
     """Whether one release is listed so often that the repeats of its dependencies would overload a task."""
     return oversized_groups(releases, [*PACKAGE, "version"]) is not None

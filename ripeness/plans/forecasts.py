@@ -94,7 +94,7 @@ def _examples(registry: Registry, question: Question, years: range) -> DataFrame
             F.expr("count_if(released_in = year AND major > 0) AS stable_releases_ahead"),
         )
     )
-    first_declared = registry.edges_of(registry.releases).groupBy(SOURCE_AND_TARGET)
+    first_declared = registry.declared_by(registry.releases).groupBy(SOURCE_AND_TARGET)
     dependents = (
         _as_of_years(first_declared.agg(F.min("published_at").alias("published_at")), years)
         .where("days_ago > 0")

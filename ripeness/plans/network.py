@@ -12,7 +12,7 @@ from ripeness.functions.versions import POST, PRE
 from ripeness.operators import graph
 from ripeness.operators.joins import lookup
 from ripeness.operators.scratch import checkpoint
-from ripeness.plans.keys import PACKAGE, SOURCE_RELEASE, TARGET
+from ripeness.plans.keys import PACKAGE, TARGET
 from ripeness.plans.registry import Registry
 
 _NODE_COLUMNS = ("ecosystem", "package", "phase")
@@ -32,9 +32,8 @@ class Network:
     def of(cls, registry: Registry) -> Network:
         by_name = registry.latest.select(*_NODE_COLUMNS, "version").orderBy(*PACKAGE)
         nodes = graph.store(by_name.withColumn("node", F.monotonically_increasing_id()))
-        sources = nodes.rows.selectExpr("ecosystem", "package AS source", "version", "node AS src")
         targets = nodes.rows.selectExpr("ecosystem", "package AS target", "node AS dst")
-        numbered = lookup(lookup(registry.declared, sources, SOURCE_RELEASE), targets, TARGET)
+        numbered = lookup(registry.declared_by(nodes.rows.withColumnRenamed("node", "src")), targets, TARGET)
         return cls(nodes, graph.store(numbered.where("src != dst").select("src", "dst").distinct()))
 
     def degrees(self, end: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ripeness.functions.numeric import capped_label, ratio, share_where, share_within
 from ripeness.functions.times import month_end
 from ripeness.operators.grouping import count_monthly, one_row_each, union_all, with_total
-from ripeness.plans.edges import last_edges_per_source
+from ripeness.plans.edges import last_edges_per_source, required_names
 from ripeness.plans.history import package_summary
 from ripeness.plans.keys import PACKAGE
 from ripeness.plans.registry import Registry
@@ -83,7 +83,7 @@ def release_count_distribution(registry: Registry) -> DataFrame:
 
 def required_by_release_count(registry: Registry) -> DataFrame:
     """By a package's highest rank: how likely it is to be required, and its share of the required ones."""
-    targets = registry.edges.selectExpr("target AS package", "ecosystem", "true AS is_required").distinct()
+    targets = required_names(registry).selectExpr(*PACKAGE, "true AS is_required").distinct()
     return (
         package_summary(registry)
         .join(targets, PACKAGE, "left")

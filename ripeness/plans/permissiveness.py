@@ -16,17 +16,13 @@ from ripeness.plans.keys import SOURCE_AND_TARGET, TARGET
 from ripeness.plans.registry import Registry
 
 
-def _dated_edges(registry: Registry) -> DataFrame:
-    """Classified edges with the numbers and the valid date of the release that declares them."""
-    return registry.classify(registry.edges_of(registry.releases))
-
-
 def monthly_permissiveness(registry: Registry) -> DataFrame:
     """Per month, the shares of requirements on 0.y.z versions that accept patches and that accept minors.
 
     Each source counts once per target and month, with its last such requirement. The two shares overlap.
     """
-    on_pre = _dated_edges(registry).where("i_dev").withColumn("month_end", month_end("published_at"))
+    edges = registry.classify(registry.edges_of(registry.releases))
+    on_pre = edges.where("i_dev").withColumn("month_end", month_end("published_at"))
     last = last_per(on_pre, [*SOURCE_AND_TARGET, "month_end"], [*NUMBERS, "requirement", "i_patch", "i_minor"])
     counts = {
         "sources": F.count_distinct("source"),
@@ -63,7 +59,8 @@ def permissiveness_snapshot(registry: Registry) -> DataFrame:
 def stable_adoption(registry: Registry) -> DataFrame:
     """When each source that was held below 1.0.0 as its target crossed first accepted a stable version."""
     crossings = registry.packages.selectExpr("package AS target", "ecosystem", "first_post_at AS reached_at")
-    edges = lookup(_dated_edges(registry).where("NOT i_empty"), crossings.where("reached_at IS NOT NULL"), TARGET)
+    readable = registry.classify(registry.declared_by(registry.releases)).where("NOT i_empty")
+    edges = lookup(readable, crossings.where("reached_at IS NOT NULL"), TARGET)
     return (
         edges.groupBy(*SOURCE_AND_TARGET, "reached_at")
         .agg(

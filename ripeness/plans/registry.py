@@ -14,12 +14,11 @@ from ripeness.functions.versions import NUMBERS, is_pre, phase
 from ripeness.operators.grouping import last_per
 from ripeness.operators.joins import lookup
 from ripeness.operators.ordered import OrderedGroups
-from ripeness.operators.requirements import with_classes
 from ripeness.operators.skew import oversized_groups, repeat_copies
 from ripeness.plans import curation, extraction
 from ripeness.plans.keys import PACKAGE, REQUIREMENT, SOURCE_RELEASE
 from ripeness.sources.dump import Dump
-from ripeness.sources.schemas import CURATED_TABLES, RAW_TABLES
+from ripeness.sources.schemas import CURATED_TABLES
 from ripeness.sources.stage_tables import StageTables
 
 
@@ -65,23 +64,17 @@ class Registry(ABC):
     def curated_repositories(self) -> DataFrame:
         """The complete repository records of curated packages."""
 
-    @abstractmethod
-    def _deduplicate(self, clean_rows: DataFrame) -> DataFrame: ...
-
     @property
     @abstractmethod
     def edges(self) -> DataFrame:
-        """The curated dependencies without classes, for questions that repeated rows cannot change.
+        """The curated dependencies, for questions that repeated rows cannot change.
 
         `release_order` sorts the releases of one source by version.
         """
 
     @abstractmethod
-    def edges_of(self, releases: DataFrame, counted: bool = False) -> DataFrame:
-        """The curated dependencies that some curated releases declare, with those releases' columns.
-
-        If they are `counted`, `copies` tells how many rows of `curated_dependencies` each stands for.
-        """
+    def declared_by(self, releases: DataFrame, counted: bool = False) -> DataFrame:
+        """`edges_of`, but perhaps with unknown targets too. It saves a shuffle if targets are joined later."""
 
     @abstractmethod
     def repeated(self, counted_edges: DataFrame) -> DataFrame:
@@ -92,17 +85,29 @@ class Registry(ABC):
     def declared(self) -> DataFrame:
         """Rows that include all edges and need no join, to list requirements and targets from."""
 
-    @property
     @abstractmethod
-    def _requirement_classes(self) -> DataFrame: ...
+    def classify(self, edges: DataFrame) -> DataFrame:
+        """Add `intervals` and the flags of each edge's requirement."""
 
     @property
     @abstractmethod
-    def _clean_rows(self) -> DataFrame: ...
+    def _clean_rows(self) -> DataFrame:
+        """Rows of any date with at least the winning listing of every curated release."""
 
-    def classify(self, edges: DataFrame) -> DataFrame:
-        """Add `intervals` and the flags of each edge's requirement. Each distinct text is parsed once."""
-        return lookup(edges, self._requirement_classes, REQUIREMENT)
+    @abstractmethod
+    def _deduplicate(self, clean_rows: DataFrame) -> DataFrame:
+        """Keep only the winning listings."""
+
+    @abstractmethod
+    def _with_known_targets(self, edges: DataFrame) -> DataFrame:
+        """Keep only the edges to a curated package."""
+
+    def edges_of(self, releases: DataFrame, counted: bool = False) -> DataFrame:
+        """The curated dependencies that some curated releases declare, with those releases' columns.
+
+        If they are `counted`, `copies` tells how many rows of `curated_dependencies` each stands for.
+        """
+        return self._with_known_targets(self.declared_by(releases, counted))
 
     def has_valid_date(self, timestamp: str = "published_at") -> Column:
         """Whether a date is real rather than a placeholder."""
@@ -149,7 +154,7 @@ class Registry(ABC):
 
 
 def _as_curated_table(rows: DataFrame, table: str) -> DataFrame:
-    return rows.select("ecosystem", *CURATED_TABLES[table].names)
+    return rows.selectExpr("ecosystem", *CURATED_TABLES[table].names)
 
 
 class _DumpRegistry(Registry):
@@ -157,23 +162,6 @@ class _DumpRegistry(Registry):
         super().__init__(dump.spark, study)
         self._dump = dump
 
-    @cached_property
-    def _raw_releases(self) -> DataFrame:
-        return extraction.raw_releases(self._dump, self.study)
-
-    @cached_property
-    def _clean_rows(self) -> DataFrame:
-        versions = extraction.in_ecosystems(self._dump.versions, self.study.ecosystems)
-        return curation.clean_release_rows(versions, self.study)
-
-    @cached_property
-    def declared(self) -> DataFrame:
-        return extraction.runtime_dependencies(self._dump.dependencies, self.study).where("requirement != ''")
-
-    @cached_property
-    def _requirement_classes(self) -> DataFrame:
-        return with_classes(self.declared.select(REQUIREMENT).distinct())
-
     @cached_property
     def histories(self) -> OrderedGroups:
         return curation.ranked_histories(self._clean_rows, sized_like=self._raw_releases)
@@ -184,7 +172,7 @@ class _DumpRegistry(Registry):
 
     @cached_property
     def curated_dependencies(self) -> DataFrame:
-        ranked = self.edges_of(self.curated_releases.select(*PACKAGE, "version", "rank"), counted=True)
+        ranked = self.edges_of(self.curated_releases.selectExpr(*PACKAGE, "version", "rank"), counted=True)
         return _as_curated_table(self.repeated(self.classify(ranked)), "dependencies")
 
     @cached_property
@@ -193,30 +181,52 @@ class _DumpRegistry(Registry):
         complete = hosted.where(curation.is_complete("repositories"))
         return _as_curated_table(extraction.known_packages(complete, self._clean_rows, "package"), "repositories")
 
-    def _deduplicate(self, clean_rows: DataFrame) -> DataFrame:
-        return curation.deduplicate(clean_rows)
-
     @cached_property
     def edges(self) -> DataFrame:
-        release_order = F.struct(*NUMBERS).alias("release_order")
-        return self.edges_of(self.releases_of_any_date.select(*PACKAGE, "version", release_order))
+        release_order = "struct(major, minor, patch) AS release_order"
+        return self.edges_of(self.releases_of_any_date.selectExpr(*PACKAGE, "version", release_order))
 
-    def edges_of(self, releases: DataFrame, counted: bool = False) -> DataFrame:
+    def declared_by(self, releases: DataFrame, counted: bool = False) -> DataFrame:
         sources = releases.withColumnRenamed("package", "source")
         if counted:
-            sources = sources.join(extraction.listings(self._raw_releases), SOURCE_RELEASE)
-        declared = lookup(self.declared, sources, SOURCE_RELEASE)
-        return extraction.known_packages(declared, self._clean_rows, "target")
+            sources = extraction.with_copies(sources, self._raw_releases)
+        return lookup(self.declared, sources, SOURCE_RELEASE)
 
     def repeated(self, counted_edges: DataFrame) -> DataFrame:
         return repeat_copies(counted_edges, spread=extraction.has_flooded_release(self._raw_releases))
 
+    @cached_property
+    def declared(self) -> DataFrame:
+        return curation.declared_dependencies(self._dump.dependencies, self.study)
+
+    def classify(self, edges: DataFrame) -> DataFrame:
+        return curation.classify(edges, requirements_in=self.declared)
+
+    @cached_property
+    def _clean_rows(self) -> DataFrame:
+        return curation.clean_release_rows(self._dump.versions, self.study)
+
+    def _deduplicate(self, clean_rows: DataFrame) -> DataFrame:
+        return curation.deduplicate(clean_rows)
+
+    def _with_known_targets(self, edges: DataFrame) -> DataFrame:
+        return extraction.known_packages(edges, self._clean_rows, "target")
+
+    @cached_property
+    def _raw_releases(self) -> DataFrame:
+        return extraction.raw_releases(self._dump, self.study)
+
 
 class _StoredRegistry(Registry):
     def __init__(self, tables: StageTables, study: Study):
         super().__init__(tables.spark, study)
         self._tables = tables
 
+    @cached_property
+    def histories(self) -> OrderedGroups:
+        releases = self.curated_releases
+        return OrderedGroups.given(releases, PACKAGE, oversized_groups(releases, PACKAGE))
+
     @cached_property
     def curated_releases(self) -> DataFrame:
         return self._tables.read("releases", self.study.ecosystems)
@@ -230,34 +240,31 @@ class _StoredRegistry(Registry):
         return self._tables.read("repositories", self.study.ecosystems)
 
     @cached_property
-    def _clean_rows(self) -> DataFrame:
-        return self.curated_releases.drop("rank", "rank_date")
+    def edges(self) -> DataFrame:
+        return self.curated_dependencies.withColumnRenamed("rank", "release_order")
 
-    @property
-    def declared(self) -> DataFrame:
-        return self.edges
+    def declared_by(self, releases: DataFrame, counted: bool = False) -> DataFrame:
+        edges = lookup(self.declared, releases.withColumnRenamed("package", "source"), SOURCE_RELEASE)
+        return edges.withColumn("copies", F.lit(1)) if counted else edges
 
-    @cached_property
-    def _requirement_classes(self) -> DataFrame:
-        return self.curated_dependencies.select(*REQUIREMENT, "intervals", *FLAGS).distinct()
+    def repeated(self, counted_edges: DataFrame) -> DataFrame:
+        return counted_edges.drop("copies")
 
     @cached_property
-    def histories(self) -> OrderedGroups:
-        releases = self.curated_releases
-        return OrderedGroups.given(releases, PACKAGE, oversized_groups(releases, PACKAGE))
+    def declared(self) -> DataFrame:
+        return self.curated_dependencies.drop("rank")
 
-    def _deduplicate(self, clean_rows: DataFrame) -> DataFrame:
-        return clean_rows
+    def classify(self, edges: DataFrame) -> DataFrame:
+        if "intervals" in edges.columns:
+            return edges
+        return lookup(edges, self.declared.select(*REQUIREMENT, "intervals", *FLAGS).distinct(), REQUIREMENT)
 
     @cached_property
-    def edges(self) -> DataFrame:
-        columns = RAW_TABLES["dependencies"].names
-        return self.curated_dependencies.selectExpr("ecosystem", *columns, "rank AS release_order")
+    def _clean_rows(self) -> DataFrame:
+        return self.curated_releases.drop("rank", "rank_date")
 
-    def edges_of(self, releases: DataFrame, counted: bool = False) -> DataFrame:
-        sources = releases.withColumnRenamed("package", "source")
-        edges = lookup(self.edges.drop("release_order"), sources, SOURCE_RELEASE)
-        return edges.withColumn("copies", F.lit(1)) if counted else edges
+    def _deduplicate(self, clean_rows: DataFrame) -> DataFrame:
+        return clean_rows
 
-    def repeated(self, counted_edges: DataFrame) -> DataFrame:
-        return counted_edges.drop("copies")
+    def _with_known_targets(self, edges: DataFrame) -> DataFrame:
+        return edges

@@ -15,8 +15,9 @@ from ripeness.operators.distributions import describe
 from ripeness.operators.grouping import as_metrics, with_total
 from ripeness.operators.joins import lookup
 from ripeness.operators.significance import pairwise_rank_tests, rank_test
+from ripeness.plans.edges import required_names
 from ripeness.plans.history import package_summary
-from ripeness.plans.keys import PACKAGE, TARGET
+from ripeness.plans.keys import PACKAGE
 from ripeness.plans.registry import Registry
 
 METRICS = ("stars", "forks", "contributors", "dependent_projects", "issues", "size_mb")
@@ -70,8 +71,8 @@ def repository_ecosystem_tests(registry: Registry) -> DataFrame:
 
 def _usage(registry: Registry) -> DataFrame:
     """Packages with `is_used`: whether any package ever required them or any repository depends on them."""
-    dependents = registry.edges.groupBy(TARGET).agg(F.count_distinct("source").alias("dependents"))
-    packages = registry.packages.join(dependents.withColumnRenamed("target", "package"), PACKAGE, "left")
+    dependents = required_names(registry).groupBy(PACKAGE).agg(F.count_distinct("source").alias("dependents"))
+    packages = registry.packages.join(dependents, PACKAGE, "left")
     return lookup(registry.curated_repositories, packages, PACKAGE, "right").select(
         "ecosystem",
         "releases",

@@ -55,10 +55,10 @@ def target_range_consensus(registry: Registry) -> DataFrame:
 
 def resolve_dependencies(registry: Registry) -> DataFrame:
     """The target release that each dependency would have installed when its source was published."""
-    edges = registry.edges_of(registry.releases.select(*PACKAGE, "version", "published_at")).distinct()
-    releases = checkpoint(_target_releases(registry))
+    edges = registry.edges_of(registry.releases).select(*SOURCE_AND_TARGET, "version", "requirement", "published_at")
+    releases = _target_releases(registry)
     line = VersionLine.of(releases, _per_target(registry.declared, _ranges(registry.declared)), TARGET)
-    return resolve(edges, releases, line).selectExpr(
+    return resolve(edges.distinct(), releases, line).selectExpr(
         "ecosystem",
         "source",
         "version",

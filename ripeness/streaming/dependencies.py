@@ -9,11 +9,10 @@ from pyspark.sql.types import StructField, StructType
 from ripeness.config import Study
 from ripeness.functions.versions import phase
 from ripeness.operators.joins import lookup
-from ripeness.operators.requirements import with_classes
 from ripeness.operators.scratch import scratch_table
 from ripeness.operators.skew import repeat_copies
-from ripeness.plans import extraction
-from ripeness.plans.keys import REQUIREMENT, SOURCE_RELEASE, TARGET
+from ripeness.plans import curation, extraction
+from ripeness.plans.keys import SOURCE_RELEASE, TARGET
 from ripeness.plans.registry import Registry
 from ripeness.sources.dump import Dump
 from ripeness.sources.folders import Folder
@@ -43,7 +42,7 @@ class RequirementMix(StreamJob):
         sources = releases.selectExpr("ecosystem", "package AS source", "version", "rank")
         listed = extraction.raw_releases(dump, study)
         self._spread_copies = extraction.has_flooded_release(listed)
-        self._sources = scratch_table(sources.join(extraction.listings(listed), SOURCE_RELEASE))
+        self._sources = scratch_table(extraction.with_copies(sources, listed))
         self._targets = scratch_table(self._sources.selectExpr("source AS target", "ecosystem").distinct())
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -68,9 +67,9 @@ class RequirementMix(StreamJob):
         return self._mix.read()
 
     def _curate(self, batch: DataFrame) -> DataFrame:
-        declared = extraction.runtime_dependencies(batch, self._study).where("requirement != ''")
+        declared = curation.declared_dependencies(batch, self._study)
         known = lookup(lookup(declared, self._sources, SOURCE_RELEASE), self._targets, TARGET, "left_semi")
-        classified = lookup(known, with_classes(declared.select(REQUIREMENT).distinct()), REQUIREMENT)
+        classified = curation.classify(known, requirements_in=declared)
         return repeat_copies(classified, self._spread_copies).select(_EDGE_SCHEMA.names)
 
     def _read_edges(self, paths: list[str]) -> DataFrame:

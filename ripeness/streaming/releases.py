@@ -27,10 +27,6 @@ ON_TIME_LIMIT = timedelta(days=7)
 SESSION_GAP = timedelta(hours=1)
 
 
-def _clean_events(feed: DataFrame, study: Study) -> DataFrame:
-    return curation.clean_release_rows(in_ecosystems(feed, study.ecosystems), study)
-
-
 def _is_on_time() -> Column:
     return elapsed_us("published_at", "received_at") <= to_micros(ON_TIME_LIMIT)
 
@@ -49,7 +45,7 @@ def first_deliveries(events: DataFrame, horizon: str | None = None) -> DataFrame
 def clean_releases(feed: DataFrame, folder: str, study: Study = Study()) -> LiveTable:
     """One row per announced release, deduplicated as in curation, with its first and last arrival."""
     keys = ["ecosystem", "package", *NUMBERS]
-    releases = _clean_events(feed, study).groupBy(keys)
+    releases = curation.clean_release_rows(feed, study).groupBy(keys)
     arrivals = [F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at")]
     return LiveTable(releases.agg(*curation.winning_listing(), *arrivals), keys, folder)
 
@@ -64,7 +60,8 @@ def rejected_events(feed: DataFrame, folder: str, study: Study = Study(), horizo
 
 def daily_release_mix(feed: DataFrame, folder: str, study: Study = Study(), horizon: str | None = None) -> LiveTable:
     """Per day of publication, the announcements on time and late, and the former's share below 1.0.0."""
-    events = first_deliveries(_clean_events(feed, study).where(F.col("published_at") >= study.earliest_valid), horizon)
+    dated = curation.clean_release_rows(feed, study).where(F.col("published_at") >= study.earliest_valid)
+    events = first_deliveries(dated, horizon)
     counts = events.groupBy("ecosystem", utc_date("published_at").alias("release_day")).agg(
         F.count_if(_is_on_time()).alias("on_time"),
         F.count_if(~_is_on_time()).alias("late"),
@@ -79,7 +76,7 @@ def barrier_crossings(feed: DataFrame, folder: str, registry: Registry) -> LiveT
     profiles = candidate_profile(registry).where("post_releases = 0")
     watched = scratch_table(profiles.select(*PACKAGE, "created_at", "dependents"))
     earliest = (
-        _clean_events(feed, registry.study)
+        curation.clean_release_rows(feed, registry.study)
         .where(registry.has_valid_date() & ~is_pre())
         .groupBy(PACKAGE)
         .agg(F.min(F.struct("published_at", *NUMBERS, "version")).alias("crossing"))

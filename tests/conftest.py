@@ -10,10 +10,17 @@ from ripeness.operators.skew import MAX_GROUP_ROWS_SETTING
 from ripeness.session import build_session
 from tests.awkward_dump import write_awkward_dump
 
+# The tests run many tiny jobs, for which the JVM's optimising compiler costs more than it gains.
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

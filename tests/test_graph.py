@@ -75,8 +75,9 @@ def _groups(labelled) -> set[frozenset]:
 @pytest.fixture(params=["broadcast", "shuffle"])
 def links(request, spark, monkeypatch) -> graph.Counted:
     if request.param == "shuffle":
-        monkeypatch.setattr(graph, "MAX_BROADCAST_ROWS", 0)
-        monkeypatch.setattr(graph, "MAX_UNSHUFFLED_ROWS", 0)
+        monkeypatch.setattr(graph.iteration, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(graph.iteration, "MAX_UNSHUFFLED_ROWS", 0)
+        monkeypatch.setattr(graph.influence, "MIN_JOIN_BUDGET", 0)
     return graph.store(frame(spark, LINKS, "src long, dst long"))
 
 
