@@ -14,7 +14,7 @@ from ripeness.config import Study
 from ripeness.functions.versions import POST, PRE
 from ripeness.jobs.convert import convert
 from ripeness.jobs.extract import extract
-from ripeness.operators.grouping import TOTAL, union_all
+from ripeness.operators.grouping import TOTAL, side_by_side
 from ripeness.plans.catalog import REPORTS
 from ripeness.plans.registry import Registry
 from ripeness.session import run_together
@@ -86,8 +86,8 @@ def _stored_report(name: str, registry: Registry, folder: Folder) -> DataFrame:
 
 
 def _headlines(tables: Mapping[str, DataFrame]) -> DataFrame:
-    figures = union_all(
+    figures = (
         tables[report].groupBy("ecosystem").agg(F.expr(aggregate).alias(figure))
         for figure, (report, aggregate) in _HEADLINES.items()
     )
-    return figures.groupBy("ecosystem").agg(*(F.max(figure).alias(figure) for figure in _HEADLINES))
+    return side_by_side(figures, "ecosystem")

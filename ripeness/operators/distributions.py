@@ -20,13 +20,13 @@ from ripeness.operators.ordered import OrderedGroups, running_sum
 WHISKER_REACH = 1.5
 
 
-def ecdf(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group and distinct `value`.
+def ecdf(sample: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
+    """One row per group and distinct `value`, where each row of the sample counts `weight` times.
 
     `frequency` counts the value, `cumulative` and `cumulative_share` cover all values up to it, and `n`
     and `mean` describe the whole group.
     """
-    counted = sample.where("value IS NOT NULL").groupBy(*keys, "value").agg(F.count("*").alias("frequency"))
+    counted = sample.where("value IS NOT NULL").groupBy(*keys, "value").agg(F.expr(f"sum({weight}) AS frequency"))
     scanned = OrderedGroups.of(counted, keys).scan(
         ["value"],
         cumulative=running_sum("frequency"),
@@ -59,9 +59,9 @@ def _summary() -> list[Column]:
     ]
 
 
-def describe(sample: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+def describe(sample: DataFrame, keys: Sequence[str], *extra: Column, weight: str = "1") -> DataFrame:
     """Size, mean, sample deviation, extremes and quartiles per group, and `extra` aggregates over `ecdf`."""
-    return ecdf(sample, keys).groupBy(*keys).agg(*_summary(), *extra)
+    return ecdf(sample, keys, weight).groupBy(*keys).agg(*_summary(), *extra)
 
 
 def box_summary(sample: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:

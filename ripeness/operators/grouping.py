@@ -16,6 +16,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def side_by_side(frames: Iterable[DataFrame], key: str) -> DataFrame:
+    """The full outer join of frames that each have one row per key and columns of their own, in one shuffle."""
+    stacked = union_all(frames)
+    return stacked.groupBy(key).agg(*(F.max(name).alias(name) for name in stacked.columns if name != key))
+
+
 def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The keys and `order` columns of each group's last row. Groups shrink before they are shuffled."""
     return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("last")).select(*keys, "last.*")

@@ -11,7 +11,7 @@ from ripeness.config import Study
 from ripeness.functions.numeric import ratio, share_within
 from ripeness.functions.times import day_between, month_end, utc_year
 from ripeness.functions.versions import is_pre, version_text
-from ripeness.operators.grouping import count_cells, count_monthly, top_per
+from ripeness.operators.grouping import count_cells, count_monthly, side_by_side, top_per
 from ripeness.plans.overview import monthly_growth
 from ripeness.plans.registry import Registry
 
@@ -69,12 +69,7 @@ def recent_month_headlines(registry: Registry) -> DataFrame:
     released = _nth_last_month(monthly_growth(registry), study, 1).selectExpr(
         "ecosystem", "releases AS last_month_releases", "pre_share AS last_month_pre_share"
     )
-    return (
-        recent.join(born, "ecosystem", "left")
-        .join(default_start, "ecosystem", "left")
-        .join(released, "ecosystem", "left")
-        .selectExpr("* EXCEPT (born_pre_since_2019)", "born_pre_since_2019")
-    )
+    return side_by_side([born, default_start, released, recent], "ecosystem")
 
 
 def _yearly_starts(registry: Registry, versions: Sequence[str], rest: Column, labels: Sequence[str]) -> DataFrame:

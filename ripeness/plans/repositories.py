@@ -70,14 +70,22 @@ def repository_ecosystem_tests(registry: Registry) -> DataFrame:
 
 
 def _usage(registry: Registry) -> DataFrame:
-    """Packages with `is_used`: whether any package ever required them or any repository depends on them."""
+    """Packages with `is_used`: whether any package ever required them or any repository depends on them.
+
+    A package's repository records shrink to a number of `entries` first, since all positive counts act alike.
+    """
     dependents = required_names(registry).groupBy(PACKAGE).agg(F.count_distinct("source").alias("dependents"))
-    packages = registry.packages.join(dependents, PACKAGE, "left")
-    return lookup(registry.curated_repositories, packages, PACKAGE, "right").select(
-        "ecosystem",
-        "releases",
-        phase(F.col("post_releases") == 0).alias("phase"),
-        F.expr("coalesce(dependent_projects, 0) > -coalesce(dependents, 0) AS is_used"),
+    records = registry.curated_repositories.groupBy(*PACKAGE, F.expr("least(dependent_projects, 1) AS projects"))
+    return (
+        registry.packages.join(dependents, PACKAGE, "left")
+        .join(records.count(), PACKAGE, "left")
+        .select(
+            "ecosystem",
+            "releases",
+            phase(F.col("post_releases") == 0).alias("phase"),
+            F.expr("coalesce(dependents, 0) + coalesce(projects, 0) > 0 AS is_used"),
+            F.expr("coalesce(count, 1) AS entries"),
+        )
     )
 
 
@@ -86,12 +94,13 @@ def unused_packages(registry: Registry) -> DataFrame:
     return (
         _usage(registry)
         .groupBy("ecosystem", "phase")
-        .agg(F.count("*").alias("packages"), F.count_if("is_used").alias("used"))
+        .agg(F.expr("sum(entries) AS packages"), F.expr("sum(if(is_used, entries, 0)) AS used"))
         .selectExpr("*", "used / packages AS used_share", "(packages - used) / packages AS unused_share")
     )
 
 
 def releases_by_usage(registry: Registry) -> DataFrame:
     """The median number of releases of used and of unused packages."""
-    summary = describe(_usage(registry).withColumnRenamed("releases", "value"), ["ecosystem", "is_used"])
+    sample = _usage(registry).withColumnRenamed("releases", "value")
+    summary = describe(sample, ["ecosystem", "is_used"], weight="entries")
     return summary.selectExpr("ecosystem", "is_used", "n AS packages", "median AS median_releases")

@@ -46,7 +46,8 @@ class KeyedTable:
         """The table as it is, or as it was after the commit `as_of`."""
         live = self._live_commits(as_of)
         if not live:
-            return self._folder.spark.createDataFrame([], self._schema)
+            no_values = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+            return self._folder.spark.range(0).select(no_values)
         snapshot = self._load(*live[0])
         if len(live) == 1:
             return snapshot

@@ -14,16 +14,17 @@ from ripeness.sources.folders import UNMARKED, Folder
 FILE_FORMATS = ("csv", "parquet")
 
 # With these, any text comes back as it was written: nothing is trimmed, and only an empty field is null.
-CSV_OPTIONS = {
+_CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
 }
-_CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "compression": "gzip", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-_CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+_CSV_WRITE_OPTIONS = {**_CSV_OPTIONS, "compression": "gzip", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 
 # Other tools write a whole number as `1.0`, so CSV counts are read with one decimal place.
 _CSV_COUNT = DecimalType(20, 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import gzip
 from dataclasses import replace
+from itertools import cycle, product
 from pathlib import Path
 
 import pytest
@@ -14,12 +15,12 @@ from ripeness.config import ECOSYSTEMS, utc
 from ripeness.jobs.convert import convert
 from ripeness.jobs.extract import extract
 from ripeness.jobs.feed_merge import ReleaseStore
-from ripeness.jobs.release_history import load_releases
+from ripeness.jobs.release_history import export_releases, load_releases
 from ripeness.jobs.study import CORE_REPORTS, reports_dir, run_study
 from ripeness.sources.csv_records import MissingColumnsError
 from ripeness.sources.dump import read_version_feed
 from ripeness.sources.stage_tables import StageTables
-from tests.support import SimulatedStop, assert_same_rows, at, run_sql, stop_before_publishing, tuples
+from tests.support import SimulatedStop, assert_same_rows, at, run_sql, stop_before_publishing, tuples, write_dump
 
 
 def _expected(name: str, dump_dir: str):
@@ -107,6 +108,19 @@ def test_a_resumed_conversion_to_csv_gives_the_ordered_curated_tables(strained_s
     assert stored_order == sorted(stored_order)
 
 
+def test_any_name_and_date_survive_export_and_loading(spark, tmp_path):
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "a"]
+    names = ["package", *("".join(chosen) for length in (1, 2, 3) for chosen in product(pieces, repeat=length))]
+    dates = [at("0001-01-01"), at("1582-10-10 01:02:03.000004"), at("9999-12-31 23:59:59.999999")]
+    versions = [("NPM", name, "1.0.0", date) for name, date in zip(names, cycle(dates))]
+    dump_dir = write_dump(tmp_path / "dump", dump_versions=versions)
+
+    export_releases(Registry.from_dump(Dump.from_parquet(spark, dump_dir)).curated_releases, str(tmp_path))
+
+    loaded = Registry.from_curated(spark, str(tmp_path)).curated_releases
+    assert set(tuples(loaded, "ecosystem", "package", "version", "published_at")) == set(versions)
+
+
 def test_version_numbers_written_as_decimals_load(spark, tmp_path):
     folder = tmp_path / "releases" / "ecosystem=Cargo"
     folder.mkdir(parents=True)

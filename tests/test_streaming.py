@@ -17,7 +17,16 @@ from ripeness.streaming import releases
 from ripeness.streaming.dependencies import RequirementMix
 from ripeness.streaming.live_table import run_streams
 from ripeness.streaming.sources import file_stream, replay
-from tests.support import TABLES, arrow_table, assert_same_rows, at, run_sql, stop_before_publishing, tuples
+from tests.support import (
+    TABLES,
+    arrow_table,
+    assert_same_rows,
+    at,
+    executed_plan,
+    run_sql,
+    stop_before_publishing,
+    tuples,
+)
 
 JOBS = {
     "stream_curate_releases": lambda stream, folder, dump: releases.clean_releases(stream, folder),
@@ -103,3 +112,15 @@ def test_replay_delivers_every_row_in_several_batches(spark, awkward_dump, tmp_p
     writer = replay(feed, batches=4).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
     assert (len(sizes), sum(sizes)) == (4, feed.count())
+
+
+def test_batches_of_dependencies_can_split_skewed_joins(spark, awkward_dump, tmp_path):
+    adaptive = set()
+
+    class Probe(RequirementMix):
+        def store_batch(self, batch, batch_id):
+            adaptive.add("AdaptiveSparkPlan" in executed_plan(batch.groupBy("target").count()))
+
+    dump = Dump.from_parquet(spark, awkward_dump)
+    run_streams(Probe(replay(dump.dependencies), str(tmp_path), dump))
+    assert adaptive == {True}
