@@ -16,11 +16,10 @@ _IDS_PER_BLOCK = 64
 
 def nearest_goal(links: Counted, goals: DataFrame) -> DataFrame:
     """For each `node` with a path to one of `goals`: the fewest `hops`, and the least goal that is `nearest`."""
-    backwards = replace(links, rows=links.rows.selectExpr("dst AS src", "src AS dst"))
     frontier = store(goals.selectExpr("node", "0 AS hops", "node AS nearest"))
     reached = Pile(frontier.rows)
     while frontier.count:
-        offers = follow(backwards, frontier).groupBy("node")
+        offers = follow(_reversed(links), frontier).groupBy("node")
         best = offers.agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(nearest) AS nearest"))
         frontier = store(best.join(reached.rows, "node", "left_anti"))
         reached.add(frontier.rows)
@@ -30,27 +29,62 @@ def nearest_goal(links: Counted, goals: DataFrame) -> DataFrame:
 def count_ancestors(links: Counted, nodes: Counted) -> DataFrame:
     """For each `node`, exactly how many others have a path to it (`ancestors`), and how many `marked` ones.
 
-    `nodes` has the flag `is_marked`. Sets of ancestors travel as bitmaps, one row per block of 64
-    neighbouring ids, so the set of a popular node is compact and still spread over many tasks.
+    `nodes` has the flag `is_marked`.
     """
-    own_bits = nodes.rows.selectExpr(
+    hub = _hub(links)
+    tallies = _count_around(hub.rows, links, nodes) if hub.count else [_count_by_bitmaps(links, nodes)]
+    zeros = nodes.rows.selectExpr("node", "0 AS ancestors", "0 AS marked")
+    sums = [F.sum(count).alias(count) for count in ("ancestors", "marked")]
+    return union_all([zeros, *tallies]).groupBy("node").agg(*sums)
+
+
+def _reversed(links: Counted) -> Counted:
+    return replace(links, rows=links.rows.selectExpr("dst AS src", "src AS dst"))
+
+
+def _hub(links: Counted) -> Counted:
+    """The node that connects the most pairs of its neighbours, if these outnumber the links; else no row."""
+    ends = links.rows.selectExpr("stack(2, src, 1D, 0D, dst, 0D, 1D) AS (node, leaving, arriving)")
+    connected = ends.groupBy("node").agg(F.expr("sum(leaving) * sum(arriving) AS pairs"))
+    return store(connected.where(f"pairs > {links.count}").orderBy(F.desc("pairs")).limit(1))
+
+
+def _count_around(hub: DataFrame, links: Counted, nodes: Counted) -> list[DataFrame]:
+    """Tallies that never list the pairs a hub connects: all nodes above it reach all nodes below it."""
+    above = store(nodes.rows.join(nearest_goal(links, hub), "node", "left_semi").select("node", "is_marked"))
+    below = store(nearest_goal(_reversed(links), hub).select("node"))
+    marked_above = above.rows.where("is_marked").count()
+    through_hub = below.rows.join(above.join_side, "node", "left").selectExpr(
+        "node",
+        f"{above.count}L - int(is_marked IS NOT NULL) AS ancestors",
+        f"{marked_above}L - int(is_marked IS TRUE) AS marked",
+    )
+    not_above = store(nodes.rows.join(above.join_side, "node", "left_anti"))
+    not_leading_below = store(links.rows.join(below.join_side.withColumnRenamed("node", "dst"), "dst", "left_anti"))
+    return [through_hub, _count_by_bitmaps(links, not_above), _count_by_bitmaps(not_leading_below, above)]
+
+
+def _count_by_bitmaps(links: Counted, origins: Counted) -> DataFrame:
+    """Tallies of the origins that reach each node.
+
+    Sets of origins travel as bitmaps, one row per block of 64 neighbouring ids, so the set of a popular
+    node is compact and still spread over many tasks.
+    """
+    own_bits = origins.rows.selectExpr(
         "node",
         f"node div {_IDS_PER_BLOCK} AS block",
         "is_marked",
         f"shiftleft(1L, int(node % {_IDS_PER_BLOCK})) AS bits",
     )
-    frontier = replace(nodes, rows=own_bits)
+    frontier = replace(origins, rows=own_bits)
     found = Pile(own_bits.limit(0))
     while frontier.count:
         known = own_bits.union(found.rows).withColumnRenamed("bits", "known_bits")
-        most_blocks_are_finished = frontier.count < nodes.count // _IDS_PER_BLOCK
+        most_blocks_are_finished = frontier.count < origins.count // _IDS_PER_BLOCK
         if most_blocks_are_finished:
             known = lookup(known, frontier.join_side.select("block"), ["block"], "left_semi")
         merged = union_all([follow(links, frontier), known]).groupBy("node", "block", "is_marked")
         new_bits = merged.agg(F.expr("bit_or(bits) & ~coalesce(bit_or(known_bits), 0) AS bits"))
         frontier = store(new_bits.where("bits != 0"))
         found.add(frontier.rows)
-    every_node = found.rows.union(own_bits.withColumn("bits", F.lit(0)))
-    return every_node.groupBy("node").agg(
-        F.expr("sum(bit_count(bits)) AS ancestors"), F.expr("sum(if(is_marked, bit_count(bits), 0)) AS marked")
-    )
+    return found.rows.selectExpr("node", "bit_count(bits) AS ancestors", "if(is_marked, ancestors, 0) AS marked")

@@ -63,7 +63,8 @@ def highest_published(probes: DataFrame, releases: DataFrame, keys: Sequence[str
             releases.selectExpr(*keys, "release", "release.published_at"),
         ]
     )
-    scanned = OrderedGroups.of(merged, keys).scan(["published_at", "probe"], **{name: running_max("release")})
+    timelines = OrderedGroups.of(merged, keys, scratch_table)
+    scanned = timelines.scan(["published_at", "probe"], **{name: running_max("release")})
     return scanned.rows().where("probe IS NOT NULL").drop("probe", "release")
 
 

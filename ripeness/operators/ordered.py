@@ -75,9 +75,11 @@ class OrderedGroups:
     sliced_by: tuple[str, ...] | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> OrderedGroups:
-        """Compute `rows` once and measure their groups."""
-        stored = checkpoint(rows)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], write: Callable[[DataFrame], DataFrame] = checkpoint
+    ) -> OrderedGroups:
+        """Compute `rows` once and measure their groups. Wide rows are measured faster in a `scratch_table`."""
+        stored = write(rows)
         all_fit = stored.count() <= max_group_rows(rows.sparkSession)
         return cls.given(stored, keys, None if all_fit else oversized_groups(stored, keys))
 

@@ -51,7 +51,8 @@ def release_status(study: Study) -> Column:
 
 def clean_release_rows(versions: DataFrame, study: Study) -> DataFrame:
     """The dump or feed rows whose status is `release`, with their numbers. A release may still have several."""
-    listed = in_ecosystems(versions, study.ecosystems)
+    # A join would push these null checks into its own branch only, and branches that differ share no shuffle.
+    listed = in_ecosystems(versions, study.ecosystems).where("package IS NOT NULL AND ecosystem IS NOT NULL")
     return listed.where(release_status(study) == "release").withColumns(release_numbers())
 
 

@@ -12,7 +12,7 @@ from ripeness.functions.versions import POST, PRE
 from ripeness.operators import graph
 from ripeness.operators.joins import lookup
 from ripeness.operators.scratch import checkpoint
-from ripeness.plans.keys import PACKAGE, TARGET
+from ripeness.plans.keys import TARGET
 from ripeness.plans.registry import Registry
 
 _NODE_COLUMNS = ("ecosystem", "package", "phase")
@@ -22,7 +22,7 @@ _NODE_COLUMNS = ("ecosystem", "package", "phase")
 class Network:
     """The packages with a release, and the distinct links from their highest versions to other packages.
 
-    Nodes are numbered in the order of their names, so the least `node` is also the least name.
+    An ecosystem's nodes are numbered in the order of their names, so the least `node` is also the least name.
     """
 
     nodes: graph.Counted
@@ -30,7 +30,7 @@ class Network:
 
     @classmethod
     def of(cls, registry: Registry) -> Network:
-        by_name = registry.latest.select(*_NODE_COLUMNS, "version").orderBy(*PACKAGE)
+        by_name = registry.latest.select(*_NODE_COLUMNS, "version").orderBy("ecosystem", "package")
         nodes = graph.store(by_name.withColumn("node", F.monotonically_increasing_id()))
         targets = nodes.rows.selectExpr("ecosystem", "package AS target", "node AS dst")
         numbered = lookup(registry.declared_by(nodes.rows.withColumnRenamed("node", "src")), targets, TARGET)

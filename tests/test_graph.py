@@ -95,11 +95,28 @@ def test_nearest_goal_prefers_fewer_hops_then_the_least_goal(links, nodes):
     assert tuples(found, "node", "hops", "nearest") == [(node, *min(ways)) for node, ways in reachable.items() if ways]
 
 
-def test_ancestors_count_once_and_never_include_the_node(links, nodes):
-    reach = {node: _distances(LINKS, node) for node in NODES}
+def _ancestor_counts(links) -> list[tuple]:
+    reach = {node: _distances(links, node) for node in NODES}
     ancestors = {node: [other for other in NODES if other != node and node in reach[other]] for node in NODES}
-    expected = [(node, len(others), sum(other % 3 == 0 for other in others)) for node, others in ancestors.items()]
-    assert tuples(graph.count_ancestors(links, graph.store(nodes))) == expected
+    return [(node, len(others), sum(other % 3 == 0 for other in others)) for node, others in ancestors.items()]
+
+
+def test_ancestors_count_once_and_never_include_the_node(links, nodes):
+    assert tuples(graph.count_ancestors(links, graph.store(nodes))) == _ancestor_counts(LINKS)
+
+
+def test_ancestors_are_exact_around_a_hub_that_lies_on_cycles(spark, nodes):
+    with_hub = [*LINKS, *((12, node) for node in range(20, 140, 7))]
+    links = graph.store(frame(spark, with_hub, "src long, dst long"))
+    assert tuples(graph.count_ancestors(links, graph.store(nodes))) == _ancestor_counts(with_hub)
+
+
+def test_the_ten_billion_pairs_around_a_hub_are_counted_without_being_listed(spark):
+    side = 100_000
+    links = spark.range(1, 2 * side + 1).selectExpr(f"if(id <= {side}, id, 0) AS src", f"if(id > {side}, id, 0) AS dst")
+    nodes = spark.range(2 * side + 1).selectExpr("id AS node", "false AS is_marked")
+    counts = graph.count_ancestors(graph.store(links), graph.store(nodes))
+    assert tuples(counts.groupBy("ancestors").count()) == [(0, side), (side, 1), (side + 1, side)]
 
 
 def test_page_rank_solves_its_linear_system(links, nodes):
