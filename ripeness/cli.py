@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ripeness").setLevel(logging.INFO)
     try:
-        result = options.run(build_session(options.master), options)
+        result = options.run(build_session(options.master, dict(options.conf)), options)
     except (ValueError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if options.output:
@@ -148,10 +148,16 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _common_options() -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
     defaults = Study()
     parser.add_argument("--master", help="Spark master URL, if not given to spark-submit")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     parser.add_argument("--output", help="new folder for the result as Parquet; without it the result is printed")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows to print")
     parser.add_argument("--ecosystems", nargs="+", choices=ECOSYSTEMS, default=ECOSYSTEMS)

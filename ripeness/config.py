@@ -88,6 +88,11 @@ class Study:
         """A package is active at the end of the study if its highest version is no older than this."""
         return self.end - self.activity_window
 
+    @property
+    def last_full_year(self) -> int:
+        """The last calendar year that is over by the end of the reporting range."""
+        return self.end.astimezone(timezone.utc).year - 1
+
 
 @dataclass(frozen=True)
 class ShortlistRules:

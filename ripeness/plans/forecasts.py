@@ -109,11 +109,12 @@ def _examples(registry: Registry, question: Question, years: range) -> DataFrame
     )
 
 
-def forecast(registry: Registry, question: Question, year: int = 2019) -> DataFrame:
-    """Each package's outcome in `year`, and the `probability` that a logistic model gave it beforehand.
+def forecast(registry: Registry, question: Question) -> DataFrame:
+    """Each package's outcome in the study's last full year, and the `probability` a logistic model gave it.
 
     With too few examples of either outcome, every package gets the smoothed rate of the earlier years.
     """
+    year = registry.study.last_full_year
     examples = checkpoint(_examples(registry, question, range(year - TRAINING_YEARS, year + 1)))
     yes, no = examples.where(F.col("year") < year).selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     vectors = examples.withColumn("features", array_to_vector(F.col("features")))
@@ -141,23 +142,23 @@ def forecast_quality(predictions: DataFrame, question: Question) -> DataFrame:
     )
 
 
-def tested_forecast(registry: Registry, question: Question, year: int = 2019) -> DataFrame:
+def tested_forecast(registry: Registry, question: Question) -> DataFrame:
     """`forecast`, with its quality on the test year written to the log."""
-    predictions = forecast(registry, question, year)
-    log.info("quality of the forecast for %d: %s", year, forecast_quality(predictions, question).first())
+    predictions = forecast(registry, question)
+    log.info("quality on the held-out year: %s", forecast_quality(predictions, question).first())
     return predictions
 
 
-def predict_crossing(registry: Registry, year: int = 2019) -> DataFrame:
+def predict_crossing(registry: Registry) -> DataFrame:
     """Which packages that are still below 1.0.0 will reach it within the year."""
-    return tested_forecast(registry, CROSSING, year)
+    return tested_forecast(registry, CROSSING)
 
 
-def predict_inactivity(registry: Registry, year: int = 2019) -> DataFrame:
+def predict_inactivity(registry: Registry) -> DataFrame:
     """Which packages that released in the previous year will not release in this one."""
-    return tested_forecast(registry, INACTIVITY, year)
+    return tested_forecast(registry, INACTIVITY)
 
 
-def forecast_scores(registry: Registry, year: int = 2019) -> DataFrame:
+def forecast_scores(registry: Registry) -> DataFrame:
     """The quality of both forecasts on the test year."""
-    return union_all(forecast_quality(forecast(registry, asked, year), asked) for asked in (CROSSING, INACTIVITY))
+    return union_all(forecast_quality(forecast(registry, asked), asked) for asked in (CROSSING, INACTIVITY))

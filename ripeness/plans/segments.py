@@ -33,7 +33,8 @@ def _standardised_points(registry: Registry) -> DataFrame:
 
 
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
-    learner = KMeans(k=segments, maxIter=100, tol=0.01, predictionCol="segment")
+    # The fit fails unless seeding finds k distinct centres, and each seeding step finds at least one more.
+    learner = KMeans(k=segments, initSteps=segments, maxIter=100, tol=0.01, predictionCol="segment")
     restarts = [partial(learner.fit, points, {learner.seed: seed}) for seed in range(_RESTARTS)]
     models = run_together(points.sparkSession, restarts)
     return min(models, key=lambda model: model.summary.trainingCost)
@@ -42,11 +43,12 @@ def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
 def repository_segments(registry: Registry, segments: int = 5) -> DataFrame:
     """Each package's k-means `segment` by six repository metrics, and its distance from the segment's mean."""
     points = _standardised_points(registry)
-    if len(points.select(*COORDINATES).distinct().take(2)) < 2:
+    possible_segments = points.select(*COORDINATES).distinct().limit(segments).count()
+    if possible_segments < 2:
         assigned = points.withColumn("segment", F.lit(0))
     else:
         vectors = points.withColumn("features", array_to_vector(F.array(*COORDINATES)))
-        assigned = _best_clustering(vectors, segments).transform(vectors)
+        assigned = _best_clustering(vectors, possible_segments).transform(vectors)
     one_per_segment = assigned.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in COORDINATES))
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in COORDINATES)
     return assigned.join(F.broadcast(one_per_segment), "segment").selectExpr(

@@ -15,13 +15,19 @@ _MAX_CONCURRENT_ACTIONS = 6
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Joins are split, broadcast or hashed according to the sizes that their shuffles turn out to have.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Names and requirements repeat so much that a small file or shuffle block stands for a lot of rows.
+    "spark.sql.sources.fileCompressionFactor": "10",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The reports share most of their generated code, and build many column expressions.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,7 +35,10 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. Without `master`, `spark-submit` chooses the cluster."""
+    """Start a session, or join the running one. Without `master`, `spark-submit` chooses the cluster.
+
+    `settings` override those of the library, which in turn override those given to `spark-submit`.
+    """
     builder = SparkSession.builder.appName("ripeness").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

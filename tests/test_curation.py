@@ -6,7 +6,7 @@ import pytest
 
 from ripeness import Dump, Registry, SpamRule, Study
 from ripeness.config import utc
-from ripeness.plans import activity, barrier, history, overview, prevalence, reuse, versions
+from ripeness.plans import activity, barrier, cadence, history, overview, prevalence, reuse, versions
 from ripeness.sources import schemas
 from tests.support import at, frame, tuples, write_dump
 
@@ -94,6 +94,10 @@ def test_inactivity_can_be_observed_by_either_end_of_a_history(npm, observed_by,
     assert tuples(activity.inactivity_survival(npm, observed_by).where("phase = '0.y.z'"), "events") == [(events,)]
 
 
+def test_a_single_ecosystem_has_no_pairs_to_compare(npm):
+    assert tuples(cadence.delay_between_ecosystems(npm)) == []
+
+
 def test_the_period_and_the_spam_rules_are_parameters(dump):
     rule = SpamRule("NPM", suffixes=("eta",))
     study = Study(("NPM",), start=utc(2018, 1, 1), end=utc(2019, 1, 1), snapshots=2, spam=(rule,))

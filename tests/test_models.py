@@ -151,13 +151,18 @@ def test_segments_cover_repeated_records_and_negative_counts(spark, awkward_dump
     assert set(segments) == set(range(5))
 
 
-def test_a_single_point_is_its_own_segment(spark, tmp_path):
+@pytest.mark.parametrize("stars", [[1], [1, 1, 500]])
+def test_fewer_distinct_points_than_segments_each_get_their_own(spark, tmp_path, stars):
     dump_dir = write_dump(
         tmp_path,
-        dump_versions=[("NPM", "alpha", "1.0.0", at("2019-01-01"))],
-        dump_projects=[("NPM", "alpha", "GitHub", "https://forge.example/a", at("2018-01-01"), *[1] * 8)],
+        dump_versions=[("NPM", f"p{number}", "1.0.0", at("2019-01-01")) for number in range(len(stars))],
+        dump_projects=[
+            ("NPM", f"p{number}", "GitHub", "https://forge.example/a", at("2018-01-01"), 1, 1, count, *[1] * 5)
+            for number, count in enumerate(stars)
+        ],
     )
-    assert tuples(queries.repository_segments(spark, dump_dir)) == [("NPM", "alpha", ">=1.0.0", 0, 0.0)]
+    segments, distances = zip(*tuples(queries.repository_segments(spark, dump_dir), "segment", "distance"))
+    assert (len(set(segments)), distances) == (len(set(stars)), (0.0,) * len(stars))
 
 
 @pytest.mark.parametrize("query", [queries.repository_segments, queries.forecast_scores, queries.spam_family_discovery])
