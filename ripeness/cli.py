@@ -43,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("ripeness").setLevel(logging.INFO)
     try:
         result = options.run(build_session(options.master, dict(options.conf)), options)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if options.output:
         result.write.parquet(options.output)

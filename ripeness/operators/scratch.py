@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ def _shared_root(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="ripeness-")
-    if in_use is None:
+    if in_use is None or urlparse(root).path.rstrip("/") not in in_use:
         context.setCheckpointDir(root)
     return root
 

@@ -19,7 +19,7 @@ SHORTLISTS = ("crossed", "uncrossed")
 
 def candidate_profile(registry: Registry) -> DataFrame:
     """Each package's key dates, release counts, dependents and dependencies; a count without edges is null."""
-    pairs = registry.classify(last_edge_per_pair(registry.edges))
+    pairs = registry.classify(last_edge_per_pair(registry))
     both_ends = pairs.selectExpr(
         "ecosystem",
         "stack(2, target, 1, NULL, source, NULL, i_dev) AS (package, dependent, requires_pre)",

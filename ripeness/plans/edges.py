@@ -29,13 +29,20 @@ def current_edges(registry: Registry) -> DataFrame:
     return edges.select("ecosystem", "source", "version", "target", "requirement", "source_phase", "target_phase")
 
 
-def last_edge_per_pair(edges: DataFrame) -> DataFrame:
+def all_edges(registry: Registry) -> DataFrame:
+    """The curated dependencies of all history, for questions that repeated rows cannot change."""
+    return registry.with_known_targets(registry.declarations)
+
+
+def last_edge_per_pair(registry: Registry) -> DataFrame:
     """The latest requirement of each source on each target, even if a later release removed it."""
-    return last_per(edges, SOURCE_AND_TARGET, ["release_order", "requirement"])
+    last = last_per(registry.declarations, SOURCE_AND_TARGET, ["release_order", "requirement"])
+    return registry.with_known_targets(last)
 
 
-def last_edges_per_source(edges: DataFrame, every_edge: bool = False) -> DataFrame:
+def last_edges_per_source(registry: Registry, every_edge: bool = False) -> DataFrame:
     """One edge of each source's highest release that has any, or with `every_edge` all its distinct edges."""
+    edges = all_edges(registry)
     if not every_edge:
         return last_per(edges, SOURCE, ["release_order", "target", "requirement"])
     last_releases = last_per(edges, SOURCE, ["release_order"])
@@ -44,10 +51,10 @@ def last_edges_per_source(edges: DataFrame, every_edge: bool = False) -> DataFra
 
 def required_names(registry: Registry) -> DataFrame:
     """Each `source` and the `package` it requires over all history, for joins to packages known to be curated."""
-    return registry.declared_by(registry.releases_of_any_date).selectExpr("ecosystem", "source", "target AS package")
+    return registry.declarations.selectExpr("ecosystem", "source", "target AS package")
 
 
 def dependents_per_phase(registry: Registry) -> DataFrame:
-    """Per target and target phase, the distinct sources that ever required it."""
-    edges = with_target_phase(registry, registry.edges)
+    """Per target and target phase, the distinct sources that ever required it. Targets may be unknown."""
+    edges = with_target_phase(registry, registry.declarations)
     return edges.groupBy(*TARGET, "target_phase").agg(F.count_distinct("source").alias("dependents"))

@@ -36,7 +36,7 @@ def registry_overview(registry: Registry) -> DataFrame:
 
 def unparsed_share(registry: Registry, every_edge: bool = False) -> DataFrame:
     """How many requirements are unreadable or contradictory, over `last_edges_per_source`."""
-    edges = registry.classify(last_edges_per_source(registry.edges, every_edge))
+    edges = registry.classify(last_edges_per_source(registry, every_edge))
     return (
         with_total(edges, "ecosystem")
         .groupBy("ecosystem")

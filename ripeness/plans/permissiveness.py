@@ -21,7 +21,7 @@ def monthly_permissiveness(registry: Registry) -> DataFrame:
 
     Each source counts once per target and month, with its last such requirement. The two shares overlap.
     """
-    edges = registry.classify(registry.edges_of(registry.releases))
+    edges = registry.classify(registry.declared_by(registry.releases))
     on_pre = edges.where("i_dev").withColumn("month_end", month_end("published_at"))
     last = last_per(on_pre, [*SOURCE_AND_TARGET, "month_end"], [*NUMBERS, "requirement", "i_patch", "i_minor"])
     counts = {
@@ -31,7 +31,8 @@ def monthly_permissiveness(registry: Registry) -> DataFrame:
         "minors": F.count_if("i_minor"),
     }
     shares = {"patch_share": ratio("patches", "edges"), "minor_share": ratio("minors", "edges")}
-    return count_monthly(last, ["ecosystem"], counts).withColumns(shares).drop("patches", "minors")
+    monthly = count_monthly(registry.with_known_targets(last), ["ecosystem"], counts)
+    return monthly.withColumns(shares).drop("patches", "minors")
 
 
 def permissiveness_summary(registry: Registry) -> DataFrame:
@@ -45,7 +46,7 @@ def permissiveness_summary(registry: Registry) -> DataFrame:
 def permissiveness_snapshot(registry: Registry) -> DataFrame:
     """Per target phase, the largest kind of update that each source's last requirement on a target accepts."""
     return (
-        with_target_phase(registry, last_edge_per_pair(registry.edges))
+        with_target_phase(registry, last_edge_per_pair(registry))
         .groupBy("ecosystem", "target_phase")
         .agg(
             F.expr("count(*) AS edges"),

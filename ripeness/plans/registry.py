@@ -66,15 +66,20 @@ class Registry(ABC):
 
     @property
     @abstractmethod
-    def edges(self) -> DataFrame:
-        """The curated dependencies, for questions that repeated rows cannot change.
+    def declarations(self) -> DataFrame:
+        """`declared_by` all curated releases, with a `release_order` that sorts one source's by version."""
 
-        `release_order` sorts the releases of one source by version.
+    @abstractmethod
+    def declared_by(self, releases: DataFrame, counted: bool = False) -> DataFrame:
+        """The runtime dependencies of some curated releases, with those releases' columns, on any target.
+
+        Rows are repeated arbitrarily unless they are `counted`. Then `copies` tells how many rows of
+        `curated_dependencies` each stands for.
         """
 
     @abstractmethod
-    def declared_by(self, releases: DataFrame, counted: bool = False) -> DataFrame:
-        """`edges_of`, but perhaps with unknown targets too. It saves a shuffle if targets are joined later."""
+    def with_known_targets(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `target` is a curated package. Targets are skewed, so aggregate first if possible."""
 
     @abstractmethod
     def repeated(self, counted_edges: DataFrame) -> DataFrame:
@@ -82,8 +87,8 @@ class Registry(ABC):
 
     @property
     @abstractmethod
-    def declared(self) -> DataFrame:
-        """Rows that include all edges and need no join, to list requirements and targets from."""
+    def dependency_rows(self) -> DataFrame:
+        """Rows that include all declarations and need no join, to list requirements and targets from."""
 
     @abstractmethod
     def classify(self, edges: DataFrame) -> DataFrame:
@@ -98,16 +103,9 @@ class Registry(ABC):
     def _deduplicate(self, clean_rows: DataFrame) -> DataFrame:
         """Keep only the winning listings."""
 
-    @abstractmethod
-    def _with_known_targets(self, edges: DataFrame) -> DataFrame:
-        """Keep only the edges to a curated package."""
-
     def edges_of(self, releases: DataFrame, counted: bool = False) -> DataFrame:
-        """The curated dependencies that some curated releases declare, with those releases' columns.
-
-        If they are `counted`, `copies` tells how many rows of `curated_dependencies` each stands for.
-        """
-        return self._with_known_targets(self.declared_by(releases, counted))
+        """The curated dependencies of some curated releases: those `declared_by` them on known targets."""
+        return self.with_known_targets(self.declared_by(releases, counted))
 
     def has_valid_date(self, timestamp: str = "published_at") -> Column:
         """Whether a date is real rather than a placeholder."""
@@ -182,25 +180,25 @@ class _DumpRegistry(Registry):
         return _as_curated_table(extraction.known_packages(complete, self._clean_rows, "package"), "repositories")
 
     @cached_property
-    def edges(self) -> DataFrame:
+    def declarations(self) -> DataFrame:
         release_order = "struct(major, minor, patch) AS release_order"
-        return self.edges_of(self.releases_of_any_date.selectExpr(*PACKAGE, "version", release_order))
+        return self.declared_by(self.releases_of_any_date.selectExpr(*PACKAGE, "version", release_order))
 
     def declared_by(self, releases: DataFrame, counted: bool = False) -> DataFrame:
         sources = releases.withColumnRenamed("package", "source")
         if counted:
             sources = extraction.with_copies(sources, self._raw_releases)
-        return lookup(self.declared, sources, SOURCE_RELEASE)
+        return lookup(self.dependency_rows, sources, SOURCE_RELEASE)
 
     def repeated(self, counted_edges: DataFrame) -> DataFrame:
         return repeat_copies(counted_edges, spread=extraction.has_flooded_release(self._raw_releases))
 
     @cached_property
-    def declared(self) -> DataFrame:
+    def dependency_rows(self) -> DataFrame:
         return curation.declared_dependencies(self._dump.dependencies, self.study)
 
     def classify(self, edges: DataFrame) -> DataFrame:
-        return curation.classify(edges, requirements_in=self.declared)
+        return curation.classify(edges, requirements_in=self.dependency_rows)
 
     @cached_property
     def _clean_rows(self) -> DataFrame:
@@ -209,8 +207,8 @@ class _DumpRegistry(Registry):
     def _deduplicate(self, clean_rows: DataFrame) -> DataFrame:
         return curation.deduplicate(clean_rows)
 
-    def _with_known_targets(self, edges: DataFrame) -> DataFrame:
-        return extraction.known_packages(edges, self._clean_rows, "target")
+    def with_known_targets(self, rows: DataFrame) -> DataFrame:
+        return extraction.known_packages(rows, self._clean_rows, "target")
 
     @cached_property
     def _raw_releases(self) -> DataFrame:
@@ -240,24 +238,24 @@ class _StoredRegistry(Registry):
         return self._tables.read("repositories", self.study.ecosystems)
 
     @cached_property
-    def edges(self) -> DataFrame:
+    def declarations(self) -> DataFrame:
         return self.curated_dependencies.withColumnRenamed("rank", "release_order")
 
     def declared_by(self, releases: DataFrame, counted: bool = False) -> DataFrame:
-        edges = lookup(self.declared, releases.withColumnRenamed("package", "source"), SOURCE_RELEASE)
+        edges = lookup(self.dependency_rows, releases.withColumnRenamed("package", "source"), SOURCE_RELEASE)
         return edges.withColumn("copies", F.lit(1)) if counted else edges
 
     def repeated(self, counted_edges: DataFrame) -> DataFrame:
         return counted_edges.drop("copies")
 
     @cached_property
-    def declared(self) -> DataFrame:
+    def dependency_rows(self) -> DataFrame:
         return self.curated_dependencies.drop("rank")
 
     def classify(self, edges: DataFrame) -> DataFrame:
         if "intervals" in edges.columns:
             return edges
-        return lookup(edges, self.declared.select(*REQUIREMENT, "intervals", *FLAGS).distinct(), REQUIREMENT)
+        return lookup(edges, self.dependency_rows.select(*REQUIREMENT, "intervals", *FLAGS).distinct(), REQUIREMENT)
 
     @cached_property
     def _clean_rows(self) -> DataFrame:
@@ -266,5 +264,5 @@ class _StoredRegistry(Registry):
     def _deduplicate(self, clean_rows: DataFrame) -> DataFrame:
         return clean_rows
 
-    def _with_known_targets(self, edges: DataFrame) -> DataFrame:
-        return edges
+    def with_known_targets(self, rows: DataFrame) -> DataFrame:
+        return rows

@@ -57,7 +57,8 @@ def resolve_dependencies(registry: Registry) -> DataFrame:
     """The target release that each dependency would have installed when its source was published."""
     edges = registry.edges_of(registry.releases).select(*SOURCE_AND_TARGET, "version", "requirement", "published_at")
     releases = _target_releases(registry)
-    line = VersionLine.of(releases, _per_target(registry.declared, _ranges(registry.declared)), TARGET)
+    required = _per_target(registry.dependency_rows, _ranges(registry.dependency_rows))
+    line = VersionLine.of(releases, required, TARGET)
     return resolve(edges.distinct(), releases, line).selectExpr(
         "ecosystem",
         "source",

@@ -32,12 +32,12 @@ def _merged_estimate(sketch: str) -> Column:
 
 def approx_dependents(registry: Registry) -> DataFrame:
     """Each target's exact edges and estimated distinct dependents over all history, per phase and in all."""
-    edges = with_target_phase(registry, registry.edges_of(registry.releases_of_any_date, counted=True))
+    edges = with_target_phase(registry, registry.declared_by(registry.releases_of_any_date, counted=True))
     sketches = edges.groupBy(*TARGET, "target_phase").agg(
         F.sum("copies").alias("edges"), _distinct_sketch("source").alias("sources")
     )
     return (
-        with_total(sketches, "target_phase")
+        with_total(registry.with_known_targets(sketches), "target_phase")
         .groupBy(*TARGET, "target_phase")
         .agg(F.sum("edges").alias("edges"), _merged_estimate("sources").alias("dependents"))
         .select("ecosystem", "target", "target_phase", "edges", "dependents")

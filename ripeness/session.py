@@ -19,6 +19,8 @@ SETTINGS = {
     # Joins are split, broadcast or hashed according to the sizes that their shuffles turn out to have.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Names and requirements repeat so much that a small file or shuffle block stands for a lot of rows.
     "spark.sql.sources.fileCompressionFactor": "10",

@@ -78,6 +78,8 @@ class Folder:
         """
         if target.is_complete():
             return
+        if self._files.isFile(target._path):
+            raise FileExistsError(f"{target.path} is a file, where a table's folder should go")
         parent = target.parent
         self._files.mkdirs(parent._path)
         if target.exists():

@@ -7,7 +7,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql.types import StructType
 
-from ripeness.operators.scratch import CHECKPOINT_SETTING, scratch_folder, scratch_table
+from ripeness.operators.scratch import CHECKPOINT_SETTING, checkpoint, scratch_folder, scratch_table
+from ripeness.sources.folders import Folder
 from ripeness.sources.keyed_table import KeyedTable
 from tests.support import frame, tuples
 
@@ -29,11 +30,20 @@ def test_upserts_replace_by_key_survive_repeats_and_are_compacted(spark, tmp_pat
     assert all("4-snapshot" in path for path in table.read().inputFiles())
 
 
-def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark, tmp_path):
+def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
     assert all(str(tmp_path) in path for path in scratch_table(session.range(3)).inputFiles())
+    stored = checkpoint(session.range(3))
+    assert list(tmp_path.glob("*/rdd-*")) and stored.count() == 3
+
+
+def test_a_file_in_the_place_of_a_table_is_left_alone(spark, tmp_path):
+    (tmp_path / "table").write_text("someone's data")
+    with pytest.raises(FileExistsError):
+        Folder(spark, tmp_path / "table").write_once(spark.range(3))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["someone's data"]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
