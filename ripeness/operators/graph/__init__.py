@@ -6,7 +6,6 @@ a lost executor repeats at most one step. No algorithm limits the length of a pa
 
 from ripeness.operators.graph.components import strong_components, weak_components
 from ripeness.operators.graph.influence import page_rank
-from ripeness.operators.graph.iteration import Counted, store
 from ripeness.operators.graph.reachability import count_ancestors, nearest_goal
 
-__all__ = ["Counted", "count_ancestors", "nearest_goal", "page_rank", "store", "strong_components", "weak_components"]
+__all__ = ["count_ancestors", "nearest_goal", "page_rank", "strong_components", "weak_components"]

@@ -14,10 +14,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripeness.operators.graph.iteration import Counted, Pile, follow, store
+from ripeness.operators.graph.iteration import Pile, follow
 from ripeness.operators.grouping import union_all
 from ripeness.operators.joins import lookup
-from ripeness.operators.scratch import checkpoint, scratch_table
+from ripeness.operators.scratch import Counted, checkpoint, scratch_table, store
 
 # Trimming ends with the first pass that keeps more than this share of the links.
 _TRIMMED_ENOUGH = 0.9
@@ -58,7 +58,7 @@ def strong_components(links: Counted) -> DataFrame:
         labelled = scratch_table(alike.select("src", "dst", "src_label.*"))
         members.add(labelled.where("upstream = downstream").selectExpr("src AS node", "upstream AS component"))
         undecided = labelled.where("upstream != downstream").select("src", "dst")
-        links = Counted.of(undecided, undecided.count())
+        links = Counted(undecided, undecided.count())
     return members.rows.distinct()
 
 
@@ -93,7 +93,7 @@ def _least_reachable(links: Counted) -> Counted:
             )
         )
         nodes, changes = least.selectExpr("count_if(forward)", "count_if(changed)").first()
-        labels = Counted.of(least, 2 * nodes).rows
+        labels = least
         if not changes:
             pair = F.expr("struct(max_by(label, forward) AS upstream, min_by(label, forward) AS downstream)")
             return Counted(labels.groupBy("node").agg(pair.alias("label")), nodes)

@@ -7,8 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripeness.operators.graph.iteration import Counted, Pile, follow, store
-from ripeness.operators.scratch import checkpoint
+from ripeness.operators.graph.iteration import Pile, follow
+from ripeness.operators.scratch import Counted, checkpoint, store
 
 # A join that lengthens the steps may have as many rows as the graph has links, or this many if that is more.
 MIN_JOIN_BUDGET = 500_000
@@ -39,7 +39,7 @@ def page_rank(links: Counted, nodes: Counted, damping: float = 0.85, tolerance:
         senders = flow.count
         arrived = checkpoint(follow(steps, flow).groupBy("node").agg(F.expr("sum(weight * part) AS weight")))
         receivers, mass = arrived.selectExpr("count(*)", "coalesce(sum(weight), 0)").first()
-        flow = Counted.of(arrived, receivers)
+        flow = Counted(arrived, receivers)
         if _CIRCULATING_SHARE * senders < receivers <= lengthen_at:
             steps, flow = _lengthen(steps, flow, budget=max(links.count, MIN_JOIN_BUDGET))
             lengthen_at = receivers // 2

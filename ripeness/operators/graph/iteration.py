@@ -1,47 +1,16 @@
-"""What the graph algorithms share: stored tables of a known size, and passing rows along links."""
+"""What the graph algorithms share: passing rows along links, and gathering them over the iterations."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ripeness.operators.scratch import checkpoint
-
-# Every table of the graph algorithms has at most four numbers per row, so this is a broadcast of about 20 MB.
-MAX_BROADCAST_ROWS = 500_000
-
-# Adaptive execution would leave so few rows in one partition anyway; saying so spares it the shuffles.
-MAX_UNSHUFFLED_ROWS = 20_000
+from ripeness.operators.scratch import Counted, checkpoint
 
 _MAX_UNION_PARTS = 16
 
 
-@dataclass(frozen=True)
-class Counted:
-    """Rows that are cheap to read again, and their number."""
-
-    rows: DataFrame
-    count: int
-
-    @classmethod
-    def of(cls, stored: DataFrame, count: int) -> Counted:
-        return cls(stored.coalesce(1) if count <= MAX_UNSHUFFLED_ROWS else stored, count)
-
-    @property
-    def join_side(self) -> DataFrame:
-        """The rows, broadcast if their count allows. Adaptive execution splits skewed joins of larger tables."""
-        return F.broadcast(self.rows) if self.count <= MAX_BROADCAST_ROWS else self.rows
-
-
-def store(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = checkpoint) -> Counted:
-    """Compute rows once and count them."""
-    stored = write(rows)
-    return Counted.of(stored, stored.count())
-
-
 def follow(links: Counted, messages: Counted, also_on: Sequence[str] = ()) -> DataFrame:
     """Send the rows at each `node` along its links, so that `node` becomes the receiver."""
     if messages.count <= links.count:

@@ -7,9 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripeness.operators.graph.iteration import Counted, Pile, follow, store
+from ripeness.operators.graph.iteration import Pile, follow
 from ripeness.operators.grouping import union_all
 from ripeness.operators.joins import lookup
+from ripeness.operators.scratch import Counted, store
 
 _IDS_PER_BLOCK = 64
 

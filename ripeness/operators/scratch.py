@@ -1,40 +1,38 @@
-"""Intermediate results kept in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate results kept in the cluster's shared checkpoint folder, where they outlive any executor.
+
+Everything goes into one subfolder that this application makes for itself. It is removed by `release_scratch`,
+or at the latest when the application ends.
+"""
 
 from __future__ import annotations
 
 import re
-import tempfile
-from urllib.parse import urlparse
+from collections.abc import Callable
+from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ripeness.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Counted tables hold a few numbers or short keys per row, so this is a broadcast of some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
 
-def _shared_root(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if root is None:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="ripeness-")
-    if in_use is None or urlparse(root).path.rstrip("/") not in in_use:
-        context.setCheckpointDir(root)
-    return root
+_own_folders: dict[tuple[str, str], Folder] = {}
+_own_folders_lock = Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts as long as this application."""
-    return Folder(spark, _shared_root(spark)).new_session_child(label).path
+    return _own_folder(spark).new_child(label).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows now, and return them without their lineage."""
-    _shared_root(rows.sparkSession)
+    _own_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -43,3 +41,55 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove this application's intermediate results. DataFrames that rest on them cannot be read afterwards."""
+    with _own_folders_lock:
+        for key in [key for key in _own_folders if key[0] == spark.sparkContext.applicationId]:
+            _own_folders.pop(key).discard()
+
+
+@dataclass(frozen=True)
+class Counted:
+    """Narrow rows that are cheap to read again, and their number."""
+
+    rows: DataFrame
+    count: int
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows, broadcast if their count allows. Adaptive execution splits skewed joins of larger tables."""
+        return F.broadcast(self.rows) if self.count <= MAX_BROADCAST_ROWS else self.rows
+
+
+def store(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = checkpoint) -> Counted:
+    """Compute rows once and count them."""
+    stored = write(rows)
+    return Counted(stored, stored.count())
+
+
+def _own_folder(spark: SparkSession) -> Folder:
+    context = spark.sparkContext
+    with _own_folders_lock:
+        in_use = context.getCheckpointDir()
+        root = spark.conf.get(CHECKPOINT_SETTING, None) or _root_of(in_use) or _default_root(spark)
+        key = (context.applicationId, root)
+        if key not in _own_folders:
+            _own_folders[key] = Folder(spark, root).qualified.new_session_child("ripeness")
+        folder = _own_folders[key]
+        if in_use is None or folder.name not in in_use:
+            context.setCheckpointDir(folder.path)
+        return folder
+
+
+def _root_of(checkpoint_folder: str | None) -> str | None:
+    """The folder given to `setCheckpointDir`, whether by the application or earlier by this module."""
+    return checkpoint_folder and re.sub(r"/ripeness-[0-9a-f]{32}/[^/]+$", "", checkpoint_folder)
+
+
+def _default_root(spark: SparkSession) -> str:
+    """The temporary folder of the session's file system. Only a local session may do without a named folder."""
+    if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")

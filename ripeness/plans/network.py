@@ -11,7 +11,7 @@ from ripeness.functions.numeric import share_where
 from ripeness.functions.versions import POST, PRE
 from ripeness.operators import graph
 from ripeness.operators.joins import lookup
-from ripeness.operators.scratch import checkpoint
+from ripeness.operators.scratch import Counted, checkpoint, store
 from ripeness.plans.keys import TARGET
 from ripeness.plans.registry import Registry
 
@@ -25,16 +25,16 @@ class Network:
     An ecosystem's nodes are numbered in the order of their names, so the least `node` is also the least name.
     """
 
-    nodes: graph.Counted
-    links: graph.Counted
+    nodes: Counted
+    links: Counted
 
     @classmethod
     def of(cls, registry: Registry) -> Network:
         by_name = registry.latest.select(*_NODE_COLUMNS, "version").orderBy("ecosystem", "package")
-        nodes = graph.store(by_name.withColumn("node", F.monotonically_increasing_id()))
+        nodes = store(by_name.withColumn("node", F.monotonically_increasing_id()))
         targets = nodes.rows.selectExpr("ecosystem", "package AS target", "node AS dst")
         numbered = lookup(registry.declared_by(nodes.rows.withColumnRenamed("node", "src")), targets, TARGET)
-        return cls(nodes, graph.store(numbered.where("src != dst").select("src", "dst").distinct()))
+        return cls(nodes, store(numbered.where("src != dst").select("src", "dst").distinct()))
 
     def degrees(self, end: str, name: str) -> DataFrame:
         """The number of links that have each node at one end."""

@@ -26,10 +26,20 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str | PathLike):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._is_own = False
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def qualified(self) -> Folder:
+        """The same folder by an absolute path with its scheme, which means the same on every machine."""
+        return Folder(self.spark, self._files.makeQualified(self._path).toString())
+
     @property
     def parent(self) -> Folder:
         return Folder(self.spark, self._files.makeQualified(self._path).getParent().toString())
@@ -53,8 +63,15 @@ class Folder:
         """Create a subfolder that no other run uses."""
         child = self / f"{label}-{uuid.uuid4().hex}"
         self._files.mkdirs(child._path)
+        child._is_own = True
         return child
 
+    def discard(self) -> None:
+        """Remove a folder that `new_child` returned. No other folder can be removed."""
+        if not self._is_own:
+            raise PermissionError(f"{self.path} was not made by this run")
+        self._files.delete(self._path, True)
+
     def new_session_child(self, label: str) -> Folder:
         """Create a subfolder that is removed when this application ends."""
         child = self.new_child(label)
@@ -68,7 +85,7 @@ class Folder:
         try:
             yield child
         finally:
-            self._files.delete(child._path, True)
+            child.discard()
 
     def publish_as(self, target: Folder) -> None:
         """Move this finished folder to `target`, unless a complete one is there already.

@@ -10,7 +10,8 @@ import pytest
 
 from ripeness import definitions, queries
 from ripeness.functions.versions import PRE
-from ripeness.operators import graph
+from ripeness.operators import graph, scratch
+from ripeness.operators.scratch import Counted, store
 from tests.support import frame, run_sql, tuples, write_dump
 
 NODES = range(150)
@@ -73,12 +74,11 @@ def _groups(labelled) -> set[frozenset]:
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])
-def links(request, spark, monkeypatch) -> graph.Counted:
+def links(request, spark, monkeypatch) -> Counted:
     if request.param == "shuffle":
-        monkeypatch.setattr(graph.iteration, "MAX_BROADCAST_ROWS", 0)
-        monkeypatch.setattr(graph.iteration, "MAX_UNSHUFFLED_ROWS", 0)
+        monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
         monkeypatch.setattr(graph.influence, "MIN_JOIN_BUDGET", 0)
-    return graph.store(frame(spark, LINKS, "src long, dst long"))
+    return store(frame(spark, LINKS, "src long, dst long"))
 
 
 @pytest.fixture
@@ -102,25 +102,25 @@ def _ancestor_counts(links) -> list[tuple]:
 
 
 def test_ancestors_count_once_and_never_include_the_node(links, nodes):
-    assert tuples(graph.count_ancestors(links, graph.store(nodes))) == _ancestor_counts(LINKS)
+    assert tuples(graph.count_ancestors(links, store(nodes))) == _ancestor_counts(LINKS)
 
 
 def test_ancestors_are_exact_around_a_hub_that_lies_on_cycles(spark, nodes):
     with_hub = [*LINKS, *((12, node) for node in range(20, 140, 7))]
-    links = graph.store(frame(spark, with_hub, "src long, dst long"))
-    assert tuples(graph.count_ancestors(links, graph.store(nodes))) == _ancestor_counts(with_hub)
+    links = store(frame(spark, with_hub, "src long, dst long"))
+    assert tuples(graph.count_ancestors(links, store(nodes))) == _ancestor_counts(with_hub)
 
 
 def test_the_ten_billion_pairs_around_a_hub_are_counted_without_being_listed(spark):
     side = 100_000
     links = spark.range(1, 2 * side + 1).selectExpr(f"if(id <= {side}, id, 0) AS src", f"if(id > {side}, id, 0) AS dst")
     nodes = spark.range(2 * side + 1).selectExpr("id AS node", "false AS is_marked")
-    counts = graph.count_ancestors(graph.store(links), graph.store(nodes))
+    counts = graph.count_ancestors(store(links), store(nodes))
     assert tuples(counts.groupBy("ancestors").count()) == [(0, side), (side, 1), (side + 1, side)]
 
 
 def test_page_rank_solves_its_linear_system(links, nodes):
-    weights = dict(tuples(graph.page_rank(links, graph.store(nodes))))
+    weights = dict(tuples(graph.page_rank(links, store(nodes))))
     scores = {node: weight / sum(weights.values()) for node, weight in weights.items()}
     assert scores == pytest.approx(_exact_page_rank(NODES, LINKS), rel=1e-8)
 
@@ -130,7 +130,7 @@ def test_weak_components_ignore_direction(links):
 
 
 def test_weak_components_contract_a_long_path(spark):
-    path = graph.store(spark.range(500).selectExpr("id AS src", "id + 1 AS dst"))
+    path = store(spark.range(500).selectExpr("id AS src", "id + 1 AS dst"))
     assert _groups(graph.weak_components(path)) == {frozenset(range(501))}
 
 
