@@ -6,7 +6,7 @@ bitmaps (Sandes et al. 2020) rule out most other pairs. What remains is verified
 
 A line only needs one earlier match, so the pairs of a group of similar lines are never listed:
 
-1. Lines with equal sets of words collapse into the first of them.
+1. Equal lines collapse into the first of them.
 2. A semi join keeps the lines that have any possible partner; it stops at the first.
 3. These meet a few of the lines under each prefix word, then sixteen times as many, and so on until they have met all.
    A line that has found its match takes no further part, and long lists are cut into blocks for different tasks.
@@ -25,12 +25,12 @@ from ripeness.operators.grouping import union_all
 from ripeness.operators.scratch import Counted, checkpoint, scratch_table, store
 
 THRESHOLD = 0.8
-RARITY_BUCKETS = 1 << 22
+RARITY_BUCKETS = 1 << 21
 
-# A word sorts by a byte that holds the bit length of its count, and then by 56 bits of its hash.
-_HASH_BITS = 56
-# The join key drops this many bits of the hash again; a collision only adds a candidate.
-_DROPPED_BITS = 16
+# A word's key is the bit length of its count, followed by this many bits of its hash. Words with one key are ordered
+# by their text without anyone having to know: a collision only adds a candidate.
+_HASH_BITS = 26
+_MAX_BIT_LENGTH = 31
 # Words with a count of more bits than this skip the semi join, which would gather all their lines in one task.
 _MAX_COUNT_BITS = 14
 _FIRST_PARTNERS = 4
@@ -38,7 +38,7 @@ _GROWTH = 16
 _PARTNERS_PER_BLOCK = 4096
 _LINE_NUMBERS_PER_ROW = 8
 
-_WORD_SET = ["digest", "low_parity", "high_parity"]
+_CONTENT = ["digest", "low_parity", "high_parity"]
 
 
 def remove_similar_lines(
@@ -52,10 +52,12 @@ def remove_similar_lines(
 
     Lines without a word stay, and a null text stays null. Different texts under one id go in the order of their hashes;
     rows equal in both are one document listed twice and get the same result. Words are counted in `rarity_buckets` hash
-    buckets, which bounds the table that every task receives and changes no result.
+    buckets, a power of two from 8 up, which bounds the table that every task receives and changes no result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    if rarity_buckets < 8 or rarity_buckets.bit_count() > 1:
+        raise ValueError(f"the buckets must be a power of two from 8 up, not {rarity_buckets}")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     texts = documents.select(_document().alias("document"), text_or_empty().alias("text"))
     signatures = scratch_table(_signatures(texts, _count_bits(texts, rarity_buckets), similarity))
@@ -95,51 +97,51 @@ def _lines(texts: DataFrame) -> DataFrame:
 def _count_bits(texts: DataFrame, buckets: int) -> bytes:
     """For each hash bucket, the bit length of the number of words of the whole corpus that fall into it."""
     words = _lines(texts).select(F.explode(_words("content")).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket")).count()
-    by_bits = counts.groupBy(F.length(F.bin("count")), F.col("bucket") % 64).agg(F.collect_list("bucket"))
+    counts = words.groupBy(F.hash("word").bitwiseAND(buckets - 1).alias("bucket")).count()
+    in_its_byte = f"shiftleft(bigint(least(length(bin(count)), {_MAX_BIT_LENGTH})), 8 * (bucket & 7))"
+    cells = counts.groupBy(F.expr("bucket & -8 AS start")).agg(F.expr(f"bit_or({in_its_byte}) AS bytes"))
     table = bytearray(buckets)
-    for bits, _, members in by_bits.collect():
-        for bucket in members:
-            table[bucket] = bits
+    for _, starts, values in cells.groupBy(F.col("start") % 512).agg(*map(F.collect_list, cells.columns)).collect():
+        for start, value in zip(starts, values):
+            table[start : start + 8] = value.to_bytes(8, "little")
     return bytes(table)
 
 
 def _signatures(texts: DataFrame, count_bits: bytes, similarity: Fraction) -> DataFrame:
-    """Per line: a number, its place, and the size, digest, parity bitmaps and prefix of its set of words."""
+    """Per line: a number, its place and digest, and the size, parity bitmaps and prefix of its set of words.
 
-    def sort_key(word_hash: Column) -> Column:
-        bucket = F.pmod(word_hash, F.lit(len(count_bits))).cast("int")
-        bits = F.ascii(F.substring(F.lit(count_bits), bucket + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(bits, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
+    The last seven bits of a word's key decide which bit of which bitmap it flips. Spark interprets the functions that
+    run per word, so they are kept short: a shift reads only six bits, and a negative position counts from the end.
+    """
 
-    def parity(half: str) -> str:
-        return f"aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(shiftright({half}, 6) & 1, int(word & 63)))"
+    def key(word_hash: Column) -> Column:
+        bits = F.ascii(F.substring(F.lit(count_bits), word_hash.bitwiseOR(-len(count_bits)), 1).cast("string"))
+        return F.shiftleft(bits, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 32 - _HASH_BITS))
 
-    hashes = F.transform(_words("content"), lambda word: F.xxhash64(word))
-    distinct = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    hashes = F.transform(F.array_except(_words("content"), F.lit([""])), lambda word: F.hash(word))
     numerator, denominator = similarity.as_integer_ratio()
-    prefix_length = f"int(size(words) * {denominator - numerator}L div {denominator}) + 1"
+    high_parity = "shiftrightunsigned(aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(bigint(key & 64), key)), 6)"
     return (
         _lines(texts)
-        .select("place", F.sort_array(F.transform(distinct, sort_key)).alias("words"))
+        .select("place", F.xxhash64("content").alias("digest"), F.sort_array(F.transform(hashes, key)).alias("keys"))
+        .withColumn("high_parity", F.expr(high_parity))
         .selectExpr(
             "monotonically_increasing_id() AS line",
             "place",
-            "size(words) AS size",
-            "xxhash64(words) AS digest",
-            f"{parity('~word')} AS low_parity",
-            f"{parity('word')} AS high_parity",
-            f"transform(slice(words, 1, {prefix_length}), word -> shiftright(word, {_DROPPED_BITS})) AS prefix",
+            "size(keys) AS size",
+            "digest",
+            "aggregate(keys, high_parity, (bits, key) -> bits ^ shiftleft(1L, key)) AS low_parity",
+            "high_parity",
+            f"slice(keys, 1, int(size(keys) * {denominator - numerator}L div {denominator}) + 1) AS prefix",
         )
     )
 
 
 def _split_off_copies(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The places of lines with the same words as an earlier one, and the signatures of all other lines."""
-    groups = signatures.groupBy(*_WORD_SET).agg(F.expr("if(count(*) > 1, min(place), NULL) AS first"))
-    marked = signatures.join(store(groups.where("first IS NOT NULL")).join_side, _WORD_SET, "left")
-    firsts = marked.where("first IS NULL").union(marked.where("place = first").dropDuplicates(_WORD_SET))
-    return marked.where("place != first").select("place"), firsts
+    """The places of lines that equal an earlier one, and one signature for each distinct line."""
+    groups = signatures.groupBy(*_CONTENT).agg(F.expr("if(count(*) > 1, min(struct(place, line)), NULL) AS first"))
+    marked = signatures.join(store(groups.where("first IS NOT NULL"), scratch_table).join_side, _CONTENT, "left")
+    return marked.where("place != first.place").select("place"), marked.where("coalesce(first.line, line) = line")
 
 
 def _postings(signatures: DataFrame, *columns: str) -> DataFrame:
@@ -162,10 +164,10 @@ def _may_match(similarity: Fraction) -> str:
 
 def _with_any_partner(signatures: DataFrame, similarity: Fraction) -> Counted:
     """The lines that pass the filters with some other line, and those with a frequent word in their prefix."""
-    frequent = _MAX_COUNT_BITS + 1 << _HASH_BITS - _DROPPED_BITS
-    rare = _postings(signatures).where(f"word < {frequent}")
+    frequent = (_MAX_COUNT_BITS + 1) << _HASH_BITS
+    rare = _postings(signatures).where(f"word < {frequent}").hint("merge")
     condition = F.expr(f"{_may_match(similarity)} AND a.line != b.line")
-    paired = rare.alias("a").join(rare.hint("merge").alias("b"), condition, "left_semi")
+    paired = rare.alias("a").join(rare.alias("b"), condition, "left_semi")
     untested = signatures.where(f"element_at(prefix, -1) >= {frequent}")
     return store(paired.select("line").union(untested.select("line")).distinct())
 
