@@ -40,12 +40,12 @@ class QualityRules:
     """A document is kept if it meets all three limits.
 
     `min_score` is in nats per n-gram. Ordinary text scores about zero, since the raw corpus is mostly made of it;
-    the default rejects a text whose n-grams are on average a quarter less likely in trusted text.
+    the default rejects a text whose n-grams are on average a third less likely in trusted text.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    min_score: float = -0.3
+    min_score: float = -0.4
 
 
 @dataclass(frozen=True)
@@ -56,17 +56,18 @@ class LikelihoodRatio:
 
     @classmethod
     def fit(cls, trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 14, smoothing: float = 1.0) -> LikelihoodRatio:
-        """Count every n-gram in the `text` of both tables, adding `smoothing` to each bucket.
+        """Count every n-gram in the `text` of both tables.
 
-        If either has no n-gram there is nothing to compare, and every text scores zero.
+        `smoothing` is added to each bucket of the smaller corpus, and the same share to the larger, so that smoothing
+        favours neither. If either has no n-gram there is nothing to compare, and every text scores zero.
         """
         if buckets < 1 or smoothing <= 0:
             raise ValueError("buckets and smoothing must be positive")
         counts = np.stack([_count_buckets(trusted, buckets), _count_buckets(raw, buckets)])
-        if not counts.sum(axis=1).all():
+        totals = counts.sum(axis=1, keepdims=True)
+        if not totals.all():
             return cls(np.zeros(buckets))
-        smoothed = counts + smoothing
-        in_trusted, in_raw = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+        in_trusted, in_raw = np.log(counts / totals + smoothing / totals.min())
         return cls(in_trusted - in_raw)
 
     def score(self, texts: Texts) -> np.ndarray:
@@ -161,11 +162,14 @@ def _count_repeated_words(words: Spans) -> np.ndarray:
 
 
 def _ngram_buckets(texts: Texts, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The buckets of the unigrams and then of the bigrams, each with the number of its text."""
+    """The buckets of the unigrams and then of the bigrams, each with the number of its text.
+
+    All bigrams that repeat one token share a bucket: each is too rare to be learned, but together they mark junk.
+    """
     tokens = texts.runs(_TOKEN_KIND[texts.data])
     hashes, owner = tokens.hashes(), owners(tokens.bounds)
     in_one_text = owner[1:] == owner[:-1]
-    bigrams = mix(hashes[:-1] * GOLDEN + hashes[1:])[in_one_text]
+    bigrams = np.where(hashes[:-1] == hashes[1:], 0, mix(hashes[:-1] * GOLDEN + hashes[1:]))[in_one_text]
     for ngrams, of_text in ((hashes, owner), (bigrams, owner[1:][in_one_text])):
         yield ((ngrams >> 32) * buckets >> 32).view(np.int64), of_text
 
