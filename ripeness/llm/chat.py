@@ -65,13 +65,18 @@ class ChatTemplate:
     def control_strings(self) -> tuple[str, ...]:
         return (self.role_open, self.role_close, self.turn_close, *self.reserved)
 
-    def escape(self, text: Column) -> Column:
+    def escape(self, text: Column, before: str, after: str) -> Column:
+        """Also parts the text from the markers `before` and `after` it, where together they would spell a control."""
         firsts = [rf"\Q{control[0]}\E(?=\Q{control[1:]}\E)" for control in self.control_strings]
-        return F.regexp_replace(text, "|".join([r"\\", *firsts]), r"$0\\")
+        escaped = F.regexp_replace(text, "|".join([r"\\", *firsts]), r"$0\\")
+        halves = [(control[:cut], control[cut:]) for control in self.control_strings for cut in range(1, len(control))]
+        edges = [rf"\A(?=\Q{tail}\E)" for head, tail in halves if before.endswith(head)]
+        edges += [rf"(?<=\Q{head}\E)\z" for head, tail in halves if after.startswith(tail)]
+        return F.regexp_replace(escaped, "|".join(edges), r"\\") if edges else escaped
 
     @staticmethod
     def unescape(text: str) -> str:
-        return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
+        return re.sub(r"\\(.?)", r"\1", text, flags=re.DOTALL)
 
     def parse(self, formatted: str) -> Iterator[tuple[str, str]]:
         """The original role and text of each turn."""
@@ -113,8 +118,8 @@ def format_conversations(
     placed = conversations.scan(order, place=row_number(), n_turns=row_number().overall()).rows()
     turn = F.struct(
         "place",
-        template.escape(F.col("role")).alias("role"),
-        template.escape(F.col("text")).alias("text"),
+        template.escape(F.col("role"), template.role_open, template.role_close).alias("role"),
+        template.escape(F.col("text"), f"{template.role_close}\n", template.turn_close).alias("text"),
         F.col("role").isin(*loss_roles).alias("has_loss"),
     )
     parts = placed.groupBy(
