@@ -68,7 +68,9 @@ def calibrated_hasher(length: int, max_edits: int, target_recall: float, seed: i
     """
     random = np.random.default_rng([seed, length])
     steps = max(_COORDINATES_PER_KEY, round(_STEPS_PER_SYMBOL * length))
-    sampled_steps = random.random((_MAX_WALKS, _KEYS_PER_WALK, steps), np.float32).argpartition(_COORDINATES_PER_KEY - 1)
+    draws = random.random((_MAX_WALKS, _KEYS_PER_WALK, steps), np.float32)
+    sampled_steps = draws.argpartition(_COORDINATES_PER_KEY - 1)
+    # The first step is never padding, so every sequence has at least one key.
     sampled_steps[0, 0, 0] = 0
     all_walks = WalkHasher(_random_symbols(random, (steps, _MAX_WALKS)) | 1, sampled_steps[..., :_COORDINATES_PER_KEY])
 

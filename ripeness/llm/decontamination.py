@@ -47,7 +47,8 @@ def find_leaks(
 def flag_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """Add to every row `contaminated`, the number `n_leaks` of its id's leaks, and their `min_distance` or null."""
     summary = F.expr("struct(count(*) AS n_leaks, min(distance) AS min_distance) AS value")
-    flagged, found = look_up(documents, F.col("doc_id"), store(leaks.groupBy(F.col("doc_id").alias("key")).agg(summary)))
+    per_document = store(leaks.groupBy(F.col("doc_id").alias("key")).agg(summary))
+    flagged, found = look_up(documents, F.col("doc_id"), per_document)
     added = {
         "contaminated": F.col(found).isNotNull(),
         "n_leaks": F.coalesce(F.col(found)["n_leaks"], F.lit(0)),

@@ -109,9 +109,9 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:
-        element = self._open[-1]
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, self._link_chars, element.is_heading, element.is_furniture, element.prominence))
+            inside = self._open[-1]
+            self.blocks.append(Block(text, self._link_chars, inside.is_heading, inside.is_furniture, inside.prominence))
         self._pieces, self._link_chars, self._follows_break = [], 0, False
 
     def _close(self, tag: str) -> None:

@@ -61,8 +61,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page.
 
-    Where the markup declares an article or a main area, blocks outside are bad, and its edges stand for good neighbours.
-    The edges of a page that declares nothing are bad ones.
+    Where the markup declares an article or a main area, blocks outside are bad, and its edges stand for good
+    neighbours. The edges of a page that declares nothing are bad ones.
     """
     blocks = split_into_blocks(html)
     declared = max((block.prominence for block in blocks if not block.is_furniture), default=0)
@@ -101,9 +101,10 @@ def _judge_in_context(blocks: Sequence[Block], labels: list[Label], edge: Label,
         labels = [Label.GOOD if label is Label.NEAR_GOOD else label for label in labels]
     needed = {Label.NEAR_GOOD: 1, Label.UNDECIDED: 1 if edge is Label.GOOD else 2}
     alone = labels
-    for ambiguous, good_neighbours in needed.items():
+    for ambiguous, enough in needed.items():
         before, after = _last_decided(labels, edge), _last_decided(labels[::-1], edge)[::-1]
-        inherited = (Label.GOOD if pair.count(Label.GOOD) >= good_neighbours else Label.BAD for pair in zip(before, after))
+        good_neighbours = (pair.count(Label.GOOD) for pair in zip(before, after))
+        inherited = (Label.GOOD if count >= enough else Label.BAD for count in good_neighbours)
         labels = [new if old is ambiguous else old for old, new in zip(labels, inherited)]
 
     verdicts, between, gap = [label is Label.GOOD for label in labels], [], None

@@ -126,7 +126,7 @@ def _encode_chunks(chunks: DataFrame, definition: str, stride: int, overlap: int
 
 
 def _anchors(encoding: Encoding, origin: int, overlap: int, guard: int) -> Iterator[tuple[bytes, int]]:
-    """The boundaries between two whole pre-tokens well inside an overlap: what surrounds each, and its token's index."""
+    """The boundaries between two whole pre-tokens well inside an overlap: their context and token index."""
 
     def start_of(token: int) -> int:
         return encoding.token_to_chars(token)[0] - origin
