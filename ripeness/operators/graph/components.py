@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ripeness.operators.graph.iteration import Pile, follow
 from ripeness.operators.grouping import union_all
 from ripeness.operators.joins import lookup
-from ripeness.operators.scratch import Counted, checkpoint, scratch_table, store
+from ripeness.operators.scratch import Counted, scratch_table, store
 
 # Trimming ends with the first pass that keeps more than this share of the links.
 _TRIMMED_ENOUGH = 0.9
@@ -65,7 +65,7 @@ def strong_components(links: Counted) -> DataFrame:
 def _label_ends(links: Counted, labels: Counted) -> DataFrame:
     labelled = links.rows
     for end in ("src", "dst"):
-        labelled = labelled.join(labels.join_side.selectExpr(f"node AS {end}", f"label AS {end}_label"), end)
+        labelled = lookup(labelled, labels.join_side.selectExpr(f"node AS {end}", f"label AS {end}_label"), [end])
     return labelled
 
 
@@ -81,21 +81,25 @@ def _trim(links: Counted) -> Counted:
 
 
 def _least_reachable(links: Counted) -> Counted:
-    """Per node, the struct `label` of the least hashed id `upstream` and `downstream`, its own included."""
+    """Per node, the struct `label` of the node with the least hash `upstream` and `downstream`, itself included.
+
+    Labels pass along the links, and each node also takes over the label of its label. That shortcut lets news cross
+    a stretch of any length in one step, so a long cycle takes a logarithmic number of steps.
+    """
     both_ways = links.rows.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
     arcs = Counted(both_ways, 2 * links.count)
-    within_one_step = both_ways.selectExpr("stack(3, src, src, dst, dst, dst, src) AS (node, origin)", "forward")
-    offers = within_one_step.selectExpr("node", "forward", "xxhash64(origin) AS label", "bigint(NULL) AS known")
+    within_one_step = both_ways.selectExpr("stack(3, src, src, dst, dst, dst, src) AS (node, label)", "forward")
+    offers = within_one_step.selectExpr("*", "bigint(NULL) AS known")
+    least = "min_by(label, xxhash64(label))"
     while True:
-        least = checkpoint(
-            offers.groupBy("node", "forward").agg(
-                F.expr("min(label) AS label"), F.expr("NOT min(label) <=> min(known) AS changed")
-            )
-        )
-        nodes, changes = least.selectExpr("count_if(forward)", "count_if(changed)").first()
-        labels = least
+        best = offers.groupBy("node", "forward")
+        labels = scratch_table(best.agg(F.expr(f"{least} AS label"), F.expr(f"NOT {least} <=> min(known) AS changed")))
+        nodes, changes = labels.selectExpr("count_if(forward)", "count_if(changed)").first()
         if not changes:
             pair = F.expr("struct(max_by(label, forward) AS upstream, min_by(label, forward) AS downstream)")
             return Counted(labels.groupBy("node").agg(pair.alias("label")), nodes)
         news = follow(arcs, Counted(labels.where("changed"), changes), also_on=["forward"])
-        offers = union_all([labels.selectExpr("*", "label AS known"), news])
+        onward = Counted(labels, 2 * nodes).join_side.selectExpr("node AS label", "forward", "label AS further")
+        jumps = lookup(labels, onward, ["label", "forward"]).where("further != label")
+        shortcuts = jumps.selectExpr("node", "forward", "further AS label")
+        offers = union_all([labels.selectExpr("*", "label AS known"), news, shortcuts])

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripeness.operators.graph.iteration import Pile, follow
 from ripeness.operators.grouping import union_all
 from ripeness.operators.joins import lookup
-from ripeness.operators.scratch import Counted, store
+from ripeness.operators.scratch import Counted, checkpoint, store
+
+# A set of hubs is a bitmap of fixed width. The pairs around any further hub are listed, like those around no hub.
+MAX_HUBS = 1024
 
 _IDS_PER_BLOCK = 64
 
@@ -30,10 +34,14 @@ def nearest_goal(links: Counted, goals: DataFrame) -> DataFrame:
 def count_ancestors(links: Counted, nodes: Counted) -> DataFrame:
     """For each `node`, exactly how many others have a path to it (`ancestors`), and how many `marked` ones.
 
-    `nodes` has the flag `is_marked`.
+    `nodes` has the flag `is_marked`. The pairs that some hub connects are counted by classes of nodes and never
+    listed; only the other pairs are found by sending bitmaps of their origins along the links.
     """
-    hub = _hub(links)
-    tallies = _count_around(hub.rows, links, nodes) if hub.count else [_count_by_bitmaps(links, nodes)]
+    hubs = _hubs(links)
+    if hubs.count:
+        tallies = _HubSets(hubs).tallies(links, nodes)
+    else:
+        tallies = [_tally(_spread(links, _own_bits(nodes, "node", "is_marked"), ["is_marked"]))]
     zeros = nodes.rows.selectExpr("node", "0 AS ancestors", "0 AS marked")
     sums = [F.sum(count).alias(count) for count in ("ancestors", "marked")]
     return union_all([zeros, *tallies]).groupBy("node").agg(*sums)
@@ -43,49 +51,102 @@ def _reversed(links: Counted) -> Counted:
     return replace(links, rows=links.rows.selectExpr("dst AS src", "src AS dst"))
 
 
-def _hub(links: Counted) -> Counted:
-    """The node that connects the most pairs of its neighbours, if these outnumber the links; else no row."""
+def _hubs(links: Counted) -> Counted:
+    """The nodes whose pairs of neighbours outnumber the graph's links, or their own even as bitmaps, by `number`."""
     ends = links.rows.selectExpr("stack(2, src, 1D, 0D, dst, 0D, 1D) AS (node, leaving, arriving)")
-    connected = ends.groupBy("node").agg(F.expr("sum(leaving) * sum(arriving) AS pairs"))
-    return store(connected.where(f"pairs > {links.count}").orderBy(F.desc("pairs")).limit(1))
-
-
-def _count_around(hub: DataFrame, links: Counted, nodes: Counted) -> list[DataFrame]:
-    """Tallies that never list the pairs a hub connects: all nodes above it reach all nodes below it."""
-    above = store(nodes.rows.join(nearest_goal(links, hub), "node", "left_semi").select("node", "is_marked"))
-    below = store(nearest_goal(_reversed(links), hub).select("node"))
-    marked_above = above.rows.where("is_marked").count()
-    through_hub = below.rows.join(above.join_side, "node", "left").selectExpr(
-        "node",
-        f"{above.count}L - int(is_marked IS NOT NULL) AS ancestors",
-        f"{marked_above}L - int(is_marked IS TRUE) AS marked",
-    )
-    not_above = store(nodes.rows.join(above.join_side, "node", "left_anti"))
-    not_leading_below = store(links.rows.join(below.join_side.withColumnRenamed("node", "dst"), "dst", "left_anti"))
-    return [through_hub, _count_by_bitmaps(links, not_above), _count_by_bitmaps(not_leading_below, above)]
-
-
-def _count_by_bitmaps(links: Counted, origins: Counted) -> DataFrame:
-    """Tallies of the origins that reach each node.
-
-    Sets of origins travel as bitmaps, one row per block of 64 neighbouring ids, so the set of a popular
-    node is compact and still spread over many tasks.
+    connected = ends.groupBy("node").agg(F.expr("sum(leaving) * sum(arriving) AS pairs"), F.expr("count(*) AS degree"))
+    hubs = connected.where(f"pairs > least({links.count}, {_IDS_PER_BLOCK} * degree)")
+    order = [F.desc("pairs"), "node"]
+    number = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)) - 1
+    return store(hubs.orderBy(*order).limit(MAX_HUBS).select("node", number.alias("number")))
+
+
+@dataclass(frozen=True)
+class _HubSets:
+    """Each node has the hubs `ahead` that it reaches and those `behind` that reach it, itself included.
+
+    A hub connects one node to another exactly if it is ahead of the first and behind the second.
     """
-    own_bits = origins.rows.selectExpr(
-        "node",
-        f"node div {_IDS_PER_BLOCK} AS block",
-        "is_marked",
-        f"shiftleft(1L, int(node % {_IDS_PER_BLOCK})) AS bits",
-    )
-    frontier = replace(origins, rows=own_bits)
-    found = Pile(own_bits.limit(0))
+
+    hubs: Counted
+
+    def tallies(self, links: Counted, nodes: Counted) -> list[DataFrame]:
+        ahead, behind = self._reached(_reversed(links), "ahead"), self._reached(links, "behind")
+        by_class = nodes.rows.join(ahead, "node", "left").join(behind, "node", "left").orderBy("ahead", "node")
+        placed = store(by_class.withColumn("number", F.monotonically_increasing_id()))
+
+        # Whatever lies beyond a node that a hub connects the origin to is connected by that hub too.
+        guarded = lookup(links.rows, placed.rows.selectExpr("node AS dst", "behind"), ["dst"], "left")
+        bypassing = _spread(
+            replace(links, rows=checkpoint(guarded)),
+            _own_bits(placed, "number", "is_marked", "ahead"),
+            ["is_marked", "ahead"],
+            passes=f"NOT {self._overlap('ahead', 'behind')}",
+        )
+        return [self._through_hubs(placed.rows), _tally(bypassing)]
+
+    @property
+    def _blocks(self) -> range:
+        return range(-(-self.hubs.count // _IDS_PER_BLOCK))
+
+    def _overlap(self, one: str, other: str) -> str:
+        return f"coalesce({' OR '.join(f'({one}[{block}] & {other}[{block}]) != 0' for block in self._blocks)}, false)"
+
+    def _reached(self, links: Counted, name: str) -> DataFrame:
+        own = _own_bits(self.hubs, "number")
+        bitmap = ", ".join(f"bit_or(if(block = {block}, bits, 0L))" for block in self._blocks)
+        return union_all([own.rows, _spread(links, own)]).groupBy("node").agg(F.expr(f"array({bitmap}) AS {name}"))
+
+    def _through_hubs(self, placed: DataFrame) -> DataFrame:
+        """Nodes with equal sets form one weighted class, and two classes are counted at their first common hub."""
+
+        def at_each_hub(classes: DataFrame, name: str) -> DataFrame:
+            numbered = classes.selectExpr("*", f"explode(sequence(0, {self.hubs.count - 1})) AS hub")
+            return numbered.where(f"bit_get({name}[int(hub div {_IDS_PER_BLOCK})], hub % {_IDS_PER_BLOCK}) = 1")
+
+        weights = [F.expr("count(*) AS ancestors"), F.expr("count_if(is_marked) AS marked")]
+        senders = at_each_hub(placed.groupBy("ahead").agg(*weights), "ahead")
+        earlier_hubs = f"""transform(behind, (bits, block) -> CASE WHEN block < hub div {_IDS_PER_BLOCK} THEN bits
+            WHEN block = hub div {_IDS_PER_BLOCK} THEN bits & ~shiftleft(-1L, hub) ELSE 0L END)"""
+        receivers = at_each_hub(placed.select("behind").distinct(), "behind")
+        totals = (
+            lookup(senders, receivers.withColumn("earlier", F.expr(earlier_hubs)), ["hub"])
+            .where(f"NOT {self._overlap('ahead', 'earlier')}")
+            .groupBy("behind")
+            .agg(F.expr("sum(ancestors) AS ancestors"), F.expr("sum(marked) AS marked"))
+        )
+        reaches_itself = self._overlap("ahead", "behind")
+        return lookup(placed, totals, ["behind"]).selectExpr(
+            "node",
+            f"ancestors - int({reaches_itself}) AS ancestors",
+            f"marked - int({reaches_itself} AND is_marked) AS marked",
+        )
+
+
+def _own_bits(origins: Counted, number: str, *carried: str) -> Counted:
+    block, bits = f"{number} div {_IDS_PER_BLOCK} AS block", f"shiftleft(1L, int({number} % {_IDS_PER_BLOCK})) AS bits"
+    return replace(origins, rows=origins.rows.selectExpr("node", block, *carried, bits))
+
+
+def _spread(links: Counted, own_bits: Counted, carried: Sequence[str] = (), passes: str = "true") -> DataFrame:
+    """The other origins that reach each node, as disjoint bitmaps.
+
+    Sets of origins travel as one row per block of 64 numbers and per value of the `carried` columns, so the set of a
+    popular node is compact and still spread over many tasks. They only cross the links that meet `passes`.
+    """
+    frontier, found = own_bits, Pile(own_bits.rows.limit(0))
     while frontier.count:
-        known = own_bits.union(found.rows).withColumnRenamed("bits", "known_bits")
-        most_blocks_are_finished = frontier.count < origins.count // _IDS_PER_BLOCK
+        known = own_bits.rows.union(found.rows).withColumnRenamed("bits", "known_bits")
+        most_blocks_are_finished = frontier.count < own_bits.count // _IDS_PER_BLOCK
         if most_blocks_are_finished:
             known = lookup(known, frontier.join_side.select("block"), ["block"], "left_semi")
-        merged = union_all([follow(links, frontier), known]).groupBy("node", "block", "is_marked")
+        arrived = follow(links, frontier).where(passes).select(own_bits.rows.columns)
+        merged = union_all([arrived, known]).groupBy("node", "block", *carried)
         new_bits = merged.agg(F.expr("bit_or(bits) & ~coalesce(bit_or(known_bits), 0) AS bits"))
         frontier = store(new_bits.where("bits != 0"))
         found.add(frontier.rows)
-    return found.rows.selectExpr("node", "bit_count(bits) AS ancestors", "if(is_marked, ancestors, 0) AS marked")
+    return found.rows
+
+
+def _tally(found: DataFrame) -> DataFrame:
+    return found.selectExpr("node", "bit_count(bits) AS ancestors", "if(is_marked, ancestors, 0) AS marked")

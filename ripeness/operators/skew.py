@@ -12,9 +12,6 @@ from ripeness.operators.scratch import checkpoint
 MAX_GROUP_ROWS_SETTING = "spark.ripeness.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
-# Bounds the list of oversized groups, which is broadcast. A group that misses the cut is below 1/4096 of the rows.
-MAX_OVERSIZED_GROUPS = 4096
-
 _SAMPLED_ROWS_AT_THE_LIMIT = 400
 _COPIES_PER_CHUNK = 4096
 
@@ -31,14 +28,14 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Measure the groups now, and return the keys of the oversized ones, or None if there are none.
 
     A group is oversized if it exceeds both the configured number of rows and a task's even share of all
-    rows. Sizes are estimated, which costs a scan but hardly any shuffle. The answer only decides how work
-    is spread and never changes a result.
+    rows, so there are fewer of them than tasks and the list can be broadcast. Sizes are estimated, which costs
+    a scan but hardly any shuffle. The answer only decides how work is spread and never changes a result.
     """
     spark = rows.sparkSession
     limit = max_group_rows(spark)
     fraction = min(_SAMPLED_ROWS_AT_THE_LIMIT / limit, 1.0)
     sizes = rows.sample(fraction, seed=0).groupBy(*keys).agg(F.expr(f"count(*) / {fraction}D AS size"))
-    largest = checkpoint(sizes.where(f"size > {limit}").orderBy(F.desc("size")).limit(MAX_OVERSIZED_GROUPS))
+    largest = checkpoint(sizes.where(f"size > {limit}"))
     if largest.isEmpty():
         return None
     oversized = largest.where(f"size > {rows.count() // shuffle_partitions(spark)}").select(*keys)

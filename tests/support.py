@@ -95,6 +95,17 @@ def executed_plan(rows: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def splitting_session(spark: SparkSession) -> SparkSession:
+    """A session that broadcasts nothing by itself, and splits skewed joins even of a few kilobytes."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    return session
+
+
 class SimulatedStop(Exception):
     """Stands in for a crash."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from ripeness import definitions, queries
 from ripeness.functions.versions import PRE
 from ripeness.operators import graph, scratch
 from ripeness.operators.scratch import Counted, store
-from tests.support import frame, run_sql, tuples, write_dump
+from tests.support import executed_plan, frame, run_sql, splitting_session, tuples, write_dump
 
 NODES = range(150)
 
@@ -119,6 +120,37 @@ def test_the_ten_billion_pairs_around_a_hub_are_counted_without_being_listed(spa
     assert tuples(counts.groupBy("ancestors").count()) == [(0, side), (side, 1), (side + 1, side)]
 
 
+@pytest.mark.parametrize("hubs", [20, 70])
+def test_ancestors_are_exact_around_many_overlapping_hubs(spark, nodes, monkeypatch, hubs):
+    random = Random(hubs)
+    chosen = random.sample(NODES, hubs)
+    fans = {tuple(sorted((hub, other))) for hub in chosen for other in random.sample(NODES, 4) if other != hub}
+    with_hubs = sorted({*fans, *(link[::-1] for link in LINKS)})
+    as_hubs = store(frame(spark, enumerate(chosen), "number int, node long"))
+    monkeypatch.setattr(graph.reachability, "_hubs", lambda _: as_hubs)
+    links = store(frame(spark, with_hubs, "src long, dst long"))
+    assert tuples(graph.count_ancestors(links, store(nodes))) == _ancestor_counts(with_hubs)
+
+
+def test_doubling_the_fans_of_twenty_hubs_about_doubles_the_stored_rows(spark, monkeypatch):
+    stored = []
+
+    def counting_store(rows):
+        counted = store(rows)
+        stored[-1] += counted.count
+        return counted
+
+    monkeypatch.setattr(graph.reachability, "store", counting_store)
+    for side in (4000, 8000):
+        fans = spark.range(20, 20 + 2 * side).selectExpr("id", "explode(array(id % 20, (id + 1) % 20)) AS hub")
+        links = fans.selectExpr(f"if(id < {20 + side}, id, hub) AS src", f"if(id < {20 + side}, hub, id) AS dst")
+        nodes = spark.range(20 + 2 * side).selectExpr("id AS node", "false AS is_marked")
+        stored.append(0)
+        counts = graph.count_ancestors(store(links), store(nodes))
+        assert tuples(counts.groupBy("ancestors").count()) == [(0, side), (side // 10, 20), (3 * side // 20 + 2, side)]
+    assert stored[1] < 2.1 * stored[0] < 100_000
+
+
 def test_page_rank_solves_its_linear_system(links, nodes):
     weights = dict(tuples(graph.page_rank(links, store(nodes))))
     scores = {node: weight / sum(weights.values()) for node, weight in weights.items()}
@@ -138,6 +170,24 @@ def test_strong_components_leave_out_the_path_between_two_cycles(links):
     assert _groups(graph.strong_components(links)) == set(map(frozenset, [(0, 1, 2), (5, 6), (7, 8, 9, 10, 11)]))
 
 
+def test_a_ring_of_a_thousand_nodes_is_found_in_a_few_dozen_steps(spark, monkeypatch):
+    follow = Mock(wraps=graph.components.follow)
+    monkeypatch.setattr(graph.components, "follow", follow)
+    ring = store(spark.range(1000).selectExpr("id AS src", "(id + 1) % 1000 AS dst"))
+    assert _groups(graph.strong_components(ring)) == {frozenset(range(1000))}
+    assert follow.call_count <= 36
+
+
+def test_both_ends_of_the_links_around_a_hub_are_labelled_in_split_joins(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
+    session = splitting_session(spark)
+    links = session.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS src", "if(id % 3 = 1, 0, id) AS dst")
+    labels = session.range(60_000).selectExpr("id AS node").groupBy("node").count().toDF("node", "label")
+    labelled = graph.components._label_ends(Counted(links, 60_000), Counted(labels, 60_000))
+    assert len(labelled.collect()) == 60_000
+    assert executed_plan(labelled).count("skew=true") == 2
+
+
 @pytest.fixture(scope="module")
 def network(awkward_dump) -> tuple[dict, list]:
     """The phase of each (ecosystem, package) of the awkward dump, and the links between them."""

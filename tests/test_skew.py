@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ripeness.operators.joins import lookup
 from ripeness.operators.ordered import OrderedGroups, row_number, running_max, running_min, running_sum
 from ripeness.operators.skew import repeat_copies
-from tests.support import assert_same_rows, executed_plan, frame, tuples
+from tests.support import assert_same_rows, executed_plan, frame, splitting_session, tuples
 
 
 @pytest.fixture(scope="module")
@@ -61,12 +61,7 @@ def test_the_copies_of_one_row_can_be_spread_over_tasks(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark, how):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session = splitting_session(spark)
     facts = session.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS payload")
     table = session.range(2000).groupBy((F.col("id") % 1000).alias("key")).count()
 
