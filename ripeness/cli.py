@@ -10,11 +10,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ripeness.config import ECOSYSTEMS, ShortlistRules, Study
+from ripeness.config import ECOSYSTEMS, KNOWN_SPAM, ShortlistRules, SpamRule, Study
 from ripeness.jobs.convert import convert
 from ripeness.jobs.extract import extract
 from ripeness.jobs.feed_merge import ReleaseStore
-from ripeness.jobs.ingest import ingest
+from ripeness.jobs.ingest import import_releases, ingest, ingest_delivery
 from ripeness.jobs.study import run_study
 from ripeness.plans.candidates import candidate_shortlist
 from ripeness.plans.catalog import REPORTS
@@ -33,6 +33,12 @@ from ripeness.streaming.sources import file_stream
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
 _STREAMS = ("releases", "daily-mix", "crossings", "bursts", "requirements")
+_SPAM_FIELDS = {
+    "prefix": "prefixes",
+    "suffix": "suffixes",
+    "fragment": "fragments",
+    "whole_name_pattern": "whole_name_patterns",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -56,6 +62,17 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     return ingest(spark, options.kind, options.csv_path, options.dump_dir).groupBy("status").count()
 
 
+def _ingest_delivery(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Parse all three CSV files of a dump into typed tables, keeping malformed records aside."""
+    records = ingest_delivery(spark, {kind: getattr(options, kind) for kind in LAYOUTS}, options.dump_dir)
+    return records.groupBy("file_kind", "status").count()
+
+
+def _import_releases(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store flat files such as NPM-releases.csv.gz as a typed table, keeping unreadable dates aside."""
+    return import_releases(spark, options.files_dir, options.output_dir).groupBy("ecosystem", "status").count()
+
+
 def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
     """Extract each ecosystem's raw releases, runtime dependencies and repositories."""
     return extract(_dump(spark, options), options.raw_dir, _study(options), options.format)
@@ -107,24 +124,24 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
 def _stream_jobs(spark: SparkSession, options: Namespace) -> list[StreamJob]:
     schema = schemas.DUMP_DEPENDENCIES if options.name == "requirements" else schemas.VERSION_FEED
     events = file_stream(spark, options.inbox, schema, options.files_per_batch)
-    folder, study, horizon = f"{options.state_dir}/{options.name}", _study(options), options.horizon
+    folder, study = f"{options.state_dir}/{options.name}", _study(options)
     match options.name:
         case "releases":
-            rejected = release_streams.rejected_events(events, f"{options.state_dir}/rejected", study, horizon)
+            rejected = release_streams.rejected_events(events, f"{options.state_dir}/rejected", study)
             return [release_streams.clean_releases(events, folder, study), rejected]
         case "daily-mix":
-            return [release_streams.daily_release_mix(events, folder, study, horizon)]
+            return [release_streams.daily_release_mix(events, folder, study)]
         case "crossings":
-            return [release_streams.barrier_crossings(events, folder, _registry(spark, options))]
+            return [release_streams.BarrierCrossings(events, folder, _registry(spark, options))]
         case "bursts":
-            return [release_streams.ReleaseBursts(events, folder, study, horizon)]
+            return [release_streams.ReleaseBursts(events, folder, study)]
         case _:
             return [RequirementMix(events, folder, _dump(spark, options), study)]
 
 
 def _study(options: Namespace) -> Study:
     ecosystems = tuple(name for name in ECOSYSTEMS if name in options.ecosystems)
-    return Study(ecosystems, options.start, options.end, options.censor)
+    return Study(ecosystems, options.start, options.end, options.censor, spam=(*KNOWN_SPAM, *options.spam))
 
 
 def _dump(spark: SparkSession, options: Namespace) -> Dump:
@@ -153,6 +170,13 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _spam_rule(text: str) -> SpamRule:
+    ecosystem, kind, family = text.split(":", 2)
+    if ecosystem not in ECOSYSTEMS or kind not in _SPAM_FIELDS:
+        raise ValueError(text)
+    return SpamRule(ecosystem, **{_SPAM_FIELDS[kind]: (family,)})
+
+
 def _common_options() -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
     defaults = Study()
@@ -164,6 +188,8 @@ def _common_options() -> ArgumentParser:
     parser.add_argument("--start", type=_instant, default=defaults.start, help="start of the reporting range")
     parser.add_argument("--end", type=_instant, default=defaults.end, help="end of the reporting range")
     parser.add_argument("--censor", type=_instant, default=defaults.censor, help="when the dump was cut")
+    further_spam = {"metavar": "ECOSYSTEM:KIND:FAMILY", "help": "a further name family to drop, as find-spam lists it"}
+    parser.add_argument("--spam", type=_spam_rule, action="append", default=[], **further_spam)
     return parser
 
 
@@ -190,6 +216,15 @@ def _parser() -> ArgumentParser:
     command.add_argument("csv_path")
     command.add_argument("dump_dir")
 
+    command = add("ingest-delivery", _ingest_delivery)
+    for kind in LAYOUTS:
+        command.add_argument(kind)
+    command.add_argument("dump_dir")
+
+    command = add("import-releases", _import_releases)
+    command.add_argument("files_dir")
+    command.add_argument("output_dir")
+
     command = add("extract", _extract)
     command.add_argument("raw_dir")
     command.add_argument("--format", choices=FILE_FORMATS, default="csv")
@@ -227,6 +262,5 @@ def _parser() -> ArgumentParser:
     command.add_argument("state_dir")
     command.add_argument("--files-per-batch", type=int, default=1000, metavar="N")
     command.add_argument("--interval", help="keep running with a batch this often, such as '1 minute'")
-    command.add_argument("--horizon", help="forget event ids received longer ago than this, such as '30 days'")
     _add_input(command, or_curated=True, required=False)
     return parser

@@ -83,6 +83,16 @@ class Study:
         if self.snapshots < 2:
             raise ValueError("a study needs at least two snapshots, one at each end of the range")
 
+    @property
+    def extraction_rules(self) -> str:
+        """All that the raw tables depend on, besides the dump."""
+        return repr({"repository_host": self.repository_host})
+
+    @property
+    def curation_rules(self) -> str:
+        """All that the curated tables depend on, besides the dump."""
+        return repr({"repository_host": self.repository_host, "spam": self.spam})
+
     @property
     def active_since(self) -> datetime:
         """A package is active at the end of the study if its highest version is no older than this."""

@@ -71,6 +71,17 @@ def admits(ranges: str, version_position: Column) -> Column:
     return F.exists(ranges, lambda interval: version_position.between(interval["lo"], interval["hi"]))
 
 
+def contains_sql(outer: str, inner: str) -> str:
+    """SQL for whether one column of ranges admits all that another does."""
+    return f"forall({inner}, small -> exists({outer}, large -> large.lo <= small.lo AND small.hi <= large.hi))"
+
+
+def common_part_sql(one: str, other: str) -> str:
+    """SQL for the ranges that two columns of ranges both admit."""
+    overlaps = f"transform({other}, b -> named_struct('lo', greatest(a.lo, b.lo), 'hi', least(a.hi, b.hi)))"
+    return f"flatten(transform({one}, a -> filter({overlaps}, piece -> piece.lo < piece.hi)))"
+
+
 def opening_text_sql(lo: str) -> str:
     """SQL for a lower end in interval notation, such as `[1.2.0,`."""
     return f"concat(if(endswith({lo}, '{BEFORE}'), '[', '('), regexp_replace({lo}, '[^0-9.]', ''), ',')"

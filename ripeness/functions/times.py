@@ -16,6 +16,10 @@ Moment = Column | str | datetime
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _TIMESTAMP_TEXT = r"\A((?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?: UTC)?\z"
+_ISO_TEXT = (
+    r"(?i)\A *((?!0000)\d{4}-\d\d-\d\d)"
+    r"(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d)(?::([0-5]\d)(?:[.,](\d+))?)? ?(?:Z|UTC|GMT|([+-]\d\d)(?::?([0-5]\d))?)?)? *\z"
+)
 
 
 def to_micros(value: datetime | timedelta) -> int:
@@ -71,3 +75,17 @@ def parse_timestamp(text: Column) -> Column:
     """Read `YYYY-MM-DD hh:mm:ss`, optionally followed by ` UTC`; null unless that moment exists."""
     moment = F.nullif(F.regexp_extract(text, _TIMESTAMP_TEXT, 1), F.lit(""))
     return F.concat(moment, F.lit("Z")).try_cast("timestamp")
+
+
+def parse_iso_timestamp(text: Column) -> Column:
+    """Read an ISO date, with or without a time, seconds, a fraction and a zone; null unless that moment exists.
+
+    A space may stand for the `T`. A missing time is midnight, and a missing zone is UTC.
+    """
+
+    def part(group: int, default: str) -> Column:
+        return F.coalesce(F.nullif(F.regexp_extract(text, _ISO_TEXT, group), F.lit("")), F.lit(default))
+
+    defaults = ("no date", "00:00", "00", "0", "+00", "00")
+    parts = [part(group, default) for group, default in enumerate(defaults, start=1)]
+    return F.format_string("%sT%s:%s.%s%s:%s", *parts).try_cast("timestamp")

@@ -28,11 +28,12 @@ def convert(
 
     Ecosystems that an earlier run finished are skipped. The others are converted together.
     """
-    curated = StageTables.curated(spark, curated_dir)
+    curated = StageTables.curated(spark, curated_dir, study)
     pending = curated.unfinished(study.ecosystems)
     log.info("ecosystems to convert: %s", ", ".join(pending) or "none")
     if pending:
-        _Conversion(StageTables.raw(spark, raw_dir), curated, replace(study, ecosystems=pending), file_format).run()
+        raw = StageTables.raw(spark, raw_dir, study)
+        _Conversion(raw, curated, replace(study, ecosystems=pending), file_format).run()
     return curated.read("report", study.ecosystems)
 
 
@@ -55,14 +56,14 @@ class _Conversion:
             .groupBy("ecosystem", "dataset", "outcome")
             .agg(F.sum("row_count").alias("row_count"), F.count_distinct("package").alias("packages"))
         )
-        self._write("report", report)
+        self._curated.write("report", report, self._study.ecosystems, self._file_format)
 
     def _convert_releases(self) -> DataFrame:
         raw = self._raw.read("releases", self._study.ecosystems)
         labelled = scratch_table(raw.withColumn("outcome", curation.release_status(self._study)))
         clean = labelled.where("outcome = 'release'").withColumns(release_numbers())
         ranked = curation.ranked_histories(clean).rows()
-        export_releases(ranked, self._curated.path, self._study.ecosystems, self._file_format)
+        export_releases(ranked, self._curated.path, self._study, self._file_format)
 
         rejected = labelled.where("outcome != 'release'").selectExpr(*PACKAGE, "outcome", "1L AS row_count")
         accepted = (
@@ -74,19 +75,16 @@ class _Conversion:
 
     def _convert_dependencies(self) -> DataFrame:
         raw = self._raw.read("dependencies", self._study.ecosystems)
-        labelled = scratch_table(curation.label_dependencies(raw, self._curated_releases()))
-        kept = labelled.where("outcome = 'kept'")
-        self._write("dependencies", curation.classify(kept, requirements_in=kept))
-        return labelled.selectExpr("source AS package", "ecosystem", "outcome", "1L AS row_count")
+        labelled = curation.label_dependencies(raw, self._curated_releases())
+        return self._write_kept("dependencies", curation.classify(labelled, requirements_in=raw, how="left"), "source")
 
     def _convert_repositories(self) -> DataFrame:
         raw = self._raw.read("repositories", self._study.ecosystems)
-        labelled = curation.label_repositories(raw, self._curated_releases())
-        self._write("repositories", labelled.where("outcome = 'kept'"))
-        return labelled.selectExpr(*PACKAGE, "outcome", "1L AS row_count")
+        return self._write_kept("repositories", curation.label_repositories(raw, self._curated_releases()), "package")
 
     def _curated_releases(self) -> DataFrame:
         return self._curated.read("releases", self._study.ecosystems)
 
-    def _write(self, table: str, rows: DataFrame) -> None:
-        self._curated.write(table, rows, self._study.ecosystems, self._file_format)
+    def _write_kept(self, table: str, labelled: DataFrame, package: str) -> DataFrame:
+        counts = self._curated.write_kept(table, labelled, self._study.ecosystems, self._file_format, count_by=package)
+        return counts.selectExpr(f"{package} AS package", "ecosystem", "outcome", "count AS row_count")

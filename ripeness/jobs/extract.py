@@ -14,7 +14,9 @@ from ripeness.operators.grouping import one_row_each, union_all
 from ripeness.plans import extraction
 from ripeness.plans.keys import PACKAGE
 from ripeness.session import run_together
+from ripeness.sources.csv_records import LAYOUTS
 from ripeness.sources.dump import Dump
+from ripeness.sources.folders import Folder
 from ripeness.sources.schemas import RAW_TABLES
 from ripeness.sources.stage_tables import StageTables
 
@@ -24,9 +26,10 @@ log = logging.getLogger(__name__)
 def extract(dump: Dump, raw_dir: str, study: Study = Study(), file_format: str = "csv") -> DataFrame:
     """Write the raw releases, dependencies and repositories, and return each ecosystem's row counts.
 
-    Ecosystems that an earlier run finished are skipped. The others are extracted together, in one pass.
+    Ecosystems that an earlier run finished are skipped. The others are extracted together, in one pass. Of a dump
+    in text files, the records that cannot be read in full are kept with their text in `unreadable/<kind>`.
     """
-    raw = StageTables.raw(dump.spark, raw_dir)
+    raw = StageTables.raw(dump.spark, raw_dir, study)
     pending = raw.unfinished(study.ecosystems)
     log.info("ecosystems to extract: %s", ", ".join(pending) or "none")
     if pending:
@@ -40,14 +43,18 @@ def _extract(dump: Dump, raw: StageTables, study: Study, file_format: str) -> No
         "dependencies": extraction.raw_dependencies(dump, study),
         "repositories": extraction.raw_repositories(dump, study),
     }
+    raw.record_rules()
     writes = [partial(raw.write, table, rows, study.ecosystems, file_format) for table, rows in tables.items()]
+    for kind in LAYOUTS:
+        if (unreadable := dump.unreadable(kind)) is not None:
+            writes.append(partial(Folder(dump.spark, f"{raw.path}/unreadable/{kind}").write_once, unreadable))
     run_together(dump.spark, writes)
     raw.write("report", _report(dump, raw, study), study.ecosystems, file_format)
 
 
 def _report(dump: Dump, raw: StageTables, study: Study) -> DataFrame:
-    """Count what was loaded in the dump, and what was kept in the written files."""
-    packages = raw.read("releases", study.ecosystems).groupBy(PACKAGE).count()
+    """Count in the dump. Only the kept dependencies are counted in their files, which costs less than their joins."""
+    packages = extraction.raw_releases(dump, study).groupBy(PACKAGE).count()
     tallies = [
         dump.spark.range(1).select(one_row_each(study.ecosystems).alias("ecosystem")),
         packages.selectExpr("ecosystem", "count AS releases", "int(package IS NOT NULL) AS packages"),
@@ -58,7 +65,7 @@ def _report(dump: Dump, raw: StageTables, study: Study) -> DataFrame:
         ),
         raw.read("dependencies", study.ecosystems).selectExpr("ecosystem", "1 AS dependencies_kept"),
         extraction.hosted_repositories(dump, study).selectExpr("ecosystem", "1 AS repositories_loaded"),
-        raw.read("repositories", study.ecosystems).selectExpr("ecosystem", "1 AS repositories_kept"),
+        extraction.raw_repositories(dump, study).selectExpr("ecosystem", "1 AS repositories_kept"),
     ]
     sums = [F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in RAW_TABLES["report"].names]
     return union_all(tallies).groupBy("ecosystem").agg(*sums)

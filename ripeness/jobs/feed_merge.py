@@ -22,7 +22,7 @@ class ReleaseStore:
     """The curated releases as a table that announced releases are merged into."""
 
     def __init__(self, spark: SparkSession, path: str, study: Study = Study()):
-        self._table = KeyedTable(spark, path, _SCHEMA, curation.RELEASE)
+        self._table = KeyedTable(spark, path, _SCHEMA, curation.RELEASE, keep_history=True)
         self._study = study
 
     def exists(self) -> bool:

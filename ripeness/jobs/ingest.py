@@ -1,28 +1,73 @@
-"""Ingestion: from CSV records to typed tables, keeping whatever cannot be read."""
+"""Ingestion: from text files to typed tables, keeping whatever cannot be read."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripeness.sources.csv_records import LAYOUTS, read_csv_file
-from ripeness.sources.folders import Folder
+from ripeness.operators.grouping import union_all
+from ripeness.session import run_together
+from ripeness.sources.csv_records import LAYOUTS, read_csv_file, without_sound_texts
+from ripeness.sources.flat_files import read_flat_files
+from ripeness.sources.folders import UNMARKED, Folder
 
 
 def store_records(parsed: DataFrame, kind: str, dump_dir: str) -> DataFrame:
-    """Store the result of `parse_records` as the dump table of its kind, and read it back.
+    """Store the result of `parse_records` as the dump table of its kind, and read all records back.
 
-    The table is partitioned by `status`, so malformed records lie apart, in `status=malformed`. They and
-    the records with a bad value keep their `csv_text`. A table that is already complete stays as it is.
+    Malformed records go to `malformed/<kind>` instead. They and the records with a bad value keep their `csv_text`.
     """
-    spark = parsed.sparkSession
-    records = parsed.withColumn("csv_text", F.expr("if(status = 'ok', NULL, csv_text)"))
-    table = Folder(spark, dump_dir) / f"dump_{kind}.parquet"
-    if not table.is_complete():
-        table.write_once(records, partition_by=["status"])
-    return spark.read.schema(records.schema).parquet(table.path).select(records.columns)
+    folder = Folder(parsed.sparkSession, dump_dir)
+    table, aside = folder / f"dump_{kind}.parquet", folder / f"malformed/{kind}"
+    return _store_apart(without_sound_texts(parsed), "status = 'malformed'", table, aside)
 
 
 def ingest(spark: SparkSession, kind: str, csv_path: str, dump_dir: str) -> DataFrame:
     """Parse the `versions`, `dependencies` or `projects` file into a folder that `Dump.from_parquet` reads."""
     return store_records(read_csv_file(spark, csv_path, LAYOUTS[kind]), kind, dump_dir)
+
+
+def ingest_delivery(spark: SparkSession, csv_paths: Mapping[str, str], dump_dir: str) -> DataFrame:
+    """`ingest` the file of each kind, and account for every line. Nothing is stored unless all headers are usable.
+
+    The result has a row per record: `file_kind`, `first_line`, `line_count`, `csv_text`, `status`, and the `platform`
+    and `package` that it is about.
+    """
+
+    def store(kind: str, records: DataFrame) -> DataFrame:
+        store_records(records, kind, dump_dir)
+        package = "source AS package" if kind == "dependencies" else "package"
+        place = (f"'{kind}' AS file_kind", "first_line", "line_count")
+        return records.selectExpr(*place, "csv_text", "status", "platform", package)
+
+    reads = [partial(read_csv_file, spark, path, LAYOUTS[kind]) for kind, path in csv_paths.items()]
+    stores = [partial(store, kind, records) for kind, records in zip(csv_paths, run_together(spark, reads))]
+    return union_all(run_together(spark, stores))
+
+
+def import_releases(spark: SparkSession, files_dir: str, output_dir: str) -> DataFrame:
+    """Store flat release files such as `NPM-releases.csv.gz` as one typed table, and read all rows back.
+
+    Rows whose date cannot be read go to `bad_dates` instead of `releases`. `read_flat_files` gives the rules.
+    """
+    records = read_flat_files(spark, files_dir, "versions")
+    rows = records.selectExpr("platform AS ecosystem", "package", "version", "date_text", "published_at", "status")
+    folder = Folder(spark, output_dir)
+    return _store_apart(rows, "status = 'bad_date'", folder / "releases", folder / "bad_dates")
+
+
+def _store_apart(rows: DataFrame, is_aside: str, table: Folder, aside: Folder) -> DataFrame:
+    """Write both tables in one pass. If the main one is complete already, both stay as they are."""
+    if not table.is_complete():
+        with table.parent.staging() as staging:
+            written = staging / "rows"
+            labelled = rows.withColumn("aside", F.expr(is_aside))
+            labelled.write.options(**UNMARKED).partitionBy("aside").parquet(written.path)
+            for part, target in ((written / "aside=true", aside), (written / "aside=false", table)):
+                if not part.exists():
+                    rows.limit(0).write.options(**UNMARKED).parquet(part.path)
+                part.publish_as(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path, aside.path)

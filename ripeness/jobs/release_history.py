@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ripeness.config import ECOSYSTEMS, Study
+from ripeness.config import Study
 from ripeness.functions.versions import is_pre, phase
 from ripeness.plans.registry import Registry
 from ripeness.sources.stage_tables import StageTables
@@ -14,12 +12,12 @@ from ripeness.sources.stage_tables import StageTables
 _FILE_ORDER = ("ecosystem", "package", "rank")
 
 
-def export_releases(
-    releases: DataFrame, curated_dir: str, ecosystems: Sequence[str] = ECOSYSTEMS, file_format: str = "csv"
-) -> None:
+def export_releases(releases: DataFrame, curated_dir: str, study: Study = Study(), file_format: str = "csv") -> None:
     """Write curated releases per ecosystem. Taken by name, its files are ordered by package and rank."""
     ordered = releases.repartitionByRange(*_FILE_ORDER).sortWithinPartitions(*_FILE_ORDER)
-    StageTables.curated(releases.sparkSession, curated_dir).write("releases", ordered, ecosystems, file_format)
+    tables = StageTables.curated(releases.sparkSession, curated_dir, study)
+    tables.record_rules()
+    tables.write("releases", ordered, study.ecosystems, file_format)
 
 
 def load_releases(spark: SparkSession, curated_dir: str, study: Study = Study()) -> DataFrame:

@@ -52,32 +52,43 @@ _HEADLINES = {
 }
 
 
+def raw_dir(study_dir: str, study: Study) -> str:
+    """Where `run_study` puts the raw tables. Other rules get another folder, here and below, so none is ever stale."""
+    return f"{study_dir}/raw/{_digest(study.extraction_rules)}"
+
+
+def curated_dir(study_dir: str, study: Study) -> str:
+    return f"{study_dir}/curated/{_digest(study.curation_rules)}"
+
+
 def reports_dir(study_dir: str, study: Study) -> str:
-    """Where `run_study` puts its reports. Other parameters get another folder, so none is ever stale."""
-    digest = hashlib.sha256(repr(study).encode()).hexdigest()[:8]
-    return f"{study_dir}/reports/{study.start:%Y%m%d}-{study.end:%Y%m%d}-{digest}"
+    return f"{study_dir}/reports/{study.start:%Y%m%d}-{study.end:%Y%m%d}-{_digest(repr(study))}"
 
 
 def run_study(dump: Dump, study_dir: str, study: Study = Study(), more_reports: Sequence[str] = ()) -> DataFrame:
     """Extract, convert and report under `study_dir`, and return each ecosystem's headline figures.
 
     The core reports are always written, and `more_reports` names others of the catalog. A folder belongs
-    to one dump and one set of curation rules. Whatever an earlier run finished there is reused: raw and
-    curated tables by ecosystem, and reports one by one.
+    to one dump. Whatever an earlier run finished there under the same rules is reused: raw and curated
+    tables by ecosystem, and reports one by one. New spam rules curate the same raw tables again.
     """
     spark = dump.spark
-    raw_dir, curated_dir = f"{study_dir}/raw", f"{study_dir}/curated"
-    extract(dump, raw_dir, study, file_format="parquet")
-    convert(spark, raw_dir, curated_dir, study)
+    raw, curated = raw_dir(study_dir, study), curated_dir(study_dir, study)
+    extract(dump, raw, study, file_format="parquet")
+    convert(spark, raw, curated, study)
 
-    registry = Registry.from_curated(spark, curated_dir, study)
+    registry = Registry.from_curated(spark, curated, study)
     folder = Folder(spark, reports_dir(study_dir, study))
     names = list(dict.fromkeys([*CORE_REPORTS, *more_reports]))
     tables = run_together(spark, [partial(_stored_report, name, registry, folder) for name in names])
-    log.info("the reports are in %s", folder.path)
+    log.info("the curated tables are in %s, and the reports in %s", curated, folder.path)
     return _headlines(dict(zip(names, tables)))
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:8]
+
+
 def _stored_report(name: str, registry: Registry, folder: Folder) -> DataFrame:
     table = folder / name
     if not table.is_complete():

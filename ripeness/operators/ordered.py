@@ -104,6 +104,11 @@ class OrderedGroups:
         oversized = aggregation(self.oversized).withColumn(_GROUP, F.struct(*self.keys))
         return OrderedGroups(self.keys, ordinary, oversized)
 
+    def with_columns(self, **columns: Column) -> OrderedGroups:
+        """Add columns computed from each row alone, as for the order of a later scan."""
+        oversized = None if self.oversized is None else self.oversized.withColumns(columns)
+        return replace(self, ordinary=self.ordinary.withColumns(columns), oversized=oversized)
+
     def scan(self, order: Sequence[str], **columns: Running) -> OrderedGroups:
         """Add running aggregates along ascending `order`. Rows that tie are scanned in any order."""
         window = Window.partitionBy(*self.keys).orderBy(*order)

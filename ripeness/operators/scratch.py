@@ -26,10 +26,15 @@ _own_folders_lock = Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder that lasts as long as this application."""
+    """A new shared folder that lasts as long as the other intermediate results."""
     return _own_folder(spark).new_child(label).path
 
 
+def application_folder(spark: SparkSession, label: str) -> Folder:
+    """A new shared folder that lasts until the application ends, whatever is released before."""
+    return _own_folder(spark).parent.new_session_child(f"ripeness-{label}")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows now, and return them without their lineage."""
     _own_folder(rows.sparkSession)

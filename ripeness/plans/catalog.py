@@ -26,6 +26,7 @@ from ripeness.plans import (
     reuse,
     segments,
     sketches,
+    updates,
 )
 from ripeness.plans.registry import Registry
 
@@ -90,6 +91,8 @@ REPORTS: dict[str, Callable[[Registry], DataFrame]] = {
         resolution.target_range_consensus,
         resolution.resolve_dependencies,
         resolution.dependency_lag,
+        updates.dependency_changes,
+        updates.release_reach,
         network.pre_exposure_depth,
         network.transitive_dependents,
         network.package_influence,

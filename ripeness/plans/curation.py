@@ -56,6 +56,13 @@ def clean_release_rows(versions: DataFrame, study: Study) -> DataFrame:
     return listed.where(release_status(study) == "release").withColumns(release_numbers())
 
 
+def clean_listings(versions: DataFrame, study: Study) -> DataFrame:
+    """One clean row per package and version text, with its latest date and the `copies` of any date that list it."""
+    listed = versions.groupBy("package", "version", "platform")
+    counted = listed.agg(F.expr("max(published_at) AS published_at"), F.expr("count(*) AS copies"))
+    return clean_release_rows(counted, study)
+
+
 def winning_listing() -> list[Column]:
     """Aggregates: a release's `version` and `published_at`. The latest date wins, then the greatest text."""
     return [
@@ -75,7 +82,11 @@ def ranked_histories(clean_rows: DataFrame, sized_like: DataFrame | None = None)
     `rank` goes by version, and `rank_date` by date and then version. Packages too large for one task are
     looked for in `sized_like`, if a superset of the rows is cheaper to count than they are.
     """
-    oversized = oversized_groups(clean_rows if sized_like is None else sized_like, PACKAGE)
+    return rank_releases(clean_rows, oversized_groups(clean_rows if sized_like is None else sized_like, PACKAGE))
+
+
+def rank_releases(clean_rows: DataFrame, oversized: DataFrame | None) -> OrderedGroups:
+    """`ranked_histories` where the packages too large for one task are known already."""
     return (
         OrderedGroups.given(clean_rows, PACKAGE, oversized)
         .aggregate_within(deduplicate)
@@ -89,9 +100,9 @@ def declared_dependencies(dependencies: DataFrame, study: Study) -> DataFrame:
     return runtime_dependencies(dependencies, study).where("requirement != ''")
 
 
-def classify(edges: DataFrame, requirements_in: DataFrame) -> DataFrame:
+def classify(edges: DataFrame, requirements_in: DataFrame, how: str = "inner") -> DataFrame:
     """Add the classes of each edge's requirement, parsing once each distinct text of a cheap superset."""
-    return lookup(edges, with_classes(requirements_in.selectExpr(*REQUIREMENT).distinct()), REQUIREMENT)
+    return lookup(edges, with_classes(requirements_in.selectExpr(*REQUIREMENT).distinct()), REQUIREMENT, how)
 
 
 def label_dependencies(dependencies: DataFrame, releases: DataFrame) -> DataFrame:

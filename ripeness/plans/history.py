@@ -2,34 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripeness.functions.times import DAY_US, MONTH_US, elapsed_us
 from ripeness.functions.versions import NUMBERS, is_pre, phase
-from ripeness.operators.ordered import running_max
+from ripeness.operators.ordered import OrderedGroups, running_max
 from ripeness.plans.keys import PACKAGE
 from ripeness.plans.registry import Registry
 
 
+def with_previous_release(histories: OrderedGroups) -> OrderedGroups:
+    """Add the numbers and text of each release's next lower version, as the struct `previous`."""
+    return histories.scan(NUMBERS, previous=running_max(F.struct(*NUMBERS, "version")).before())
+
+
+def release_type() -> Column:
+    """The highest number in which a release differs from the `previous` one."""
+    return F.expr(
+        """CASE WHEN previous IS NULL THEN 'initial'
+                WHEN major != previous.major THEN 'major'
+                WHEN minor != previous.minor THEN 'minor'
+                ELSE 'patch' END AS release_type"""
+    )
+
+
 def release_steps(registry: Registry) -> DataFrame:
     """Each release's distance from the next lower version, its type, and whether it is a backport.
 
     A backport is a release published after a higher version of its package.
     """
     by_date = registry.histories.scan(["published_at", *NUMBERS], highest_so_far=running_max("rank"))
-    scanned = by_date.scan(NUMBERS, previous=running_max(F.struct(*NUMBERS, "version")).before())
-    return scanned.rows().selectExpr(
+    scanned = with_previous_release(by_date).rows().select("*", release_type())
+    return scanned.selectExpr(
         "ecosystem",
         "package",
         "rank",
         "version",
         "previous.version AS previous_version",
         *(f"{number} - previous.{number} AS d_{number}" for number in NUMBERS),
-        """CASE WHEN previous IS NULL THEN 'initial'
-                WHEN major != previous.major THEN 'major'
-                WHEN minor != previous.minor THEN 'minor'
-                ELSE 'patch' END AS release_type""",
+        "release_type",
         "highest_so_far > rank AS is_backport",
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ripeness.config import Study
@@ -14,7 +14,8 @@ from ripeness.functions.versions import NUMBERS, is_pre, phase
 from ripeness.operators.grouping import last_per
 from ripeness.operators.joins import lookup
 from ripeness.operators.ordered import OrderedGroups
-from ripeness.operators.skew import oversized_groups, repeat_copies
+from ripeness.operators.scratch import scratch_table
+from ripeness.operators.skew import max_group_rows, oversized_groups, repeat_copies
 from ripeness.plans import curation, extraction
 from ripeness.plans.keys import PACKAGE, REQUIREMENT, SOURCE_RELEASE
 from ripeness.sources.dump import Dump
@@ -42,7 +43,7 @@ class Registry(ABC):
     @staticmethod
     def from_curated(spark: SparkSession, folder: str, study: Study = Study()) -> Registry:
         """Read the tables that `jobs.convert` wrote, which pays off from the second query on."""
-        return _StoredRegistry(StageTables.curated(spark, folder), study)
+        return _StoredRegistry(StageTables.curated(spark, folder, study), study)
 
     @property
     @abstractmethod
@@ -77,6 +78,11 @@ class Registry(ABC):
         `curated_dependencies` each stands for.
         """
 
+    @property
+    @abstractmethod
+    def counted_dependencies(self) -> DataFrame:
+        """Rows of `ecosystem` and `copies` that add up to the rows of `curated_dependencies`."""
+
     @abstractmethod
     def with_known_targets(self, rows: DataFrame) -> DataFrame:
         """The rows whose `target` is a curated package. Targets are skewed, so aggregate first if possible."""
@@ -103,6 +109,10 @@ class Registry(ABC):
     def _deduplicate(self, clean_rows: DataFrame) -> DataFrame:
         """Keep only the winning listings."""
 
+    def cleaned_once(self) -> Registry:
+        """The same registry with its versions cleaned now, for a plan that needs them in several places."""
+        return self
+
     def edges_of(self, releases: DataFrame, counted: bool = False) -> DataFrame:
         """The curated dependencies of some curated releases: those `declared_by` them on known targets."""
         return self.with_known_targets(self.declared_by(releases, counted))
@@ -168,10 +178,18 @@ class _DumpRegistry(Registry):
     def curated_releases(self) -> DataFrame:
         return _as_curated_table(self.histories.rows(), "releases")
 
+    def cleaned_once(self) -> Registry:
+        return self._cleaned
+
     @cached_property
     def curated_dependencies(self) -> DataFrame:
-        ranked = self.edges_of(self.curated_releases.selectExpr(*PACKAGE, "version", "rank"), counted=True)
-        return _as_curated_table(self.repeated(self.classify(ranked)), "dependencies")
+        registry = self.cleaned_once()
+        ranked = registry.edges_of(registry.curated_releases.selectExpr(*PACKAGE, "version", "rank"), counted=True)
+        return _as_curated_table(registry.repeated(registry.classify(ranked)), "dependencies")
+
+    @cached_property
+    def counted_dependencies(self) -> DataFrame:
+        return self.edges_of(self.releases_of_any_date, counted=True)
 
     @cached_property
     def curated_repositories(self) -> DataFrame:
@@ -214,6 +232,43 @@ class _DumpRegistry(Registry):
     def _raw_releases(self) -> DataFrame:
         return extraction.raw_releases(self._dump, self.study)
 
+    @cached_property
+    def _cleaned(self) -> Registry:
+        return _CleanedRegistry(self._dump, self.study)
+
+
+class _CleanedRegistry(_DumpRegistry):
+    """Takes the releases, their copies, the known targets and both checks for skew from one stored table."""
+
+    def __init__(self, dump: Dump, study: Study):
+        super().__init__(dump, study)
+        self._listings = scratch_table(curation.clean_listings(dump.versions, study))
+
+    def cleaned_once(self) -> Registry:
+        return self
+
+    @cached_property
+    def histories(self) -> OrderedGroups:
+        all_fit = self._extent.listings <= max_group_rows(self.spark)
+        return curation.rank_releases(self._clean_rows, None if all_fit else oversized_groups(self._listings, PACKAGE))
+
+    def declared_by(self, releases: DataFrame, counted: bool = False) -> DataFrame:
+        if counted:
+            repeated = self._listings.where("copies > 1").select(*PACKAGE, "version", "copies")
+            releases = releases.join(repeated, [*PACKAGE, "version"], "left").fillna({"copies": 1})
+        return super().declared_by(releases)
+
+    def repeated(self, counted_edges: DataFrame) -> DataFrame:
+        return repeat_copies(counted_edges, spread=self._extent.most_copies > max_group_rows(self.spark))
+
+    @cached_property
+    def _clean_rows(self) -> DataFrame:
+        return self._listings.drop("copies")
+
+    @cached_property
+    def _extent(self) -> Row:
+        return self._listings.selectExpr("count(*) AS listings", "coalesce(max(copies), 0) AS most_copies").first()
+
 
 class _StoredRegistry(Registry):
     def __init__(self, tables: StageTables, study: Study):
@@ -241,6 +296,10 @@ class _StoredRegistry(Registry):
     def declarations(self) -> DataFrame:
         return self.curated_dependencies.withColumnRenamed("rank", "release_order")
 
+    @cached_property
+    def counted_dependencies(self) -> DataFrame:
+        return self.curated_dependencies.withColumn("copies", F.lit(1))
+
     def declared_by(self, releases: DataFrame, counted: bool = False) -> DataFrame:
         edges = lookup(self.dependency_rows, releases.withColumnRenamed("package", "source"), SOURCE_RELEASE)
         return edges.withColumn("copies", F.lit(1)) if counted else edges

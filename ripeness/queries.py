@@ -35,9 +35,11 @@ from ripeness.plans import (
     segments,
     sketches,
     spam,
+    updates,
     versions,
 )
 from ripeness.plans.registry import Registry
+from ripeness.sources import schemas
 from ripeness.sources.csv_records import LAYOUTS, parse_records
 from ripeness.sources.dump import Dump, read_delivered_records, read_version_feed
 from ripeness.streaming import releases as release_streams
@@ -47,7 +49,7 @@ from ripeness.streaming.sources import replay
 
 
 def _dump(spark: SparkSession, dump_dir: str) -> Dump:
-    return Dump.from_parquet(spark, dump_dir, check_columns=False)
+    return Dump.from_parquet(spark, dump_dir)
 
 
 def _registry(spark: SparkSession, dump_dir: str) -> Registry:
@@ -55,7 +57,7 @@ def _registry(spark: SparkSession, dump_dir: str) -> Registry:
 
 
 def _feed_stream(spark: SparkSession, dump_dir: str) -> DataFrame:
-    return replay(read_version_feed(spark, dump_dir))
+    return replay(spark, f"{dump_dir}/version_feed.parquet", schemas.VERSION_FEED)
 
 
 def _ingest_delivery(spark: SparkSession, dump_dir: str, kind: str) -> DataFrame:
@@ -455,6 +457,16 @@ def dependency_lag(spark: SparkSession, dump_dir: str) -> DataFrame:
     return resolution.dependency_lag(_registry(spark, dump_dir))
 
 
+def dependency_changes(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """The dependencies that each release added, removed, widened, narrowed or moved."""
+    return updates.dependency_changes(_registry(spark, dump_dir))
+
+
+def release_reach(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """How many dependents would have accepted each release when it appeared, and how many installed it."""
+    return updates.release_reach(_registry(spark, dump_dir))
+
+
 def pre_exposure_depth(spark: SparkSession, dump_dir: str) -> DataFrame:
     """How few links lead from each package to one below 1.0.0, and to which; null if no path does."""
     return network.pre_exposure_depth(_registry(spark, dump_dir))
@@ -538,7 +550,7 @@ def stream_daily_release_mix(spark: SparkSession, dump_dir: str) -> DataFrame:
 def stream_barrier_crossings(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Stream the feed into alerts for the dump's 0.y.z packages that reach 1.0.0."""
     feed, registry = _feed_stream(spark, dump_dir), _registry(spark, dump_dir)
-    alerts = release_streams.barrier_crossings(feed, scratch_folder(spark, "alerts"), registry)
+    alerts = release_streams.BarrierCrossings(feed, scratch_folder(spark, "alerts"), registry)
     run_streams(alerts)
     return alerts.read()
 
@@ -552,7 +564,7 @@ def stream_release_bursts(spark: SparkSession, dump_dir: str) -> DataFrame:
 
 def stream_requirement_mix(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Stream the dump's dependencies through curation into counts of the updates they accept."""
-    dump = _dump(spark, dump_dir)
-    mix = RequirementMix(replay(dump.dependencies), scratch_folder(spark, "requirements"), dump)
+    dependencies = replay(spark, f"{dump_dir}/dump_dependencies.parquet", schemas.DUMP_DEPENDENCIES)
+    mix = RequirementMix(dependencies, scratch_folder(spark, "requirements"), _dump(spark, dump_dir))
     run_streams(mix)
     return mix.read()

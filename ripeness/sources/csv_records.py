@@ -11,20 +11,13 @@ import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ripeness.functions.times import parse_timestamp
-from ripeness.operators.joins import lookup
-from ripeness.operators.ordered import OrderedGroups, running_max
-from ripeness.operators.scratch import scratch_table
 from ripeness.sources import schemas
-
-# A quote that stays open for more lines than this is taken to be unclosed; its lines are then malformed.
-MAX_RECORD_LINES = 10_000
-
-_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+from ripeness.sources.csv_lines import FIELD, find_records, read_lines
 
 
 @dataclass(frozen=True)
@@ -85,13 +78,6 @@ LAYOUTS = {
 }
 
 
-class MissingColumnsError(ValueError):
-    """An input lacks columns that the library needs."""
-
-    def __init__(self, source: str, missing: Sequence[str]):
-        super().__init__(f"{source} lacks the columns: {', '.join(missing)}")
-
-
 def parse_count(text: Column) -> Column:
     """Read a whole number, which may end in `.0`; null for any other text or beyond 64 bits."""
     return F.nullif(F.regexp_extract(text, r"\A(-?\d+)(?:\.0)?\z", 1), F.lit("")).try_cast("bigint")
@@ -110,7 +96,7 @@ def parse_records(records: DataFrame, layout: RecordLayout, header: Sequence[str
     typed = {field.name: parsers[field.dataType] for field in layout.schema if field.dataType in parsers}
     unreadable = " OR ".join(f"{name}_text IS NOT NULL AND {name} IS NULL" for name in typed) or "false"
 
-    all_fields = F.expr(f"regexp_extract_all(concat(',', csv_text), r',({_FIELD})', 1)")
+    all_fields = F.expr(f"regexp_extract_all(concat(',', csv_text), r',({FIELD})', 1)")
     return (
         records.withColumn("fields", F.when(_is_well_formed(len(header)), all_fields))
         .withColumns({f"{name}_text" if name in typed else name: text for name, text in texts.items()})
@@ -124,87 +110,32 @@ def parse_records(records: DataFrame, layout: RecordLayout, header: Sequence[str
 
 
 def read_csv_file(spark: SparkSession, path: str, layout: RecordLayout) -> DataFrame:
-    """`parse_records` over a CSV file, or several with one header, whose fields are found by name."""
-    lines = spark.read.text(str(path), lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        "value AS csv_text",
-    )
-    header_line = _header_line(lines, path)
+    """`parse_records` over a CSV file, or several with one header, whose fields are found by name.
+
+    Each record comes with its `file`, `first_line` and `line_count`. Only a file's first line is a header, and every
+    other line lies in exactly one record. Records end with a carriage return and a line feed if the header does.
+    """
+    lines = read_lines(spark, path)
+    headers = lines.where("split = 0 AND line = 1").select("csv_text").distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"{path} must hold CSV files that all start with the same header")
+    header_line = headers[0].csv_text
     header = next(csv.reader([header_line]))
-    missing = [name for name, column in layout.fields.items() if column and name not in header]
-    if missing:
-        raise MissingColumnsError(str(path), missing)
+    schemas.require_columns(header, (name for name, column in layout.fields.items() if column), str(path))
+    records = find_records(lines.where("line > 1"), len(header), ends_with_return=header_line.endswith("\r"))
+    return parse_records(records, layout, header)
 
-    all_on_one_line = lines.where(_has_odd_quotes()).isEmpty()
-    records = lines if all_on_one_line else _join_quoted_lines(_numbered(lines), len(header))
-    records = records.select(_without_carriage_return().alias("csv_text"))
-    return parse_records(records.where(F.col("csv_text") != header_line), layout, header)
+
+def without_sound_texts(parsed: DataFrame) -> DataFrame:
+    """Keep `csv_text` only where the typed columns do not say it all."""
+    return parsed.withColumn("csv_text", F.expr("if(status = 'ok', NULL, csv_text)"))
 
 
 def _is_well_formed(field_count: int) -> Column:
-    return F.col("csv_text").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}+\z")
+    return F.col("csv_text").rlike(rf"\A{FIELD}(?:,{FIELD}){{{field_count - 1}}}+\z")
 
 
 def _field_text(index: int) -> Column:
     field = f"fields[{index}]"
     unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
     return F.expr(f"""nullif(if(startswith({field}, '"'), {unquoted}, {field}), '')""")
-
-
-def _has_odd_quotes() -> Column:
-    return F.expr("""(octet_length(csv_text) - octet_length(replace(csv_text, '"'))) % 2 = 1""")
-
-
-def _without_carriage_return() -> Column:
-    return F.expr(r"if(endswith(csv_text, '\r'), left(csv_text, length(csv_text) - 1), csv_text)")
-
-
-def _header_line(lines: DataFrame, path: str) -> str:
-    first_lines = (
-        lines.where("split = 0")
-        .withColumn("index", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("csv_text", "index").alias("csv_text"))
-    )
-    headers = first_lines.select(_without_carriage_return()).distinct().take(2)
-    if len(headers) != 1:
-        raise ValueError(f"{path} must hold CSV files that all start with the same header")
-    return headers[0][0]
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Number the lines of each file in `line`, from the sizes of its splits and without sorting the text."""
-    stored = scratch_table(lines.withColumn("index", F.monotonically_increasing_id()))
-    splits = stored.groupBy("file", "split").agg(F.count("*").alias("lines"), F.max("index").alias("last"))
-    offset = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("last")
-    offsets = scratch_table(splits.select("file", "split", offset.alias("offset")))
-    return lookup(stored, offsets, ["file", "split"]).selectExpr("file", "index + offset AS line", "csv_text")
-
-
-def _join_quoted_lines(lines: DataFrame, field_count: int) -> DataFrame:
-    """Turn lines into records.
-
-    A record that spans lines starts and ends with a line that has an odd number of quotes, and has none
-    such in between. A span is joined only if that gives a well-formed record, so an unclosed quote
-    spoils its own line and never the rest of the file.
-    """
-    odd_lines = OrderedGroups.of(lines.where(_has_odd_quotes()).select("file", "line"), ["file"])
-    spans = odd_lines.scan(["line"], first=running_max("line").before()).rows()
-    members = spans.where(f"line - first < {MAX_RECORD_LINES}").selectExpr(
-        "file", "first", "explode(sequence(first, line)) AS line"
-    )
-    joined = (
-        lookup(lines, members, ["file", "line"])
-        .groupBy("file", "first")
-        .agg(
-            F.max("line").alias("last"),
-            F.expr(r"listagg(csv_text, '\n') WITHIN GROUP (ORDER BY line)").alias("csv_text"),
-        )
-        .withColumn("csv_text", _without_carriage_return())
-    )
-    well_formed = scratch_table(joined.where(_is_well_formed(field_count)))
-    whole = well_formed.join(well_formed.selectExpr("file", "last AS first"), ["file", "first"], "left_anti")
-    covered = whole.selectExpr("file", "explode(sequence(first, last)) AS line")
-    single = lookup(lines, covered, ["file", "line"], "left_anti")
-    return single.select("csv_text").union(whole.select("csv_text"))

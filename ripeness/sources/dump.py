@@ -4,60 +4,41 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ripeness.functions.times import parse_timestamp
 from ripeness.operators.scratch import scratch_table
 from ripeness.sources import schemas
-from ripeness.sources.csv_records import LAYOUTS, MissingColumnsError, parse_count, read_csv_file
+from ripeness.sources.csv_records import LAYOUTS, read_csv_file, without_sound_texts
+from ripeness.sources.flat_files import read_flat_files
+from ripeness.sources.schemas import require_columns
 
 log = logging.getLogger(__name__)
 
-# How flat per-ecosystem files name the three tables, and their headers that differ from the column names.
-_FLAT_FILE_TABLES = {"versions": "releases", "dependencies": "dependencies", "projects": "repositories"}
-_FLAT_FILE_HEADERS = {
-    "versions": {"date": "published_at"},
-    "dependencies": {"constraint": "requirement"},
-    "projects": {"date": "created_at", "size": "size_kb"},
-}
+_IS_UNREADABLE = "status IN ('malformed', 'bad_value', 'bad_date')"
 
 
 class Dump:
-    """The three tables of a dump, each opened when it is first needed."""
+    """The three tables of a dump, each opened, and checked for its columns, when it is first needed."""
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         self.spark = spark
-        self._open_table = open_table
+        self._open_table = cache(open_table)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, check_columns: bool = True) -> Dump:
-        """Read `dump_versions.parquet`, `dump_dependencies.parquet` and `dump_projects.parquet` in a folder.
-
-        Checking the columns costs a look at a footer. Without it, a missing column reads as null.
-        """
-
-        def open_table(kind: str) -> DataFrame:
-            path, schema = f"{folder}/dump_{kind}.parquet", LAYOUTS[kind].schema
-            if check_columns:
-                _require_columns(spark.read.parquet(path), kind, path)
-            return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
-
-        return cls(spark, open_table)
+    def from_parquet(cls, spark: SparkSession, folder: str) -> Dump:
+        """Read `dump_versions.parquet`, `dump_dependencies.parquet` and `dump_projects.parquet` in a folder."""
+        return cls(spark, lambda kind: read_parquet(spark, f"{folder}/dump_{kind}.parquet", LAYOUTS[kind].schema))
 
     @classmethod
     def from_csv(cls, spark: SparkSession, versions: str, dependencies: str, projects: str) -> Dump:
-        """Parse three CSV files once, by header name. Malformed records are counted and left out."""
+        """Parse three CSV files once, by header name. Malformed records are found in `unreadable` only."""
         paths = {"versions": versions, "dependencies": dependencies, "projects": projects}
 
         def open_table(kind: str) -> DataFrame:
-            parsed = scratch_table(read_csv_file(spark, paths[kind], LAYOUTS[kind]).drop("csv_text"))
-            if malformed := parsed.where("status = 'malformed'").count():
-                log.warning("%s has %d malformed records", paths[kind], malformed)
-            return parsed.where("status != 'malformed'").select(LAYOUTS[kind].schema.names)
+            return _parsed_once(without_sound_texts(read_csv_file(spark, paths[kind], LAYOUTS[kind])), paths[kind])
 
         return cls(spark, open_table)
 
@@ -65,62 +46,64 @@ class Dump:
     def from_ecosystem_files(cls, spark: SparkSession, folder: str, host: str = "GitHub") -> Dump:
         """Read tables that were already extracted, or curated, into flat files such as `NPM-releases.csv.gz`.
 
-        The ecosystem comes from each file's name. All dependencies are taken to be runtime ones, and all
-        repositories to lie on `host`. Curating rows a second time changes nothing.
+        `read_flat_files` gives the rules. Curating rows a second time changes nothing.
         """
-
-        def open_table(kind: str) -> DataFrame:
-            pattern = f"{folder}/*-{_FLAT_FILE_TABLES[kind]}.csv*"
-            texts = spark.read.csv(pattern, header=True, escape='"', multiLine=True, enforceSchema=False)
-            platform = F.substring_index("_metadata.file_name", "-", 1)
-            implied = {"kind": F.lit("runtime"), "host": F.lit(host), "dependent_packages": F.lit("")}
-            rows = texts.withColumns({"platform": platform, "target_platform": platform, **implied})
-            rows = rows.withColumnsRenamed(_FLAT_FILE_HEADERS[kind])
-            _require_columns(rows, kind, pattern)
-            return scratch_table(rows.select([_typed(field) for field in LAYOUTS[kind].schema]))
-
-        return cls(spark, open_table)
+        return cls(spark, lambda kind: _parsed_once(read_flat_files(spark, folder, kind, host), f"{folder} ({kind})"))
 
     @classmethod
     def from_frames(cls, versions: DataFrame, dependencies: DataFrame, projects: DataFrame) -> Dump:
         """Use tables from any other source, with the columns of `sources.schemas`."""
         frames = {"versions": versions, "dependencies": dependencies, "projects": projects}
         for kind, frame in frames.items():
-            _require_columns(frame, kind, f"the {kind} table")
+            require_columns(frame.columns, LAYOUTS[kind].schema.names, f"the {kind} table")
         return cls(versions.sparkSession, lambda kind: frames[kind].select(LAYOUTS[kind].schema.names))
 
-    @cached_property
+    @property
     def versions(self) -> DataFrame:
-        return self._open_table("versions")
+        return self._table("versions")
 
-    @cached_property
+    @property
     def dependencies(self) -> DataFrame:
-        return self._open_table("dependencies")
+        return self._table("dependencies")
 
-    @cached_property
+    @property
     def projects(self) -> DataFrame:
-        return self._open_table("projects")
+        return self._table("projects")
+
+    def unreadable(self, kind: str) -> DataFrame | None:
+        """The records that are malformed or hold an unreadable value, with their text; None if the dump is no text."""
+        records = self._open_table(kind)
+        return records.where(_IS_UNREADABLE) if "status" in records.columns else None
+
+    def _table(self, kind: str) -> DataFrame:
+        records = self._open_table(kind)
+        if "status" not in records.columns:
+            return records
+        return records.where("status != 'malformed'").select(LAYOUTS[kind].schema.names)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The declared columns of a table. Spark would read a missing one as null, so a footer is checked first."""
+    stored = spark.read.parquet(path)
+    require_columns(stored.columns, schema.names, path)
+    if any(stored.schema[field.name].dataType != field.dataType for field in schema):
+        stored = spark.read.schema(schema).parquet(path)
+    return stored.selectExpr(*schema.names)
 
 
 def read_delivered_records(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """The unparsed records of one of the dump's files, out of `dump_records.parquet` in a folder."""
-    records = spark.read.schema(schemas.DUMP_RECORDS).parquet(f"{folder}/dump_records.parquet")
+    records = read_parquet(spark, f"{folder}/dump_records.parquet", schemas.DUMP_RECORDS)
     return records.where(records["file_kind"] == kind).select("record_id", "csv_text")
 
 
 def read_version_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The releases announced after the dump was cut, out of `version_feed.parquet` in a folder."""
-    return spark.read.schema(schemas.VERSION_FEED).parquet(f"{folder}/version_feed.parquet")
-
-
-def _typed(field: StructField) -> Column:
-    text = F.col(field.name)
-    if field.dataType == schemas.MOMENT:
-        return parse_timestamp(F.replace(text, F.lit("+00:00"))).alias(field.name)
-    return parse_count(text).alias(field.name) if field.dataType == schemas.COUNT else text
+    return read_parquet(spark, f"{folder}/version_feed.parquet", schemas.VERSION_FEED)
 
 
-def _require_columns(table: DataFrame, kind: str, source: str) -> None:
-    missing = [name for name in LAYOUTS[kind].schema.names if name not in table.columns]
-    if missing:
-        raise MissingColumnsError(source, missing)
+def _parsed_once(records: DataFrame, source: str) -> DataFrame:
+    stored = scratch_table(records)
+    if count := stored.where(_IS_UNREADABLE).count():
+        log.warning("%s has %d records that cannot be read in full", source, count)
+    return stored

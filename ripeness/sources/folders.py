@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 from os import PathLike
 
@@ -47,11 +47,6 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def complete_names(self) -> list[str]:
-        """The names of the complete folders directly inside."""
-        markers = self._files.globStatus((self / f"*/{_COMPLETE_MARKER}")._path) or []
-        return [marker.getPath().getParent().getName() for marker in markers]
-
     def holds(self, pattern: str) -> bool:
         """Whether an entry directly inside matches a glob pattern."""
         return len(self._files.listStatus(self._path, self._hadoop_class("GlobFilter")(pattern))) > 0
@@ -113,6 +108,23 @@ class Folder:
             rows.write.options(**UNMARKED).partitionBy(*partition_by).parquet(written.path)
             written.publish_as(self)
 
+    def write_text_once(self, name: str, text: str) -> None:
+        """Publish this folder with one small file in it. If it is complete already, it stays."""
+        with self.parent.staging() as staging:
+            written = staging / "text"
+            written.write_bytes(name, text.encode())
+            written.publish_as(self)
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file that must not exist yet."""
+        overwrite = False
+        with closing(self._files.create((self / name)._path, overwrite)) as stream:
+            stream.write(bytearray(content))
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open((self / name)._path)) as stream:
+            return stream.readAllBytes().decode()
+
     def _move_to(self, target: Folder) -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,66 +14,123 @@ from pyspark.sql.types import StructType
 from ripeness.operators.grouping import last_per, union_all
 from ripeness.sources.folders import Folder
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_MANIFEST = "parts.json"
+# A part is rewritten once the parts after it have this share of its rows.
+_MERGE_SHARE = 0.5
+
+
+class _Part(NamedTuple):
+    folder: str
+    rows: int
 
 
 class KeyedTable:
-    """A snapshot and the numbered upserts since, each in a folder of its own. Keys must not be null.
+    """Parts of falling size, of which the later ones override the earlier. Keys must not be null.
+
+    An upsert writes its own rows as a new part. From `max_parts` on it also absorbs the small parts before it, but a
+    large part only when the changes have reached half its size. So the rows written stay within a logarithmic factor
+    of the rows upserted, however large the table is.
 
-    An upsert writes only its own rows, so its cost does not grow with the table; every `compact_every`
-    upserts a new snapshot absorbs them. A folder counts once it is complete, so a stop leaves the table
-    readable, and repeating an upsert under its number changes nothing. There must be one writer at a time.
-    Superseded folders are kept, which lets `read` return earlier states.
+    Each commit publishes a manifest of the live parts, so a stop leaves the table readable and nothing is ever listed.
+    There must be one writer at a time. Without `keep_history`, a superseded part that this object wrote is removed one
+    merge later; `as_of` then reaches back only that far.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        max_parts: int = 8,
+        keep_history: bool = False,
     ):
         self._folder = Folder(spark, path)
         self._schema = schema
         self._keys = list(keys)
-        self._compact_every = compact_every
+        self._max_parts = max_parts
+        self._keep_history = keep_history
+        self._known_commits = 0
+        self._own_parts: dict[str, Folder] = {}
+        self._superseded: list[Folder] = []
 
     def last_commit(self) -> int | None:
-        """The number of the latest upsert, or None before the first."""
-        return max((number for number, _ in self._commits()), default=None)
+        """The number of the latest upsert, or None before the first. It is found by doubling and bisection."""
+
+        def is_missing(commit: int) -> bool:
+            return not self._commit_folder(commit).is_complete()
+
+        step = 1
+        while not is_missing(self._known_commits + step - 1):
+            self._known_commits, step = self._known_commits + step, 2 * step
+        unknown = range(self._known_commits, self._known_commits + step - 1)
+        self._known_commits += bisect_left(unknown, True, key=is_missing)
+        return self._known_commits - 1 if self._known_commits else None
 
     def upsert(self, rows: DataFrame, commit: int) -> None:
-        """Insert or replace rows with distinct keys. Commit numbers must rise, as a stream's batch ids do."""
-        earlier = self._live_commits(commit - 1)
-        self._write(commit, _CHANGES if earlier else _SNAPSHOT, rows)
-        if len(earlier) >= self._compact_every:
-            self._write(commit, _SNAPSHOT, self.read(commit))
+        """Insert or replace rows with distinct keys. Commits are numbered from zero, as a stream's batches are.
+
+        Repeating a commit changes nothing, though its rows are computed again, as a stream's state requires.
+        """
+        if self._commit_folder(commit).is_complete():
+            rows.write.format("noop").mode("overwrite").save()
+            return
+        parts = self._parts(commit - 1)
+        kept = self._parts_to_keep(parts)
+        new_part = self._write(rows, commit)
+        merged = [*parts[kept:], new_part] if kept < len(parts) else []
+        if merged:
+            new_part = self._write(self._overlay(merged).hint("rebalance"), commit)
+        self._commit_folder(commit).write_text_once(_MANIFEST, json.dumps([*parts[:kept], new_part]))
+        if merged and not self._keep_history:
+            self._retire(merged)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is, or as it was after the commit `as_of`."""
-        live = self._live_commits(as_of)
-        if not live:
+        parts = self._parts(self.last_commit() if as_of is None else as_of)
+        if not parts:
             no_values = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self._folder.spark.range(0).select(no_values)
-        snapshot = self._load(*live[0])
-        if len(live) == 1:
-            return snapshot
-        changes = union_all(self._load(number, kind).withColumn("_commit", F.lit(number)) for number, kind in live[1:])
+        return self._overlay(parts)
+
+    def _parts(self, commit: int | None) -> list[_Part]:
+        if commit is None or commit < 0:
+            return []
+        if not self._commit_folder(commit).is_complete():
+            raise FileNotFoundError(f"{self._folder.path} has no commit {commit}")
+        return [_Part(*part) for part in json.loads(self._commit_folder(commit).read_text(_MANIFEST))]
+
+    def _parts_to_keep(self, parts: list[_Part]) -> int:
+        """How many of the oldest parts the next upsert leaves alone."""
+        if len(parts) >= self._max_parts:
+            for place, part in enumerate(parts[:-1]):
+                if sum(later.rows for later in parts[place + 1 :]) >= _MERGE_SHARE * part.rows:
+                    return place
+        return len(parts)
+
+    def _overlay(self, parts: list[_Part]) -> DataFrame:
+        """The last row of each key. The first and largest part is only filtered, not regrouped."""
+        base, *later = (self._load(part.folder) for part in parts)
+        if not later:
+            return base
+        changes = union_all(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(later))
         values = [name for name in self._schema.names if name not in self._keys]
-        newest = last_per(changes, self._keys, ["_commit", *values]).select(self._schema.names)
-        return newest.unionByName(snapshot.join(changes, self._keys, "left_anti"))
-
-    def _commits(self) -> list[tuple[int, str]]:
-        found = [name.partition("-") for name in self._folder.complete_names()]
-        return sorted((int(number), kind) for number, _, kind in found if kind in (_SNAPSHOT, _CHANGES))
+        newest = last_per(changes, self._keys, ["_layer", *values]).select(self._schema.names)
+        return newest.unionByName(base.join(changes, self._keys, "left_anti"))
 
-    def _live_commits(self, as_of: int | None) -> list[tuple[int, str]]:
-        """The latest snapshot up to `as_of`, followed by the changes that it does not hold."""
-        commits = [(number, kind) for number, kind in self._commits() if as_of is None or number <= as_of]
-        snapshots = [index for index, (_, kind) in enumerate(commits) if kind == _SNAPSHOT]
-        return commits[snapshots[-1] :] if snapshots else []
+    def _retire(self, merged: list[_Part]) -> None:
+        for folder in self._superseded:
+            folder.discard()
+        self._superseded = [self._own_parts.pop(part.folder) for part in merged if part.folder in self._own_parts]
 
-    def _write(self, number: int, kind: str, rows: DataFrame) -> None:
-        self._commit_folder(number, kind).write_once(rows.select(self._schema.names))
+    def _write(self, rows: DataFrame, commit: int) -> _Part:
+        folder = self._folder.new_child(f"{commit:010d}-part")
+        self._own_parts[folder.name] = folder
+        rows.select(self._schema.names).write.mode("append").parquet(folder.path)
+        return _Part(folder.name, self._load(folder.name).count())
 
-    def _load(self, number: int, kind: str) -> DataFrame:
-        return self._folder.spark.read.schema(self._schema).parquet(self._commit_folder(number, kind).path)
+    def _load(self, name: str) -> DataFrame:
+        return self._folder.spark.read.schema(self._schema).parquet((self._folder / name).path)
 
-    def _commit_folder(self, number: int, kind: str) -> Folder:
-        return self._folder / f"{number:010d}-{kind}"
+    def _commit_folder(self, commit: int) -> Folder:
+        return self._folder / f"{commit:010d}-changes"

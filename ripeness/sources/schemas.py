@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
+
 from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructField, StructType, TimestampType
 
 from ripeness.functions.ranges import FLAGS
@@ -9,6 +11,15 @@ from ripeness.functions.ranges import FLAGS
 TEXT, COUNT, MOMENT, FLAG = StringType(), LongType(), TimestampType(), BooleanType()
 
 
+class MissingColumnsError(ValueError):
+    """An input lacks columns that the library needs."""
+
+
+def require_columns(present: Collection[str], needed: Iterable[str], source: str) -> None:
+    if missing := [name for name in needed if name not in present]:
+        raise MissingColumnsError(f"{source} lacks the columns: {', '.join(missing)}")
+
+
 def _schema(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 

@@ -7,12 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DecimalType, StructField, StructType
 
+from ripeness.config import Study
 from ripeness.operators.grouping import union_all
+from ripeness.operators.scratch import checkpoint
 from ripeness.sources import schemas
 from ripeness.sources.folders import UNMARKED, Folder
 
 FILE_FORMATS = ("csv", "parquet")
 
+_RULES_FILE = "rules.txt"
+
 # With these, any text comes back as it was written: nothing is trimmed, and only an empty field is null.
 _CSV_OPTIONS = {
     "header": "true",
@@ -30,22 +34,37 @@ _CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "e
 _CSV_COUNT = DecimalType(20, 1)
 
 
+class OtherRulesError(ValueError):
+    """A folder's tables were made under other rules than those asked for."""
+
+
 class StageTables:
-    """Tables at `<path>/<table>/ecosystem=<name>/`, as gzip CSV with a header or as Parquet."""
+    """Tables at `<path>/<table>/ecosystem=<name>/`, as gzip CSV with a header or as Parquet.
 
-    def __init__(self, spark: SparkSession, path: str, table_schemas: Mapping[str, StructType]):
+    A folder records the rules that its tables were made under, and is refused to a study with other rules.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, table_schemas: Mapping[str, StructType], rules: str):
         self.spark = spark
         self.path = str(path)
         self._root = Folder(spark, path)
         self._schemas = table_schemas
+        self._rules = rules
+        self._record = self._root / "_rules"
+        if self._record.is_complete() and (recorded := self._record.read_text(_RULES_FILE)) != rules:
+            raise OtherRulesError(f"{self.path} was made under {recorded}, not {rules}; use a new folder")
 
     @classmethod
-    def raw(cls, spark: SparkSession, path: str) -> StageTables:
-        return cls(spark, path, schemas.RAW_TABLES)
+    def raw(cls, spark: SparkSession, path: str, study: Study = Study()) -> StageTables:
+        return cls(spark, path, schemas.RAW_TABLES, study.extraction_rules)
 
     @classmethod
-    def curated(cls, spark: SparkSession, path: str) -> StageTables:
-        return cls(spark, path, schemas.CURATED_TABLES)
+    def curated(cls, spark: SparkSession, path: str, study: Study = Study()) -> StageTables:
+        return cls(spark, path, schemas.CURATED_TABLES, study.curation_rules)
+
+    def record_rules(self) -> None:
+        """Tie the folder to these rules, before the first table is written."""
+        self._record.write_text_once(_RULES_FILE, self._rules)
 
     def unfinished(self, ecosystems: Sequence[str]) -> tuple[str, ...]:
         """The ecosystems for which at least one table is missing or incomplete."""
@@ -57,17 +76,26 @@ class StageTables:
 
     def write(self, table: str, rows: DataFrame, ecosystems: Sequence[str], file_format: str = "csv") -> None:
         """Write the ecosystems' parts of a table in one pass. Parts that are already complete stay."""
-        if file_format not in FILE_FORMATS:
-            raise ValueError(f"the file format must be one of {FILE_FORMATS}, not {file_format!r}")
-        columns = self._schemas[table].names
+        rows = rows.select("ecosystem", *self._schemas[table].names)
+        with self._root.staging() as staging:
+            _writer(rows, file_format).partitionBy("ecosystem").save((staging / table).path)
+            self._publish(table, staging / table, rows, ecosystems, file_format)
+
+    def write_kept(
+        self, table: str, labelled: DataFrame, ecosystems: Sequence[str], file_format: str, count_by: str
+    ) -> DataFrame:
+        """`write` the rows whose `outcome` is `kept`, and `count` all rows by ecosystem, outcome and one more column.
+
+        The other rows are written beside them just long enough to be counted, so nothing is computed twice.
+        """
+        rows = labelled.select("ecosystem", *self._schemas[table].names, "outcome")
         with self._root.staging() as staging:
             written = staging / table
-            _writer(rows.select("ecosystem", *columns), file_format).partitionBy("ecosystem").save(written.path)
-            for ecosystem in ecosystems:
-                part = written / f"ecosystem={ecosystem}"
-                if not part.exists():
-                    _writer(rows.select(columns).limit(0), file_format).save(part.path)
-                part.publish_as(self._folder(table, ecosystem))
+            _writer(rows, file_format).partitionBy("outcome", "ecosystem").save(written.path)
+            reader = self.spark.read.schema(rows.schema).format(file_format).options(**_CSV_READ_OPTIONS)
+            counts = checkpoint(reader.load(written.path).groupBy(count_by, "ecosystem", "outcome").count())
+            self._publish(table, written / "outcome=kept", rows, ecosystems, file_format)
+        return counts
 
     def read(self, table: str, ecosystems: Sequence[str]) -> DataFrame:
         """Read the ecosystems' parts of a table as one frame, in whichever format each was written."""
@@ -79,6 +107,15 @@ class StageTables:
             paths.setdefault("parquet" if folder.holds("*.parquet") else "csv", []).append(folder.path)
         return union_all(self._load(table, file_format, found) for file_format, found in paths.items())
 
+    def _publish(
+        self, table: str, written: Folder, rows: DataFrame, ecosystems: Sequence[str], file_format: str
+    ) -> None:
+        for ecosystem in ecosystems:
+            part = written / f"ecosystem={ecosystem}"
+            if not part.exists():
+                _writer(rows.select(self._schemas[table].names).limit(0), file_format).save(part.path)
+            part.publish_as(self._folder(table, ecosystem))
+
     def _folder(self, table: str, ecosystem: str) -> Folder:
         return self._root / f"{table}/ecosystem={ecosystem}"
 
@@ -94,4 +131,6 @@ class StageTables:
 
 
 def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"the file format must be one of {FILE_FORMATS}, not {file_format!r}")
     return rows.write.format(file_format).options(**UNMARKED, **(_CSV_WRITE_OPTIONS if file_format == "csv" else {}))

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructField, StructType
 from ripeness.config import Study
 from ripeness.functions.versions import phase
 from ripeness.operators.joins import lookup
-from ripeness.operators.scratch import scratch_table
 from ripeness.operators.skew import repeat_copies
 from ripeness.plans import curation, extraction
 from ripeness.plans.keys import SOURCE_RELEASE, TARGET
@@ -19,6 +18,7 @@ from ripeness.sources.folders import Folder
 from ripeness.sources.keyed_table import KeyedTable
 from ripeness.sources.schemas import COUNT, CURATED_TABLES, TEXT
 from ripeness.streaming.live_table import StreamJob
+from ripeness.streaming.static_side import StaticSide
 
 _MIX_KEYS = ["ecosystem", "target_phase", "accepts"]
 _MIX_SCHEMA = StructType([*(StructField(key, TEXT) for key in _MIX_KEYS), StructField("edges", COUNT)])
@@ -42,11 +42,11 @@ class RequirementMix(StreamJob):
         sources = releases.selectExpr("ecosystem", "package AS source", "version", "rank")
         listed = extraction.raw_releases(dump, study)
         self._spread_copies = extraction.has_flooded_release(listed)
-        self._sources = scratch_table(extraction.with_copies(sources, listed))
-        self._targets = scratch_table(self._sources.selectExpr("source AS target", "ecosystem").distinct())
+        self._releases = StaticSide(extraction.with_copies(sources, listed), SOURCE_RELEASE)
+        self._packages = StaticSide(self._releases.rows.selectExpr("source AS target", "ecosystem").distinct(), TARGET)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        part = self._edges / f"batch-{batch_id:010d}"
+        part = self._part(batch_id)
         if not part.is_complete():
             part.write_once(self._curate(batch))
         arrived = self._read_edges([part.path]).select(
@@ -60,7 +60,8 @@ class RequirementMix(StreamJob):
 
     def edges(self) -> DataFrame:
         """All curated dependencies so far."""
-        return self._read_edges([(self._edges / name).path for name in self._edges.complete_names()])
+        last = self._mix.last_commit()
+        return self._read_edges([] if last is None else [self._part(batch_id).path for batch_id in range(last + 1)])
 
     def read(self) -> DataFrame:
         """The edges so far, counted by ecosystem, target phase and the largest kind of update they accept."""
@@ -68,9 +69,13 @@ class RequirementMix(StreamJob):
 
     def _curate(self, batch: DataFrame) -> DataFrame:
         declared = curation.declared_dependencies(batch, self._study)
-        known = lookup(lookup(declared, self._sources, SOURCE_RELEASE), self._targets, TARGET, "left_semi")
+        from_releases = lookup(declared, self._releases.matching(declared), SOURCE_RELEASE)
+        known = lookup(from_releases, self._packages.matching(declared), TARGET, "left_semi")
         classified = curation.classify(known, requirements_in=declared)
         return repeat_copies(classified, self._spread_copies).select(_EDGE_SCHEMA.names)
 
+    def _part(self, batch_id: int) -> Folder:
+        return self._edges / f"batch-{batch_id:010d}"
+
     def _read_edges(self, paths: list[str]) -> DataFrame:
         return self._edges.spark.read.schema(_EDGE_SCHEMA).parquet(*paths)

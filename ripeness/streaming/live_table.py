@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ripeness.sources.keyed_table import KeyedTable
 
@@ -47,9 +48,9 @@ class StreamJob(ABC):
 class LiveTable(StreamJob):
     """The current rows of a streaming aggregation. Each batch upserts only the keys that it changed."""
 
-    def __init__(self, updates: DataFrame, keys: Sequence[str], folder: str):
+    def __init__(self, updates: DataFrame, keys: Sequence[str], folder: str, schema: StructType | None = None):
         super().__init__(updates, folder)
-        self._table = KeyedTable(updates.sparkSession, f"{folder}/table", updates.schema, keys)
+        self._table = KeyedTable(updates.sparkSession, f"{folder}/table", schema or updates.schema, keys)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._table.upsert(batch, batch_id)

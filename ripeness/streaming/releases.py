@@ -15,13 +15,14 @@ from ripeness.config import Study
 from ripeness.functions.numeric import ratio
 from ripeness.functions.times import elapsed_months, elapsed_us, time_slot, to_micros, utc_date
 from ripeness.functions.versions import NUMBERS, is_pre
-from ripeness.operators.scratch import scratch_table
+from ripeness.operators.scratch import checkpoint
 from ripeness.plans import curation
 from ripeness.plans.candidates import candidate_profile
 from ripeness.plans.extraction import in_ecosystems
 from ripeness.plans.keys import PACKAGE
 from ripeness.plans.registry import Registry
 from ripeness.streaming.live_table import LiveTable
+from ripeness.streaming.static_side import StaticSide
 
 ON_TIME_LIMIT = timedelta(days=7)
 SESSION_GAP = timedelta(hours=1)
@@ -31,15 +32,13 @@ def _is_on_time() -> Column:
     return elapsed_us("published_at", "received_at") <= to_micros(ON_TIME_LIMIT)
 
 
-def first_deliveries(events: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Drop redeliveries, also across batches.
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Drop redeliveries, however many batches later they come.
 
-    By default every event id is remembered. If the feed is never further out of `received_at` order than a
-    `horizon` such as `30 days`, passing it lets Spark forget older ids, which bounds the state.
+    Every event id is remembered, since a watermark would drop late first deliveries too. `session.SETTINGS` keeps
+    that state in RocksDB, on disk.
     """
-    if horizon is None:
-        return events.dropDuplicates(["event_id"])
-    return events.withWatermark("received_at", horizon).dropDuplicates(["event_id", "received_at"])
+    return events.dropDuplicates(["event_id"])
 
 
 def clean_releases(feed: DataFrame, folder: str, study: Study = Study()) -> LiveTable:
@@ -50,18 +49,18 @@ def clean_releases(feed: DataFrame, folder: str, study: Study = Study()) -> Live
     return LiveTable(releases.agg(*curation.winning_listing(), *arrivals), keys, folder)
 
 
-def rejected_events(feed: DataFrame, folder: str, study: Study = Study(), horizon: str | None = None) -> LiveTable:
+def rejected_events(feed: DataFrame, folder: str, study: Study = Study()) -> LiveTable:
     """The events that `clean_releases` leaves out, each once and with the `reason`."""
     reason = F.when(F.col("platform").isin(*study.ecosystems), curation.release_status(study))
     labelled = feed.withColumn("ecosystem", F.col("platform")).withColumn("reason", reason.otherwise("other_platform"))
     rejected = labelled.where("reason != 'release'").drop("ecosystem")
-    return LiveTable(first_deliveries(rejected, horizon), ["event_id"], folder)
+    return LiveTable(first_deliveries(rejected), ["event_id"], folder)
 
 
-def daily_release_mix(feed: DataFrame, folder: str, study: Study = Study(), horizon: str | None = None) -> LiveTable:
+def daily_release_mix(feed: DataFrame, folder: str, study: Study = Study()) -> LiveTable:
     """Per day of publication, the announcements on time and late, and the former's share below 1.0.0."""
     dated = curation.clean_release_rows(feed, study).where(F.col("published_at") >= study.earliest_valid)
-    events = first_deliveries(dated, horizon)
+    events = first_deliveries(dated)
     counts = events.groupBy("ecosystem", utc_date("published_at").alias("release_day")).agg(
         F.count_if(_is_on_time()).alias("on_time"),
         F.count_if(~_is_on_time()).alias("late"),
@@ -71,25 +70,34 @@ def daily_release_mix(feed: DataFrame, folder: str, study: Study = Study(), hori
     return LiveTable(with_share, ["ecosystem", "release_day"], folder)
 
 
-def barrier_crossings(feed: DataFrame, folder: str, registry: Registry) -> LiveTable:
+class BarrierCrossings(LiveTable):
     """One alert per 0.y.z package of the registry that announces a stable release; late events correct it."""
-    profiles = candidate_profile(registry).where("post_releases = 0")
-    watched = scratch_table(profiles.select(*PACKAGE, "created_at", "dependents"))
-    earliest = (
-        curation.clean_release_rows(feed, registry.study)
-        .where(registry.has_valid_date() & ~is_pre())
-        .groupBy(PACKAGE)
-        .agg(F.min(F.struct("published_at", *NUMBERS, "version")).alias("crossing"))
-    )
-    alerts = earliest.join(watched, PACKAGE).select(
-        "ecosystem",
-        "package",
-        "crossing.version",
-        F.expr("crossing.published_at AS crossed_at"),
-        elapsed_months("created_at", "crossing.published_at").alias("months_in_pre"),
-        F.expr("coalesce(dependents, 0) AS dependents"),
-    )
-    return LiveTable(alerts, PACKAGE, folder)
+
+    def __init__(self, feed: DataFrame, folder: str, registry: Registry):
+        profiles = candidate_profile(registry).where("post_releases = 0").select(*PACKAGE, "created_at", "dependents")
+        self._watched = StaticSide(profiles, PACKAGE)
+        earliest = (
+            curation.clean_release_rows(feed, registry.study)
+            .where(registry.has_valid_date() & ~is_pre())
+            .groupBy(PACKAGE)
+            .agg(F.min(F.struct("published_at", *NUMBERS, "version")).alias("crossing"))
+        )
+        super().__init__(earliest, PACKAGE, folder, self._alerts(earliest, profiles).schema)
+
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        crossings = checkpoint(batch)
+        super().store_batch(self._alerts(crossings, self._watched.matching(crossings)), batch_id)
+
+    @staticmethod
+    def _alerts(crossings: DataFrame, profiles: DataFrame) -> DataFrame:
+        return crossings.join(profiles, PACKAGE).select(
+            "ecosystem",
+            "package",
+            "crossing.version",
+            F.expr("crossing.published_at AS crossed_at"),
+            elapsed_months("created_at", "crossing.published_at").alias("months_in_pre"),
+            F.expr("coalesce(dependents, 0) AS dependents"),
+        )
 
 
 class ReleaseBursts(LiveTable):
@@ -100,18 +108,11 @@ class ReleaseBursts(LiveTable):
     sessions needs no retraction. The calendar bounds a package's slots, however much it announces.
     """
 
-    def __init__(
-        self,
-        feed: DataFrame,
-        folder: str,
-        study: Study = Study(),
-        horizon: str | None = None,
-        gap: timedelta = SESSION_GAP,
-    ):
+    def __init__(self, feed: DataFrame, folder: str, study: Study = Study(), gap: timedelta = SESSION_GAP):
         self._gap_us = to_micros(gap)
         events = in_ecosystems(feed, study.ecosystems).where(F.expr("package != ''") & _is_on_time())
         slots = (
-            first_deliveries(events, horizon)
+            first_deliveries(events)
             .groupBy(*PACKAGE, time_slot("published_at", self._gap_us).alias("slot"))
             .agg(
                 F.min("published_at").alias("started_at"),

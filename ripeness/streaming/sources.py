@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ripeness.operators.scratch import scratch_folder
+from ripeness.sources.dump import read_parquet
 
 _MIN_ROWS_PER_TASK = 50_000
 
@@ -17,12 +18,19 @@ def file_stream(spark: SparkSession, inbox: str, schema: StructType, files_per_b
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(inbox))
 
 
-def replay(table: DataFrame, batches: int = 3) -> DataFrame:
-    """All rows of a stored table as a stream of about `batches` batches, as for a backfill."""
-    spark = table.sparkSession
-    inbox = f"{scratch_folder(spark, 'replay')}/files"
-    rows_per_batch = math.ceil(table.count() / batches)
-    tasks_per_batch = min(rows_per_batch // _MIN_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
-    table.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks_per_batch)).parquet(inbox)
-    files = spark.read.schema(table.schema).parquet(inbox).inputFiles()
-    return file_stream(spark, inbox, table.schema, math.ceil(len(files) / batches))
+def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
+    """All rows of a Parquet table as a stream of about `batches` batches, as for a backfill.
+
+    A table of several files is streamed where it lies. Only a single file, which cannot be taken in parts, is copied.
+    """
+    table = read_parquet(spark, path, schema)
+    if _count_files(spark, path) == 1:
+        path = f"{scratch_folder(spark, 'replay')}/files"
+        rows_per_batch = math.ceil(table.count() / batches)
+        tasks_per_batch = min(rows_per_batch // _MIN_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+        table.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks_per_batch)).parquet(path)
+    return file_stream(spark, path, schema, math.ceil(_count_files(spark, path) / batches))
+
+
+def _count_files(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).count()

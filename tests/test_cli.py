@@ -67,6 +67,18 @@ def test_from_a_feed_to_updated_tables(run, csv_files, tmp_path):
     assert tuples(run("stream", "daily-mix", inbox, tmp_path / "state"), "on_time", "pre_share") == [(1, 1.0)]
 
 
+def test_a_delivery_is_ingested_and_a_further_spam_rule_applies(run, csv_files, tmp_path):
+    counts = run("ingest-delivery", *csv_files, tmp_path / "dump")
+    assert tuples(counts.where("status = 'ok'"), "count") == [(1,), (2,), (3,)]
+    summary = run("report", "package_summary", "--dump", tmp_path / "dump", "--spam", "NPM:suffix:ta")
+    assert tuples(summary, "package") == [("alpha",)]
+
+
+def test_flat_release_files_are_imported(run, tmp_path):
+    (tmp_path / "NPM-releases.csv").write_text("package,version,date\na,1.0.0,2019-03-04\nb,1.0.0,soon\n")
+    assert tuples(run("import-releases", tmp_path, tmp_path / "out")) == [("NPM", "bad_date", 1), ("NPM", "ok", 1)]
+
+
 def test_a_mistake_ends_with_a_message(run, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("report", "barrier_classes", "--curated", tmp_path)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import csv
 import gzip
+import re
 from random import Random
 
 import pytest
 
 from ripeness import Dump, Registry
-from ripeness.jobs.ingest import ingest
-from ripeness.sources.csv_records import LAYOUTS, MissingColumnsError, parse_records, read_csv_file
+from ripeness.jobs.extract import extract
+from ripeness.jobs.ingest import import_releases, ingest, ingest_delivery
+from ripeness.sources.csv_records import LAYOUTS, parse_records, read_csv_file
+from ripeness.sources.schemas import MissingColumnsError
 from tests.support import at, frame, tuples
 
 MOMENT = at("2016-02-29 23:59:58")
@@ -77,10 +80,92 @@ def test_a_split_file_keeps_multiline_records_whole_and_isolates_broken_ones(spa
 
     set_aside = stored.where("status != 'ok'")
     assert tuples(set_aside, "status", "csv_text") == sorted(("malformed", text) for text in broken)
-    versions = Dump.from_parquet(spark, str(tmp_path / "dump")).versions.dropna("all")
+    versions = Dump.from_parquet(spark, str(tmp_path / "dump")).versions
     assert tuples(versions) == sorted(("NPM", name, "1.0.0", MOMENT) for name in names)
 
 
+def _write_delivery(folder, **records) -> dict[str, str]:
+    for kind, layout in LAYOUTS.items():
+        lines = [",".join(layout.fields), *records.get(kind, [])]
+        (folder / f"{kind}.csv").write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return {kind: str(folder / f"{kind}.csv") for kind in LAYOUTS}
+
+
+def _in_small_splits(spark, size: str):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    return session
+
+
+def test_a_description_of_any_length_is_one_record_and_its_lines_are_no_packages(spark, tmp_path):
+    inner_line = "2,NPM,invented,,1,2,GitHub,url,,3,4,5,6,7,8\n"
+    description = (inner_line + 'word, ""quoted""\n') * 50_000
+    paths = _write_delivery(tmp_path, projects=[f'1,NPM,real,"{description}",1,2,GitHub,url,,3,4,5,6,7,8'])
+    records = read_csv_file(_in_small_splits(spark, "400k"), paths["projects"], LAYOUTS["projects"])
+    assert tuples(records, "status", "package", "first_line", "line_count") == [("ok", "real", 2, 100_001)]
+
+
+def test_every_line_lies_in_the_record_that_reading_from_the_top_gives(spark, tmp_path):
+    random, field = Random(9), r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
+    pieces = ['a,b,c,"', '",e,f', ',",e,"', '",b,c,"', 'x",,","', '","', '""', "a,b,c,d,e,f", 'a"b', "", "\r", '",,,,,']
+    lines = random.choices(pieces, k=1500) + [',,",,,'] * 7
+    expected, start = [], 0
+    while start < len(lines):
+        runs = ("\n".join(lines[start:stop]) for stop in range(start + 1, min(start + 60, len(lines)) + 1))
+        text = next((run for run in runs if re.fullmatch(f"{field}(?:,{field}){{5}}", run)), lines[start])
+        expected.append((start + 2, text.count("\n") + 1, text))
+        start += expected[-1][1]
+    paths = _write_delivery(tmp_path, versions=lines)
+    records = read_csv_file(_in_small_splits(spark, "2k"), paths["versions"], LAYOUTS["versions"])
+    assert tuples(records, "first_line", "line_count", "csv_text") == expected
+    assert sum(count > 1 for _, count, _ in expected) > 30
+
+
+def test_a_delivery_keeps_a_header_like_record_and_sets_an_unclosed_quote_aside(spark, tmp_path):
+    header, unclosed = ",".join(LAYOUTS["versions"].fields), '1,NPM,"never closed'
+    paths = _write_delivery(tmp_path, versions=[unclosed, header, "2,NPM,a,1.0.0,,"], dependencies=[""])
+
+    records = ingest_delivery(spark, paths, str(tmp_path / "dump"))
+
+    assert tuples(records, "file_kind", "first_line", "status", "package") == [
+        ("dependencies", 2, "malformed", None),
+        ("versions", 2, "malformed", None),
+        ("versions", 3, "bad_value", "Project Name"),
+        ("versions", 4, "ok", "a"),
+    ]
+    dump = Dump.from_parquet(spark, str(tmp_path / "dump"))
+    assert (tuples(dump.versions, "package"), dump.dependencies.count()) == ([("Project Name",), ("a",)], 0)
+    (aside,) = spark.read.parquet(str(tmp_path / "dump/malformed/versions")).collect()
+    assert (aside.file.endswith("versions.csv"), aside.first_line, aside.csv_text) == (True, 2, unclosed)
+
+    extract(Dump.from_csv(spark, **paths), str(tmp_path / "raw"))
+    unreadable = spark.read.parquet(str(tmp_path / "raw/unreadable/versions"))
+    assert tuples(unreadable, "first_line", "csv_text") == [(2, unclosed), (3, header)]
+
+
+def test_flat_files_may_spell_dates_in_any_iso_form(strained_spark, tmp_path):
+    dates = {
+        "2019-03-04": at("2019-03-04"),
+        "2019-03-04 10:00": at("2019-03-04 10:00"),
+        "2019-03-04 10:00:01 UTC": at("2019-03-04 10:00:01"),
+        "2019-03-04T10:00:02Z": at("2019-03-04 10:00:02"),
+        "2019-03-04T10:00:03.250": at("2019-03-04 10:00:03.25"),
+        "2019-03-04 12:00:04+02:00": at("2019-03-04 10:00:04"),
+        "2019-03-04T04:30:05.123456789-0530": at("2019-03-04 10:00:05.123456"),
+        **dict.fromkeys(["unknown", "2019", "2019-02-29", "2019-03-04 24:00:00", "2019-03-04 10:00:00 CET"]),
+    }
+    lines = ["package,version,date", 'null,"",', *(f"a,1.0.0,{text}" for text in dates)]
+    (tmp_path / "NPM-releases.csv").write_text("\n".join(lines))
+
+    imported = import_releases(strained_spark, str(tmp_path), str(tmp_path / "out"))
+
+    expected = {text: (moment, "ok" if moment else "bad_date") for text, moment in dates.items()}
+    assert {row[3]: row[4:] for row in tuples(imported)} == expected | {None: (None, "no_date")}
+    assert tuples(imported.where("status = 'no_date'"), "ecosystem", "package", "version") == [("NPM", "null", None)]
+    assert strained_spark.read.parquet(str(tmp_path / "out/bad_dates")).count() == 5
+    assert Dump.from_ecosystem_files(strained_spark, str(tmp_path)).unreadable("versions").count() == 5
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "versions.csv").write_text("Platform,Project Name,Published Timestamp\nNPM,a,\n")
     with pytest.raises(MissingColumnsError, match="lacks the columns: Number"):
@@ -100,7 +185,7 @@ def test_flat_files_take_their_ecosystem_from_their_name(strained_spark, tmp_pat
         "Cargo-releases": "package,version,major,date\nb,1.0.0,1.0,2016-02-29 23:59:58 UTC",
         "Cargo-dependencies": 'source,version,target,constraint\nb,1.0.0,b,">=1, <3"',
         "NPM-repositories": "package,repository,date,dependent_projects,stars,forks,watchers,issues,contributors,size\n"
-        "null,url,2016-02-29 23:59:58,1,2.0,3,4,5,6,7.0",
+        "null,url,2016-03-01T00:59:58+01,1,2.0,3,4,5,6,7.0",
     }
     for name, text in files.items():
         (tmp_path / f"{name}.csv.gz").write_bytes(gzip.compress(text.encode()))

@@ -10,16 +10,16 @@ from pathlib import Path
 
 import pytest
 
-from ripeness import Dump, Registry, Study, definitions
+from ripeness import Dump, Registry, SpamRule, Study, definitions, queries
 from ripeness.config import ECOSYSTEMS, utc
 from ripeness.jobs.convert import convert
 from ripeness.jobs.extract import extract
 from ripeness.jobs.feed_merge import ReleaseStore
 from ripeness.jobs.release_history import export_releases, load_releases
 from ripeness.jobs.study import CORE_REPORTS, reports_dir, run_study
-from ripeness.sources.csv_records import MissingColumnsError
 from ripeness.sources.dump import read_version_feed
-from ripeness.sources.stage_tables import StageTables
+from ripeness.sources.schemas import MissingColumnsError
+from ripeness.sources.stage_tables import OtherRulesError, StageTables
 from tests.support import SimulatedStop, assert_same_rows, at, run_sql, stop_before_publishing, tuples, write_dump
 
 
@@ -55,7 +55,7 @@ def test_extraction_writes_gzip_csv_that_other_tools_read(raw_dir, awkward_dump)
     written = sorted(row["package"] for row in _csv_rows(raw_dir / "releases" / "ecosystem=NPM"))
     listed = _expected("raw_releases", awkward_dump).to_pylist()
     assert written == sorted(row["package"] or "" for row in listed if row["ecosystem"] == "NPM")
-    assert sorted(path.name for path in raw_dir.iterdir()) == ["dependencies", "releases", "report", "repositories"]
+    assert {path.name for path in raw_dir.iterdir()} == {"_rules", "dependencies", "releases", "report", "repositories"}
 
 
 def test_a_finished_extraction_is_skipped(dump, raw_dir, awkward_dump):
@@ -88,6 +88,22 @@ def test_extraction_names_a_missing_column(spark, dump, tmp_path):
         extract(Dump.from_parquet(spark, str(tmp_path)), str(tmp_path / "raw"))
 
 
+def test_a_report_names_a_missing_column(spark, dump, tmp_path):
+    dump.versions.withColumnRenamed("published_at", "date").write.parquet(str(tmp_path / "dump_versions.parquet"))
+    with pytest.raises(MissingColumnsError, match="published_at"):
+        queries.barrier_classes(spark, str(tmp_path))
+
+
+def test_tables_made_under_other_rules_are_refused(spark, dump, raw_dir, tmp_path):
+    with pytest.raises(OtherRulesError, match="GitLab"):
+        extract(dump, str(raw_dir), Study(repository_host="GitLab"))
+    export_releases(Registry.from_dump(dump).curated_releases, str(tmp_path))
+    with pytest.raises(OtherRulesError):
+        convert(spark, str(raw_dir), str(tmp_path), Study(spam=()))
+    with pytest.raises(OtherRulesError):
+        Registry.from_curated(spark, str(tmp_path), Study(spam=()))
+
+
 def test_conversion_needs_finished_raw_tables(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="missing or incomplete"):
         convert(spark, str(tmp_path / "raw"), str(tmp_path / "curated"))
@@ -160,5 +176,18 @@ def test_the_study_writes_its_reports_and_reuses_what_is_finished(spark, dump, a
     assert _files(tmp_path) == before
 
 
+def test_a_new_spam_rule_takes_effect_in_a_finished_study(spark, tmp_path):
+    versions = [("NPM", name, "0.1.0", at("2019-01-01")) for name in ("alpha", "freebie-1")]
+    dump, folder = Dump.from_parquet(spark, write_dump(tmp_path / "dump", dump_versions=versions)), tmp_path / "study"
+    study = Study(ecosystems=("NPM",))
+    assert tuples(run_study(dump, str(folder), study), "packages") == [(2,)]
+    raw_files = _files(folder / "raw")
+
+    stricter = replace(study, spam=(SpamRule("NPM", prefixes=("freebie-",)),))
+
+    assert tuples(run_study(dump, str(folder), stricter), "packages") == [(1,)]
+    assert _files(folder / "raw") == raw_files
+
+
 def test_other_parameters_get_other_reports():
     assert reports_dir("study", Study()) != reports_dir("study", replace(Study(), censor=utc(2020, 1, 13)))

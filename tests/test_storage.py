@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from ripeness.operators.scratch import CHECKPOINT_SETTING, checkpoint, scratch_folder, scratch_table
+from ripeness.operators import scratch
+from ripeness.operators.scratch import CHECKPOINT_SETTING, checkpoint, release_scratch, scratch_folder, scratch_table
 from ripeness.sources.folders import Folder
 from ripeness.sources.keyed_table import KeyedTable
 from tests.support import frame, tuples
@@ -15,8 +20,12 @@ from tests.support import frame, tuples
 COLUMNS = "key string, value long"
 
 
+def _keyed_table(spark, folder: Path, **options) -> KeyedTable:
+    return KeyedTable(spark, str(folder), StructType.fromDDL(COLUMNS), ["key"], **options)
+
+
 def test_upserts_replace_by_key_survive_repeats_and_are_compacted(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), StructType.fromDDL(COLUMNS), ["key"], compact_every=2)
+    table = _keyed_table(spark, tmp_path, max_parts=2, keep_history=True)
     assert (table.last_commit(), tuples(table.read())) == (None, [])
 
     expected = {}
@@ -27,16 +36,55 @@ def test_upserts_replace_by_key_survive_repeats_and_are_compacted(spark, tmp_pat
         assert tuples(table.read()) == sorted(expected.items())
 
     assert tuples(table.read(as_of=1)) == [("a", 9), ("b", 5), ("c", 5)]
-    assert all("4-snapshot" in path for path in table.read().inputFiles())
+    assert all("2-part" in path for path in table.read(as_of=2).inputFiles())
+
 
+def test_a_hundred_small_upserts_rewrite_no_large_part_and_leave_little_behind(spark, tmp_path):
+    table = _keyed_table(spark, tmp_path)
+    table.upsert(spark.range(100_000).selectExpr("string(id) AS key", "0L AS value"), 0)
+    for commit in range(1, 101):
+        table.upsert(spark.sql(f"SELECT '{commit}' AS key, 1L AS value"), commit)
 
-def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark, tmp_path):
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) < 100_300
+    assert len(list(tmp_path.glob("*-part-*"))) < 20
+    reopened = _keyed_table(spark, tmp_path)
+    assert reopened.last_commit() == 100
+    assert tuples(reopened.read().selectExpr("count(*)", "sum(value)")) == [(100_000, 100)]
+
+
+def test_intermediate_results_lie_in_the_folder_that_the_session_names_until_released(spark, tmp_path, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
+    monkeypatch.setattr(scratch, "_own_folders", {})
+    (tmp_path / "another-application").mkdir()
     assert all(str(tmp_path) in path for path in scratch_table(session.range(3)).inputFiles())
     stored = checkpoint(session.range(3))
-    assert list(tmp_path.glob("*/rdd-*")) and stored.count() == 3
+    assert list(tmp_path.rglob("rdd-*")) and stored.count() == 3
+
+    release_scratch(session)
+
+    assert [path.name for path in tmp_path.iterdir()] == ["another-application"]
+
+
+def test_an_application_leaves_no_checkpoint_when_it_ends(tmp_path):
+    program = f"""
+from pathlib import Path
+from ripeness.operators.scratch import checkpoint
+from ripeness.session import build_session
+spark = build_session("local[1]", {{"{CHECKPOINT_SETTING}": "{tmp_path}"}})
+checkpoint(spark.range(3))
+assert list(Path("{tmp_path}").rglob("rdd-*"))
+spark.stop()
+"""
+    # Reading the output to its end also waits for the JVM, which shares the pipes.
+    subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[1], capture_output=True, check=True)
+    assert [path for path in tmp_path.rglob("*") if path.is_file() or "ripeness" in path.name] == []
+
+
+def test_only_a_folder_that_this_run_made_can_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Folder(spark, tmp_path).discard()
 
 
 def test_a_file_in_the_place_of_a_table_is_left_alone(spark, tmp_path):

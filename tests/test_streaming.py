@@ -17,6 +17,7 @@ from ripeness.streaming import releases
 from ripeness.streaming.dependencies import RequirementMix
 from ripeness.streaming.live_table import run_streams
 from ripeness.streaming.sources import file_stream, replay
+from ripeness.streaming.static_side import StaticSide
 from tests.support import (
     TABLES,
     arrow_table,
@@ -32,7 +33,7 @@ JOBS = {
     "stream_curate_releases": lambda stream, folder, dump: releases.clean_releases(stream, folder),
     "stream_daily_release_mix": lambda stream, folder, dump: releases.daily_release_mix(stream, folder),
     "stream_release_bursts": lambda stream, folder, dump: releases.ReleaseBursts(stream, folder),
-    "stream_barrier_crossings": lambda stream, folder, dump: releases.barrier_crossings(
+    "stream_barrier_crossings": lambda stream, folder, dump: releases.BarrierCrossings(
         stream, folder, Registry.from_dump(dump)
     ),
     "stream_requirement_mix": RequirementMix,
@@ -93,11 +94,11 @@ def test_rejected_events_are_kept_once_with_their_reason(spark, tmp_path):
     assert tuples(rejected.read()) == [(*event, reason) for reason, event in events.items() if reason != "release"]
 
 
-def test_an_event_out_of_order_joins_two_sessions_within_the_horizon(spark, tmp_path):
+def test_an_event_out_of_order_joins_two_sessions(spark, tmp_path):
     early, late = _announcement(1, "2020-02-01 10:30:00"), _announcement(2, "2020-02-01 12:30:00")
     _deliver(tmp_path / "inbox", _events(early, late))
     feed = file_stream(spark, str(tmp_path / "inbox"), schemas.VERSION_FEED, 1)
-    bursts = releases.ReleaseBursts(feed, str(tmp_path / "state"), horizon="1 day")
+    bursts = releases.ReleaseBursts(feed, str(tmp_path / "state"))
     run_streams(bursts)
     assert tuples(bursts.read(), "announcements") == [(1,), (1,)]
 
@@ -107,11 +108,43 @@ def test_an_event_out_of_order_joins_two_sessions_within_the_horizon(spark, tmp_
     assert tuples(bursts.read()) == [("NPM", "alpha", early[4], late[4], 3)]
 
 
+def test_a_first_delivery_months_out_of_order_is_counted_in_state_on_disk(spark, tmp_path):
+    feed = file_stream(spark, str(tmp_path), schemas.VERSION_FEED, 1)
+    days, events = releases.daily_release_mix(feed, str(tmp_path / "_state")), []
+    for event_id, day in enumerate(["2020-09-01", "2020-10-01", "2020-02-01"]):
+        events.append(_announcement(event_id, day))
+        _deliver(tmp_path, _events(*events))
+        run_streams(days)
+    assert tuples(days.read(), "on_time") == [(1,)] * 3
+    assert list((tmp_path / "_state").rglob("*.changelog"))
+
+
+def _batch_sizes(stream, folder: Path) -> list[int]:
+    sizes = []
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.option("checkpointLocation", str(folder)).trigger(availableNow=True).start().awaitTermination()
+    return sizes
+
+
 def test_replay_delivers_every_row_in_several_batches(spark, awkward_dump, tmp_path):
-    feed, sizes = read_version_feed(spark, awkward_dump), []
-    writer = replay(feed, batches=4).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
-    assert (len(sizes), sum(sizes)) == (4, feed.count())
+    stream = replay(spark, f"{awkward_dump}/version_feed.parquet", schemas.VERSION_FEED, batches=4)
+    sizes = _batch_sizes(stream, tmp_path)
+    assert (len(sizes), sum(sizes)) == (4, read_version_feed(spark, awkward_dump).count())
+
+
+def test_a_table_of_several_files_is_replayed_where_it_lies(spark, tmp_path):
+    _deliver(tmp_path / "feed", *[_events(_announcement(1, "2020-02-01"))] * 6)
+    stream = replay(spark, str(tmp_path / "feed"), schemas.VERSION_FEED)
+    in_place = stream.where(f"contains(_metadata.file_path, '{tmp_path}/feed/')")
+    assert _batch_sizes(in_place, tmp_path / "progress") == [2, 2, 2]
+
+
+def test_a_small_batch_prunes_the_static_side_and_does_not_shuffle_it(spark):
+    side = StaticSide(spark.range(5000).selectExpr("string(id) AS key", "id AS value"), ["key"])
+    matching = side.matching(spark.sql("SELECT explode(array('7', '7', '4999', 'unknown', NULL)) AS key"))
+    assert sorted(map(tuple, matching.collect())) == [("4999", 4999), ("7", 7)]
+    assert "PushedFilters: [In(_bucket" in executed_plan(matching) and "Exchange hash" not in executed_plan(matching)
+    assert side.matching(spark.range(3000, 6000).selectExpr("string(id) AS key")).count() == 2000
 
 
 def test_batches_of_dependencies_can_split_skewed_joins(spark, awkward_dump, tmp_path):
@@ -121,6 +154,6 @@ def test_batches_of_dependencies_can_split_skewed_joins(spark, awkward_dump, tmp
         def store_batch(self, batch, batch_id):
             adaptive.add("AdaptiveSparkPlan" in executed_plan(batch.groupBy("target").count()))
 
-    dump = Dump.from_parquet(spark, awkward_dump)
-    run_streams(Probe(replay(dump.dependencies), str(tmp_path), dump))
+    dependencies = replay(spark, f"{awkward_dump}/dump_dependencies.parquet", schemas.DUMP_DEPENDENCIES)
+    run_streams(Probe(dependencies, str(tmp_path), Dump.from_parquet(spark, awkward_dump)))
     assert adaptive == {True}
