@@ -13,11 +13,16 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-_MAX_PASSES = 100
+MAX_PASSES = 100
+
 _STEP_TOLERANCE = 1e-7
 _SINGULAR_CONDITION = 1e11
 
 
+class ConvergenceError(RuntimeError):
+    """The fit was still on its way to a maximum when it ran out of passes."""
+
+
 @dataclass(frozen=True)
 class WeibullFit:
     """log(duration) = intercept + coefficients . features + sigma * standard minimum extreme-value error."""
@@ -34,11 +39,12 @@ class _Likelihood:
     information: np.ndarray
 
 
-def fit_weibull(subjects: DataFrame, features: Sequence[str]) -> WeibullFit | None:
+def fit_weibull(subjects: DataFrame, features: Sequence[str], max_passes: int = MAX_PASSES) -> WeibullFit | None:
     """Fit stored rows with a positive `duration` and the flag `observed`; None without a unique maximum.
 
     The parameters are the intercept and coefficients over sigma, followed by 1 / sigma. The log-likelihood
-    is concave in these, so halving any step that does not raise it guarantees convergence.
+    is concave in these, so halving any step that does not raise it guarantees convergence. Where no unique
+    finite maximum exists, the curvature vanishes in some direction. A fit that is merely slow raises an error.
     """
     (mean_duration,) = subjects.selectExpr("try_divide(sum(duration), count_if(observed))").first()
     if mean_duration is None:
@@ -48,7 +54,7 @@ def fit_weibull(subjects: DataFrame, features: Sequence[str]) -> WeibullFit | No
     step = np.zeros_like(parameters)
     best = -np.inf
 
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         trial = parameters + step
         likelihood = _likelihood(subjects, design, trial) if trial[-1] > 0 else None
         if likelihood is None or not likelihood.value >= best - 1e-12 * abs(best):
@@ -62,7 +68,7 @@ def fit_weibull(subjects: DataFrame, features: Sequence[str]) -> WeibullFit | No
             *scaled, precision = (parameters + step).tolist()
             intercept, *coefficients = (value / precision for value in scaled)
             return WeibullFit(intercept, dict(zip(features, coefficients)), 1 / precision)
-    return None
+    raise ConvergenceError(f"the Weibull fit has not converged in {max_passes} passes; allow more")
 
 
 def _likelihood(subjects: DataFrame, design: Sequence[str], parameters: np.ndarray) -> _Likelihood:

@@ -24,9 +24,9 @@ from ripeness.plans.registry import Registry
 
 log = logging.getLogger(__name__)
 
+# Habits of versioning drift, so by default a model learns from this many recent years.
 TRAINING_YEARS = 4
 
-_MIN_EXAMPLES_PER_OUTCOME = 10
 # The weight of the ridge penalty, in training rows: it steadies a small sample and fades in a large one.
 _PRIOR_STRENGTH = 5.0
 
@@ -109,17 +109,25 @@ def _examples(registry: Registry, question: Question, years: range) -> DataFrame
     )
 
 
-def forecast(registry: Registry, question: Question) -> DataFrame:
+def forecast(registry: Registry, question: Question, training_years: int | None = TRAINING_YEARS) -> DataFrame:
     """Each package's outcome in the study's last full year, and the `probability` a logistic model gave it.
 
-    With too few examples of either outcome, every package gets the smoothed rate of the earlier years.
+    The model learns the outcomes of the `training_years` before that year, or with None of all earlier years. Its
+    features always cover a package's whole history. If one outcome never occurred there is nothing to fit; a warning
+    is logged, and every package gets the smoothed rate of those years.
     """
     year = registry.study.last_full_year
-    examples = checkpoint(_examples(registry, question, range(year - TRAINING_YEARS, year + 1)))
+    if training_years is None:
+        (first_year,) = registry.release_rows.agg(F.min(utc_year("published_at"))).first()
+        training_years = max(year - (first_year or year), 1)
+    if training_years < 1:
+        raise ValueError("a forecast needs at least one year to learn from")
+    examples = checkpoint(_examples(registry, question, range(year - training_years, year + 1)))
     yes, no = examples.where(F.col("year") < year).selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     vectors = examples.withColumn("features", array_to_vector(F.col("features")))
     held_out = vectors.where(F.col("year") == year)
-    if min(yes, no) < _MIN_EXAMPLES_PER_OUTCOME:
+    if not (yes and no):
+        log.warning("%s: no model can be fitted to %d examples with and %d without it", question.outcome, yes, no)
         scored = held_out.withColumn("probability", F.lit((yes + 1) / (yes + no + 2)))
     else:
         learner = LogisticRegression(regParam=_PRIOR_STRENGTH / (yes + no), tol=1e-4)
@@ -142,23 +150,25 @@ def forecast_quality(predictions: DataFrame, question: Question) -> DataFrame:
     )
 
 
-def tested_forecast(registry: Registry, question: Question) -> DataFrame:
-    """`forecast`, with its quality on the test year written to the log."""
-    predictions = forecast(registry, question)
-    log.info("quality on the held-out year: %s", forecast_quality(predictions, question).first())
+def tested_forecast(registry: Registry, question: Question, training_years: int | None = TRAINING_YEARS) -> DataFrame:
+    """`forecast`, with its quality on the test year written to the log if that shows information."""
+    predictions = forecast(registry, question, training_years)
+    if log.isEnabledFor(logging.INFO):
+        log.info("quality on the held-out year: %s", forecast_quality(predictions, question).first())
     return predictions
 
 
-def predict_crossing(registry: Registry) -> DataFrame:
+def predict_crossing(registry: Registry, training_years: int | None = TRAINING_YEARS) -> DataFrame:
     """Which packages that are still below 1.0.0 will reach it within the year."""
-    return tested_forecast(registry, CROSSING)
+    return tested_forecast(registry, CROSSING, training_years)
 
 
-def predict_inactivity(registry: Registry) -> DataFrame:
+def predict_inactivity(registry: Registry, training_years: int | None = TRAINING_YEARS) -> DataFrame:
     """Which packages that released in the previous year will not release in this one."""
-    return tested_forecast(registry, INACTIVITY)
+    return tested_forecast(registry, INACTIVITY, training_years)
 
 
-def forecast_scores(registry: Registry) -> DataFrame:
+def forecast_scores(registry: Registry, training_years: int | None = TRAINING_YEARS) -> DataFrame:
     """The quality of both forecasts on the test year."""
-    return union_all(forecast_quality(forecast(registry, asked), asked) for asked in (CROSSING, INACTIVITY))
+    questions = (CROSSING, INACTIVITY)
+    return union_all(forecast_quality(forecast(registry, asked, training_years), asked) for asked in questions)

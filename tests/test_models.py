@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from ripeness import Dump, Registry, SpamRule, Study, definitions, queries
-from ripeness.operators.weibull import fit_weibull
+from ripeness.operators.weibull import ConvergenceError, fit_weibull
 from ripeness.plans import forecasts
 from ripeness.plans.segments import COORDINATES
 from ripeness.plans.spam import spam_families
@@ -66,6 +66,41 @@ def test_every_package_gets_a_probability_with_little_to_learn_from(strained_spa
     assert all(0 <= row[3] <= 1 for row in rows)
 
 
+def test_every_column_of_the_quality_is_as_traced_by_hand(spark):
+    rows = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.6), (False, 0.0)]
+    quality = forecasts.forecast_quality(frame(spark, rows, "crossed boolean, probability double"), forecasts.CROSSING)
+    # Of the six pairs, the positive is ahead in four and level in one.
+    expected = {"positives": 2, "negatives": 3, "roc_area": 4.5 / 6, "mean_probability": 0.5, "brier_score": 0.87 / 5}
+    assert quality.first().asDict() == pytest.approx({"outcome": "crossed", **expected})
+
+
+def test_the_training_years_decide_what_is_learned_and_a_missing_outcome_is_logged(spark, tmp_path, caplog):
+    history = {
+        "old": {"0.1.0": 2011, "1.0.0": 2012},
+        "a": {"0.1.0": 2017, "0.2.0": 2018, "1.0.0": 2019},
+        "b": {"0.1.0": 2018},
+    }
+    versions = [("NPM", name, text, at(f"{year}-06-01")) for name, own in history.items() for text, year in own.items()]
+    registry = Registry.from_dump(Dump.from_parquet(spark, write_dump(tmp_path, dump_versions=versions)))
+
+    # Since 2015 the only example is "a" in 2018, with neither outcome, so both rates are smoothed to a third.
+    scores = tuples(forecasts.forecast_scores(registry))
+    assert scores == [pytest.approx((outcome, 1, 1, 0.5, 1 / 3, 5 / 18)) for outcome in ("crossed", "went_quiet")]
+    assert caplog.text.count("no model can be fitted") == 2
+
+    # In 2012 "old" looked just like "a" in 2018 and did cross, so a model that reaches back that far says one half.
+    for years in (7, None):
+        learned = tuples(forecasts.forecast(registry, forecasts.CROSSING, training_years=years), "probability")
+        assert learned == [pytest.approx((0.5,))] * 2 and caplog.text.count("no model can be fitted") == 2
+
+
+def test_a_regression_that_runs_out_of_passes_says_so(spark):
+    rows = [(1.0, True, 0.0), (3.0, True, 0.0), (2.0, True, 1.0), (9.0, True, 1.0), (4.0, False, 1.0)]
+    subjects = frame(spark, rows, "duration double, observed boolean, x double").coalesce(1)
+    with pytest.raises(ConvergenceError):
+        fit_weibull(subjects, ["x"], max_passes=2)
+
+
 def test_regression_sits_at_the_maximum_of_the_weibull_likelihood(spark, sample_dump):
     waits = run_sql(
         f"""SELECT (epoch(coalesce(first_post_at, TIMESTAMPTZ '2020-01-12 00:00:00+00'))
