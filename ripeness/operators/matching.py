@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripeness.functions.ranges import closing_text_sql, opening_text_sql
+from ripeness.functions.ranges import admits, closing_text_sql, opening_text_sql
 from ripeness.operators.grouping import union_all
 from ripeness.operators.joins import lookup
 from ripeness.operators.ordered import OrderedGroups, running_max, running_sum
@@ -81,10 +81,11 @@ def resolve(edges: DataFrame, releases: DataFrame, line: VersionLine) -> DataFra
     dated = highest_published(edges, releases, line.keys, "newest")
     first_look = (
         lookup(dated, intervals, [*line.keys, "requirement"], "left")
+        .withColumn("admits_newest", admits("intervals", F.col("newest.position")))
         .selectExpr("*", "try_element_at(filter(intervals, i -> i.lo < newest.position), -1) AS nearest")
         .selectExpr(
             *dated.columns,
-            """CASE WHEN newest.position < nearest.hi THEN newest
+            """CASE WHEN admits_newest THEN newest
                     WHEN nearest.top.published_at <= published_at THEN nearest.top END AS resolved""",
             "if(resolved IS NULL AND nearest IS NOT NULL, intervals, NULL) AS to_search",
         )

@@ -19,6 +19,7 @@ SHORTLISTS = ("crossed", "uncrossed")
 
 def candidate_profile(registry: Registry) -> DataFrame:
     """Each package's key dates, release counts, dependents and dependencies; a count without edges is null."""
+    registry = registry.cleaned_once()
     pairs = registry.classify(last_edge_per_pair(registry))
     both_ends = pairs.selectExpr(
         "ecosystem",

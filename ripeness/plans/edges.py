@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ripeness.functions.ranges import FLAGS
 from ripeness.functions.versions import phase
 from ripeness.operators.grouping import last_per
 from ripeness.operators.joins import lookup
@@ -36,7 +37,7 @@ def all_edges(registry: Registry) -> DataFrame:
 
 def last_edge_per_pair(registry: Registry) -> DataFrame:
     """The latest requirement of each source on each target, even if a later release removed it."""
-    last = last_per(registry.declarations, SOURCE_AND_TARGET, ["release_order", "requirement"])
+    last = last_per(registry.declarations, SOURCE_AND_TARGET, ["release_order", *_requirement_columns(registry)])
     return registry.with_known_targets(last)
 
 
@@ -44,7 +45,7 @@ def last_edges_per_source(registry: Registry, every_edge: bool = False) -> DataF
     """One edge of each source's highest release that has any, or with `every_edge` all its distinct edges."""
     edges = all_edges(registry)
     if not every_edge:
-        return last_per(edges, SOURCE, ["release_order", "target", "requirement"])
+        return last_per(edges, SOURCE, ["release_order", "target", *_requirement_columns(registry)])
     last_releases = last_per(edges, SOURCE, ["release_order"])
     return lookup(edges, last_releases, [*SOURCE, "release_order"], "left_semi").distinct()
 
@@ -58,3 +59,8 @@ def dependents_per_phase(registry: Registry) -> DataFrame:
     """Per target and target phase, the distinct sources that ever required it. Targets may be unknown."""
     edges = with_target_phase(registry, registry.declarations)
     return edges.groupBy(*TARGET, "target_phase").agg(F.count_distinct("source").alias("dependents"))
+
+
+def _requirement_columns(registry: Registry) -> list[str]:
+    """The requirement, with its classes if they are stored beside it, so that they need not be looked up again."""
+    return [name for name in ("requirement", "intervals", *FLAGS) if name in registry.declarations.columns]

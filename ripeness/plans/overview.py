@@ -19,14 +19,14 @@ RELEASE_BUCKETS = 5
 def registry_overview(registry: Registry) -> DataFrame:
     """Packages, releases, dependencies and repositories per ecosystem and in all."""
     counts = ("packages", "releases", "dependencies", "repositories")
-    dependencies = registry.edges_of(registry.releases_of_any_date, counted=True)
+    registry = registry.cleaned_once()
     tallies = union_all(
         [
             registry.spark.range(1).select(one_row_each(registry.study.ecosystems).alias("ecosystem")),
             registry.packages.selectExpr(
                 "ecosystem", "1 AS packages", "releases", "least(first_pre_at, first_post_at) AS first_at"
             ),
-            dependencies.selectExpr("ecosystem", "copies AS dependencies"),
+            registry.counted_dependencies.selectExpr("ecosystem", "copies AS dependencies"),
             registry.curated_repositories.selectExpr("ecosystem", "1 AS repositories"),
         ]
     )

@@ -45,6 +45,7 @@ def permissiveness_summary(registry: Registry) -> DataFrame:
 
 def permissiveness_snapshot(registry: Registry) -> DataFrame:
     """Per target phase, the largest kind of update that each source's last requirement on a target accepts."""
+    registry = registry.cleaned_once()
     return (
         with_target_phase(registry, last_edge_per_pair(registry))
         .groupBy("ecosystem", "target_phase")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from ripeness import queries
+from ripeness.plans import curation
 from tests.support import executed_plan
 
 
@@ -34,3 +36,14 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dump):
     plan = executed_plan(queries.npm_ranges(spark, sample_dump))
     assert "EqualTo(platform,NPM)" in plan
     assert "ReadSchema: struct<platform:string,requirement:string>" in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["curate_dependencies", "permissiveness_snapshot", "candidate_shortlist", "registry_overview"]
+)
+def test_the_version_rules_are_evaluated_once(spark, sample_dump, monkeypatch, name):
+    rules = Mock(wraps=curation.release_status)
+    monkeypatch.setattr(curation, "release_status", rules)
+    result = getattr(queries, name)(spark, sample_dump)
+    assert rules.call_count == 1
+    assert not any("dump_versions" in path for path in result.inputFiles())
