@@ -29,8 +29,8 @@ _FURNITURE_WORDS = frozenset(
     login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies share
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
-# First words of class names that describe a layout or a topic, such as `has-sidebar`, and not the element itself.
-_MODIFIERS = frozenset("category has no tag with without".split())
+# Words of class names that describe a layout or a topic, such as `has-sidebar`, and not the element itself.
+_MODIFIERS = frozenset("category has layout no tag with without".split())
 
 
 @dataclass(frozen=True, slots=True)
@@ -61,7 +61,6 @@ def split_into_blocks(html: str) -> list[Block]:
     parser = _BlockParser()
     parser.feed(html)
     parser.close()
-    parser.end_block()
     return parser.blocks
 
 
@@ -108,6 +107,12 @@ class _BlockParser(HTMLParser):
         """Browsers read `<![...>` as a comment, where the base class fails on names it does not know."""
         return self.parse_bogus_comment(i, report)
 
+    def close(self) -> None:
+        """A page that is cut off inside a tag or a comment loses that piece, which would otherwise become text."""
+        if not re.match("<[a-zA-Z/!?]", self.rawdata):
+            super().close()
+        self.end_block()
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             inside = self._open[-1]
@@ -151,6 +156,6 @@ def _name_words(attributes: dict[str, str | None]) -> set[str]:
     words = set()
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
         parts = [part.lower() for part in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)]
-        if parts and parts[0] not in _MODIFIERS:
+        if _MODIFIERS.isdisjoint(parts):
             words.update(parts)
     return words

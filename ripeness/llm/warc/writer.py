@@ -42,8 +42,9 @@ def write_warc(
     """Write a record for each row of `page_id`, `url` and `html`, and return the manifest of the files.
 
     Among equal payloads of at least `min_revisit_bytes`, the page with the largest id is a `response` and the others
-    are `revisit` records that refer to it. Rows that tie for that id are all responses, as are equal payloads of which
-    none has an id. A null `html` is an empty payload. Spaces and control characters in a URL are percent-encoded.
+    are `revisit` records that refer to it. Rows that tie for that id are all responses, under one record id, as are
+    equal payloads of which none has an id. A null `html` is an empty payload, and a null `url` is read back as null.
+    Spaces and control characters in a URL are percent-encoded.
 
     With `compress` each record is a gzip member. Records are dated `captured_at`, by default now. An empty table gives
     no file. The manifest has the columns `file`, `length`, `n_records` and `path`.

@@ -6,35 +6,33 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ripeness.llm.files import open_for_writing
-from ripeness.operators.scratch import scratch_folder
+from ripeness.operators.scratch import application_folder
 
 Batches = Iterator[pa.RecordBatch]
 
 _LIBRARY = Path(__file__).parents[1]
+_ARCHIVE = "ripeness-modules.zip"
 _supplied_applications: set[str] = set()
+_supplied_lock = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per application, so that it need not be installed there."""
     context = spark.sparkContext
     came_as_an_archive = not _LIBRARY.is_dir()
-    if came_as_an_archive or context.applicationId in _supplied_applications:
-        return
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(_LIBRARY.rglob("*.py")):
-            archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/ripeness-modules.zip"
-    with open_for_writing(path) as file:
-        file.write(packed.getvalue())
-    context.addPyFile(path)
-    _supplied_applications.add(context.applicationId)
+    with _supplied_lock:
+        if came_as_an_archive or context.applicationId in _supplied_applications:
+            return
+        folder = application_folder(spark, "code")
+        folder.write_bytes(_ARCHIVE, _packed_modules())
+        context.addPyFile((folder / _ARCHIVE).path)
+        _supplied_applications.add(context.applicationId)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
@@ -46,3 +44,11 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [()] * len(schema)
     return pa.record_batch([pa.array(column, field.type) for column, field in zip(columns, schema)], schema=schema)
+
+
+def _packed_modules() -> bytes:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in sorted(_LIBRARY.rglob("*.py")):
+            archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
+    return packed.getvalue()

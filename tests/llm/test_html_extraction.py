@@ -34,7 +34,7 @@ PAGES = {
         f'<section class="user-comments"><p>{OTHER}</section><form><p>{OTHER}</form><footer>{OTHER}',
         [FIRST],
     ),
-    "a layout class is no furniture": (f'<body class="sidebar"><div class="has-sidebar"><p>{FIRST}', [FIRST]),
+    "a layout class is no furniture": (f'<body class="sidebar"><div class="page-with-sidebar"><p>{FIRST}', [FIRST]),
     "an article keeps its short and odd blocks": (
         f"<p>{OTHER}<article><header><h1>T</h1></header><p>a | b<div class=ad>Buy</div><p>End.</article><p>{OTHER}",
         ["T", "a | b", "End."],
@@ -51,6 +51,7 @@ PAGES = {
     ),
     "an unclosed list item ends at the next": ('<article><ul><li class="share">Share<li>Point</ul>', ["Point"]),
     "unknown sections and stray end tags": ("</div><![if x]><article>a</span><![unknown[b]]></article>", ["a"]),
+    "a page cut off inside a tag": ('<article><p>a < b <a href="http://exa', ["a < b"]),
     "nothing but furniture": (f"<nav>{MENU}</nav>", []),
 }
 
