@@ -16,6 +16,7 @@ from ripeness.jobs.extract import extract
 from ripeness.jobs.feed_merge import ReleaseStore
 from ripeness.jobs.ingest import import_releases, ingest, ingest_delivery
 from ripeness.jobs.study import run_study
+from ripeness.plans.batches import publishing_batches
 from ripeness.plans.candidates import candidate_shortlist
 from ripeness.plans.catalog import REPORTS
 from ripeness.plans.registry import Registry
@@ -105,6 +106,13 @@ def _find_spam(spark: SparkSession, options: Namespace) -> DataFrame:
     return spam_families(_dump(spark, options), _study(options)).orderBy("score", ascending=False)
 
 
+def _find_batches(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List runs of new packages that share a word, with how alike their dependencies are."""
+    dump = _dump(spark, options)
+    searched = dump.with_backfill(options.backfill) if options.backfill else dump
+    return publishing_batches(searched, _study(options)).orderBy("packages", ascending=False)
+
+
 def _merge_feed(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge announced releases into a release store, which is created from the input if it is missing."""
     store = ReleaseStore(spark, options.store_dir, _study(options))
@@ -251,6 +259,10 @@ def _parser() -> ArgumentParser:
 
     _add_input(add("find-spam", _find_spam))
 
+    command = add("find-batches", _find_batches)
+    command.add_argument("--backfill", metavar="DIR", help="folder with the Parquet tables of a later crawl")
+    _add_input(command)
+
     command = add("merge-feed", _merge_feed)
     command.add_argument("feed_path")
     command.add_argument("store_dir")

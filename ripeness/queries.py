@@ -16,6 +16,7 @@ from ripeness.plans import (
     activity,
     age,
     barrier,
+    batches,
     cadence,
     candidates,
     edges,
@@ -532,6 +533,11 @@ def spam_family_discovery(spark: SparkSession, dump_dir: str) -> DataFrame:
     return spam.spam_families(_dump(spark, dump_dir))
 
 
+def backfill_spam_batches(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Runs of new packages with a common word, in the dump and its backfill, and whether they follow one template."""
+    return batches.publishing_batches(_dump(spark, dump_dir).with_backfill(dump_dir))
+
+
 def stream_curate_releases(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Stream the feed into a table of clean releases, setting the other events aside."""
     feed = _feed_stream(spark, dump_dir)

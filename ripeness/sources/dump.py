@@ -58,6 +58,17 @@ class Dump:
             require_columns(frame.columns, LAYOUTS[kind].schema.names, f"the {kind} table")
         return cls(versions.sparkSession, lambda kind: frames[kind].select(LAYOUTS[kind].schema.names))
 
+    def with_backfill(self, folder: str) -> Dump:
+        """This dump and what a later crawl found: `backfill_versions.parquet` and `backfill_dependencies.parquet`."""
+
+        def open_table(kind: str) -> DataFrame:
+            if kind == "projects":
+                return self.projects
+            found = read_parquet(self.spark, f"{folder}/backfill_{kind}.parquet", LAYOUTS[kind].schema)
+            return self._table(kind).union(found)
+
+        return Dump(self.spark, open_table)
+
     @property
     def versions(self) -> DataFrame:
         return self._table("versions")

@@ -26,6 +26,8 @@ TABLES = {
     "dump_projects": schemas.DUMP_PROJECTS,
     "dump_records": schemas.DUMP_RECORDS,
     "version_feed": schemas.VERSION_FEED,
+    "backfill_versions": schemas.DUMP_VERSIONS,
+    "backfill_dependencies": schemas.DUMP_DEPENDENCIES,
 }
 
 

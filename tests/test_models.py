@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -228,3 +229,35 @@ def test_planted_families_are_found_and_give_working_rules(spark, tmp_path):
     ]
     rule = SpamRule("NPM", prefixes=("cool-", "freebie-"), whole_name_patterns=(r"promo\.\d+x",))
     assert Registry.from_dump(dump, Study(spam=(rule,))).latest.count() == 40
+
+
+def test_batches_are_found_under_a_common_word_and_lookalikes_are_not(strained_spark, tmp_path):
+    # The package names are made up for the test. Each series has a step in minutes, and targets by member.
+    series = {
+        "{}-Plugin": (120, lambda number: [number, number + 1, number + 2]),
+        "bare{}": (1, lambda number: []),
+        "cool-{}": (1, lambda number: [0]),
+        "mixed.{}": (1, lambda number: [number]),
+        "slow-{}": (121, lambda number: [0]),
+        "again-{}": (1, lambda number: [0]),
+    }
+    versions, dependencies = [("NPM", None, "1.0.0", at("2018-05-05")), ("NPM", "bare99", "1.0.0", None)], []
+    for (pattern, (minutes, targets)), number in product(series.items(), range(20)):
+        name = pattern.format(number)
+        versions += [("NPM", name, "1.0.0", at("2018-05-05") + timedelta(minutes=minutes * number))] * 2
+        dependencies += [("NPM", name, "1.0.0", f"t{target}", "runtime", "*", "NPM") for target in targets(number)] * 2
+    earlier = [
+        ("NPM", name, "0.1.0", at("2015-01-01") + timedelta(days=number))
+        for number in range(20)
+        for name in (f"again-{number}", f"plugin-{number}")
+    ]
+    folder = write_dump(tmp_path, dump_versions=earlier, backfill_versions=versions, backfill_dependencies=dependencies)
+
+    found = queries.backfill_spam_batches(strained_spark, folder)
+
+    assert tuples(found, "word", "packages", "example", "similarity", "verdict") == [
+        ("bare", 20, "bare0", 1.0, "suspect"),
+        ("cool", 20, "cool-0", 1.0, "known_spam"),
+        ("mixed", 20, "mixed.0", 0.0, "unrelated"),
+        ("plugin", 20, "0-Plugin", 0.5, "suspect"),
+    ]
