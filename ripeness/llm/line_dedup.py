@@ -20,15 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripeness.llm.frames import look_up, spare_name, text_or_empty
-from ripeness.llm.text import WORD_PATTERN
-from ripeness.operators.grouping import union_all
-from ripeness.operators.scratch import Counted, checkpoint, scratch_table, store
+from ripeness.operators.joins import lookup
+from ripeness.operators.scratch import Counted, scratch_table, store
+from ripeness.operators.skew import shuffle_partitions
 
 THRESHOLD = 0.8
 RARITY_BUCKETS = 1 << 21
 
-# A word's key is the bit length of its count, followed by this many bits of its hash. Words with one key are ordered
-# by their text without anyone having to know: a collision only adds a candidate.
+# A word's key is the bit length of its count, followed by this many bits of its hash. Distinct words keep a key each
+# even if these collide, so a collision only adds a candidate.
 _HASH_BITS = 26
 _MAX_BIT_LENGTH = 31
 # Words with a count of more bits than this skip the semi join, which would gather all their lines in one task.
@@ -36,7 +36,7 @@ _MAX_COUNT_BITS = 14
 _FIRST_PARTNERS = 4
 _GROWTH = 16
 _PARTNERS_PER_BLOCK = 4096
-_LINE_NUMBERS_PER_ROW = 8
+_ENTRIES_PER_ROW = 4
 
 _CONTENT = ["digest", "low_parity", "high_parity"]
 
@@ -47,8 +47,8 @@ def remove_similar_lines(
     """Cut from each `text` the lines whose Jaccard similarity to any earlier line is at least `threshold`.
 
     Lines end at line feeds and are compared as sets of words, which are runs of anything but ASCII white space. They go
-    in the order of `doc_id`, null last, and then of the text; the earlier line need not itself be kept. Every row stays,
-    and gains `n_lines`, the number it had, and the ascending numbers from zero of its `removed_lines`.
+    in the order of `doc_id`, null last, and then of the text; the earlier line need not itself be kept. Every row
+    stays, and gains `n_lines`, the number it had, and the ascending numbers from zero of its `removed_lines`.
 
     Lines without a word stay, and a null text stays null. Different texts under one id go in the order of their hashes;
     rows equal in both are one document listed twice and get the same result. Words are counted in `rarity_buckets` hash
@@ -63,10 +63,10 @@ def remove_similar_lines(
     signatures = scratch_table(_signatures(texts, _count_bits(texts, rarity_buckets), similarity))
 
     copies, firsts = _split_off_copies(signatures)
-    suspects = store(signatures.join(_with_any_partner(firsts, similarity).join_side, "line", "left_semi"))
-    removed = union_all([copies, *_with_earlier_match(suspects, texts, similarity)])
+    matched = _matches(_with_any_partner(firsts, similarity), signatures, texts, similarity)
+    removed = copies.union(matched).select("place.*")
 
-    marked, numbers = look_up(documents, _document(), _line_numbers(removed))
+    marked, numbers = look_up(documents, _document(), _per_document(removed, F.col("number")))
     lines = spare_name(marked, "lines")
     kept = f"array_join(transform(array_except(sequence(0, size({lines}) - 1), {numbers}), at -> {lines}[at]), '\\n')"
     added = {
@@ -89,14 +89,13 @@ def _words(line: str) -> Column:
     return F.when(F.expr(has_other_space), F.split(line, r"[\x20\x09-\x0D]")).otherwise(F.split(line, " "))
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "content"))
-    return lines.where(F.col("content").rlike(WORD_PATTERN)).selectExpr("struct(document, number) AS place", "content")
-
-
 def _count_bits(texts: DataFrame, buckets: int) -> bytes:
     """For each hash bucket, the bit length of the number of words of the whole corpus that fall into it."""
-    words = _lines(texts).select(F.explode(_words("content")).alias("word"))
+    # A task passes on at most one row per bucket however much it reads, so fewer tasks shuffle less.
+    spark = texts.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 8)
+    unbroken = texts.coalesce(tasks).selectExpr("replace(text, '\\n', ' ') AS content")
+    words = unbroken.select(F.explode(_words("content")).alias("word"))
     counts = words.groupBy(F.hash("word").bitwiseAND(buckets - 1).alias("bucket")).count()
     in_its_byte = f"shiftleft(bigint(least(length(bin(count)), {_MAX_BIT_LENGTH})), 8 * (bucket & 7))"
     cells = counts.groupBy(F.expr("bucket & -8 AS start")).agg(F.expr(f"bit_or({in_its_byte}) AS bytes"))
@@ -122,7 +121,8 @@ def _signatures(texts: DataFrame, count_bits: bytes, similarity: Fraction) -> Da
     numerator, denominator = similarity.as_integer_ratio()
     high_parity = "shiftrightunsigned(aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(bigint(key & 64), key)), 6)"
     return (
-        _lines(texts)
+        texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "content"))
+        .withColumn("place", F.struct("document", "number"))
         .select("place", F.xxhash64("content").alias("digest"), F.sort_array(F.transform(hashes, key)).alias("keys"))
         .withColumn("high_parity", F.expr(high_parity))
         .selectExpr(
@@ -134,6 +134,7 @@ def _signatures(texts: DataFrame, count_bits: bytes, similarity: Fraction) -> Da
             "high_parity",
             f"slice(keys, 1, int(size(keys) * {denominator - numerator}L div {denominator}) + 1) AS prefix",
         )
+        .where("size > 0")
     )
 
 
@@ -144,10 +145,10 @@ def _split_off_copies(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where("place != first.place").select("place"), marked.where("coalesce(first.line, line) = line")
 
 
-def _postings(signatures: DataFrame, *columns: str) -> DataFrame:
+def _postings(signatures: DataFrame) -> DataFrame:
     """One row per prefix word, with the number of words of its line from that one on."""
     exploded = signatures.selectExpr("*", "posexplode(prefix) AS (position, word)")
-    return exploded.selectExpr("word", "line", "size", "size - position AS rest", "low_parity", "high_parity", *columns)
+    return exploded.selectExpr("word", "line", "size", "size - position AS rest", "low_parity", "high_parity")
 
 
 def _may_match(similarity: Fraction) -> str:
@@ -162,63 +163,67 @@ def _may_match(similarity: Fraction) -> str:
     )
 
 
-def _with_any_partner(signatures: DataFrame, similarity: Fraction) -> Counted:
-    """The lines that pass the filters with some other line, and those with a frequent word in their prefix."""
+def _with_any_partner(signatures: DataFrame, similarity: Fraction) -> DataFrame:
+    """The postings that pass the filters with that of some other line, and all postings of frequent words."""
     frequent = (_MAX_COUNT_BITS + 1) << _HASH_BITS
     rare = _postings(signatures).where(f"word < {frequent}").hint("merge")
     condition = F.expr(f"{_may_match(similarity)} AND a.line != b.line")
     paired = rare.alias("a").join(rare.alias("b"), condition, "left_semi")
-    untested = signatures.where(f"element_at(prefix, -1) >= {frequent}")
-    return store(paired.select("line").union(untested.select("line")).distinct())
+    untested = _postings(signatures.where(f"element_at(prefix, -1) >= {frequent}")).where(f"word >= {frequent}")
+    return scratch_table(paired.union(untested))
 
 
-def _with_earlier_match(suspects: Counted, texts: DataFrame, similarity: Fraction) -> list[DataFrame]:
-    """The places of the lines that are similar to an earlier one.
+def _matches(postings: DataFrame, signatures: DataFrame, texts: DataFrame, similarity: Fraction) -> DataFrame:
+    """The places of the lines that are similar to an earlier one. A `rank` stands for a place and sorts like it."""
+    places = signatures.select("line", "place").join(postings.select("line").distinct(), "line", "left_semi")
+    suspects = scratch_table(places.orderBy("place").withColumn("rank", F.monotonically_increasing_id()))
+    contents = _contents(texts, suspects)
+    partners = _take_turns(lookup(postings, suspects.select("line", "rank"), ["line"]))
 
-    Each posting has a `turn` below the length of its word's list: zero for the earliest line, else by a hash of the line.
-    """
-    postings = _postings(suspects.rows, "place")
-    per_word = postings.groupBy("word").agg(F.expr("count(*) AS length"), F.expr("min(place) AS earliest"))
-    lists = store(per_word.where("length > 1"))
-    if not lists.count:
-        return []
-    turn = F.expr("if(place = earliest, 0, bigint(length * (pmod(xxhash64(line), 1L << 40) / double(1L << 40))))")
-    partners = pending = scratch_table(postings.join(lists.join_side, "word").withColumn("turn", turn).drop("earliest"))
-    contents = _contents(texts, suspects.rows)
-
-    found, first, stop, longest = [], 0, _FIRST_PARTNERS, lists.rows.agg(F.max("length")).first()[0]
+    matched, pending, first, stop = suspects.select("rank").limit(0), partners, 0, _FIRST_PARTNERS
+    (longest,) = partners.selectExpr("coalesce(max(length), 0)").first()
     while first < longest:
         last_block = f"(least(length, {stop}) - {first + 1}) div {_PARTNERS_PER_BLOCK}"
         asking = pending.where(f"length > {first}").withColumn("block", F.expr(f"explode(sequence(0, {last_block}))"))
         offered = partners.where(f"turn >= {first} AND turn < {stop}")
         offered = offered.withColumn("block", F.expr(f"(turn - {first}) div {_PARTNERS_PER_BLOCK}"))
-        condition = F.expr(f"a.block = b.block AND {_may_match(similarity)} AND b.place < a.place")
-        pairs = asking.alias("a").join(offered.alias("b"), condition).selectExpr("a.place", "b.place AS earlier")
-        found.append(matched := store(_verify(pairs.distinct(), contents, similarity)))
-        pending = pending.join(matched.join_side, "place", "left_anti") if matched.count else pending
-        first, stop = stop, stop * _GROWTH
-    return [matched.rows for matched in found]
+        condition = F.expr(f"a.block = b.block AND b.rank < a.rank AND {_may_match(similarity)}")
+        pairs = asking.alias("a").join(offered.alias("b"), condition).selectExpr("a.rank", "b.rank AS earlier")
+        matched = scratch_table(matched.union(_verify(pairs.distinct(), contents, similarity)))
+        pending, first, stop = partners.join(matched, "rank", "left_anti"), stop, stop * _GROWTH
+    return suspects.join(matched, "rank", "left_semi").select("place")
 
 
-def _contents(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The text of the lines at some places."""
-    marked, numbers = look_up(texts, F.col("document"), _line_numbers(places))
-    wanted = marked.where(F.col(numbers).isNotNull()).selectExpr("document", numbers, "split(text, '\\n') AS lines")
-    lines = wanted.selectExpr("document", "lines", f"explode({numbers}) AS number")
-    return scratch_table(lines.selectExpr("struct(document, number) AS place", "lines[number] AS content"))
+def _take_turns(postings: DataFrame) -> DataFrame:
+    """Add the `length` of each word's list, and a `turn` below it: zero for the earliest line, else by a hash."""
+    lists = postings.groupBy("word").agg(F.expr("count(*) AS length"), F.expr("min(rank) AS earliest"))
+    turn = F.expr("if(rank = earliest, 0, bigint(length * (pmod(xxhash64(rank), 1L << 40) / double(1L << 40))))")
+    return scratch_table(lookup(postings, lists, ["word"]).withColumn("turn", turn).drop("earliest", "line"))
 
 
-def _verify(pairs: DataFrame, contents: DataFrame, similarity: Fraction) -> DataFrame:
-    with_contents = pairs.join(contents.toDF("earlier", "earlier_content"), "earlier").join(contents, "place")
-    one, other = (F.array_remove(_words(content), "") for content in ("content", "earlier_content"))
-    shared, either = (F.size(words).cast("long") for words in (F.array_intersect(one, other), F.array_union(one, other)))
-    numerator, denominator = similarity.as_integer_ratio()
-    return with_contents.where(denominator * shared >= numerator * either).select("place").distinct()
+def _contents(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The text of each suspect line, by its `rank`."""
+    wanted = _per_document(suspects.select("place.*", "rank"), F.struct("number", "rank"))
+    marked, entries = look_up(texts, F.col("document"), wanted)
+    split = marked.where(F.col(entries).isNotNull()).select(entries, F.split("text", "\n").alias("lines"))
+    return scratch_table(split.selectExpr("lines", f"inline({entries})").selectExpr("rank", "lines[number] AS content"))
 
 
-def _line_numbers(places: DataFrame) -> Counted:
-    """The sorted line numbers under each document, counted as rows of the same size."""
-    numbers = F.sort_array(F.collect_set("place.number")).alias("value")
-    per_document = checkpoint(places.groupBy(F.col("place.document").alias("key")).agg(numbers))
-    size = f"count(*) + nvl(sum(size(value)), 0) div {_LINE_NUMBERS_PER_ROW}"
-    return Counted(per_document, per_document.selectExpr(size).first()[0])
+def _verify(pairs: DataFrame, contents: DataFrame, similarity: Fraction) -> DataFrame:
+    """The `rank` of the later line of each pair that is similar enough."""
+    with_contents = pairs.join(contents.toDF("earlier", "earlier_content"), "earlier").join(contents, "rank")
+    sets = [F.array_except(_words(content), F.lit([""])) for content in ("content", "earlier_content")]
+    numerator, denominator = similarity.as_integer_ratio()
+    overlap, sizes = "size(array_intersect(one, other))", "(size(one) + size(other))"
+    is_similar = f"{numerator + denominator}L * {overlap} >= {numerator}L * {sizes}"
+    # An aggregate, unlike a filter, is not pushed into the projection, where it would split each line twice.
+    verdicts = with_contents.select("rank", *sets).toDF("rank", "one", "other").groupBy("rank")
+    return verdicts.agg(F.expr(f"bool_or({is_similar}) AS is_matched")).where("is_matched").select("rank")
+
+
+def _per_document(lines: DataFrame, entry: Column) -> Counted:
+    """The sorted entries of each `document`, counted as the plain rows that would take their room."""
+    gathered = lines.groupBy(F.col("document").alias("key")).agg(F.sort_array(F.collect_set(entry)).alias("value"))
+    stored = scratch_table(gathered)
+    (size,) = stored.selectExpr(f"count(*) + coalesce(sum(size(value)), 0) div {_ENTRIES_PER_ROW}").first()
+    return Counted(stored, size)
