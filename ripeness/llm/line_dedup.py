@@ -8,7 +8,7 @@ A line only needs one earlier match, so the pairs of a group of similar lines ar
 
 1. Equal lines collapse into the first of them.
 2. A semi join keeps the lines that have any possible partner; it stops at the first.
-3. These meet a few of the lines under each prefix word, then sixteen times as many, and so on until they have met all.
+3. These meet the earliest line under each prefix word, then sixteen times as many, and so on until they have met all.
    A line that has found its match takes no further part, and long lists are cut into blocks for different tasks.
 """
 
@@ -27,18 +27,20 @@ from ripeness.operators.skew import shuffle_partitions
 THRESHOLD = 0.8
 RARITY_BUCKETS = 1 << 21
 
-# A word's key is the bit length of its count, followed by this many bits of its hash. Distinct words keep a key each
-# even if these collide, so a collision only adds a candidate.
-_HASH_BITS = 26
-_MAX_BIT_LENGTH = 31
-# Words with a count of more bits than this skip the semi join, which would gather all their lines in one task.
-_MAX_COUNT_BITS = 14
-_FIRST_PARTNERS = 4
+# A word's key is the level of its count, two levels to a doubling, followed by this many bits of its hash. Distinct
+# words keep a key each even if these collide, so a collision only adds a candidate.
+_HASH_BITS = 25
+_MAX_LEVEL = 63
+# Words from this level on, 16,384 occurrences, skip the semi join, which would gather all their lines in one task.
+_FREQUENT_LEVEL = 28
+# One parity bitmap tells lines of up to this many words apart; longer ones get a second.
+_WORDS_PER_BITMAP = 64
+_FIRST_PARTNERS = 1
 _GROWTH = 16
 _PARTNERS_PER_BLOCK = 4096
 _ENTRIES_PER_ROW = 4
 
-_CONTENT = ["digest", "low_parity", "high_parity"]
+_CONTENT = ["digest", "set_digest"]
 
 
 def remove_similar_lines(
@@ -60,7 +62,7 @@ def remove_similar_lines(
         raise ValueError(f"the buckets must be a power of two from 8 up, not {rarity_buckets}")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     texts = documents.select(_document().alias("document"), text_or_empty().alias("text"))
-    signatures = scratch_table(_signatures(texts, _count_bits(texts, rarity_buckets), similarity))
+    signatures = scratch_table(_signatures(texts, rarity_buckets, similarity))
 
     copies, firsts = _split_off_copies(signatures)
     matched = _matches(_with_any_partner(firsts, similarity), signatures, texts, similarity)
@@ -89,49 +91,55 @@ def _words(line: str) -> Column:
     return F.when(F.expr(has_other_space), F.split(line, r"[\x20\x09-\x0D]")).otherwise(F.split(line, " "))
 
 
-def _count_bits(texts: DataFrame, buckets: int) -> bytes:
-    """For each hash bucket, the bit length of the number of words of the whole corpus that fall into it."""
+def _count_levels(texts: DataFrame, buckets: int) -> DataFrame:
+    """One stored row with an array: per hash bucket, the level of the count of the corpus's words that fall into it."""
     # A task passes on at most one row per bucket however much it reads, so fewer tasks shuffle less.
     spark = texts.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 8)
     unbroken = texts.coalesce(tasks).selectExpr("replace(text, '\\n', ' ') AS content")
     words = unbroken.select(F.explode(_words("content")).alias("word"))
     counts = words.groupBy(F.hash("word").bitwiseAND(buckets - 1).alias("bucket")).count()
-    in_its_byte = f"shiftleft(bigint(least(length(bin(count)), {_MAX_BIT_LENGTH})), 8 * (bucket & 7))"
-    cells = counts.groupBy(F.expr("bucket & -8 AS start")).agg(F.expr(f"bit_or({in_its_byte}) AS bytes"))
-    table = bytearray(buckets)
-    for _, starts, values in cells.groupBy(F.col("start") % 512).agg(*map(F.collect_list, cells.columns)).collect():
-        for start, value in zip(starts, values):
-            table[start : start + 8] = value.to_bytes(8, "little")
-    return bytes(table)
+
+    # Eight buckets travel in one number, and 512 of those in one row.
+    level = f"least(floor(2 * log2(count)), {_MAX_LEVEL})"
+    filled = counts.selectExpr("bucket div 8 AS cell", f"shiftleft({level}, 8 * (bucket % 8)) AS packed")
+    empty = spark.range(buckets // 8).selectExpr("id AS cell", "0L AS packed")
+    cells = filled.union(empty).groupBy("cell").agg(F.expr("bit_or(packed) AS packed"))
+    pages = cells.groupBy(F.expr("cell div 512 AS page")).agg(
+        F.expr("sort_array(collect_list(struct(cell, packed))).packed AS cells")
+    )
+    in_order = "flatten(sort_array(collect_list(struct(page, cells))).cells)"
+    unpacked = ", ".join(f"tinyint(shiftright(packed, {8 * place}) & {_MAX_LEVEL})" for place in range(8))
+    return scratch_table(pages.selectExpr(f"flatten(transform({in_order}, packed -> array({unpacked}))) AS levels"))
 
 
-def _signatures(texts: DataFrame, count_bits: bytes, similarity: Fraction) -> DataFrame:
-    """Per line: a number, its place and digest, and the size, parity bitmaps and prefix of its set of words.
+def _signatures(texts: DataFrame, buckets: int, similarity: Fraction) -> DataFrame:
+    """Per line: a number, its place and digests, and the size, parity bitmaps and prefix of its set of words.
 
-    The last seven bits of a word's key decide which bit of which bitmap it flips. Spark interprets the functions that
-    run per word, so they are kept short: a shift reads only six bits, and a negative position counts from the end.
+    A word flips the bit of `parity` that the last six bits of its key name, and that of `half_parity` too if the
+    seventh is set. The levels reach the tasks as a scalar subquery, which unlike a literal stays out of the plan.
     """
 
     def key(word_hash: Column) -> Column:
-        bits = F.ascii(F.substring(F.lit(count_bits), word_hash.bitwiseOR(-len(count_bits)), 1).cast("string"))
-        return F.shiftleft(bits, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 32 - _HASH_BITS))
+        # Keys that are known not to be null are sorted as primitives.
+        level = F.coalesce(F.col("levels")[word_hash.bitwiseAND(buckets - 1)], F.lit(0))
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 32 - _HASH_BITS))
 
     hashes = F.transform(F.array_except(_words("content"), F.lit([""])), lambda word: F.hash(word))
     numerator, denominator = similarity.as_integer_ratio()
-    high_parity = "shiftrightunsigned(aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(bigint(key & 64), key)), 6)"
+    half_parity = "shiftrightunsigned(aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(bigint(key & 64), key)), 6)"
     return (
         texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "content"))
-        .withColumn("place", F.struct("document", "number"))
+        .withColumns({"place": F.struct("document", "number"), "levels": _count_levels(texts, buckets).scalar()})
         .select("place", F.xxhash64("content").alias("digest"), F.sort_array(F.transform(hashes, key)).alias("keys"))
-        .withColumn("high_parity", F.expr(high_parity))
         .selectExpr(
             "monotonically_increasing_id() AS line",
             "place",
             "size(keys) AS size",
             "digest",
-            "aggregate(keys, high_parity, (bits, key) -> bits ^ shiftleft(1L, key)) AS low_parity",
-            "high_parity",
+            "xxhash64(keys) AS set_digest",
+            "aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(1L, key)) AS parity",
+            f"if(size(keys) > {_WORDS_PER_BITMAP}, {half_parity}, NULL) AS half_parity",
             f"slice(keys, 1, int(size(keys) * {denominator - numerator}L div {denominator}) + 1) AS prefix",
         )
         .where("size > 0")
@@ -148,14 +156,15 @@ def _split_off_copies(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _postings(signatures: DataFrame) -> DataFrame:
     """One row per prefix word, with the number of words of its line from that one on."""
     exploded = signatures.selectExpr("*", "posexplode(prefix) AS (position, word)")
-    return exploded.selectExpr("word", "line", "size", "size - position AS rest", "low_parity", "high_parity")
+    return exploded.selectExpr("word", "line", "size", "size - position AS rest", "parity", "half_parity")
 
 
 def _may_match(similarity: Fraction) -> str:
     """The length, positional and bitmap filters for postings `a` and `b` of the first word that two lines share."""
     numerator, denominator = similarity.as_integer_ratio()
     both = denominator + numerator
-    differing = "bit_count(a.low_parity ^ b.low_parity) + bit_count(a.high_parity ^ b.high_parity)"
+    flipped, in_half = "a.parity ^ b.parity", "a.half_parity ^ b.half_parity"
+    differing = f"coalesce(bit_count({in_half}) + bit_count({flipped} ^ {in_half}), bit_count({flipped}))"
     return (
         f"a.word = b.word AND {both}L * least(a.rest, b.rest) >= {numerator}L * (a.size + b.size)"
         f" AND {denominator}L * least(a.size, b.size) >= {numerator}L * greatest(a.size, b.size)"
@@ -165,7 +174,7 @@ def _may_match(similarity: Fraction) -> str:
 
 def _with_any_partner(signatures: DataFrame, similarity: Fraction) -> DataFrame:
     """The postings that pass the filters with that of some other line, and all postings of frequent words."""
-    frequent = (_MAX_COUNT_BITS + 1) << _HASH_BITS
+    frequent = _FREQUENT_LEVEL << _HASH_BITS
     rare = _postings(signatures).where(f"word < {frequent}").hint("merge")
     condition = F.expr(f"{_may_match(similarity)} AND a.line != b.line")
     paired = rare.alias("a").join(rare.alias("b"), condition, "left_semi")
@@ -188,7 +197,8 @@ def _matches(postings: DataFrame, signatures: DataFrame, texts: DataFrame, simil
         offered = partners.where(f"turn >= {first} AND turn < {stop}")
         offered = offered.withColumn("block", F.expr(f"(turn - {first}) div {_PARTNERS_PER_BLOCK}"))
         condition = F.expr(f"a.block = b.block AND b.rank < a.rank AND {_may_match(similarity)}")
-        pairs = asking.alias("a").join(offered.alias("b"), condition).selectExpr("a.rank", "b.rank AS earlier")
+        candidates = asking.alias("a").join(offered.alias("b"), condition)
+        pairs = candidates.selectExpr("a.rank AS later", "b.rank AS earlier", "a.size + b.size AS sizes")
         matched = scratch_table(matched.union(_verify(pairs.distinct(), contents, similarity)))
         pending, first, stop = partners.join(matched, "rank", "left_anti"), stop, stop * _GROWTH
     return suspects.join(matched, "rank", "left_semi").select("place")
@@ -211,14 +221,12 @@ def _contents(texts: DataFrame, suspects: DataFrame) -> DataFrame:
 
 def _verify(pairs: DataFrame, contents: DataFrame, similarity: Fraction) -> DataFrame:
     """The `rank` of the later line of each pair that is similar enough."""
-    with_contents = pairs.join(contents.toDF("earlier", "earlier_content"), "earlier").join(contents, "rank")
-    sets = [F.array_except(_words(content), F.lit([""])) for content in ("content", "earlier_content")]
+    with_contents = pairs.join(contents.alias("b"), F.expr("b.rank = earlier"))
+    with_contents = with_contents.join(contents.alias("a"), F.expr("a.rank = later"))
+    overlap = F.size(F.array_remove(F.array_intersect(_words("a.content"), _words("b.content")), "")).cast("long")
     numerator, denominator = similarity.as_integer_ratio()
-    overlap, sizes = "size(array_intersect(one, other))", "(size(one) + size(other))"
-    is_similar = f"{numerator + denominator}L * {overlap} >= {numerator}L * {sizes}"
-    # An aggregate, unlike a filter, is not pushed into the projection, where it would split each line twice.
-    verdicts = with_contents.select("rank", *sets).toDF("rank", "one", "other").groupBy("rank")
-    return verdicts.agg(F.expr(f"bool_or({is_similar}) AS is_matched")).where("is_matched").select("rank")
+    is_similar = denominator * overlap >= numerator * (F.col("sizes") - overlap)
+    return with_contents.where(is_similar).select("a.rank").distinct()
 
 
 def _per_document(lines: DataFrame, entry: Column) -> Counted:

@@ -49,7 +49,7 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark, threshold):
 
 
 def test_frequent_words_are_met_in_blocks_with_the_same_result(shuffling_spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_MAX_COUNT_BITS", 6)
+    monkeypatch.setattr(line_dedup, "_FREQUENT_LEVEL", 12)
     monkeypatch.setattr(line_dedup, "_PARTNERS_PER_BLOCK", 3)
     rows = _edited_lines(2)
     cleaned = remove_similar_lines(documents(shuffling_spark, rows), rarity_buckets=256)
@@ -70,6 +70,12 @@ def test_the_pairs_of_a_large_group_of_similar_lines_are_never_listed(spark, mon
     assert sum(verified) < 20 * size
 
 
+def test_the_table_of_counts_is_read_in_place_and_not_copied_into_rows(spark):
+    texts = spark.range(3).selectExpr("id AS document", "string(id) AS text")
+    plan = executed_plan(line_dedup._signatures(texts, 16, Fraction(4, 5)))
+    assert re.search(r"lambdafunction\(.*Subquery", plan) and "AS levels" not in plan
+
+
 def test_odd_rows(spark):
     long_line = " ".join(f"w{number}" for number in range(30_000))
     rows = [
