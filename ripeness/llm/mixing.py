@@ -36,7 +36,7 @@ def plan_mixture(
     """For each `source` its `weight`, its `source_size`, its `target` size in the mix and its repetition `rate`.
 
     `size` measures a document, by default in words; null counts as zero. `weights` maps sources to weights, where an
-    unnamed source weighs nothing, or is a sequence that is dealt round the sources in code point order. Null is a
+    unnamed source weighs nothing, or is a sequence that the sources take in turn, by code point. Null is a
     source like any other and comes last.
 
     The targets share `total_share` of the corpus by weight. None exceeds `max_repeats` times its source: the excess is
