@@ -7,7 +7,8 @@ or at the latest when the application ends.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
@@ -43,9 +44,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: slower to write, and read with column pruning and a known size."""
-    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _as_table(rows, _own_folder(rows.sparkSession).new_child("table"))
+
+
+@contextmanager
+def passing_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """A large `scratch_table` that is removed when the block ends. Whatever rests on it must be stored by then."""
+    folder = _own_folder(rows.sparkSession).new_child("table")
+    try:
+        yield _as_table(rows, folder)
+    finally:
+        folder.discard()
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -74,6 +83,12 @@ def store(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = checkpoint)
     return Counted(stored, stored.count())
 
 
+def _as_table(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _own_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     with _own_folders_lock:

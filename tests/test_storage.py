@@ -82,6 +82,13 @@ spark.stop()
     assert [path for path in tmp_path.rglob("*") if path.is_file() or "ripeness" in path.name] == []
 
 
+def test_a_passing_table_is_gone_when_its_block_ends(spark):
+    with scratch.passing_table(spark.range(3)) as table:
+        folder = Folder(spark, table.inputFiles()[0]).parent
+        assert folder.exists() and table.count() == 3
+    assert not folder.exists()
+
+
 def test_only_a_folder_that_this_run_made_can_be_removed(spark, tmp_path):
     with pytest.raises(PermissionError):
         Folder(spark, tmp_path).discard()
