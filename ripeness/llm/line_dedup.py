@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ripeness.llm.frames import look_up, spare_name, text_or_empty
 from ripeness.operators.joins import lookup
-from ripeness.operators.scratch import Counted, scratch_table, store
+from ripeness.operators.scratch import Counted, passing_table, scratch_table, store
 from ripeness.operators.skew import shuffle_partitions
 
 THRESHOLD = 0.8
@@ -31,7 +31,7 @@ RARITY_BUCKETS = 1 << 21
 # words keep a key each even if these collide, so a collision only adds a candidate.
 _HASH_BITS = 25
 _MAX_LEVEL = 63
-# Words from this level on, 16,384 occurrences, skip the semi join, which would gather all their lines in one task.
+# Words from this level on, 16,384 lines, skip the semi join, which would gather all their lines in one task.
 _FREQUENT_LEVEL = 28
 # One parity bitmap tells lines of up to this many words apart; longer ones get a second.
 _WORDS_PER_BITMAP = 64
@@ -62,10 +62,10 @@ def remove_similar_lines(
         raise ValueError(f"the buckets must be a power of two from 8 up, not {rarity_buckets}")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     texts = documents.select(_document().alias("document"), text_or_empty().alias("text"))
-    signatures = scratch_table(_signatures(texts, rarity_buckets, similarity))
-
-    copies, firsts = _split_off_copies(signatures)
-    matched = _matches(_with_any_partner(firsts, similarity), signatures, texts, similarity)
+    with passing_table(_hashed_lines(texts)) as hashed:
+        copies, firsts = _split_off_copies(hashed)
+        signatures = scratch_table(_signatures(firsts, rarity_buckets, similarity))
+    matched = _matches(_with_any_partner(signatures, similarity), signatures, texts, similarity)
     removed = copies.union(matched).select("place.*")
 
     marked, numbers = look_up(documents, _document(), _per_document(removed, F.col("number")))
@@ -91,14 +91,39 @@ def _words(line: str) -> Column:
     return F.when(F.expr(has_other_space), F.split(line, r"[\x20\x09-\x0D]")).otherwise(F.split(line, " "))
 
 
-def _count_levels(texts: DataFrame, buckets: int) -> DataFrame:
-    """One stored row with an array: per hash bucket, the level of the count of the corpus's words that fall into it."""
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Per line with a word: a number, its place, the size and hashes of its set of words, and two digests."""
+    hashes = F.transform(F.array_except(_words("content"), F.lit([""])), lambda word: F.hash(word))
+    return (
+        texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "content"))
+        .select("document", "number", F.xxhash64("content").alias("digest"), hashes.alias("hashes"))
+        .selectExpr(
+            "monotonically_increasing_id() AS line",
+            "struct(document, number) AS place",
+            "size(hashes) AS size",
+            "hashes",
+            "digest",
+            "xxhash64(hashes) AS set_digest",
+        )
+        .where("size > 0")
+    )
+
+
+def _split_off_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored places of the lines that equal an earlier one, and one row for each distinct line."""
+    groups = lines.groupBy(*_CONTENT).agg(F.expr("if(count(*) > 1, min(struct(place, line)), NULL) AS first"))
+    marked = lines.join(store(groups.where("first IS NOT NULL"), scratch_table).join_side, _CONTENT, "left")
+    copies = scratch_table(marked.where("place != first.place").select("place"))
+    return copies, marked.where("coalesce(first.line, line) = line")
+
+
+def _count_levels(lines: DataFrame, buckets: int) -> DataFrame:
+    """One stored row with an array: per hash bucket, the level of the count of the lines' words that fall into it."""
     # A task passes on at most one row per bucket however much it reads, so fewer tasks shuffle less.
-    spark = texts.sparkSession
+    spark = lines.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 8)
-    unbroken = texts.coalesce(tasks).selectExpr("replace(text, '\\n', ' ') AS content")
-    words = unbroken.select(F.explode(_words("content")).alias("word"))
-    counts = words.groupBy(F.hash("word").bitwiseAND(buckets - 1).alias("bucket")).count()
+    words = lines.coalesce(tasks).selectExpr("explode(hashes) AS word_hash")
+    counts = words.groupBy(F.expr(f"word_hash & {buckets - 1} AS bucket")).count()
 
     # Eight buckets travel in one number, and 512 of those in one row.
     level = f"least(floor(2 * log2(count)), {_MAX_LEVEL})"
@@ -113,46 +138,32 @@ def _count_levels(texts: DataFrame, buckets: int) -> DataFrame:
     return scratch_table(pages.selectExpr(f"flatten(transform({in_order}, packed -> array({unpacked}))) AS levels"))
 
 
-def _signatures(texts: DataFrame, buckets: int, similarity: Fraction) -> DataFrame:
-    """Per line: a number, its place and digests, and the size, parity bitmaps and prefix of its set of words.
+def _signatures(lines: DataFrame, buckets: int, similarity: Fraction) -> DataFrame:
+    """Replace the hashes of each line by its parity bitmaps and the keys of its prefix.
 
     A word flips the bit of `parity` that the last six bits of its key name, and that of `half_parity` too if the
     seventh is set. The levels reach the tasks as a scalar subquery, which unlike a literal stays out of the plan.
     """
 
     def key(word_hash: Column) -> Column:
-        # Keys that are known not to be null are sorted as primitives.
-        level = F.coalesce(F.col("levels")[word_hash.bitwiseAND(buckets - 1)], F.lit(0))
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 32 - _HASH_BITS))
+        level = F.col("levels")[word_hash.bitwiseAND(buckets - 1)]
+        ordered = F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 32 - _HASH_BITS))
+        # Keys that Spark knows not to be null are sorted as primitives.
+        return F.coalesce(ordered, F.lit(0))
 
-    hashes = F.transform(F.array_except(_words("content"), F.lit([""])), lambda word: F.hash(word))
     numerator, denominator = similarity.as_integer_ratio()
     half_parity = "shiftrightunsigned(aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(bigint(key & 64), key)), 6)"
-    return (
-        texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "content"))
-        .withColumns({"place": F.struct("document", "number"), "levels": _count_levels(texts, buckets).scalar()})
-        .select("place", F.xxhash64("content").alias("digest"), F.sort_array(F.transform(hashes, key)).alias("keys"))
-        .selectExpr(
-            "monotonically_increasing_id() AS line",
-            "place",
-            "size(keys) AS size",
-            "digest",
-            "xxhash64(keys) AS set_digest",
-            "aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(1L, key)) AS parity",
-            f"if(size(keys) > {_WORDS_PER_BITMAP}, {half_parity}, NULL) AS half_parity",
-            f"slice(keys, 1, int(size(keys) * {denominator - numerator}L div {denominator}) + 1) AS prefix",
-        )
-        .where("size > 0")
+    with_levels = lines.withColumn("levels", _count_levels(lines, buckets).scalar())
+    return with_levels.withColumn("keys", F.sort_array(F.transform("hashes", key))).selectExpr(
+        "line",
+        "place",
+        "size",
+        "aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(1L, key)) AS parity",
+        f"if(size > {_WORDS_PER_BITMAP}, {half_parity}, NULL) AS half_parity",
+        f"slice(keys, 1, int(size * {denominator - numerator}L div {denominator}) + 1) AS prefix",
     )
 
 
-def _split_off_copies(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The places of lines that equal an earlier one, and one signature for each distinct line."""
-    groups = signatures.groupBy(*_CONTENT).agg(F.expr("if(count(*) > 1, min(struct(place, line)), NULL) AS first"))
-    marked = signatures.join(store(groups.where("first IS NOT NULL"), scratch_table).join_side, _CONTENT, "left")
-    return marked.where("place != first.place").select("place"), marked.where("coalesce(first.line, line) = line")
-
-
 def _postings(signatures: DataFrame) -> DataFrame:
     """One row per prefix word, with the number of words of its line from that one on."""
     exploded = signatures.selectExpr("*", "posexplode(prefix) AS (position, word)")
@@ -223,7 +234,8 @@ def _verify(pairs: DataFrame, contents: DataFrame, similarity: Fraction) -> Data
     """The `rank` of the later line of each pair that is similar enough."""
     with_contents = pairs.join(contents.alias("b"), F.expr("b.rank = earlier"))
     with_contents = with_contents.join(contents.alias("a"), F.expr("a.rank = later"))
-    overlap = F.size(F.array_remove(F.array_intersect(_words("a.content"), _words("b.content")), "")).cast("long")
+    shared = F.array_intersect(_words("a.content"), _words("b.content"))
+    overlap = F.size(F.filter(shared, lambda word: word != "")).cast("long")
     numerator, denominator = similarity.as_integer_ratio()
     is_similar = denominator * overlap >= numerator * (F.col("sizes") - overlap)
     return with_contents.where(is_similar).select("a.rank").distinct()

@@ -72,7 +72,7 @@ def test_the_pairs_of_a_large_group_of_similar_lines_are_never_listed(spark, mon
 
 def test_the_table_of_counts_is_read_in_place_and_not_copied_into_rows(spark):
     texts = spark.range(3).selectExpr("id AS document", "string(id) AS text")
-    plan = executed_plan(line_dedup._signatures(texts, 16, Fraction(4, 5)))
+    plan = executed_plan(line_dedup._signatures(line_dedup._hashed_lines(texts), 16, Fraction(4, 5)))
     assert re.search(r"lambdafunction\(.*Subquery", plan) and "AS levels" not in plan
 
 
