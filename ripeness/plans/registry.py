@@ -14,7 +14,7 @@ from ripeness.functions.versions import NUMBERS, is_pre, phase
 from ripeness.operators.grouping import last_per
 from ripeness.operators.joins import lookup
 from ripeness.operators.ordered import OrderedGroups
-from ripeness.operators.scratch import scratch_table
+from ripeness.operators.scratch import checkpoint
 from ripeness.operators.skew import max_group_rows, oversized_groups, repeat_copies
 from ripeness.plans import curation, extraction
 from ripeness.plans.keys import PACKAGE, REQUIREMENT, SOURCE_RELEASE
@@ -242,7 +242,7 @@ class _CleanedRegistry(_DumpRegistry):
 
     def __init__(self, dump: Dump, study: Study):
         super().__init__(dump, study)
-        self._listings = scratch_table(curation.clean_listings(dump.versions, study))
+        self._listings = checkpoint(curation.clean_listings(dump.versions, study))
 
     def cleaned_once(self) -> Registry:
         return self

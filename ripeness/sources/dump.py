@@ -13,6 +13,7 @@ from ripeness.operators.scratch import scratch_table
 from ripeness.sources import schemas
 from ripeness.sources.csv_records import LAYOUTS, read_csv_file, without_sound_texts
 from ripeness.sources.flat_files import read_flat_files
+from ripeness.sources.folders import Folder
 from ripeness.sources.schemas import require_columns
 
 log = logging.getLogger(__name__)
@@ -94,12 +95,13 @@ class Dump:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a table. Spark would read a missing one as null, so a footer is checked first."""
-    stored = spark.read.parquet(path)
-    require_columns(stored.columns, schema.names, path)
-    if any(stored.schema[field.name].dataType != field.dataType for field in schema):
-        stored = spark.read.schema(schema).parquet(path)
-    return stored.selectExpr(*schema.names)
+    """The declared columns of a table. Spark would read a missing one as null, so a footer is checked first.
+
+    Only if that footer lacks one, as for a partition column, is a job spent on asking Spark.
+    """
+    if not set(schema.names) <= set(Folder(spark, path).parquet_columns()):
+        require_columns(spark.read.parquet(path).columns, schema.names, path)
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def read_delivered_records(spark: SparkSession, folder: str, kind: str) -> DataFrame:

@@ -51,6 +51,17 @@ class Folder:
         """Whether an entry directly inside matches a glob pattern."""
         return len(self._files.listStatus(self._path, self._hadoop_class("GlobFilter")(pattern))) > 0
 
+    def parquet_columns(self) -> list[str]:
+        """The columns in the footer of this Parquet file, or of one file below this folder; none if there is none."""
+        below = self._files.listFiles(self._path, True) if self.exists() else None
+        while below and below.hasNext():
+            file = below.next()
+            if file.getPath().getName().endswith(".parquet"):
+                reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+                with closing(reader.open(self.spark._jsc.hadoopConfiguration(), file.getPath())) as opened:
+                    return [field.getName() for field in opened.getFileMetaData().getSchema().getFields().toArray()]
+        return []
+
     def is_complete(self) -> bool:
         return (self / _COMPLETE_MARKER).exists()
 
