@@ -1,4 +1,4 @@
-"""Token ids from a `tokenizers` definition, with each distinct word encoded once and then remembered.
+"""Token ids of many texts at once, with each distinct word encoded once and then remembered.
 
 Most of a corpus is a few hundred thousand words over and over. Where a tokenizer provably never looks across the
 end of a word, a text's ids are those of its words in a row, so only new words need the library. Any other tokenizer
@@ -7,21 +7,16 @@ gets whole texts. The ids are the library's either way.
 
 from __future__ import annotations
 
-import json
-import os
 from functools import lru_cache
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from ripeness.llm.arrays import bounds_of, mix, ranges
 from ripeness.llm.text import Spans, Texts, is_space, read_limbs
-
-TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
+from ripeness.llm.vocabularies import Definition, load_vocabulary
 
 # A slot holds a word of up to 23 bytes and up to 12 ids, so a worker remembers words in about 100 MB.
 _SLOT_BITS = 21
@@ -29,24 +24,9 @@ _KEY_LIMBS = 3
 _IDS_PER_SLOT = 12
 _TEXTS_PER_CALL = 4096
 
-# The pattern of tokenizers that keep contractions, letters, single digits and signs, and drop all white space.
-_WORDS_WITHOUT_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-
-
-def read_definition(tokenizer: str | os.PathLike) -> str:
-    """The JSON of a tokenizer. A bare file name is looked up in the folder that `TOKENIZER_DIR` names.
-
-    The file is read where the application runs and travels with the tasks; executors need no copy of it.
-    """
-    path = Path(tokenizer)
-    if len(path.parts) == 1:
-        path = Path(os.environ.get(TOKENIZER_DIR_VARIABLE, "."), path)
-    return path.read_text(encoding="utf-8")
-
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
+def encoder_for(definition: Definition) -> Encoder:
     """This process's encoder, which later tasks find again with the words it has seen."""
     return Encoder(definition)
 
@@ -54,12 +34,10 @@ def encoder_for(definition: str) -> Encoder:
 class Encoder:
     """Encodes whole texts without truncation, padding or added special tokens."""
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.id_type = np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
-        self._memory = _WordMemory(self.id_type) if _stays_within_words(json.loads(definition)) else None
+    def __init__(self, definition: Definition):
+        self.vocabulary = load_vocabulary(definition)
+        self.id_type = np.dtype("<u2" if self.vocabulary.largest_id < 1 << 16 else "<u4")
+        self._memory = _WordMemory(self.id_type) if self.vocabulary.stays_within_words else None
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the bounds of each text in it."""
@@ -95,7 +73,7 @@ class Encoder:
         ids, counts = [np.zeros(0, np.uint32)], []
         for first in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts[first : first + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            lists = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            lists = self.vocabulary.encode(some)
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             counts.extend(map(len, lists))
         return np.concatenate(ids), bounds_of(np.array(counts, np.int64))
@@ -142,32 +120,3 @@ def _words_with_leading_space(texts: Texts) -> Spans:
     between[1:] &= data[:-2] != 0xC2
     between[2:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
     return texts.cut(between)
-
-
-def _stays_within_words(definition: dict) -> bool:
-    """Whether every step is of a kind known to treat the text before and after such a cut independently."""
-
-    def steps(name: str, members: str) -> list[dict]:
-        step = definition.get(name)
-        return [] if step is None else step[members] if step["type"] == "Sequence" else [step]
-
-    def splits_words(step: dict) -> bool:
-        if step["type"] == "Split":
-            keeps_matches = step["invert"] and step["behavior"] == "Removed"
-            return keeps_matches and step["pattern"] == {"Regex": _WORDS_WITHOUT_SPACES}
-        if step["type"] == "ByteLevel":
-            return step.get("use_regex", True)
-        return step["type"] in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")
-
-    normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
-    return (
-        all(step["type"] in ("NFC", "NFD", "Lowercase") or step == _COLLAPSE_SPACES for step in normalizers)
-        and any(map(splits_words, splitters[:1]))
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and not any(step.get("add_prefix_space") for step in splitters)
-        and not definition["model"].get("dropout")
-        and all(
-            token["content"].split() == [token["content"]] and not (token["lstrip"] or token["rstrip"])
-            for token in definition["added_tokens"]
-        )
-    )

@@ -22,11 +22,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Encoding
 
-from ripeness.llm.encoding import encoder_for, read_definition
+from ripeness.llm.encoding import encoder_for
 from ripeness.llm.frames import ids_and_texts
 from ripeness.llm.text import SLICE_BYTES, Texts, slices
+from ripeness.llm.vocabularies import Definition, LocatedTokens, read_definition
 from ripeness.llm.workers import Batches, batch_of, map_batches
 from ripeness.operators.grouping import union_all
 from ripeness.operators.scratch import Counted, checkpoint
@@ -51,9 +51,10 @@ def count_tokens(
 ) -> DataFrame:
     """For every row its `doc_id`, `n_bytes` in UTF-8, `n_tokens`, and the `n_chunks` that were spliced.
 
-    The count is that of `tokenizers` for the whole text without added special tokens, truncation or padding; the two
-    sizes only decide how work is spread. A null or empty text has no tokens. Ids may be null or repeated, and each row
-    is counted on its own. Long texts are counted when this is called, the others when the result is used.
+    The count is that of `tokenizers`, or of sentencepiece for a `.model` file, for the whole text without added special
+    tokens, truncation or padding; the two sizes only decide how work is spread. A null or empty text has no tokens. Ids
+    may be null or repeated, and each row is counted on its own. Long texts are counted when this is called, the others
+    when the result is used.
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("chunks and overlaps must hold at least one character")
@@ -75,7 +76,7 @@ def count_tokens(
         overlap_chars *= _WIDENING
 
 
-def _count_whole(texts: DataFrame, definition: str) -> DataFrame:
+def _count_whole(texts: DataFrame, definition: Definition) -> DataFrame:
     def count_whole_texts(batches: Batches) -> Batches:
         for batch in batches:
             for rows in slices(batch["text"], 4 * SLICE_BYTES):
@@ -102,40 +103,38 @@ def _cut(texts: DataFrame, stride: int, overlap: int) -> DataFrame:
     return chunks.repartition(shuffle_partitions(texts.sparkSession), "doc_id", "digest", "chunk")
 
 
-def _encode_chunks(chunks: DataFrame, definition: str, stride: int, overlap: int) -> DataFrame:
+def _encode_chunks(chunks: DataFrame, definition: Definition, stride: int, overlap: int) -> DataFrame:
     """Seam `i` lies between chunks `i - 1` and `i`. An anchor's `surplus` is the chunk's tokens beyond it."""
 
     def encode_with_offsets(batches: Batches) -> Batches:
         for batch in batches:
-            tokenizer = encoder_for(definition).tokenizer
-            special_strings = tokenizer.get_added_tokens_decoder().values()
-            guard = _LOOKAHEAD_CHARS + max((len(token.content) for token in special_strings), default=0)
+            vocabulary = encoder_for(definition).vocabulary
+            guard = _LOOKAHEAD_CHARS + vocabulary.longest_special_string
             for rows in slices(batch["text"]):
                 encoded = []
                 for *of_text, n_chunks, chunk, text in zip(*(column.to_pylist() for column in batch[rows])):
-                    encoding, anchors = tokenizer.encode(text, add_special_tokens=False), []
+                    tokens, anchors = vocabulary.locate(text), []
                     if chunk > 0:
-                        anchors += [(chunk, context, at) for context, at in _anchors(encoding, 0, overlap, guard)]
+                        anchors += [(chunk, context, at) for context, at in _anchors(tokens, 0, overlap, guard)]
                     if chunk + 1 < n_chunks:
-                        at_end = _anchors(encoding, stride, overlap, guard)
-                        anchors += [(chunk + 1, context, len(encoding) - at) for context, at in at_end]
-                    encoded.append((*of_text, n_chunks, chunk, len(encoding), anchors))
+                        at_end = _anchors(tokens, stride, overlap, guard)
+                        anchors += [(chunk + 1, context, len(tokens.ids) - at) for context, at in at_end]
+                    encoded.append((*of_text, n_chunks, chunk, len(tokens.ids), anchors))
                 yield batch_of(encoded, _ENCODED)
 
     return map_batches(chunks, encode_with_offsets, _ENCODED)
 
 
-def _anchors(encoding: Encoding, origin: int, overlap: int, guard: int) -> Iterator[tuple[bytes, int]]:
+def _anchors(tokens: LocatedTokens, origin: int, overlap: int, guard: int) -> Iterator[tuple[bytes, int]]:
     """The boundaries between two whole pre-tokens well inside an overlap: their context and token index."""
 
     def start_of(token: int) -> int:
-        return encoding.token_to_chars(token)[0] - origin
+        return tokens.start_of(token) - origin
 
-    first, stop = (bisect_left(range(len(encoding)), place, key=start_of) for place in (guard, overlap - guard))
-    word_of, ids = encoding.token_to_word, encoding.ids
-    boundaries = [token for token in range(max(first, 1), stop) if word_of(token) != word_of(token - 1)]
+    first, stop = (bisect_left(range(len(tokens.ids)), place, key=start_of) for place in (guard, overlap - guard))
+    boundaries = filter(tokens.opens_word, range(max(first, 1), stop))
     for (before, token), (_, after) in pairwise(pairwise(boundaries)):
-        context = [start_of(before), start_of(token), start_of(after), token - before, *ids[before:after]]
+        context = [start_of(before), start_of(token), start_of(after), token - before, *tokens.ids[before:after]]
         yield np.array(context, "<u4").tobytes(), token
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripeness.llm.arrays import owners
-from ripeness.llm.encoding import encoder_for, read_definition
+from ripeness.llm.encoding import encoder_for
 from ripeness.llm.files import (
     claim_folder,
     commit_manifest,
@@ -35,6 +35,7 @@ from ripeness.llm.files import (
 )
 from ripeness.llm.frames import ids_and_texts
 from ripeness.llm.text import SLICE_BYTES, Texts, slices
+from ripeness.llm.vocabularies import Definition, read_definition
 from ripeness.llm.workers import Batches, batch_of, map_batches
 from ripeness.operators.ordered import OrderedGroups, running_sum
 from ripeness.operators.skew import shuffle_partitions
@@ -151,7 +152,7 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(spread, read_documents, _DOCUMENTS)
 
 
-def _encode(batches: Batches, definition: str, layout: ShardLayout) -> Iterator[_Run]:
+def _encode(batches: Batches, definition: Definition, layout: ShardLayout) -> Iterator[_Run]:
     for batch in batches:
         encoder = encoder_for(definition)
         id_type = np.promote_types(encoder.id_type, np.min_scalar_type(max(layout.end_id, layout.pad_id)))

@@ -11,18 +11,21 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ripeness.llm import encoding, queries
-from ripeness.llm.encoding import Encoder, read_definition
+from ripeness.llm.encoding import Encoder
 from ripeness.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER
 from ripeness.llm.text import Texts
 from ripeness.llm.token_counts import count_tokens
 from ripeness.llm.token_shards import ShardLayout, TokenShard, read_token_shards, write_token_shards
+from ripeness.llm.vocabularies import read_definition
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, sample_rows, with_clashing_columns
 from tests.support import tuples
 
 TOKENIZERS = [COUNTING_TOKENIZER, TRAINING_TOKENIZER]
+PIECE_MODEL = "piece_bpe_32k.model"
 # Contractions, special strings, combining marks, cased Greek, and spaces of every kind.
 PIECES = [
     *"a the Word 12 ' 's 're ll ! ?! <| <|endoftext|> <|startoftext|> é é ̖ ΟΣ İ 🙂 日本 » \x00".split(),
@@ -37,7 +40,14 @@ def _tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_str(read_definition(name))
 
 
+@cache
+def _piece_model() -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=read_definition(PIECE_MODEL))
+
+
 def _ids(name: str, text: str | None) -> list[int]:
+    if name == PIECE_MODEL:
+        return _piece_model().encode(text or "")
     return _tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
@@ -70,7 +80,7 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(change):
     _assert_encodes_as(Encoder(changed), Tokenizer.from_str(changed), _awkward_texts(300, 25))
 
 
-@pytest.mark.parametrize("name", TOKENIZERS)
+@pytest.mark.parametrize("name", [*TOKENIZERS, PIECE_MODEL])
 def test_spliced_chunks_count_as_the_whole_text(spark, name):
     unbreakable = ["x" * 900, " " * 700 + "a", prose(1, 30) + "9" * 500 + prose(2, 30), "a" + "̖" * 300 + "́"]
     texts = [*ODD_TEXTS, *_awkward_texts(300, 400), *unbreakable]
@@ -88,10 +98,11 @@ def test_a_seam_inside_a_long_word_widens_the_overlap(spark):
     assert (row.n_tokens, row.n_chunks) == (len(_ids(COUNTING_TOKENIZER, text)), -(-len(text) // 800) - 1)
 
 
-def test_a_very_long_text_is_counted_in_chunks(spark):
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PIECE_MODEL])
+def test_a_very_long_text_is_counted_in_chunks(spark, name):
     text = prose(1, 150_000)
-    (row,) = count_tokens(documents(spark, [(1, text)]), COUNTING_TOKENIZER).collect()
-    assert row.n_tokens == len(_ids(COUNTING_TOKENIZER, text)) and row.n_chunks > 20
+    (row,) = count_tokens(documents(spark, [(1, text)]), name).collect()
+    assert row.n_tokens == len(_ids(name, text)) and row.n_chunks > 20
 
 
 def test_the_sample_has_the_counts_of_the_library(spark, sample_dump):
@@ -147,6 +158,13 @@ def test_a_shard_is_a_plain_arrow_file_of_fixed_size_lists(spark, tmp_path):
     assert np.frombuffer(ids, "<u4").tolist() == [*_ids(TRAINING_TOKENIZER, prose(1, 200_000)), 2]
 
 
+def test_shards_hold_the_ids_of_a_sentencepiece_model(spark, tmp_path):
+    rows = list(enumerate([*ODD_TEXTS, "<s> </s>", *_awkward_texts(50, 30)]))
+    write_token_shards(documents(spark, rows), str(tmp_path), PIECE_MODEL, ShardLayout(2))
+    expected = [(doc_id, np.array([*_ids(PIECE_MODEL, text), 2], "<u4").tobytes()) for doc_id, text in rows]
+    assert tuples(read_token_shards(spark, str(tmp_path)), "doc_id", "ids") == expected
+
+
 def test_an_empty_table_has_no_counts_and_no_shards(spark, tmp_path):
     nothing = documents(spark, [])
     assert count_tokens(nothing, COUNTING_TOKENIZER).collect() == []
