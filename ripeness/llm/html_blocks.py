@@ -12,8 +12,8 @@ from typing import NamedTuple
 _UNSEEN = frozenset("script style title template noscript iframe object svg canvas select textarea button".split())
 # Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _HEADINGS | frozenset(
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
+_BLOCKS = frozenset(_HEADINGS) | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
     ul""".split()
@@ -22,7 +22,7 @@ _BLOCKS = _HEADINGS | frozenset(
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 # Elements, ARIA roles, and words of class names and ids that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
@@ -35,12 +35,18 @@ _MODIFIERS = frozenset("category has layout no tag with without".split())
 
 @dataclass(frozen=True, slots=True)
 class Block:
-    """Text between two block boundaries. `prominence` is 2 inside an article, 1 elsewhere in the main area, else 0."""
+    """Text between two block boundaries.
+
+    `heading` is the level of a heading, else 0. `prominence` is 2 inside an article, 1 elsewhere in the main area,
+    else 0. `wrapper` numbers the nearest form or named element that makes the block furniture, since those may also
+    wrap a whole page; it is 0 if there is none, or if a tag or role leaves no doubt.
+    """
 
     text: str
     link_chars: int
-    is_heading: bool
+    heading: int
     is_furniture: bool
+    wrapper: int
     prominence: int
 
 
@@ -50,8 +56,9 @@ class _Element(NamedTuple):
     tag: str = ""
     is_unseen: bool = False
     is_link: bool = False
-    is_heading: bool = False
+    heading: int = 0
     is_furniture: bool = False
+    wrapper: int = 0
     prominence: int = 0
     block_tag: str = ""
 
@@ -70,7 +77,7 @@ class _BlockParser(HTMLParser):
         self.blocks: list[Block] = []
         self._open, self._open_tags = [_Element()], Counter()
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._link_chars = self._elements = 0
         self._follows_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -86,7 +93,8 @@ class _BlockParser(HTMLParser):
             if self._open[-1].block_tag in _ENDED_BY.get(tag, ()):
                 self._close(self._open[-1].block_tag)
         if tag not in _VOID:
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+            self._elements += 1
+            self._open.append(_child(self._open[-1], self._elements, tag, dict(attrs)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -116,7 +124,8 @@ class _BlockParser(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             inside = self._open[-1]
-            self.blocks.append(Block(text, self._link_chars, inside.is_heading, inside.is_furniture, inside.prominence))
+            marks = inside.heading, inside.is_furniture, inside.wrapper, inside.prominence
+            self.blocks.append(Block(text, self._link_chars, *marks))
         self._pieces, self._link_chars, self._follows_break = [], 0, False
 
     def _close(self, tag: str) -> None:
@@ -130,23 +139,24 @@ class _BlockParser(HTMLParser):
                 return
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _child(parent: _Element, number: int, tag: str, attributes: dict[str, str | None]) -> _Element:
     role = attributes.get("role")
     is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
     is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
     is_main = tag == "main" or role == "main"
     names = set() if is_main or tag in ("html", "body") else _name_words(attributes)
-    is_page_header = (tag == "header" or "header" in names) and not parent.prominence
-    is_furniture = (
-        tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_page_header or not names.isdisjoint(_FURNITURE_WORDS)
-    )
+    is_declared = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or (tag == "header" and not parent.prominence)
+    is_named = not names.isdisjoint(_FURNITURE_WORDS) or ("header" in names and not parent.prominence)
+    is_furniture, in_furniture = is_declared or is_named or tag == "form", parent.is_furniture and not is_main
+    is_beyond_doubt = is_main or is_declared or (in_furniture and not parent.wrapper)
     is_block = tag in _BLOCKS
     return _Element(
         tag,
         is_unseen=parent.is_unseen or tag in _UNSEEN or is_hidden or (is_furniture and not is_block),
         is_link=parent.is_link or (tag == "a" and "href" in attributes),
-        is_heading=tag in _HEADINGS if is_block else parent.is_heading,
-        is_furniture=(parent.is_furniture and not is_main) or (is_furniture and is_block),
+        heading=_HEADINGS.get(tag, 0) if is_block else parent.heading,
+        is_furniture=in_furniture or (is_furniture and is_block),
+        wrapper=0 if is_beyond_doubt else number if is_furniture else parent.wrapper,
         prominence=max(parent.prominence, 2 * is_article, is_main),
         block_tag=tag if is_block or tag in _UNSEEN else parent.block_tag,
     )

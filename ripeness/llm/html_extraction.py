@@ -8,8 +8,9 @@ decided neighbours, since content and boilerplate both come in runs. Pages are i
 from __future__ import annotations
 
 import string
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 from itertools import groupby
 
@@ -63,8 +64,23 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 
     Where the markup declares an article or a main area, blocks outside are bad, and its edges stand for good
     neighbours. The edges of a page that declares nothing are bad ones.
+
+    Some sites wrap the whole page in a form, or in an element with a name like `content-sidebar-wrap`. If nothing else
+    is content, the wrappers that hold a headline are judged as pages of their own, and the longest text wins.
     """
     blocks = split_into_blocks(html)
+    return _content(blocks, rules) or max((_content(page, rules) for page in _unwrapped(blocks)), key=len, default="")
+
+
+def _unwrapped(blocks: Sequence[Block]) -> list[list[Block]]:
+    wrapped = defaultdict(list)
+    for block in blocks:
+        if block.wrapper:
+            wrapped[block.wrapper].append(replace(block, is_furniture=False))
+    return [page for page in wrapped.values() if any(block.heading == 1 for block in page)]
+
+
+def _content(blocks: Sequence[Block], rules: BlockRules) -> str:
     declared = max((block.prominence for block in blocks if not block.is_furniture), default=0)
     kept = []
     for is_inside, run in groupby(blocks, lambda block: block.prominence >= declared):
@@ -114,7 +130,7 @@ def _judge_in_context(blocks: Sequence[Block], labels: list[Label], edge: Label,
         elif gap is not None and gap <= rules.long_length:
             between.append(place)
             gap += len(blocks[place].text)
-            if blocks[place].is_heading:
+            if blocks[place].heading:
                 for introduced in between:
                     verdicts[introduced] = True
     return verdicts

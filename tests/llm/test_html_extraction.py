@@ -52,6 +52,20 @@ PAGES = {
     "an unclosed list item ends at the next": ('<article><ul><li class="share">Share<li>Point</ul>', ["Point"]),
     "unknown sections and stray end tags": ("</div><![if x]><article>a</span><![unknown[b]]></article>", ["a"]),
     "a page cut off inside a tag": ('<article><p>a < b <a href="http://exa', ["a < b"]),
+    "a form around the whole page is no furniture": (
+        f"<form>{MENU}<h1>Title</h1><p>{FIRST}<div class=comments><p>{OTHER}</div><aside>{OTHER}</aside></form>",
+        ["Title", FIRST],
+    ),
+    "nor is a wrapper that is named after its sidebar": (
+        f"<div class=content-sidebar-wrap><article><h1>T</h1><p>{FIRST}</article><div class=sidebar><p>{OTHER}",
+        ["T", FIRST],
+    ),
+    "nor an article that is open for comments": ('<article class="post comments-open"><h1>T</h1><p>End.', ["T", "End."]),
+    "furniture with a headline goes if there is content": (f"<form><h1>Join</h1><p>{OTHER}</form><p>{FIRST}", [FIRST]),
+    "a page without content does not fall back on its furniture": (
+        f"<header><div class=banner><h1>Site</h1><p>{OTHER}</div></header><div class=cookies><p>{OTHER}</div>",
+        [],
+    ),
     "nothing but furniture": (f"<nav>{MENU}</nav>", []),
 }
 
