@@ -60,7 +60,7 @@ PAGES = {
         f"<div class=content-sidebar-wrap><article><h1>T</h1><p>{FIRST}</article><div class=sidebar><p>{OTHER}",
         ["T", FIRST],
     ),
-    "nor an article that is open for comments": ('<article class="post comments-open"><h1>T</h1><p>End.', ["T", "End."]),
+    "nor an article open for comments": ('<article class="post comments-open"><h1>T</h1><p>End.', ["T", "End."]),
     "furniture with a headline goes if there is content": (f"<form><h1>Join</h1><p>{OTHER}</form><p>{FIRST}", [FIRST]),
     "a page without content does not fall back on its furniture": (
         f"<header><div class=banner><h1>Site</h1><p>{OTHER}</div></header><div class=cookies><p>{OTHER}</div>",
