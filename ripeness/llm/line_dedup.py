@@ -92,8 +92,12 @@ def _words(line: str) -> Column:
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Per line with a word: a number, its place, the size and hashes of its set of words, and two digests."""
-    hashes = F.transform(F.array_except(_words("content"), F.lit([""])), lambda word: F.hash(word))
+    """Per line with a word: a number, its place, the size and short hashes of its set of words, and two digests.
+
+    Repeated words are recognised by their 64-bit hashes, since Spark builds sets of numbers much faster than of texts.
+    """
+    all_hashes = F.transform(_words("content"), lambda word: F.xxhash64(word))
+    hashes = F.array_except(all_hashes, F.array(F.xxhash64(F.lit(""))))
     return (
         texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "content"))
         .select("document", "number", F.xxhash64("content").alias("digest"), hashes.alias("hashes"))
@@ -101,7 +105,7 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
             "monotonically_increasing_id() AS line",
             "struct(document, number) AS place",
             "size(hashes) AS size",
-            "hashes",
+            f"transform(hashes, word_hash -> int(shiftrightunsigned(word_hash, {64 - _HASH_BITS}))) AS hashes",
             "digest",
             "xxhash64(hashes) AS set_digest",
         )
@@ -147,9 +151,8 @@ def _signatures(lines: DataFrame, buckets: int, similarity: Fraction) -> DataFra
 
     def key(word_hash: Column) -> Column:
         level = F.col("levels")[word_hash.bitwiseAND(buckets - 1)]
-        ordered = F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 32 - _HASH_BITS))
         # Keys that Spark knows not to be null are sorted as primitives.
-        return F.coalesce(ordered, F.lit(0))
+        return F.coalesce(F.shiftleft(level, _HASH_BITS).bitwiseOR(word_hash), F.lit(0))
 
     numerator, denominator = similarity.as_integer_ratio()
     half_parity = "shiftrightunsigned(aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(bigint(key & 64), key)), 6)"
