@@ -174,15 +174,18 @@ def _postings(signatures: DataFrame) -> DataFrame:
 
 
 def _may_match(similarity: Fraction) -> str:
-    """The length, positional and bitmap filters for postings `a` and `b` of the first word that two lines share."""
+    """The bitmap, positional and length filters for postings `a` and `b` of the first word that two lines share.
+
+    The bitmaps come first because they alone reject nearly every pair.
+    """
     numerator, denominator = similarity.as_integer_ratio()
     both = denominator + numerator
     flipped, in_half = "a.parity ^ b.parity", "a.half_parity ^ b.half_parity"
     differing = f"coalesce(bit_count({in_half}) + bit_count({flipped} ^ {in_half}), bit_count({flipped}))"
     return (
-        f"a.word = b.word AND {both}L * least(a.rest, b.rest) >= {numerator}L * (a.size + b.size)"
+        f"a.word = b.word AND {both}L * ({differing}) <= {denominator - numerator}L * (a.size + b.size)"
+        f" AND {both}L * least(a.rest, b.rest) >= {numerator}L * (a.size + b.size)"
         f" AND {denominator}L * least(a.size, b.size) >= {numerator}L * greatest(a.size, b.size)"
-        f" AND {both}L * ({differing}) <= {denominator - numerator}L * (a.size + b.size)"
     )
 
 
