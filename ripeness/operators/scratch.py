@@ -44,15 +44,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: slower to write, and read with column pruning and a known size."""
-    return _as_table(rows, _own_folder(rows.sparkSession).new_child("table"))
+    path = (_own_folder(rows.sparkSession).new_child("table") / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def passing_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """A large `scratch_table` that is removed when the block ends. Whatever rests on it must be stored by then."""
+    """A large table that is removed when the block ends. Whatever rests on it must be stored by then.
+
+    It is kept as ORC, in which Spark writes and reads long arrays faster than in Parquet.
+    """
     folder = _own_folder(rows.sparkSession).new_child("table")
+    path = (folder / "rows").path
     try:
-        yield _as_table(rows, folder)
+        rows.write.orc(path, compression="lz4")
+        yield rows.sparkSession.read.schema(rows.schema).orc(path)
     finally:
         folder.discard()
 
@@ -83,12 +90,6 @@ def store(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = checkpoint)
     return Counted(stored, stored.count())
 
 
-def _as_table(rows: DataFrame, folder: Folder) -> DataFrame:
-    path = (folder / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _own_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     with _own_folders_lock:
