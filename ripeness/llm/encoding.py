@@ -7,6 +7,7 @@ gets whole texts. The ids are the library's either way.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 from itertools import chain
 
@@ -28,6 +29,8 @@ _TEXTS_PER_CALL = 4096
 @lru_cache(maxsize=1)
 def encoder_for(definition: Definition) -> Encoder:
     """This process's encoder, which later tasks find again with the words it has seen."""
+    # A task has one core. The library would start a thread, with a heap of its own, for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import wraps
 from pathlib import Path
 from threading import Lock
 
@@ -37,8 +40,21 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
     """Pass each partition through `function` as Arrow batches, which come back with `schema`."""
+
+    @wraps(function)
+    def run_task(batches: Batches) -> Batches:
+        yield from function(batches)
+        return_freed_memory()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, from_arrow_schema(schema))
+    return rows.mapInArrow(run_task, from_arrow_schema(schema))
+
+
+def return_freed_memory() -> None:
+    """Hand freed pages back to the system. A worker outlives its task, and its allocators would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
