@@ -10,9 +10,10 @@ from ripeness.functions.times import day_between, elapsed_days, month_end
 from ripeness.functions.versions import NUMBERS
 from ripeness.operators.distributions import describe
 from ripeness.operators.grouping import as_metrics, count_monthly, last_per
-from ripeness.operators.joins import lookup
+from ripeness.operators.joins import count_uses, spread_lookup
+from ripeness.operators.scratch import store
 from ripeness.plans.edges import last_edge_per_pair, with_target_phase
-from ripeness.plans.keys import SOURCE_AND_TARGET, TARGET
+from ripeness.plans.keys import SOURCE, SOURCE_AND_TARGET, TARGET
 from ripeness.plans.registry import Registry
 
 
@@ -62,7 +63,8 @@ def stable_adoption(registry: Registry) -> DataFrame:
     """When each source that was held below 1.0.0 as its target crossed first accepted a stable version."""
     crossings = registry.packages.selectExpr("package AS target", "ecosystem", "first_post_at AS reached_at")
     readable = registry.classify(registry.declared_by(registry.releases)).where("NOT i_empty")
-    edges = lookup(readable, crossings.where("reached_at IS NOT NULL"), TARGET)
+    required = count_uses(registry.dependency_rows, TARGET).join(crossings.where("reached_at IS NOT NULL"), TARGET)
+    edges = spread_lookup(readable, store(required), TARGET, SOURCE)
     return (
         edges.groupBy(*SOURCE_AND_TARGET, "reached_at")
         .agg(
