@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 
 from ripeness.functions.ranges import admits, closing_text_sql, opening_text_sql
 from ripeness.operators.grouping import union_all
-from ripeness.operators.joins import lookup
+from ripeness.operators.joins import count_uses, lookup, spread_lookup
 from ripeness.operators.ordered import OrderedGroups, running_max, running_sum
-from ripeness.operators.scratch import scratch_table
+from ripeness.operators.requirements import with_ranges
+from ripeness.operators.scratch import scratch_table, store
+from ripeness.operators.skew import too_large_to_pair
+
+_REQUIREMENT = ["requirement", "ecosystem"]
 
 
 @dataclass(frozen=True)
@@ -68,8 +72,47 @@ def highest_published(probes: DataFrame, releases: DataFrame, keys: Sequence[str
     return scanned.rows().where("probe IS NOT NULL").drop("probe", "release")
 
 
-def resolve(edges: DataFrame, releases: DataFrame, line: VersionLine) -> DataFrame:
-    """Add to distinct edges the `newest` release out by their `published_at`, and the highest admitted one.
+def resolve(edges: DataFrame, releases: DataFrame, keys: Sequence[str], requirements_in: DataFrame) -> DataFrame:
+    """The distinct edges, with the `newest` release out by their `published_at` and the highest admitted, `resolved`.
+
+    A package with a short history and edges that fit one task takes a single shuffle; the others need a `VersionLine`.
+    Sizes and requirements are read from `requirements_in`, a cheap superset of the edges.
+    """
+    ranges = store(with_ranges(count_uses(requirements_in, _REQUIREMENT)))
+    large = too_large_to_pair(releases, requirements_in, keys)
+    edges = scratch_table(edges) if large.count else edges
+
+    def part(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(large.join_side, list(keys), how)
+
+    def distinct_with_ranges(rows: DataFrame) -> DataFrame:
+        return spread_lookup(rows.distinct(), ranges, _REQUIREMENT, keys)
+
+    ordinary = distinct_with_ranges(part(edges, "left_anti").repartition(*keys))
+    resolved = _resolve_in_histories(ordinary, part(releases, "left_anti"), keys)
+    if not large.count:
+        return resolved
+    edges, releases, required = (part(rows, "left_semi") for rows in (edges, releases, requirements_in))
+    line = VersionLine.of(releases, distinct_with_ranges(required.select(*keys, "requirement")), keys)
+    return resolved.unionByName(_resolve_on_line(edges.distinct(), releases, line))
+
+
+def _resolve_in_histories(edges: DataFrame, releases: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Resolve edges that have `ranges` by looking through their package's releases, from the highest down."""
+    history = F.sort_array(F.collect_list("release"), asc=False).alias("history")
+    histories = releases.repartition(*keys).groupBy(*keys).agg(history)
+    out = F.filter("history", lambda release: release["published_at"] <= F.col("published_at"))
+    admitted = F.filter("out", lambda release: admits("ranges", release["position"]))
+    return (
+        edges.join(histories.hint("merge"), list(keys), "left")
+        .withColumn("out", out)
+        .withColumns({"newest": F.get("out", 0), "resolved": F.get(admitted, 0)})
+        .drop("history", "out", "ranges")
+    )
+
+
+def _resolve_on_line(edges: DataFrame, releases: DataFrame, line: VersionLine) -> DataFrame:
+    """Resolve distinct edges on packages of any size.
 
     Take the highest satisfied interval that starts below the newest release. The answer, `resolved`, is
     the newest release if the interval holds it, or else the interval's top release if that is out already.

@@ -10,7 +10,7 @@ from ripeness.functions.versions import NUMBERS
 from ripeness.operators.joins import lookup
 from ripeness.operators.matching import VersionLine, intersection_and_union, resolve
 from ripeness.operators.requirements import with_ranges
-from ripeness.operators.scratch import checkpoint
+from ripeness.operators.scratch import checkpoint, scratch_table
 from ripeness.plans.keys import PACKAGE, REQUIREMENT, SOURCE_AND_TARGET, TARGET
 from ripeness.plans.registry import Registry
 
@@ -29,9 +29,9 @@ def _per_target(edges: DataFrame, ranges: DataFrame) -> DataFrame:
     return lookup(edges.select(*TARGET, "requirement").distinct(), ranges, REQUIREMENT)
 
 
-def _target_releases(registry: Registry) -> DataFrame:
+def _as_targets(releases: DataFrame) -> DataFrame:
     release = F.struct(position(*NUMBERS).alias("position"), "published_at", "version", "major")
-    return registry.releases.select(F.col("package").alias("target"), "ecosystem", release.alias("release"))
+    return releases.select(F.col("package").alias("target"), "ecosystem", release.alias("release"))
 
 
 def target_range_consensus(registry: Registry) -> DataFrame:
@@ -55,11 +55,9 @@ def target_range_consensus(registry: Registry) -> DataFrame:
 
 def resolve_dependencies(registry: Registry) -> DataFrame:
     """The target release that each dependency would have installed when its source was published."""
-    edges = registry.edges_of(registry.releases).select(*SOURCE_AND_TARGET, "version", "requirement", "published_at")
-    releases = _target_releases(registry)
-    required = _per_target(registry.dependency_rows, _ranges(registry.dependency_rows))
-    line = VersionLine.of(releases, required, TARGET)
-    return resolve(edges.distinct(), releases, line).selectExpr(
+    releases = scratch_table(registry.releases)
+    edges = registry.edges_of(releases).select(*SOURCE_AND_TARGET, "version", "requirement", "published_at")
+    return resolve(edges, _as_targets(releases), TARGET, registry.dependency_rows).selectExpr(
         "ecosystem",
         "source",
         "version",
@@ -74,7 +72,7 @@ def resolve_dependencies(registry: Registry) -> DataFrame:
 def dependency_lag(registry: Registry) -> DataFrame:
     """How far each current dependency trails its target's highest version, and whether it is stuck in 0.y.z."""
     edges = _current_requirements(registry)
-    line = VersionLine.of(_target_releases(registry), _per_target(edges, _ranges(edges)), TARGET)
+    line = VersionLine.of(_as_targets(registry.releases), _per_target(edges, _ranges(edges)), TARGET)
     best = line.satisfied_intervals.groupBy(*TARGET, "requirement").agg(
         F.expr("max_by(top.version, place) AS best_version"),
         F.expr("min(releases - place) AS releases_behind"),

@@ -82,3 +82,26 @@ def test_adoption_spreads_a_popular_target_over_tasks(session, hub_dump, monkeyp
     monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", broadcast_rows)
     session.conf.set(MAX_GROUP_ROWS_SETTING, "200")
     assert _movement_of(session, "stable_adoption", hub_dump).most_rows_in_a_task < HUB_EDGES
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "resolve_dependencies",
+    ],
+)
+def test_no_task_receives_all_edges_of_a_popular_target(session, hub_dump, name):
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "400")
+    assert _movement_of(session, name, hub_dump).most_rows_in_a_task < HUB_EDGES
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "curate_dependencies",
+    ],
+)
+def test_rows_are_the_same_when_nothing_fits_a_broadcast(strained_spark, awkward_dump, monkeypatch, name):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", -1)
+    rows = getattr(queries, name)(strained_spark, awkward_dump)
+    assert_same_rows(rows, run_sql(definitions.statement(name), awkward_dump))
