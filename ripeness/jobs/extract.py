@@ -26,8 +26,8 @@ log = logging.getLogger(__name__)
 def extract(dump: Dump, raw_dir: str, study: Study = Study(), file_format: str = "csv") -> DataFrame:
     """Write the raw releases, dependencies and repositories, and return each ecosystem's row counts.
 
-    Ecosystems that an earlier run finished are skipped. The others are extracted together, in one pass. Of a dump
-    in text files, the records that cannot be read in full are kept with their text in `unreadable/<kind>`.
+    Ecosystems that an earlier run finished are skipped. The others are extracted together. Of a dump in text
+    files, the records that cannot be read in full are kept with their text in `unreadable/<kind>`.
     """
     raw = StageTables.raw(dump.spark, raw_dir, study)
     pending = raw.unfinished(study.ecosystems)
@@ -38,13 +38,13 @@ def extract(dump: Dump, raw_dir: str, study: Study = Study(), file_format: str =
 
 
 def _extract(dump: Dump, raw: StageTables, study: Study, file_format: str) -> None:
-    tables = {
-        "releases": extraction.raw_releases(dump, study),
-        "dependencies": extraction.raw_dependencies(dump, study),
-        "repositories": extraction.raw_repositories(dump, study),
-    }
+    tables = [
+        (raw.write, "releases", extraction.raw_releases(dump, study)),
+        (raw.write_each, "dependencies", extraction.raw_dependencies(dump, study)),
+        (raw.write, "repositories", extraction.raw_repositories(dump, study)),
+    ]
     raw.record_rules()
-    writes = [partial(raw.write, table, rows, study.ecosystems, file_format) for table, rows in tables.items()]
+    writes = [partial(write, table, rows, study.ecosystems, file_format) for write, table, rows in tables]
     for kind in LAYOUTS:
         if (unreadable := dump.unreadable(kind)) is not None:
             writes.append(partial(Folder(dump.spark, f"{raw.path}/unreadable/{kind}").write_once, unreadable))

@@ -88,6 +88,7 @@ def test_adoption_spreads_a_popular_target_over_tasks(session, hub_dump, monkeyp
     "name",
     [
         "resolve_dependencies",
+        "extract_dump",
     ],
 )
 def test_no_task_receives_all_edges_of_a_popular_target(session, hub_dump, name):
@@ -99,6 +100,7 @@ def test_no_task_receives_all_edges_of_a_popular_target(session, hub_dump, name)
     "name",
     [
         "curate_dependencies",
+        "extract_dependencies",
     ],
 )
 def test_rows_are_the_same_when_nothing_fits_a_broadcast(strained_spark, awkward_dump, monkeypatch, name):
