@@ -107,3 +107,14 @@ def test_rows_are_the_same_when_nothing_fits_a_broadcast(strained_spark, awkward
     monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", -1)
     rows = getattr(queries, name)(strained_spark, awkward_dump)
     assert_same_rows(rows, run_sql(definitions.statement(name), awkward_dump))
+
+
+@pytest.mark.parametrize(
+    ("name", "rows_per_edge"),
+    [
+        ("maturity_study", 4.5),
+    ],
+)
+def test_edges_are_shuffled_only_a_few_times(session, hub_dump, name, rows_per_edge):
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    assert _movement_of(session, name, hub_dump).shuffled_rows < rows_per_edge * EDGES
