@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from ripeness import definitions, queries
 from ripeness.operators import scratch
 from ripeness.operators.skew import MAX_GROUP_ROWS_SETTING
+from ripeness.plans import updates
 from tests.support import assert_same_rows, at, run_sql, write_dump
 
 SOURCES, RELEASES, LIBRARIES = 200, 10, 100
@@ -113,8 +114,15 @@ def test_rows_are_the_same_when_nothing_fits_a_broadcast(strained_spark, awkward
     ("name", "rows_per_edge"),
     [
         ("maturity_study", 4.5),
+        ("release_reach", 4),
     ],
 )
 def test_edges_are_shuffled_only_a_few_times(session, hub_dump, name, rows_per_edge):
     session.conf.set("spark.sql.shuffle.partitions", "4")
     assert _movement_of(session, name, hub_dump).shuffled_rows < rows_per_edge * EDGES
+
+
+@pytest.mark.parametrize("name", ["release_reach"])
+def test_nothing_is_lost_between_the_stretches_of_a_history(spark, awkward_dump, monkeypatch, name):
+    monkeypatch.setattr(updates, "_STRETCH", 2)
+    assert_same_rows(getattr(queries, name)(spark, awkward_dump), run_sql(definitions.statement(name), awkward_dump))
