@@ -91,6 +91,7 @@ def test_adoption_spreads_a_popular_target_over_tasks(session, hub_dump, monkeyp
         "resolve_dependencies",
         "extract_dump",
         "dependents_by_phase",
+        "dependents_phase_test",
     ],
 )
 def test_no_task_receives_all_edges_of_a_popular_target(session, hub_dump, name):
