@@ -69,8 +69,9 @@ class RequirementMix(StreamJob):
 
     def _curate(self, batch: DataFrame) -> DataFrame:
         declared = curation.declared_dependencies(batch, self._study)
-        from_releases = lookup(declared, self._releases.matching(declared), SOURCE_RELEASE)
-        known = lookup(from_releases, self._packages.matching(declared), TARGET, "left_semi")
+        from_releases = lookup(declared, self._releases.covering(declared), SOURCE_RELEASE)
+        packages = self._packages.covering(declared).withColumnRenamed("target", "package")
+        known = extraction.without_targets(from_releases, extraction.unknown_targets(declared, packages))
         classified = curation.classify(known, requirements_in=declared)
         return repeat_copies(classified, self._spread_copies).select(_EDGE_SCHEMA.names)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripeness.operators.scratch import scratch_table, store
+from ripeness.operators.scratch import Counted, scratch_table, store
 
 _BUCKET = "_bucket"
 _BUCKETS = 1 << 14
@@ -27,6 +27,10 @@ class StaticSide:
         bucketed = rows.withColumn(_BUCKET, self._bucket)
         self.rows = scratch_table(bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET))
 
+    def covering(self, batch: DataFrame) -> DataFrame:
+        """Rows to join `batch` to. A large batch gets all, because picking its rows would shuffle them once more."""
+        return self.matching(batch) if Counted(batch, batch.count()).fits_broadcast else self.rows.drop(_BUCKET)
+
     def matching(self, batch: DataFrame) -> DataFrame:
         """The rows whose keys occur in `batch`."""
         wanted = store(batch.select(self._keys).distinct())
