@@ -66,10 +66,12 @@ class _Conversion:
         export_releases(ranked, self._curated.path, self._study, self._file_format)
 
         rejected = labelled.where("outcome != 'release'").selectExpr(*PACKAGE, "outcome", "1L AS row_count")
+        written = self._curated_releases().selectExpr(*PACKAGE, "1 AS kept")
         accepted = (
-            clean.groupBy(curation.RELEASE)
-            .count()
-            .selectExpr(*PACKAGE, "stack(2, 'kept', 1L, 'duplicate', count - 1) AS (outcome, row_count)")
+            union_all([clean.selectExpr(*PACKAGE, "1 AS listed"), written])
+            .groupBy(PACKAGE)
+            .agg(F.count("listed").alias("listed"), F.count("kept").alias("kept"))
+            .selectExpr(*PACKAGE, "stack(2, 'kept', kept, 'duplicate', listed - kept) AS (outcome, row_count)")
         )
         return rejected.union(accepted.where("row_count > 0"))
 

@@ -107,6 +107,7 @@ def test_no_task_receives_all_edges_of_a_popular_target(session, hub_dump, name)
         "curate_dependencies",
         "extract_dependencies",
         "stream_requirement_mix",
+        "convert_registry",
     ],
 )
 def test_rows_are_the_same_when_nothing_fits_a_broadcast(strained_spark, awkward_dump, monkeypatch, name):
@@ -121,6 +122,7 @@ def test_rows_are_the_same_when_nothing_fits_a_broadcast(strained_spark, awkward
         ("maturity_study", 4.5),
         ("release_reach", 4),
         ("stream_requirement_mix", 3.5),
+        ("convert_registry", 3),
     ],
 )
 def test_edges_are_shuffled_only_a_few_times(session, hub_dump, name, rows_per_edge):
