@@ -94,6 +94,7 @@ def test_adoption_spreads_a_popular_target_over_tasks(session, hub_dump, monkeyp
         "dependents_phase_test",
         "phase_letter_values",
         "unparsed_share",
+        "required_activity",
     ],
 )
 def test_no_task_receives_all_edges_of_a_popular_target(session, hub_dump, name):
