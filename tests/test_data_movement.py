@@ -124,6 +124,7 @@ def test_rows_are_the_same_when_nothing_fits_a_broadcast(strained_spark, awkward
         ("release_reach", 4),
         ("stream_requirement_mix", 3.5),
         ("convert_registry", 3),
+        ("dependency_changes", 3.3),
     ],
 )
 def test_edges_are_shuffled_only_a_few_times(session, hub_dump, name, rows_per_edge):
@@ -131,7 +132,7 @@ def test_edges_are_shuffled_only_a_few_times(session, hub_dump, name, rows_per_e
     assert _movement_of(session, name, hub_dump).shuffled_rows < rows_per_edge * EDGES
 
 
-@pytest.mark.parametrize("name", ["release_reach"])
+@pytest.mark.parametrize("name", ["release_reach", "dependency_changes"])
 def test_nothing_is_lost_between_the_stretches_of_a_history(spark, awkward_dump, monkeypatch, name):
     monkeypatch.setattr(updates, "_STRETCH", 2)
     assert_same_rows(getattr(queries, name)(spark, awkward_dump), run_sql(definitions.statement(name), awkward_dump))
