@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ripeness.functions.times import elapsed_days, utc_year
 from ripeness.operators.grouping import one_row_each, union_all
-from ripeness.operators.scratch import checkpoint
+from ripeness.operators.scratch import checkpoint, scratch_table
 from ripeness.operators.significance import rank_test
 from ripeness.plans.keys import PACKAGE, SOURCE_AND_TARGET
 from ripeness.plans.registry import Registry
@@ -81,8 +81,19 @@ def _as_of_years(rows: DataFrame, years: range) -> DataFrame:
     return rows.withColumn("year", one_row_each(years)).withColumn("days_ago", elapsed_days("published_at", new_year))
 
 
-def _examples(registry: Registry, question: Question, years: range) -> DataFrame:
-    """One row per package and year that the question is asked of, with `features` and the true `label`."""
+def _years(registry: Registry, training_years: int | None) -> range:
+    """The years to learn from, followed by the test year."""
+    year = registry.study.last_full_year
+    if training_years is None:
+        (first_year,) = registry.release_rows.agg(F.min(utc_year("published_at"))).first()
+        training_years = max(year - (first_year or year), 1)
+    if training_years < 1:
+        raise ValueError("a forecast needs at least one year to learn from")
+    return range(year - training_years, year + 1)
+
+
+def _package_years(registry: Registry, years: range) -> DataFrame:
+    """One row per year and package that existed when it began: its past, its dependents and what it did next."""
     releases = _as_of_years(registry.releases.withColumn("released_in", utc_year("published_at")), years)
     histories = (
         releases.where("released_in <= year")
@@ -101,28 +112,34 @@ def _examples(registry: Registry, question: Question, years: range) -> DataFrame
         .groupBy(F.col("target").alias("package"), "ecosystem", "year")
         .agg(F.count("*").alias("dependents"))
     )
+    return histories.where("releases > 0").join(dependents, [*PACKAGE, "year"], "left")
+
+
+def _examples(registry: Registry, question: Question, package_years: DataFrame) -> DataFrame:
+    """One row per package and year that the question is asked of, with `features` and the true `label`."""
     features = ", ".join([*_FEATURES, *(f"double(ecosystem = '{name}')" for name in registry.study.ecosystems[1:])])
-    return (
-        histories.where(f"releases > 0 AND {question.asked_of}")
-        .join(dependents, [*PACKAGE, "year"], "left")
-        .selectExpr(*PACKAGE, "year", f"array({features}) AS features", f"double({question.answer}) AS label")
+    return package_years.where(question.asked_of).selectExpr(
+        *PACKAGE, "year", f"array({features}) AS features", f"double({question.answer}) AS label"
     )
 
 
-def forecast(registry: Registry, question: Question, training_years: int | None = TRAINING_YEARS) -> DataFrame:
+def forecast(
+    registry: Registry,
+    question: Question,
+    training_years: int | None = TRAINING_YEARS,
+    package_years: DataFrame | None = None,
+) -> DataFrame:
     """Each package's outcome in the study's last full year, and the `probability` a logistic model gave it.
 
     The model learns the outcomes of the `training_years` before that year, or with None of all earlier years. Its
     features always cover a package's whole history. If one outcome never occurred there is nothing to fit; a warning
-    is logged, and every package gets the smoothed rate of those years.
+    is logged, and every package gets the smoothed rate of those years. Forecasts over the same years may share one
+    description of the packages, `package_years`.
     """
     year = registry.study.last_full_year
-    if training_years is None:
-        (first_year,) = registry.release_rows.agg(F.min(utc_year("published_at"))).first()
-        training_years = max(year - (first_year or year), 1)
-    if training_years < 1:
-        raise ValueError("a forecast needs at least one year to learn from")
-    examples = checkpoint(_examples(registry, question, range(year - training_years, year + 1)))
+    if package_years is None:
+        package_years = _package_years(registry, _years(registry, training_years))
+    examples = checkpoint(_examples(registry, question, package_years))
     yes, no = examples.where(F.col("year") < year).selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     vectors = examples.withColumn("features", array_to_vector(F.col("features")))
     held_out = vectors.where(F.col("year") == year)
@@ -170,5 +187,6 @@ def predict_inactivity(registry: Registry, training_years: int | None = TRAINING
 
 def forecast_scores(registry: Registry, training_years: int | None = TRAINING_YEARS) -> DataFrame:
     """The quality of both forecasts on the test year."""
+    shared = scratch_table(_package_years(registry, _years(registry, training_years)))
     questions = (CROSSING, INACTIVITY)
-    return union_all(forecast_quality(forecast(registry, asked, training_years), asked) for asked in questions)
+    return union_all(forecast_quality(forecast(registry, asked, training_years, shared), asked) for asked in questions)

@@ -136,3 +136,10 @@ def test_edges_are_shuffled_only_a_few_times(session, hub_dump, name, rows_per_e
 def test_nothing_is_lost_between_the_stretches_of_a_history(spark, awkward_dump, monkeypatch, name):
     monkeypatch.setattr(updates, "_STRETCH", 2)
     assert_same_rows(getattr(queries, name)(spark, awkward_dump), run_sql(definitions.statement(name), awkward_dump))
+
+
+def test_both_forecasts_share_one_pass_over_the_edges(session, hub_dump):
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    with _measured(session) as movement:
+        assert queries.forecast_scores(session, hub_dump).collect()
+    assert movement.shuffled_rows < 3 * EDGES
