@@ -19,6 +19,10 @@ SOURCES, RELEASES, LIBRARIES = 200, 10, 100
 HUB_EDGES = SOURCES * RELEASES
 EDGES = 6 * HUB_EDGES
 
+LAST_EDGE_REPORTS = [
+    "dependents_by_phase",
+]
+
 
 @dataclass
 class Movement:
@@ -43,6 +47,19 @@ def hub_dump(tmp_path_factory) -> str:
     return write_dump(tmp_path_factory.mktemp("hub"), dump_versions=versions, dump_dependencies=dependencies)
 
 
+@pytest.fixture(scope="module")
+def patchy_dump(tmp_path_factory) -> str:
+    """Made-up applications, each of which requires `hub` and one of many packages that were never published."""
+    applications = [f"app{number}" for number in range(HUB_EDGES)]
+    versions = [("NPM", name, "0.1.0", at("2018-01-01")) for name in ["hub", *applications]]
+    dependencies = [
+        ("NPM", name, "0.1.0", target, "runtime", f"^{number % 2}.1.{number % 50}", "NPM")
+        for number, name in enumerate(applications)
+        for target in ("hub", f"missing{number % LIBRARIES}")
+    ]
+    return write_dump(tmp_path_factory.mktemp("patchy"), dump_versions=versions, dump_dependencies=dependencies)
+
+
 @pytest.fixture
 def session(spark) -> SparkSession:
     """Like a session on large tables, it neither broadcasts by itself nor merges partitions."""
@@ -102,6 +119,28 @@ def test_no_task_receives_all_edges_of_a_popular_target(session, hub_dump, name)
     assert _movement_of(session, name, hub_dump).most_rows_in_a_task < HUB_EDGES
 
 
+@pytest.mark.parametrize("name", LAST_EDGE_REPORTS)
+def test_edges_are_dealt_over_more_tasks_than_a_small_session_asks_for(session, hub_dump, name):
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "200")
+    assert _movement_of(session, name, hub_dump).most_rows_in_a_task < EDGES / 4
+
+
+def test_a_popular_target_is_spread_when_the_unknown_ones_exceed_a_broadcast(session, patchy_dump, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", LIBRARIES - 1)
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "200")
+    assert _movement_of(session, "dependents_by_phase", patchy_dump).most_rows_in_a_task < HUB_EDGES / 2
+
+
+def test_no_task_receives_all_edges_of_an_oversized_release(session, tmp_path):
+    # A made-up release that declares the same fifty dependencies over and over.
+    versions = [("NPM", name, "0.1.0", at("2018-01-01")) for name in ("hub", "app")]
+    edges = [("NPM", "app", "0.1.0", "hub", "runtime", f"^{number % 50}.1.0", "NPM") for number in range(HUB_EDGES)]
+    dump = write_dump(tmp_path, dump_versions=versions, dump_dependencies=edges)
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "200")
+    assert _movement_of(session, "dependents_by_phase", dump).most_rows_in_a_task < 200
+
+
 @pytest.mark.parametrize(
     "name",
     [
