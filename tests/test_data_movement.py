@@ -23,6 +23,7 @@ LAST_EDGE_REPORTS = [
     "dependents_by_phase",
     "dependents_phase_test",
     "phase_letter_values",
+    "unparsed_share",
 ]
 
 
