@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ripeness.llm.frames import look_up, spare_name, text_or_empty
 from ripeness.operators.joins import lookup
-from ripeness.operators.scratch import Counted, passing_table, scratch_table, store
+from ripeness.operators.scratch import Counted, checkpoint, passing_table, scratch_table, store
 from ripeness.operators.skew import shuffle_partitions
 
 THRESHOLD = 0.8
@@ -167,46 +167,52 @@ def _signatures(lines: DataFrame, buckets: int, similarity: Fraction) -> DataFra
     )
 
 
-def _postings(signatures: DataFrame) -> DataFrame:
-    """One row per prefix word, with the number of words of its line from that one on."""
+def _postings(signatures: DataFrame, similarity: Fraction) -> DataFrame:
+    """One row per prefix word. A similar line that shares no earlier word has at most `reach` words."""
+    numerator, denominator = similarity.as_integer_ratio()
     exploded = signatures.selectExpr("*", "posexplode(prefix) AS (position, word)")
-    return exploded.selectExpr("word", "line", "size", "size - position AS rest", "parity", "half_parity")
+    largest_union = f"(size - position) * {denominator}L div {numerator}" if numerator else f"{1 << 62}L"
+    bounded = exploded.selectExpr("*", f"{largest_union} - position AS reach")
+    # Stored columns count as nullable, which the join would test for every pair.
+    filled = (f"coalesce({name}, 0) AS {name}" for name in ("word", "line", "size", "reach", "parity"))
+    return bounded.selectExpr(*filled, "half_parity")
 
 
 def _may_match(similarity: Fraction) -> str:
-    """The bitmap, positional and length filters for postings `a` and `b` of the first word that two lines share.
+    """The length, positional and bitmap filters for postings `a` and `b` of the first word that two lines share.
 
-    The bitmaps come first because they alone reject nearly every pair.
+    The sizes come first because they reject most pairs without arithmetic, which Spark checks for overflow.
     """
     numerator, denominator = similarity.as_integer_ratio()
-    both = denominator + numerator
     flipped, in_half = "a.parity ^ b.parity", "a.half_parity ^ b.half_parity"
     differing = f"coalesce(bit_count({in_half}) + bit_count({flipped} ^ {in_half}), bit_count({flipped}))"
     return (
-        f"a.word = b.word AND {both}L * ({differing}) <= {denominator - numerator}L * (a.size + b.size)"
-        f" AND {both}L * least(a.rest, b.rest) >= {numerator}L * (a.size + b.size)"
-        f" AND {denominator}L * least(a.size, b.size) >= {numerator}L * greatest(a.size, b.size)"
+        "a.word = b.word AND a.size <= b.reach AND b.size <= a.reach"
+        f" AND {denominator + numerator}L * ({differing}) <= {denominator - numerator}L * (a.size + b.size)"
     )
 
 
 def _with_any_partner(signatures: DataFrame, similarity: Fraction) -> DataFrame:
     """The postings that pass the filters with that of some other line, and all postings of frequent words."""
     frequent = _FREQUENT_LEVEL << _HASH_BITS
-    rare = _postings(signatures).where(f"word < {frequent}").hint("merge")
+    rare = _postings(signatures, similarity).where(f"word < {frequent}").hint("merge")
     condition = F.expr(f"{_may_match(similarity)} AND a.line != b.line")
     paired = rare.alias("a").join(rare.alias("b"), condition, "left_semi")
-    untested = _postings(signatures.where(f"element_at(prefix, -1) >= {frequent}")).where(f"word >= {frequent}")
-    return scratch_table(paired.union(untested))
+    with_frequent = signatures.where(f"element_at(prefix, -1) >= {frequent}")
+    return scratch_table(paired.union(_postings(with_frequent, similarity).where(f"word >= {frequent}")))
 
 
 def _matches(postings: DataFrame, signatures: DataFrame, texts: DataFrame, similarity: Fraction) -> DataFrame:
     """The places of the lines that are similar to an earlier one. A `rank` stands for a place and sorts like it."""
-    places = signatures.select("line", "place").join(postings.select("line").distinct(), "line", "left_semi")
+    lines = store(postings.select("line").distinct())
+    places = checkpoint(signatures.select("line", "place").join(lines.join_side, "line", "left_semi"))
     suspects = scratch_table(places.orderBy("place").withColumn("rank", F.monotonically_increasing_id()))
     contents = _contents(texts, suspects)
-    partners = _take_turns(lookup(postings, suspects.select("line", "rank"), ["line"]))
+    ranks = Counted(suspects.select("line", "rank"), lines.count)
+    partners = _take_turns(lookup(postings, ranks.join_side, ["line"]))
+    seekers = partners.where("rank > earliest")
 
-    matched, pending, first, stop = suspects.select("rank").limit(0), partners, 0, _FIRST_PARTNERS
+    matched, pending, first, stop = suspects.select("rank").limit(0), seekers, 0, _FIRST_PARTNERS
     (longest,) = partners.selectExpr("coalesce(max(length), 0)").first()
     while first < longest:
         last_block = f"(least(length, {stop}) - {first + 1}) div {_PARTNERS_PER_BLOCK}"
@@ -217,7 +223,8 @@ def _matches(postings: DataFrame, signatures: DataFrame, texts: DataFrame, simil
         candidates = asking.alias("a").join(offered.alias("b"), condition)
         pairs = candidates.selectExpr("a.rank AS later", "b.rank AS earlier", "a.size + b.size AS sizes")
         matched = scratch_table(matched.union(_verify(pairs.distinct(), contents, similarity)))
-        pending, first, stop = partners.join(matched, "rank", "left_anti"), stop, stop * _GROWTH
+        pending = seekers.join(Counted(matched, lines.count).join_side, "rank", "left_anti")
+        first, stop = stop, stop * _GROWTH
     return suspects.join(matched, "rank", "left_semi").select("place")
 
 
@@ -225,7 +232,7 @@ def _take_turns(postings: DataFrame) -> DataFrame:
     """Add the `length` of each word's list, and a `turn` below it: zero for the earliest line, else by a hash."""
     lists = postings.groupBy("word").agg(F.expr("count(*) AS length"), F.expr("min(rank) AS earliest"))
     turn = F.expr("if(rank = earliest, 0, bigint(length * (pmod(xxhash64(rank), 1L << 40) / double(1L << 40))))")
-    return scratch_table(lookup(postings, lists, ["word"]).withColumn("turn", turn).drop("earliest", "line"))
+    return scratch_table(lookup(postings, lists, ["word"]).withColumn("turn", turn).drop("line"))
 
 
 def _contents(texts: DataFrame, suspects: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ import pytest
 
 from ripeness.llm import line_dedup
 from ripeness.llm.line_dedup import remove_similar_lines
+from ripeness.operators.scratch import scratch_table
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documents, with_clashing_columns, words_of
 from tests.support import executed_plan, tuples
+from tests.test_data_movement import _measured
 
 
 def _brute_force(rows: list[tuple], threshold: float) -> list[tuple]:
@@ -70,6 +72,18 @@ def test_the_pairs_of_a_large_group_of_similar_lines_are_never_listed(spark, mon
     assert sum(verified) < 20 * size
 
 
+def test_lines_without_a_possible_partner_are_not_shuffled_again(spark):
+    session, size, similarity = spark.newSession(), 5000, Fraction(4, 5)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    text = "if(id < 2, concat('a b c d e f g h i j k l ', id), concat('x', id, ' y', id, ' z', id))"
+    texts = session.range(size).selectExpr("id AS document", f"{text} AS text")
+    signatures = scratch_table(line_dedup._signatures(line_dedup._hashed_lines(texts), 1024, similarity))
+    postings = line_dedup._with_any_partner(signatures, similarity)
+    with _measured(session) as movement:
+        assert line_dedup._matches(postings, signatures, texts, similarity).select("place.*").collect() == [(1, 0)]
+    assert movement.shuffled_rows < size / 10
+
+
 def test_the_table_of_counts_is_read_in_place_and_not_copied_into_rows(spark):
     texts = spark.range(3).selectExpr("id AS document", "string(id) AS text")
     plan = executed_plan(line_dedup._signatures(line_dedup._hashed_lines(texts), 16, Fraction(4, 5)))
