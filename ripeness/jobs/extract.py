@@ -53,7 +53,7 @@ def _extract(dump: Dump, raw: StageTables, study: Study, file_format: str) -> No
 
 
 def _report(dump: Dump, raw: StageTables, study: Study) -> DataFrame:
-    """Count in the dump. Only the kept dependencies are counted in their files, which costs less than their joins."""
+    """Count in the dump. Only the kept rows are counted in their files, which costs less than their joins."""
     packages = extraction.raw_releases(dump, study).groupBy(PACKAGE).count()
     tallies = [
         dump.spark.range(1).select(one_row_each(study.ecosystems).alias("ecosystem")),
@@ -65,7 +65,7 @@ def _report(dump: Dump, raw: StageTables, study: Study) -> DataFrame:
         ),
         raw.read("dependencies", study.ecosystems).selectExpr("ecosystem", "1 AS dependencies_kept"),
         extraction.hosted_repositories(dump, study).selectExpr("ecosystem", "1 AS repositories_loaded"),
-        extraction.raw_repositories(dump, study).selectExpr("ecosystem", "1 AS repositories_kept"),
+        raw.read("repositories", study.ecosystems).selectExpr("ecosystem", "1 AS repositories_kept"),
     ]
     sums = [F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in RAW_TABLES["report"].names]
     return union_all(tallies).groupBy("ecosystem").agg(*sums)

@@ -7,7 +7,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripeness.config import Study
@@ -79,6 +79,8 @@ def run_study(dump: Dump, study_dir: str, study: Study = Study(), more_reports:
 
     registry = Registry.from_curated(spark, curated, study)
     folder = Folder(spark, reports_dir(study_dir, study))
+    if not all((folder / name).is_complete() for name in CORE_REPORTS):
+        registry = registry.summarised_once()
     names = list(dict.fromkeys([*CORE_REPORTS, *more_reports]))
     tables = run_together(spark, [partial(_stored_report, name, registry, folder) for name in names])
     log.info("the curated tables are in %s, and the reports in %s", curated, folder.path)
@@ -97,8 +99,8 @@ def _stored_report(name: str, registry: Registry, folder: Folder) -> DataFrame:
 
 
 def _headlines(tables: Mapping[str, DataFrame]) -> DataFrame:
-    figures = (
-        tables[report].groupBy("ecosystem").agg(F.expr(aggregate).alias(figure))
-        for figure, (report, aggregate) in _HEADLINES.items()
-    )
-    return side_by_side(figures, "ecosystem")
+    picks: dict[str, list[Column]] = {}
+    for figure, (report, aggregate) in _HEADLINES.items():
+        picks.setdefault(report, []).append(F.expr(aggregate).alias(figure))
+    figures = (tables[report].groupBy("ecosystem").agg(*columns) for report, columns in picks.items())
+    return side_by_side(figures, "ecosystem").select("ecosystem", *_HEADLINES)

@@ -1,4 +1,4 @@
-"""How many rows the queries shuffle, and how many of them reach one task, when everything requires one package."""
+"""How many rows the queries read and shuffle, and how many reach one task, when everything requires one package."""
 
 from __future__ import annotations
 
@@ -9,15 +9,21 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import SparkSession
 
-from ripeness import definitions, queries
+from ripeness import Dump, Study, definitions, queries
+from ripeness.config import ECOSYSTEMS
+from ripeness.jobs.convert import convert
+from ripeness.jobs.extract import extract
+from ripeness.jobs.study import curated_dir, raw_dir, run_study
 from ripeness.operators import scratch
 from ripeness.operators.skew import MAX_GROUP_ROWS_SETTING
 from ripeness.plans import updates
-from tests.support import assert_same_rows, at, run_sql, write_dump
+from ripeness.sources.stage_tables import StageTables
+from tests.support import assert_same_rows, at, run_sql, tuples, write_dump
 
 SOURCES, RELEASES, LIBRARIES = 200, 10, 100
 HUB_EDGES = SOURCES * RELEASES
 EDGES = 6 * HUB_EDGES
+VERSIONS = SOURCES * RELEASES + 2 * (LIBRARIES + 1)
 
 LAST_EDGE_REPORTS = [
     "dependents_by_phase",
@@ -30,8 +36,10 @@ LAST_EDGE_REPORTS = [
 
 @dataclass
 class Movement:
+    read_rows: int = 0
     shuffled_rows: int = 0
     most_rows_in_a_task: int = 0
+    most_bytes_in_a_writing_task: int = 0
 
 
 @pytest.fixture(scope="module")
@@ -86,8 +94,12 @@ def _measured(session: SparkSession) -> Iterator[Movement]:
             if (recorded := tasks.apply(task).taskMetrics()).isDefined():
                 metrics = recorded.get()
                 received = metrics.shuffleReadMetrics().recordsRead()
+                movement.read_rows += metrics.inputMetrics().recordsRead()
                 movement.shuffled_rows += metrics.shuffleWriteMetrics().recordsWritten()
                 movement.most_rows_in_a_task = max(movement.most_rows_in_a_task, received)
+                if metrics.outputMetrics().recordsWritten():
+                    held = metrics.peakExecutionMemory()
+                    movement.most_bytes_in_a_writing_task = max(movement.most_bytes_in_a_writing_task, held)
     assert movement.shuffled_rows > 0
 
 
@@ -186,3 +198,32 @@ def test_both_forecasts_share_one_pass_over_the_edges(session, hub_dump):
     with _measured(session) as movement:
         assert queries.forecast_scores(session, hub_dump).collect()
     assert movement.shuffled_rows < 3 * EDGES
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_all_ecosystems_are_written_in_one_pass_without_a_sort(session, tmp_path, file_format):
+    edges = [(name, f"app{n}", "0.1.0", "hub", "runtime", None, name) for n in range(50) for name in ECOSYSTEMS]
+    dump = Dump.from_parquet(session, write_dump(tmp_path / "dump", dump_dependencies=edges))
+    raw = StageTables.raw(session, str(tmp_path / "raw"))
+
+    with _measured(session) as movement:
+        rows = dump.dependencies.withColumnRenamed("platform", "ecosystem")
+        raw.write_each("dependencies", rows, ECOSYSTEMS, file_format)
+        counts = tuples(raw.read("dependencies", ECOSYSTEMS).groupBy("ecosystem").count())
+
+    assert counts == [(name, 50) for name in ECOSYSTEMS]
+    assert movement.read_rows == 2 * len(edges)
+    assert movement.most_bytes_in_a_writing_task == 0
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_the_reports_of_a_study_share_their_summaries(session, hub_dump, tmp_path):
+    dump, folder = Dump.from_parquet(session, hub_dump), str(tmp_path)
+    extract(dump, raw_dir(folder, Study()))
+    convert(session, raw_dir(folder, Study()), curated_dir(folder, Study()))
+
+    with _measured(session) as movement:
+        headlines = run_study(dump, folder).toArrow()
+
+    assert_same_rows(headlines, run_sql(definitions.statement("maturity_study"), hub_dump))
+    assert movement.read_rows < 2 * EDGES + 8 * VERSIONS

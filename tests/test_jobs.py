@@ -176,6 +176,20 @@ def test_the_study_writes_its_reports_and_reuses_what_is_finished(spark, dump, a
     assert _files(tmp_path) == before
 
 
+def test_the_study_counts_repeated_rows_and_skips_those_with_holes(spark, tmp_path):
+    listed = [("NPM", "app"), ("NPM", "lib"), ("NPM", None), ("NPM", ""), (None, "lib"), ("Cargo", "alone")]
+    required = [("lib", "^0.1.0"), ("lib", None), ("lib", ""), (None, "*"), ("", "*")]
+    versions = [(platform, name, "0.1.0", at("2019-01-01")) for platform, name in listed]
+    edges = [("NPM", "app", "0.1.0", target, "runtime", text, "NPM") for target, text in required]
+    dump_dir = write_dump(tmp_path / "dump", dump_versions=versions * 2, dump_dependencies=edges * 2)
+
+    headlines = run_study(Dump.from_parquet(spark, dump_dir), str(tmp_path))
+
+    assert_same_rows(headlines, _expected("maturity_study", dump_dir))
+    overview = spark.read.parquet(f"{reports_dir(str(tmp_path), Study())}/registry_overview").where("packages > 0")
+    assert tuples(overview, "ecosystem", "packages", "dependencies") == [("Cargo", 1, 0), ("NPM", 2, 4), ("all", 3, 4)]
+
+
 def test_a_new_spam_rule_takes_effect_in_a_finished_study(spark, tmp_path):
     versions = [("NPM", name, "0.1.0", at("2019-01-01")) for name in ("alpha", "freebie-1")]
     dump, folder = Dump.from_parquet(spark, write_dump(tmp_path / "dump", dump_versions=versions)), tmp_path / "study"

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from ripeness.operators import scratch
 from ripeness.operators.scratch import CHECKPOINT_SETTING, checkpoint, release_scratch, scratch_folder, scratch_table
+from ripeness.session import with_open_files
 from ripeness.sources.folders import Folder
 from ripeness.sources.keyed_table import KeyedTable
 from tests.support import frame, tuples
@@ -107,3 +108,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(session, "table")
+
+
+def test_open_files_inherit_the_settings_of_a_session_and_change_none(strained_spark):
+    before = strained_spark.conf.getAll
+    rows = with_open_files(strained_spark.range(3), folders=2)
+    assert strained_spark.conf.getAll == before
+    assert before.items() < rows.sparkSession.conf.getAll.items()
+    assert tuples(rows) == [(0,), (1,), (2,)]
