convert_registry: share key counts between steps

Symptom: Converting 6.3 million raw rows read 31.8 million.
Evidence: The raw dependencies were unzipped once for their targets and again for their requirements, the curated releases were scanned three times for their packages, and the labelled releases twice for the report.
Fix: Count targets and requirements in one pass, count the curated packages once for all three steps, and tally each package's outcomes in one grouping, which also spares the report its distinct count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1822 -> 1695 s, shuffle 5.12 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.13 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 9940 -> 8818 s, shuffle 42.86 -> 42.34 GB, spill 0.00 -> 0.00 GB, read 36.65 -> 24.43 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 742 -> 742 MB; with hot keys, at 1 GB of input CPU 1944 -> 1784 s, shuffle 6.28 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 3.39 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 592 -> 592 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from ripeness.config import Study
 from ripeness.functions.versions import release_numbers
 from ripeness.jobs.release_history import export_releases
 from ripeness.operators.grouping import union_all
-from ripeness.operators.scratch import scratch_table
+from ripeness.operators.joins import count_uses_together
+from ripeness.operators.scratch import checkpoint, scratch_table
 from ripeness.plans import curation
-from ripeness.plans.keys import PACKAGE
+from ripeness.plans.extraction import unknown_targets
+from ripeness.plans.keys import PACKAGE, REQUIREMENT, TARGET
 from ripeness.session import run_together
 from ripeness.sources.stage_tables import StageTables
 
@@ -38,7 +41,7 @@ def convert(
 
 
 class _Conversion:
-    """One run. Each step writes a curated table and returns rows of package, `outcome` and `row_count`."""
+    """One run. Each step writes a curated table and returns one `row_count` per package and `outcome`."""
 
     def __init__(self, raw: StageTables, curated: StageTables, study: Study, file_format: str):
         self._raw = raw
@@ -54,7 +57,7 @@ class _Conversion:
         report = (
             union_all(rows.withColumn("dataset", F.lit(dataset)) for dataset, rows in outcomes.items())
             .groupBy("ecosystem", "dataset", "outcome")
-            .agg(F.sum("row_count").alias("row_count"), F.count_distinct("package").alias("packages"))
+            .agg(F.sum("row_count").alias("row_count"), F.count("package").alias("packages"))
         )
         self._curated.write("report", report, self._study.ecosystems, self._file_format)
 
@@ -65,24 +68,30 @@ class _Conversion:
         ranked = curation.ranked_histories(clean).rows()
         export_releases(ranked, self._curated.path, self._study, self._file_format)
 
-        rejected = labelled.where("outcome != 'release'").selectExpr(*PACKAGE, "outcome", "1L AS row_count")
-        written = self._curated_releases().selectExpr(*PACKAGE, "1 AS kept")
-        accepted = (
-            union_all([clean.selectExpr(*PACKAGE, "1 AS listed"), written])
-            .groupBy(PACKAGE)
-            .agg(F.count("listed").alias("listed"), F.count("kept").alias("kept"))
-            .selectExpr(*PACKAGE, "stack(2, 'kept', kept, 'duplicate', listed - kept) AS (outcome, row_count)")
+        listed = labelled.selectExpr(*PACKAGE, "outcome", "1 AS listed", "0L AS kept")
+        dropped = "if(outcome = 'release', 'duplicate', outcome)"
+        return (
+            union_all([listed, self._packages.withColumn("outcome", F.lit("release"))])
+            .groupBy(*PACKAGE, "outcome")
+            .agg(F.count("listed").alias("listed"), F.sum("kept").alias("kept"))
+            .selectExpr(*PACKAGE, f"stack(2, 'kept', kept, {dropped}, listed - kept) AS (outcome, row_count)")
+            .where("row_count > 0")
         )
-        return rejected.union(accepted.where("row_count > 0"))
 
     def _convert_dependencies(self) -> DataFrame:
         raw = self._raw.read("dependencies", self._study.ecosystems)
-        labelled = curation.label_dependencies(raw, self._curated_releases())
-        return self._write_kept("dependencies", curation.classify(labelled, requirements_in=raw, how="left"), "source")
+        targets, requirements = count_uses_together(raw, TARGET, REQUIREMENT)
+        labelled = curation.label_dependencies(raw, self._curated_releases(), unknown_targets(targets, self._packages))
+        return self._write_kept("dependencies", curation.classify(labelled, requirements, how="left"), "source")
 
     def _convert_repositories(self) -> DataFrame:
         raw = self._raw.read("repositories", self._study.ecosystems)
-        return self._write_kept("repositories", curation.label_repositories(raw, self._curated_releases()), "package")
+        return self._write_kept("repositories", curation.label_repositories(raw, self._packages), "package")
+
+    @cached_property
+    def _packages(self) -> DataFrame:
+        """The packages of the releases just written, with the number `kept` of each. Every step needs them."""
+        return checkpoint(self._curated_releases().groupBy(PACKAGE).agg(F.count("*").alias("kept")))
 
     def _curated_releases(self) -> DataFrame:
         return self._curated.read("releases", self._study.ecosystems)

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripeness.operators.scratch import Counted, store
+from ripeness.operators.scratch import Counted, checkpoint, store
 from ripeness.operators.skew import max_group_rows
 
 _KEY_HASH = "_key_hash"
 _USES = "_uses"
+_GROUPING = "_grouping"
 _PARTS = "_parts"
 _PART = "_part"
 
@@ -32,10 +33,27 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
 
 
 def count_uses(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The distinct keys of `facts` with their numbers of rows, from which a table for `spread_lookup` is built."""
+    """The distinct keys of `facts` with their numbers of rows, from which a table for `spread_lookup` is built.
+
+    Such counts can stand in for the facts that they were made from, and are then returned as they are.
+    """
+    if set(facts.columns) == {*on, _USES}:
+        return facts
     return facts.groupBy(*on).agg(F.count("*").alias(_USES))
 
 
+def count_uses_together(facts: DataFrame, *keys: Sequence[str]) -> list[DataFrame]:
+    """Read `facts` now, and only once, for their `count_uses` by each of several different keys."""
+    columns = list(dict.fromkeys(name for on in keys for name in on))
+    counts = facts.groupingSets(keys, *columns).agg(F.count("*").alias(_USES), F.grouping_id().alias(_GROUPING))
+    stored = checkpoint(counts)
+
+    def grouping_id(on: Sequence[str]) -> int:
+        return sum(2**place for place, name in enumerate(reversed(columns)) if name not in on)
+
+    return [stored.where(F.col(_GROUPING) == grouping_id(on)).select(*on, _USES) for on in keys]
+
+
 @dataclass(frozen=True)
 class PartialTable(Counted):
     """A table for `spread_lookup` that lacks some keys of the facts, with the `count_uses` of all of them."""

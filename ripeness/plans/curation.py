@@ -108,10 +108,13 @@ def classify(edges: DataFrame, requirements_in: DataFrame, how: str = "inner") -
     return spread_lookup(edges, classes, REQUIREMENT, SOURCE, how)
 
 
-def label_dependencies(dependencies: DataFrame, releases: DataFrame) -> DataFrame:
-    """Give raw dependencies an `outcome` against the curated releases, and kept ones their source's `rank`."""
+def label_dependencies(dependencies: DataFrame, releases: DataFrame, unknown: PartialTable | None = None) -> DataFrame:
+    """Give raw dependencies an `outcome` against the curated releases, and kept ones their source's `rank`.
+
+    Both are read once more for their `unknown_targets`, unless those are given.
+    """
     sources = releases.selectExpr("ecosystem", "package AS source", "version", "rank")
-    unknown = unknown_targets(dependencies, releases)
+    unknown = unknown or unknown_targets(dependencies, releases)
     targets = replace(unknown, rows=unknown.rows.withColumn("is_unknown", F.lit(True)))
     joined = spread_lookup(lookup(dependencies, sources, SOURCE_RELEASE, "left"), targets, TARGET, SOURCE, "left")
     outcome = (

@@ -15,10 +15,11 @@ from ripeness.jobs.convert import convert
 from ripeness.jobs.extract import extract
 from ripeness.jobs.study import curated_dir, raw_dir, run_study
 from ripeness.operators import scratch
+from ripeness.operators.joins import count_uses, count_uses_together
 from ripeness.operators.skew import MAX_GROUP_ROWS_SETTING
 from ripeness.plans import updates
 from ripeness.sources.stage_tables import StageTables
-from tests.support import assert_same_rows, at, run_sql, tuples, write_dump
+from tests.support import assert_same_rows, at, frame, run_sql, tuples, write_dump
 
 SOURCES, RELEASES, LIBRARIES = 200, 10, 100
 HUB_EDGES = SOURCES * RELEASES
@@ -227,3 +228,22 @@ def test_the_reports_of_a_study_share_their_summaries(session, hub_dump, tmp_pat
 
     assert_same_rows(headlines, run_sql(definitions.statement("maturity_study"), hub_dump))
     assert movement.read_rows < 2 * EDGES + 8 * VERSIONS
+
+
+def test_a_conversion_finds_targets_and_requirements_in_one_pass(session, hub_dump, tmp_path):
+    extract(Dump.from_parquet(session, hub_dump), str(tmp_path / "raw"))
+
+    with _measured(session) as movement:
+        report = convert(session, str(tmp_path / "raw"), str(tmp_path / "curated")).toArrow()
+
+    assert_same_rows(report, run_sql(definitions.statement("convert_registry"), hub_dump))
+    assert movement.read_rows < 3 * EDGES + 7 * VERSIONS
+
+
+@pytest.mark.parametrize("rows", [[], [("a", "x", "n"), ("a", None, "n"), (None, None, "n"), ("", "", None)] * 2])
+def test_keys_counted_together_keep_their_own_nulls_and_repeats(spark, rows):
+    facts = frame(spark, rows, "target string, requirement string, ecosystem string")
+    keys = [["target", "ecosystem"], ["requirement", "ecosystem"]]
+    for on, counts in zip(keys, count_uses_together(facts, *keys), strict=True):
+        assert_same_rows(counts, count_uses(facts, on))
+        assert_same_rows(count_uses(counts, on), counts)

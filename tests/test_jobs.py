@@ -124,6 +124,26 @@ def test_a_resumed_conversion_to_csv_gives_the_ordered_curated_tables(strained_s
     assert stored_order == sorted(stored_order)
 
 
+def test_conversion_counts_a_package_once_for_each_outcome_of_its_rows(spark, tmp_path):
+    listed = [("a", "1.0.0"), ("a", "v1.0.0"), ("a", "1.0.0-rc"), ("a", None), (None, "1.0.0"), ("", "1.0.0")] * 2
+    versions = [("NPM", *release, at("2019-01-01")) for release in [*listed, ("b", "0.1.0"), ("c", "dev")]]
+    required = [("a", "*"), ("a", None), ("a", ""), ("c", "*"), (None, "*")] * 2
+    edges = [("NPM", "b", "0.1.0", target, "runtime", text, "NPM") for target, text in required]
+
+    report = queries.convert_registry(spark, write_dump(tmp_path, dump_versions=versions, dump_dependencies=edges))
+
+    assert tuples(report, "dataset", "outcome", "row_count", "packages") == [
+        ("dependencies", "incomplete", 4, 1),
+        ("dependencies", "kept", 2, 1),
+        ("dependencies", "unknown_target", 2, 1),
+        ("releases", "duplicate", 3, 1),
+        ("releases", "incomplete", 6, 1),
+        ("releases", "kept", 2, 2),
+        ("releases", "non_compliant", 1, 1),
+        ("releases", "prerelease", 2, 1),
+    ]
+
+
 def test_any_name_and_date_survive_export_and_loading(spark, tmp_path):
     pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "a"]
     names = ["package", *("".join(chosen) for length in (1, 2, 3) for chosen in product(pieces, repeat=length))]
