@@ -20,7 +20,7 @@ from ripeness.operators.grouping import union_all
 from ripeness.operators.joins import count_uses, lookup, spread_lookup
 from ripeness.operators.ordered import OrderedGroups, running_max, running_sum
 from ripeness.operators.requirements import with_ranges
-from ripeness.operators.scratch import scratch_table, store
+from ripeness.operators.scratch import checkpoint, scratch_table, store
 from ripeness.operators.skew import too_large_to_pair
 
 _REQUIREMENT = ["requirement", "ecosystem"]
@@ -72,14 +72,22 @@ def highest_published(probes: DataFrame, releases: DataFrame, keys: Sequence[str
     return scanned.rows().where("probe IS NOT NULL").drop("probe", "release")
 
 
-def resolve(edges: DataFrame, releases: DataFrame, keys: Sequence[str], requirements_in: DataFrame) -> DataFrame:
+def resolve(
+    edges: DataFrame,
+    releases: DataFrame,
+    keys: Sequence[str],
+    requirements_in: DataFrame,
+    keys_in: DataFrame | None = None,
+) -> DataFrame:
     """The distinct edges, with the `newest` release out by their `published_at` and the highest admitted, `resolved`.
 
     A package with a short history and edges that fit one task takes a single shuffle; the others need a `VersionLine`.
-    Sizes and requirements are read from `requirements_in`, a cheap superset of the edges.
+    Requirements are read from `requirements_in`, and sizes too unless `keys_in` is given. Either is a cheap superset
+    of the edges, or its `count_uses`.
     """
     ranges = store(with_ranges(count_uses(requirements_in, _REQUIREMENT)))
-    large = too_large_to_pair(releases, requirements_in, keys)
+    requests = count_uses(requirements_in if keys_in is None else keys_in, keys).toDF(*keys, "uses")
+    large = too_large_to_pair(releases, requests, keys, weight="uses")
     edges = scratch_table(edges) if large.count else edges
 
     def part(rows: DataFrame, how: str) -> DataFrame:
@@ -92,8 +100,8 @@ def resolve(edges: DataFrame, releases: DataFrame, keys: Sequence[str], requirem
     resolved = _resolve_in_histories(ordinary, part(releases, "left_anti"), keys)
     if not large.count:
         return resolved
-    edges, releases, required = (part(rows, "left_semi") for rows in (edges, releases, requirements_in))
-    line = VersionLine.of(releases, distinct_with_ranges(required.select(*keys, "requirement")), keys)
+    edges, releases = scratch_table(part(edges, "left_semi")), checkpoint(part(releases, "left_semi"))
+    line = VersionLine.of(releases, distinct_with_ranges(edges.select(*keys, "requirement")), keys)
     return resolved.unionByName(_resolve_on_line(edges.distinct(), releases, line))
 
 

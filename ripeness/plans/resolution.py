@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ripeness.functions.ranges import position
 from ripeness.functions.versions import NUMBERS
-from ripeness.operators.joins import lookup
+from ripeness.operators.joins import count_uses_together, lookup
 from ripeness.operators.matching import VersionLine, intersection_and_union, resolve
 from ripeness.operators.requirements import with_ranges
 from ripeness.operators.scratch import checkpoint, scratch_table
@@ -55,9 +55,12 @@ def target_range_consensus(registry: Registry) -> DataFrame:
 
 def resolve_dependencies(registry: Registry) -> DataFrame:
     """The target release that each dependency would have installed when its source was published."""
-    releases = scratch_table(registry.releases)
+    stored = scratch_table(registry.releases_of_any_date)
+    releases = stored.where(registry.has_valid_date())
+    targets, requirements = count_uses_together(registry.dependency_rows, TARGET, REQUIREMENT)
+    registry = registry.with_targets_from(targets, stored)
     edges = registry.edges_of(releases).select(*SOURCE_AND_TARGET, "version", "requirement", "published_at")
-    return resolve(edges, _as_targets(releases), TARGET, registry.dependency_rows).selectExpr(
+    return resolve(edges, _as_targets(releases), TARGET, requirements, targets).selectExpr(
         "ecosystem",
         "source",
         "version",

@@ -247,3 +247,36 @@ def test_keys_counted_together_keep_their_own_nulls_and_repeats(spark, rows):
     for on, counts in zip(keys, count_uses_together(facts, *keys), strict=True):
         assert_same_rows(counts, count_uses(facts, on))
         assert_same_rows(count_uses(counts, on), counts)
+
+
+@pytest.mark.parametrize(("max_group_rows", "rows_per_edge"), [(200_000, 3.5), (400, 7)])
+def test_resolving_reads_the_dependencies_only_twice(session, hub_dump, max_group_rows, rows_per_edge):
+    """The limits leave room for the releases and, once `hub` is too large for a task, for the stored edges."""
+    session.conf.set(MAX_GROUP_ROWS_SETTING, max_group_rows)
+    assert _movement_of(session, "resolve_dependencies", hub_dump).read_rows < rows_per_edge * EDGES
+
+
+@pytest.mark.parametrize(("max_group_rows", "broadcast_rows"), [(200_000, 100), (3, 100), (1, -1)])
+def test_resolving_copes_with_holes_repeats_and_placeholder_dates(
+    session, tmp_path, monkeypatch, max_group_rows, broadcast_rows
+):
+    """No target is too large for a task, or only `lib`, or all are."""
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", broadcast_rows)
+    session.conf.set(MAX_GROUP_ROWS_SETTING, max_group_rows)
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    versions = [
+        ("NPM", "app", "1.0.0", at("2019-01-01")),
+        ("NPM", "lib", "0.1.0", at("2018-01-01")),
+        ("NPM", "lib", "v0.1.0", at("1970-01-01")),
+        ("NPM", "lib", "0.1.1", at("1970-01-01")),
+        ("NPM", "lib", "0.2.0", at("2018-06-01")),
+        ("NPM", "undated", "1.0.0", at("1970-01-01")),
+        ("NPM", None, "1.0.0", at("2018-01-01")),
+    ]
+    required = [("lib", "^0.1.0"), ("lib", None), ("lib", ""), ("undated", "*"), ("missing", "*"), (None, "*")]
+    edges = [("NPM", "app", "1.0.0", target, "runtime", text, "NPM") for target, text in required]
+    dump_dir = write_dump(tmp_path, dump_versions=versions * 2, dump_dependencies=edges * 2)
+
+    resolved = tuples(queries.resolve_dependencies(session, dump_dir), "target", "resolved_version", "newest_version")
+
+    assert resolved == [("lib", "0.1.0", "0.2.0"), ("undated", None, None)]
